@@ -66,9 +66,9 @@ def normal_quantile(probability: str) -> str:
     )
 
 
-def normal_upper_tail(distance: str) -> str:
-    """The probability of a value above `distance`, which must not be negative."""
-    return let({"z": distance}, f"exp(-z * z / 2) * {_ratio(_UPPER_TAIL, 'z')}")
+def normal_upper_tail(z: str) -> str:
+    """The probability of a value above `z`, the name of a number that is not negative."""
+    return f"exp(-0.5D * {z} * {z}) * {_ratio(_UPPER_TAIL, z)}"
 
 
 def _ratio(coefficients: tuple[Sequence[float], Sequence[float]], x: str) -> str:

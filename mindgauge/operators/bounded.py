@@ -1,8 +1,8 @@
-"""Size checks for tables that grow with the number of series, not of people.
+"""The size checks behind everything that is broadcast, collected or given to a single task.
 
-Statistics of a series are taken with `groupBy`, which combines them on the map side, and are then
-joined back. That keeps a series with a third of all rows spread over the whole cluster, where a
-window would send it to one task.
+Statistics of a large group are taken with `groupBy`, which combines them on the map side, and are
+then joined back. That keeps a series with a third of all rows spread over the whole cluster, where
+a window would send it to one task.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from mindgauge.sources.scratch import stash
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_GROUP_ROWS = 100_000
 MAX_LEVELS = 5_000
 
 
@@ -27,6 +28,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
 
 
+def large_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The keys of the groups with too many rows for one task; reads only the key columns."""
+    sizes = df.groupBy(*by).agg(F.count("*").alias("_rows"))
+    return broadcast_if_small(sizes.where(F.col("_rows") > MAX_GROUP_ROWS)).drop("_rows")
+
+
 def join_back(df: DataFrame, stats: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
     """Join one row of `stats` per group to the rows of `df`; null is a group like any other."""
     if not by:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mindgauge.functions.numeric import finite
-from mindgauge.operators.reshape import to_wide
+from mindgauge.operators.bounded import large_groups
 
 # A series is one index of one game, across users.
 SERIES = ["game_name", "index_name"]
@@ -53,52 +53,101 @@ def merge_forms(indices: DataFrame, games: DataFrame) -> DataFrame:
     return attempts.withColumnRenamed("base_name", "game_name")
 
 
-def latest_attempts(attempts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Keep the attempts that can make a pair: the latest of each form, else the latest two.
+def latest_attempts(
+    attempts: DataFrame, by: Sequence[str] = (), busy_users: DataFrame | None = None
+) -> DataFrame:
+    """Keep the distinct attempts that make a pair: the latest of each form, else the latest two.
 
-    Both steps reduce on the map side, so neither many copies of an attempt nor many attempts of
-    one account reach a single task.
+    This takes one shuffle. Only the rows of `busy_users`, who have too many for one task, are
+    thinned out beforehand; unless they are given, a count finds them.
     """
     key = [*by, *PAIR_KEY]
-    formless_attempt = F.when(F.col("form").isNull(), F.col("attempt_id"))
-    contenders = (
-        attempts.groupBy(*key, "form", formless_attempt)
-        .agg(F.max(F.struct("game_time", "attempt_id", "score")).alias("latest"))
-        .select(*key, "form", "latest.*")
+    attempts = attempts.select(*key, *ATTEMPT)
+    if busy_users is None:
+        busy_users = large_groups(attempts, ["user_id"])
+    if not busy_users.isEmpty():
+        thinned = _thin_out(attempts.join(busy_users, "user_id", "left_semi"), key)
+        attempts = attempts.join(busy_users, "user_id", "left_anti").unionByName(thinned)
+
+    order = _retest_first(key)
+    is_latest_of_form = ~F.lag("form").over(order).eqNullSafe(F.col("form"))
+    is_among_latest_two = (
+        F.first("form").over(order.rowsBetween(Window.unboundedPreceding, 0)).isNull()
+        & (F.dense_rank().over(order) <= 2)
+        & ~F.lag("attempt_id").over(order).eqNullSafe(F.col("attempt_id"))
     )
-    place = F.row_number().over(_by_precedence(key))
-    return contenders.withColumn("_place", place).where("_place <= 2").drop("_place")
+    counts = F.when(F.col("form").isNull(), is_among_latest_two).otherwise(is_latest_of_form)
+    return attempts.withColumn("_counts", counts).where("_counts").drop("_counts")
 
 
 def label_occasions(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add `occasion` to the rows of `latest_attempts`; a formless one beside a form gets null."""
-    order = _by_precedence([*by, *PAIR_KEY])
-    is_earliest = F.lead("attempt_id").over(order).isNull()
-    occasion = (
-        F.when(F.col("form") == "A", "test")
-        .when(F.col("form") == "B", "retest")
-        .when(F.lag("form").over(order).isNotNull(), None)
-        .when(is_earliest, "test")
-        .otherwise("retest")
+    """Add `occasion` to the rows of `latest_attempts`: form A or the earlier one is the test."""
+    is_earliest = F.lead("attempt_id").over(_retest_first([*by, *PAIR_KEY])).isNull()
+    is_test = F.coalesce(F.col("form") == "A", is_earliest)
+    return latest.withColumn("occasion", F.when(is_test, "test").otherwise("retest"))
+
+
+def pair_attempts(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Fold the rows of `latest_attempts` into `test`, `retest` and the `attempts` behind them."""
+    key = [*by, *PAIR_KEY]
+    order = _retest_first(key)
+    # The rows are still in this order, so looking ahead is much cheaper than grouping them.
+    with_next = latest.withColumns(
+        {
+            "_place": F.row_number().over(order),
+            "_next_score": F.lead("score").over(order),
+            "_next": F.lead(F.struct(*ATTEMPT)).over(order),
+        }
+    )
+    return (
+        label_occasions(with_next, by)
+        .where("_place = 1")
+        .select(
+            *key,
+            F.expr("if(occasion = 'test', score, _next_score)").alias("test"),
+            F.expr("if(occasion = 'retest', score, NULL)").alias("retest"),
+            F.array_compact(F.array(F.struct(*ATTEMPT), "_next")).alias("attempts"),
+        )
     )
-    return latest.withColumn("occasion", occasion)
 
 
 def pair_occasions(
-    indices: DataFrame, games: DataFrame, by: Sequence[str] = (), series: DataFrame | None = None
+    indices: DataFrame,
+    games: DataFrame,
+    by: Sequence[str] = (),
+    series: DataFrame | None = None,
+    busy_users: DataFrame | None = None,
 ) -> DataFrame:
     """One row per user, game and index with its `test` and `retest` score.
 
     Attempts are ordered by `game_time`, then `attempt_id`. A missing occasion is null. If `series`
-    is given, all other series are dropped before any shuffle.
+    is given, all other series are dropped before the shuffle. Where `indices` is costly to
+    compute, pass the `busy_users` of its source, or it is computed twice.
     """
     attempts = merge_forms(indices, games)
     if series is not None:
         attempts = attempts.join(series, SERIES, "left_semi")
-    labelled = label_occasions(latest_attempts(attempts, by), by)
-    return to_wide(labelled, [*by, *PAIR_KEY], "occasion", OCCASIONS, ["score"], "{level}", F.max)
+    if busy_users is None:
+        busy_users = large_groups(indices, ["user_id"])
+    return pair_attempts(latest_attempts(attempts, by, busy_users), by).drop("attempts")
+
+
+def _thin_out(attempts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Cut each key down to two attempts, in two steps that both reduce on the map side.
+
+    The first merges any number of copies, and the second drops any number of older attempts.
+    """
+    formless_attempt = F.when(F.col("form").isNull(), F.col("attempt_id"))
+    distinct = (
+        attempts.groupBy(*key, "form", formless_attempt)
+        .agg(F.max(F.struct("game_time", "attempt_id", "score")).alias("latest"))
+        .select(*key, "form", "latest.*")
+    )
+    place = F.row_number().over(_retest_first(key))
+    return distinct.withColumn("_place", place).where("_place <= 2").drop("_place")
 
 
-def _by_precedence(key: Sequence[str]) -> WindowSpec:
+def _retest_first(key: Sequence[str]) -> WindowSpec:
+    """Form B, form A, then formless attempts, each from the latest to the earliest."""
     latest_first = [F.desc("game_time"), F.desc("attempt_id")]
     return Window.partitionBy(*key).orderBy(F.desc_nulls_last("form"), *latest_first)

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mindgauge.functions.numeric import TOLERANCE, finite
-from mindgauge.operators.bounded import broadcast_if_small, join_back
-from mindgauge.operators.quantiles import largest_group, with_quantiles
+from mindgauge.operators.bounded import broadcast_if_small, join_back, large_groups
+from mindgauge.operators.quantiles import with_quantiles
 
 # Makes the median absolute deviation an estimate of the standard deviation of normal data.
 _MAD_TO_SD = 1.4826
@@ -68,12 +68,12 @@ def flag_robust_outliers(
     only medians. `d2` is null, and the pair no outlier, if it is incomplete or its group has no
     spread.
     """
-    bound = largest_group(paired, by)
+    small = large_groups(paired, by).isEmpty()
     is_complete = finite(x).isNotNull() & finite(y).isNotNull()
     pairs = paired.withColumns(
         {"_x": F.when(is_complete, F.col(x)), "_y": F.when(is_complete, F.col(y))}
     )
-    rotated = _with_robust_scale(pairs, by, ["_x", "_y"], bound).select(
+    rotated = _with_robust_scale(pairs, by, ["_x", "_y"], small).select(
         *paired.columns,
         F.expr("_x / _x_scale + _y / _y_scale").alias("_u"),
         F.expr("_x / _x_scale - _y / _y_scale").alias("_v"),
@@ -81,21 +81,21 @@ def flag_robust_outliers(
     d2 = F.expr("pow(_u_deviation / _u_scale, 2) + pow(_v_deviation / _v_scale, 2)")
     chi_square_cutoff = -2 * math.log(alpha)
     return (
-        _with_robust_scale(rotated, by, ["_u", "_v"], bound)
+        _with_robust_scale(rotated, by, ["_u", "_v"], small)
         .select(*paired.drop("d2").columns, d2.alias("d2"))
         .withColumn("is_outlier", (F.col("d2") > chi_square_cutoff).eqNullSafe(True))
     )
 
 
 def _with_robust_scale(
-    df: DataFrame, by: Sequence[str], columns: Sequence[str], group_bound: int
+    df: DataFrame, by: Sequence[str], columns: Sequence[str], groups_are_small: bool
 ) -> DataFrame:
     """Add each column's absolute `_deviation` from its median, and its `_scale`, null if zero."""
     centred = with_quantiles(
-        df, by, {f"{c}_median": (c, 0.5) for c in columns}, group_bound
+        df, by, {f"{c}_median": (c, 0.5) for c in columns}, groups_are_small
     ).withColumns({f"{c}_deviation": F.expr(f"abs({c} - {c}_median)") for c in columns})
     spreads = with_quantiles(
-        centred, by, {f"{c}_mad": (f"{c}_deviation", 0.5) for c in columns}, group_bound
+        centred, by, {f"{c}_mad": (f"{c}_deviation", 0.5) for c in columns}, groups_are_small
     )
     scales = {c: F.col(f"{c}_mad") * _MAD_TO_SD for c in columns}
     return spreads.withColumns(

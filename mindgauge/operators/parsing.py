@@ -4,7 +4,7 @@ Trials stay nested in the session's row. Everything here works row by row, so it
 and applies to a stream as it is.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,10 +37,10 @@ TRIAL_FIELDS = {
 _KEY_OVERRIDES = {"acc": "acc_key", "rt": "rt_key"}
 
 # JSON's own number syntax. A cast alone would also take ' 1', '+1', '1d' or 'NaN'.
-_NUMBER_PATTERNS = {
-    "int": r"\A-?(?:0|[1-9][0-9]*)\z",
-    "double": r"\A-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z",
-}
+_INTEGER = "-?(?:0|[1-9][0-9]*+)"
+_NUMBERS = {"int": _INTEGER, "double": rf"{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?"}
+# The part of it that is too short to overflow a double.
+_PLAIN_NUMBERS = {"int": _INTEGER, "double": r"-?(?:0|[1-9][0-9]{0,99}+)(?:\.[0-9]++)?"}
 
 # Spark's parser stops after the first JSON value and takes a lone object for an array. Parsing
 # the payload as the first of two elements of an outer array makes it notice both.
@@ -66,52 +66,48 @@ _FOLDED_TRIAL = let(
         (entry, i) -> NOT array_contains(slice(names, i + 2, size(names)), names[i])))""",
 )
 # Most payloads have lower-case keys without repeats, which their few key lists show cheaply.
-_FOLDED_OBJECTS = f"""if(
-    forall(key_lists, names -> names = array_distinct(transform(names, name -> lower(name)))),
-    objects,
-    transform(objects, t -> {_FOLDED_TRIAL}))"""
-_FIELD_NAMES = "sort_array(array_distinct(transform(flatten(key_lists), name -> lower(name))))"
+_RAW_TRIALS = f"""CASE
+    WHEN size(objects) = 0 THEN NULL
+    WHEN exists(key_lists, names -> size(array_distinct(transform(names, n -> lower(n)))) < size(names))
+    THEN transform(objects, t -> {_FOLDED_TRIAL})
+    WHEN size(array_except(flatten(key_lists), present)) > 0
+    THEN transform(objects, t -> transform_keys(t, (name, text) -> lower(name)))
+    ELSE objects END"""
+_FIELD_NAMES = """CASE WHEN size(objects) > 0
+    THEN sort_array(array_distinct(transform(flatten(key_lists), name -> lower(name)))) END"""
 
 
 def read_payloads(sessions: DataFrame) -> DataFrame:
-    """Parse `game_data`, adding `payload_status`, `raw_trials` and `trial_fields`.
+    """Parse `game_data`, adding `payload_status`, `trial_fields` and `raw_trials`.
 
     The status is 'ok' for a JSON array of objects, and else 'missing', 'empty' or 'malformed', in
-    which case the other two columns are null. `raw_trials` holds one map of texts per trial, with
-    keys in lower case; of repeated keys the last wins. `trial_fields` lists the keys that occur.
+    which case the other columns are null. `trial_fields` lists the keys that occur. `raw_trials`
+    holds one map of texts per trial, with keys in lower case; of repeated keys the last wins.
     """
-    parsed = let(
-        {
-            "wrapped": _WRAPPED,
-            "objects": _OBJECTS,
-            "key_lists": "array_distinct(transform(objects, t -> map_keys(t)))",
-        },
-        struct_of(
-            {
-                "payload_status": _STATUS,
-                "raw_trials": f"if(size(objects) > 0, {_FOLDED_OBJECTS}, NULL)",
-                "trial_fields": f"if(size(objects) > 0, {_FIELD_NAMES}, NULL)",
-            }
-        ),
-    )
-    # As a generator this runs once per row. As a projection, the parse would be copied into every
-    # later filter that is pushed down through it.
-    return sessions.selectExpr("*", f"inline(array({parsed}))")
+    return _parse(sessions, raw_trials="raw")
 
 
-def type_trials(sessions: DataFrame, fields: Iterable[str] = TRIAL_FIELDS) -> DataFrame:
-    """Add `trials`, the given fields of `raw_trials` as typed structs.
+def type_payloads(sessions: DataFrame, fields: Collection[str] = TRIAL_FIELDS) -> DataFrame:
+    """Like `read_payloads`, but with `trials`, the given fields as typed structs.
 
     Numbers may come bare or quoted; whatever is not a finite number of the field's type is null.
-    The sessions must carry their game's `acc_key` and `rt_key`.
+    The sessions must carry their game's `acc_key`, `rt_key` and `payload_field`. The distinct texts
+    of that last field, which need not be a known one, are kept as `payload_values`.
     """
-    trial = struct_of({field: _typed(field) for field in fields})
-    return sessions.withColumn("trials", F.expr(f"transform(raw_trials, t -> {trial})"))
+    # Typing field by field costs nothing for the many fields that a game does not have.
+    columns = let(
+        {"typed": struct_of({field: _typed_values(field) for field in fields})},
+        f"arrays_zip({', '.join(f'typed.{field}' for field in fields)})",
+    )
+    watched = "array_distinct(transform(raw, t -> t[lower(payload_field)]))"
+    return _parse(
+        sessions, trials=columns, payload_values=f"if(payload_field IS NULL, NULL, {watched})"
+    )
 
 
-def parse_trials(sessions: DataFrame, fields: Iterable[str] = TRIAL_FIELDS) -> DataFrame:
+def parse_trials(sessions: DataFrame, fields: Collection[str] = TRIAL_FIELDS) -> DataFrame:
     """Keep the sessions with a readable payload, with their typed `trials`."""
-    return type_trials(read_payloads(sessions).where("payload_status = 'ok'"), fields)
+    return type_payloads(sessions, fields).where("payload_status = 'ok'")
 
 
 def explode_trials(sessions: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -144,14 +140,41 @@ def split_half(sessions: DataFrame, trial_sets: Sequence[str] = ("odd", "even"))
     return sessions.select(*others, split).where("size(trials) > 0")
 
 
-def _typed(field: str) -> str:
-    key = literal(field)
+def _parse(sessions: DataFrame, **outputs: str) -> DataFrame:
+    """Add the status, the field list and `outputs`, which are formulas over `raw` and `present`."""
+    parsed = let(
+        {
+            "wrapped": _WRAPPED,
+            "objects": _OBJECTS,
+            "key_lists": "array_distinct(transform(objects, t -> map_keys(t)))",
+            "present": _FIELD_NAMES,
+            "raw": _RAW_TRIALS,
+        },
+        struct_of({"payload_status": _STATUS, "trial_fields": "present", **outputs}),
+    )
+    # As a generator this runs once per row. As a projection, the parse would be copied into every
+    # later filter that is pushed down through it.
+    return sessions.selectExpr("*", f"inline(array({parsed}))")
+
+
+def _typed_values(field: str) -> str:
+    """The field's value in each trial."""
+    key, kind = literal(field), TRIAL_FIELDS[field]
     if field in _KEY_OVERRIDES:
-        key = f"coalesce(lower({_KEY_OVERRIDES[field]}), {key})"
-    text, kind = f"t[{key}]", TRIAL_FIELDS[field]
-    if kind == "string":
-        return text
-    number = f"try_cast({text} AS {kind})"
-    if kind == "double":
-        number = let({"x": number}, "if(abs(x) < double('inf'), x, NULL)")
-    return f"if({text} RLIKE {literal(_NUMBER_PATTERNS[kind])}, {number}, NULL)"
+        return let({"key": f"coalesce(lower({_KEY_OVERRIDES[field]}), {key})"}, _values("key", kind))
+    return _values(key, kind)
+
+
+def _values(key: str, kind: str) -> str:
+    values = f"transform(raw, t -> t[{key}])"
+    if kind != "string":
+        values = let({"texts": values}, f"try_cast({_only_numbers(kind)} AS array<{kind}>)")
+    return f"if(array_contains(present, {key}), {values}, array_repeat({kind}(NULL), size(raw)))"
+
+
+def _only_numbers(kind: str) -> str:
+    """`texts` with null for all but finite numbers. One match over them all usually settles it."""
+    all_plain = literal(rf"\A(?:{_PLAIN_NUMBERS[kind]}(?:,|\z))*+\z")
+    is_number = literal(rf"\A{_NUMBERS[kind]}\z")
+    return f"""if(array_join(texts, ',') RLIKE {all_plain}, texts, transform(texts, text ->
+        if(text RLIKE {is_number} AND abs(double(text)) < double('inf'), text, NULL)))"""

@@ -1,9 +1,11 @@
 """Exact quantiles per group, for groups of any size.
 
-Spark's `percentile` holds all values of a group in one task, so it is used only where a count has
-shown every group to be small. Otherwise the wanted order statistics are found by repeated
-histograms: each pass counts the values per bin, keeps the bin that holds the wanted rank and
-divides it again. Only bin counts are shuffled, and four passes suffice for about 10^11 values.
+Spark's `percentile` holds all values of a group in one task. Here the wanted order statistics are
+found by repeated histograms instead: each pass counts the values per bin, keeps the bin that holds
+the wanted rank and divides it again. Only bin counts are shuffled, and about four passes suffice
+for 10^11 values.
+
+The quantile p interpolates linearly at sorted position 1 + (n - 1)p of a group's finite values.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mindgauge.functions.numeric import finite
-from mindgauge.operators.bounded import broadcast_if_small, join_back
+from mindgauge.operators.bounded import broadcast_if_small, join_back, large_groups
 
-MAX_GROUP_IN_MEMORY = 100_000
 _BINS_PER_OCTAVE = 256
 _BINS_PER_PASS = 16_384
 # Lifts the base-2 logarithm of even the smallest double above zero.
@@ -24,48 +25,36 @@ _EXPONENT_OFFSET = 1_100
 Wanted = Mapping[str, tuple[str, float]]
 
 
-def largest_group(df: DataFrame, by: Sequence[str]) -> int:
-    """The number of rows in the largest group."""
-    return df.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-
-
-def exact_quantiles(
-    df: DataFrame, by: Sequence[str], wanted: Wanted, group_bound: int | None = None
+def with_quantiles(
+    df: DataFrame, by: Sequence[str], wanted: Wanted, groups_are_small: bool | None = None
 ) -> DataFrame:
-    """One row per group that has a finite value, with one column per wanted quantile.
+    """Add the exact quantiles of its group to every row.
 
-    The quantile p interpolates linearly at sorted position 1 + (n - 1)p of the finite values.
-    `group_bound` is a known upper bound on the rows of a group, which saves counting them.
+    If a count shows that every group fits in a task, one window replaces the passes.
+    `groups_are_small` is the outcome of that count, where the caller knows it already.
     """
-    if group_bound is None:
-        group_bound = largest_group(df, by)
-    columns = list(dict.fromkeys(column for column, _ in wanted.values()))
-    values = df.select(*by, *[finite(column).cast("double").alias(column) for column in columns])
-    values = values.dropna(how="all", subset=columns)
-    if group_bound > MAX_GROUP_IN_MEMORY:
-        return _by_histograms(values, by, columns, wanted)
-    return values.groupBy(*by).agg(
-        *[F.percentile(column, p).alias(name) for name, (column, p) in wanted.items()]
-    )
+    if groups_are_small is None:
+        groups_are_small = large_groups(df, by).isEmpty()
+    if not groups_are_small:
+        return join_back(df, broadcast_if_small(exact_quantiles(df, by, wanted)), by)
 
+    def over_window(column: str, p: float) -> Column:
+        together = [other_p for other, other_p in wanted.values() if other == column]
+        return F.percentile(finite(column), together).over(Window.partitionBy(*by))[together.index(p)]
 
-def with_quantiles(
-    df: DataFrame, by: Sequence[str], wanted: Wanted, group_bound: int | None = None
-) -> DataFrame:
-    """Add the exact quantiles of its group to every row."""
-    return join_back(df, broadcast_if_small(exact_quantiles(df, by, wanted, group_bound)), by)
+    return df.withColumns({name: over_window(*quantile) for name, quantile in wanted.items()})
 
 
-def _by_histograms(
-    values: DataFrame, by: Sequence[str], columns: Sequence[str], wanted: Wanted
-) -> DataFrame:
-    """Narrow down the two order statistics beside each quantile, then interpolate.
+def exact_quantiles(df: DataFrame, by: Sequence[str], wanted: Wanted) -> DataFrame:
+    """One row per group that has a finite value, with one column per wanted quantile.
 
-    A search is one row: the value sought has rank `_rank`, counted from 0, among the series'
-    values from `_low` to `_high`. It is over when these two meet.
+    The search for each of the two order statistics beside a quantile is one row: the value sought
+    has rank `_rank`, from 0, among the values from `_low` to `_high`, and is found when they meet.
     """
+    columns = list(dict.fromkeys(column for column, _ in wanted.values()))
+    values = df.select(*by, *[finite(column).cast("double").alias(column) for column in columns])
+    points = values.unpivot(list(by), columns, "_column", "_x").where("_x IS NOT NULL")
     series = [*by, "_column"]
-    points = values.unpivot(list(by), list(columns), "_column", "_x").where("_x IS NOT NULL")
     searches = broadcast_if_small(_start_searches(points, series, wanted))
     while not (unfinished := searches.where("_low < _high")).isEmpty():
         narrowed = _narrow_searches(points, series, unfinished)

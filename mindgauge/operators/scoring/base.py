@@ -4,11 +4,13 @@ Formulas are Spark SQL over `trials`, an array of structs. In a condition, `t` i
 `i` its index. A trial is correct if `acc` is 1, and any other value, null too, is not.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from mindgauge.functions.formulas import let, literal, map_of, mean, struct_of
 from mindgauge.functions.normal import normal_quantile
+from mindgauge.operators.parsing import TRIAL_FIELDS
 
 CORRECT = "t.acc <=> 1"
 TIMED = "t.rt > 0"
@@ -35,7 +37,10 @@ class Scorer:
     def scores(self) -> str:
         """The formula of the session's map from index name to score."""
         scores = {name: f"double({formula})" for name, formula in self.indices.items()}
-        return let(self.terms, map_of(scores))
+        formula = let(self.terms, map_of(scores))
+        # Formulas go over the trials many times, so the fields they use are unpacked just once.
+        used = [f"trials.{name}" for name in TRIAL_FIELDS if re.search(rf"\b{name}\b", formula)]
+        return let({"trials": f"arrays_zip({', '.join(used)})"}, formula) if used else formula
 
 
 def where(condition: str, trials: str = "trials") -> str:

@@ -1,6 +1,6 @@
 """Scorers of perceptual precision: thresholds, errors and the Weber fraction."""
 
-from mindgauge.functions.formulas import let, literal, mean
+from mindgauge.functions.formulas import let, literal, mean, total
 from mindgauge.functions.normal import normal_upper_tail
 from mindgauge.operators.scoring.base import CORRECT, OVERALL, Scorer, values, where
 
@@ -46,12 +46,11 @@ _TALLIES = """transform(array_distinct(outcomes.ease), ease -> struct(
     ease AS ease,
     size(filter(outcomes, o -> o.ease = ease AND o.is_right)) AS n_right,
     size(filter(outcomes, o -> o.ease = ease AND NOT o.is_right)) AS n_wrong))"""
-_TALLY_LOG_LIKELIHOOD = let(
-    {"p_wrong": f"greatest({normal_upper_tail('tally.ease / (step / 100)')}, 1e-9D)"},
-    "tally.n_right * log1p(-p_wrong) + tally.n_wrong * ln(p_wrong)",
-)
-_LOG_LIKELIHOODS = f"""transform(sequence(1, 100), step ->
-    aggregate(tallies, 0D, (so_far, tally) -> so_far + {_TALLY_LOG_LIKELIHOOD}))"""
+_ERROR_RATES = f"""transform(
+    transform(tallies.ease, ease -> ease / w), z -> greatest({normal_upper_tail("z")}, 1e-9D))"""
+_LOG_LIKELIHOOD = total(f"""zip_with(tallies, {_ERROR_RATES},
+    (tally, rate) -> tally.n_right * log1p(-rate) + tally.n_wrong * ln(rate))""")
+_LOG_LIKELIHOODS = f"transform(transform(sequence(1, 100), n -> n / 100), w -> {_LOG_LIKELIHOOD})"
 _SMALLEST_BEST_STEP = let(
     {"best": "array_max(fits)"}, "array_position(transform(fits, fit -> fit >= best - 1e-9D), true)"
 )

@@ -7,7 +7,6 @@ from mindgauge.functions.numeric import finite, sample_skew
 from mindgauge.operators.bounded import broadcast_if_small
 from mindgauge.operators.distributions import MODERATE_SKEW
 from mindgauge.operators.occasions import OCCASIONS, SERIES
-from mindgauge.operators.reshape import union_tagged
 from mindgauge.operators.selection import orient_scores
 
 # A variant is a series in its original or its transformed state.
@@ -33,10 +32,7 @@ def transform_skewed(paired: DataFrame, shapes: DataFrame) -> DataFrame:
 
     Every fix preserves order. A value outside its domain becomes null.
     """
-    fixed = skewed_series(paired, shapes).withColumns(
-        {occasion: _fixed(F.col(occasion), F.col(f"max_{occasion}")) for occasion in OCCASIONS}
-    )
-    return orient_scores(fixed, "test", "score")
+    return _apply_fixes(skewed_series(paired, shapes))
 
 
 def pool_variants(paired: DataFrame) -> DataFrame:
@@ -44,12 +40,14 @@ def pool_variants(paired: DataFrame) -> DataFrame:
 
     `is_chosen` marks the variant to analyse: the transformed one wherever it exists.
     """
-    shapes = broadcast_if_small(series_shapes(paired))
-    variants = {"origin": paired.join(shapes, SERIES), "trans": transform_skewed(paired, shapes)}
-    is_chosen = F.expr("index_type = 'trans' OR NOT need_trans")
-    return union_tagged(variants, "index_type").select(
-        *paired.columns, "index_type", "need_trans", is_chosen.alias("is_chosen")
+    variants = F.expr("if(need_trans, array('origin', 'trans'), array('origin'))")
+    pooled = (
+        paired.join(broadcast_if_small(series_shapes(paired)), SERIES)
+        .withColumn("index_type", F.explode(variants))
+        .withColumn("skew_fix", F.expr("if(index_type = 'trans', skew_fix, NULL)"))
+        .withColumn("is_chosen", F.expr("index_type = 'trans' OR NOT need_trans"))
     )
+    return _apply_fixes(pooled).select(*paired.columns, "index_type", "need_trans", "is_chosen")
 
 
 def choose_variant(pooled: DataFrame) -> DataFrame:
@@ -57,6 +55,11 @@ def choose_variant(pooled: DataFrame) -> DataFrame:
     return pooled.where("is_chosen")
 
 
+def _apply_fixes(rows: DataFrame) -> DataFrame:
+    fixed = {occasion: _fixed(F.col(occasion), F.col(f"max_{occasion}")) for occasion in OCCASIONS}
+    return orient_scores(rows.withColumns(fixed), "test", "score")
+
+
 def _fixed(x: Column, maximum: Column) -> Column:
     fix = F.col("skew_fix")
     return finite(

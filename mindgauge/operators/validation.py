@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from mindgauge.functions.formulas import let
 from mindgauge.operators.bounded import broadcast_if_small
-from mindgauge.operators.parsing import type_trials
+
+# The trial fields that the rules look at, and those that the correction of accuracy needs.
+CHECKED_FIELDS = ("device", "resp")
+RESCORED_FIELDS = ("acc", "resp", "cresp")
 
 _DATE_RULES = ("exempt", "blackout", "cutover")
 _MAJOR_VERSION = r"(?<![0-9])([0-9]++)\.[0-9]++\.[0-9]"
@@ -71,12 +74,10 @@ def used_mouse() -> Column:
     Builds that recorded no device at all were played by mouse. If only some trials lack the
     device, the answer is unknown (null).
     """
-    device = """CASE
-        WHEN right_is_key AND t['resp'] IS NULL THEN NULL
-        WHEN right_is_key AND t['resp'] = 'right' THEN 'keyboard'
-        ELSE t['device'] END"""
+    corrected = """transform(trials, t ->
+        CASE WHEN t.resp = 'right' THEN 'keyboard' WHEN t.resp IS NOT NULL THEN t.device END)"""
     any_mouse = let(
-        {"devices": f"array_distinct(transform(raw_trials, t -> {device}))"},
+        {"devices": f"array_distinct(if(right_is_key, {corrected}, trials.device))"},
         """CASE WHEN forall(devices, d -> d IS NOT NULL)
            THEN exists(devices, d -> array_contains(split(d, '-'), 'mouse')) END""",
     )
@@ -90,12 +91,11 @@ def passes_device_rule() -> Column:
 
 def passes_payload_rule() -> Column:
     """False if no trial shows what the game's payload rule asks for."""
-    value = "t[lower(payload_field)]"
     return _is_true(
-        F.expr(f"""CASE payload_rule
+        F.expr("""CASE payload_rule
             WHEN 'present' THEN array_contains(trial_fields, lower(payload_field))
-            WHEN 'digit' THEN exists(raw_trials, t -> {value} RLIKE '[0-9]')
-            WHEN 'equals' THEN exists(raw_trials, t -> {value} = payload_value)
+            WHEN 'digit' THEN exists(payload_values, text -> text RLIKE '[0-9]')
+            WHEN 'equals' THEN array_contains(payload_values, payload_value)
             ELSE true END""")
     )
 
@@ -174,9 +174,9 @@ def route_sessions(sessions: DataFrame, passed: str, check_version: bool = True)
     Passed sessions go to the shelf of that name with their typed and corrected `trials`. The
     others go to 'quarantine' with their `game_data` as it came.
     """
-    judged = sessions.withColumn("verdict", F.coalesce(rejection(check_version), F.lit(passed)))
+    checked = sessions.withColumn("verdict", F.coalesce(rejection(check_version), F.lit(passed)))
     has_passed = F.col("verdict") == passed
-    return rescore_trials(type_trials(judged)).select(
+    return rescore_trials(checked).select(
         "session_id",
         "user_id",
         "game_id",

@@ -67,9 +67,9 @@ def map_factor_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     store = StageStore(spark, out_dir, job="literature", data=data_dir)
     exact = store.stage("correlations", lambda: _similarity(spark, data_dir))
     rounded = exact.withColumn("r", F.bround("r", 2))
-    store.stage("factor_counts", lambda: factors.compare_factor_counts(rounded, []))
     model = factors.dominant_loadings(factors.efa(rounded, [], [_CORRELATED_FACTORS]), [])
-    return store.stage("loadings", lambda: _per_map(model.drop("n_factors")))
+    with store.alongside(factor_counts=lambda: factors.compare_factor_counts(rounded, [])):
+        return store.stage("loadings", lambda: _per_map(model.drop("n_factors")))
 
 
 def map_bifactor_omega(spark: SparkSession, data_dir: str) -> DataFrame:

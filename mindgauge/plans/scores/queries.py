@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from mindgauge.functions.numeric import TOLERANCE
 from mindgauge.operators import reliability, scoring
+from mindgauge.operators.bounded import large_groups
 from mindgauge.operators.occasions import pair_occasions
 from mindgauge.operators.outliers import flag_iqr_outliers
 from mindgauge.operators.parsing import split_half
@@ -40,7 +41,7 @@ def split_half_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 def cronbach_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the internal consistency of item-based tests and questionnaires."""
     uploads = Uploads.read(spark, data_dir, only=F.col("consistency") == "alpha")
-    sessions = uploads.valid(["acc", "resp", "cresp", "item", "points"])
+    sessions = uploads.valid(["acc", "item", "points"])
     answers = stash(scoring.score_items(sessions, keep=["game_id"]))
     return reliability.cronbach_alpha(answers, ["game_id"]).withColumnRenamed("n", "n_sessions")
 
@@ -51,7 +52,9 @@ def session_retest_reliability(
     """Tell straight from the raw uploads which indices are reliable enough to keep."""
     uploads = Uploads.read(spark, data_dir)
     attempts = scoring.score_sessions(uploads.valid()).withColumnRenamed("session_id", "attempt_id")
-    flagged = flag_iqr_outliers(stash(pair_occasions(attempts, uploads.games)), RULE_KEY, "test")
+    busy_users = large_groups(uploads.sessions, ["user_id"])
+    paired = stash(pair_occasions(attempts, uploads.games, busy_users=busy_users))
+    flagged = flag_iqr_outliers(paired, RULE_KEY, "test")
     return reliability.icc(flagged, RULE_KEY, usable=~F.col("is_outlier")).withColumn(
         "is_reliable", F.col("icc") >= design.min_icc - TOLERANCE
     )

@@ -66,7 +66,7 @@ def payload_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trials whose accuracy an old build recorded wrongly, with the corrected value."""
-    affected = Uploads.read(spark, data_dir).parsed(["acc", "resp", "cresp"])
+    affected = Uploads.read(spark, data_dir).parsed(validation.RESCORED_FIELDS)
     trials = parsing.explode_trials(
         affected.where(validation.needs_rescoring()), ["session_id", "game_id"]
     )
@@ -93,7 +93,7 @@ def validate_sessions(spark: SparkSession, data_dir: str, out_dir: str | None =
         sessions = validation.attach_latest_version(
             validation.attach_rules(by_game, uploads.games), among=uploads.sessions
         )
-        return validation.route_sessions(parsing.read_payloads(sessions), passed="valid")
+        return validation.route_sessions(parsing.type_payloads(sessions), passed="valid")
 
     store = StageStore(spark, out_dir, job="validate_sessions", data=data_dir)
     routed = store.stage("sessions", route, ["shelf", "game_id"])
@@ -116,5 +116,4 @@ def fast_responders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _readable_of_known_games(spark: SparkSession, data_dir: str) -> DataFrame:
-    sessions = Uploads.read(spark, data_dir).with_payloads()
-    return sessions.where("is_known_game AND payload_status = 'ok'")
+    return Uploads.read(spark, data_dir).parsed(validation.CHECKED_FIELDS).where("is_known_game")

@@ -1,6 +1,6 @@
 """The steps from raw uploads to valid sessions, each as one lazy plan over a single scan."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,25 +33,21 @@ class Uploads:
         """The sessions with their game's rules and settings, divided among all cores."""
         return spread(validation.attach_rules(self.sessions, self.games), self._scan)
 
-    def with_payloads(self) -> DataFrame:
-        """The same with their payloads read, readable or not."""
-        return parsing.read_payloads(self.with_rules())
-
-    def parsed(self, fields: Iterable[str] = parsing.TRIAL_FIELDS) -> DataFrame:
+    def parsed(self, fields: Collection[str] = parsing.TRIAL_FIELDS) -> DataFrame:
         """The readable sessions with typed trials, neither validated nor corrected."""
         return parsing.parse_trials(self.with_rules(), fields)
 
-    def valid(self, fields: Iterable[str] = parsing.TRIAL_FIELDS) -> DataFrame:
+    def valid(self, fields: Collection[str] = parsing.TRIAL_FIELDS) -> DataFrame:
         """The sessions that pass every rule, with typed and corrected trials."""
-        valid = validation.validate_sessions(self._ready_to_judge())
-        return validation.rescore_trials(parsing.type_trials(valid, fields))
+        sessions = self._ready_to_check([*fields, *validation.RESCORED_FIELDS])
+        return validation.rescore_trials(validation.validate_sessions(sessions))
 
     def verdicts(self) -> DataFrame:
         """One row per distinct session, with the first rule that it breaks or 'valid'."""
         verdict = F.coalesce(validation.rejection(), F.lit("valid")).alias("verdict")
-        judged = self._ready_to_judge()
-        return judged.select("session_id", "user_id", "game_id", "game_time", verdict).distinct()
+        sessions = self._ready_to_check()
+        return sessions.select("session_id", "user_id", "game_id", "game_time", verdict).distinct()
 
-    def _ready_to_judge(self) -> DataFrame:
+    def _ready_to_check(self, fields: Collection[str] = ()) -> DataFrame:
         sessions = validation.attach_latest_version(self.with_rules(), among=self.sessions)
-        return parsing.read_payloads(sessions)
+        return parsing.type_payloads(sessions, dict.fromkeys([*fields, *validation.CHECKED_FIELDS]))

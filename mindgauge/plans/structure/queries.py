@@ -71,17 +71,18 @@ def factor_structure_report(
     """
     store = StageStore(spark, out_dir, job="factor_structure_report", data=data_dir, design=design)
     screening = Screening(ParquetTables(spark, data_dir), store, design)
-    store.stage("guessing_shares", lambda: motivation_summary(screening.chance_check()))
-    store.stage("outlier_counts", screening.outlier_counts)
-    store.stage("descriptives", screening.descriptives)
-    store.stage("removed_indices", screening.unreliable)
-
     structure = Structure(screening)
-    modelled = structure.modelled()
-    store.stage("factorability", structure.factorability)
-    store.stage("sampling_adequacy", structure.adequacy)
-    store.stage("factor_counts", lambda: factors.compare_factor_counts(modelled, COHORT))
-    return store.stage("loadings", lambda: _models(modelled, COHORT, _SCREENED_FACTOR_COUNTS))
+    with store.alongside(guessing_shares=lambda: motivation_summary(screening.chance_check())):
+        modelled = structure.modelled()
+    with store.alongside(
+        outlier_counts=screening.outlier_counts,
+        descriptives=screening.descriptives,
+        removed_indices=screening.unreliable,
+        factorability=structure.factorability,
+        sampling_adequacy=structure.adequacy,
+        factor_counts=lambda: factors.compare_factor_counts(modelled, COHORT),
+    ):
+        return store.stage("loadings", lambda: _models(modelled, COHORT, _SCREENED_FACTOR_COUNTS))
 
 
 def unscreened_factor_report(
@@ -93,14 +94,14 @@ def unscreened_factor_report(
     """
     store = StageStore(spark, out_dir, job="unscreened_factor_report", data=data_dir, design=design)
     everything = unscreened_correlations(Screening(ParquetTables(spark, data_dir), store, design))
-    store.stage(
-        "dropped_variables", lambda: factors.kmo(everything, []).where(F.col("msa") < INADEQUATE)
-    )
     adequate = store.stage(
         "adequate_correlations", lambda: factors.screen_by_adequacy(everything, [], INADEQUATE)
     )
-    store.stage("factor_counts", lambda: factors.compare_factor_counts(adequate, []))
-    return store.stage("loadings", lambda: _models(adequate, [], _UNSCREENED_FACTOR_COUNTS))
+    with store.alongside(
+        dropped_variables=lambda: factors.kmo(everything, []).where(F.col("msa") < INADEQUATE),
+        factor_counts=lambda: factors.compare_factor_counts(adequate, []),
+    ):
+        return store.stage("loadings", lambda: _models(adequate, [], _UNSCREENED_FACTOR_COUNTS))
 
 
 def one_factor_ranking(

@@ -15,20 +15,24 @@ from mindgauge.sources.stages import StageStore
 from mindgauge.sources.tables import Tables
 
 _SESSION = ["session_id", "user_id", "course_name", "game_id", "game_name", "game_time"]
+_PAYLOAD = ["payload_status", "trial_fields", "payload_values"]
 
 
 def run_single_occasion(
     tables: Tables, cohort: Cohort, battery_projects: Sequence[str], store: StageStore
 ) -> DataFrame:
     """Run the single-occasion study and return its last stage, `indices_of_interest`."""
-    sessions = _valid_sessions(tables, cohort, store)
-    store.stage("progress", lambda: extracts.extract_progress(tables, [cohort]))
-    finishers = store.stage(
-        "finishers", lambda: extracts.extract_finishers(tables, battery_projects)
-    )
-    indices = store.stage("indices", lambda: score_sessions(sessions))
+    with store.alongside(
+        games=lambda: extracts.extract_games(tables, [cohort]),
+        users=lambda: extracts.extract_users(tables, [cohort]),
+        progress=lambda: extracts.extract_progress(tables, [cohort]),
+        finishers=lambda: extracts.extract_finishers(tables, battery_projects),
+    ):
+        sessions = _valid_sessions(tables, cohort, store)
+        indices = store.stage("indices", lambda: score_sessions(sessions))
     cleaned = store.stage(
-        "cleaned_indices", lambda: occasions.clean_single(indices, finishers, tables["games"])
+        "cleaned_indices",
+        lambda: occasions.clean_single(indices, store.read("finishers"), tables["games"]),
     )
     rules = selection.single_selection(tables["index_rules"])
     return store.stage(
@@ -38,20 +42,23 @@ def run_single_occasion(
 
 def run_retest(tables: Tables, cohort: Cohort, store: StageStore) -> DataFrame:
     """Run the test-retest study and return its pairs with the verdict of the guessing check."""
-    trial_sets = parsing.split_half(_valid_sessions(tables, cohort, store), ["whole", "odd", "even"])
-    indices = store.stage(
-        "indices", lambda: score_sessions(trial_sets, ["session_id", "trial_set"]), ["trial_set"]
-    )
+    with store.alongside(
+        games=lambda: extracts.extract_games(tables, [cohort]),
+        users=lambda: extracts.extract_users(tables, [cohort]),
+        chance_thresholds=lambda: engagement.chance_thresholds(tables["index_rules"]),
+    ):
+        sessions = _valid_sessions(tables, cohort, store)
+        trial_sets = parsing.split_half(sessions, ["whole", "odd", "even"])
+        indices = store.stage(
+            "indices", lambda: score_sessions(trial_sets, ["session_id", "trial_set"])
+        )
     attempts = indices.withColumnRenamed("session_id", "attempt_id")
     paired = store.stage(
         "paired_indices",
         lambda: occasions.pair_occasions(attempts, tables["games"], ["trial_set"]),
-        ["trial_set"],
-    )
-    thresholds = store.stage(
-        "chance_thresholds", lambda: engagement.chance_thresholds(tables["index_rules"])
+        partition_by=["trial_set"],
     )
-    is_whole = F.col("trial_set") == "whole"
+    is_whole, thresholds = F.col("trial_set") == "whole", store.read("chance_thresholds")
     store.stage("chance_check", lambda: engagement.check_chance(paired.where(is_whole), thresholds))
     return engagement.flag_motivation(paired, thresholds).select(
         *paired.columns, F.when(is_whole, F.col("is_motivated")).alias("is_motivated")
@@ -59,21 +66,20 @@ def run_retest(tables: Tables, cohort: Cohort, store: StageStore) -> DataFrame:
 
 
 def _valid_sessions(tables: Tables, cohort: Cohort, store: StageStore) -> DataFrame:
-    """The stages that both studies start with; returns the valid sessions, ready to be scored."""
+    """Store the cohort's parsed and its valid sessions, and return the latter ready for scoring."""
     games = tables["games"]
-    store.stage("games", lambda: extracts.extract_games(tables, [cohort]))
-    store.stage("users", lambda: extracts.extract_users(tables, [cohort]))
 
     def parse() -> DataFrame:
         sessions = extracts.extract_sessions(tables, [cohort]).hint("rebalance", "game_id")
-        return parsing.read_payloads(sessions).drop("study", "game_data")
+        typed = parsing.type_payloads(validation.attach_rules(sessions, games))
+        return typed.select(*_SESSION, "game_version", "game_duration", *_PAYLOAD, "trials")
 
     parsed = store.stage("parsed_sessions", parse, ["game_id"])
 
     def validate() -> DataFrame:
         sessions = validation.attach_latest_version(validation.attach_rules(parsed, games), parsed)
-        typed = parsing.type_trials(validation.validate_sessions(sessions))
-        return validation.rescore_trials(typed).select(*_SESSION, "trials")
+        corrected = validation.rescore_trials(validation.validate_sessions(sessions))
+        return corrected.select(*_SESSION, "trials")
 
     valid = store.stage("valid_sessions", validate, ["game_id"])
     return valid.join(games.select("game_id", "scorer", "setting"), "game_id")

@@ -1,11 +1,14 @@
 """Stored stages, which let a stopped job resume and one job hand its tables to the next."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import asdict, is_dataclass
 from typing import Any
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -71,14 +74,33 @@ class StageStore:
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Return the stored stage `name`, calling `build` only if no run has finished it yet."""
+        path = f"{self.folder}/{name}"
+        if name not in self._opened and not files.exists(self.spark, path):
+            self._opened[name] = materialize(build(), path, partition_by)
+        return self.read(name)
+
+    def read(self, name: str) -> DataFrame:
+        """Return a finished stage."""
         if name not in self._opened:
-            path = f"{self.folder}/{name}"
-            if files.exists(self.spark, path):
-                self._opened[name] = read_stored(self.spark, path)
-            else:
-                self._opened[name] = materialize(build(), path, partition_by)
+            self._opened[name] = read_stored(self.spark, f"{self.folder}/{name}")
         return self._opened[name]
 
+    @contextmanager
+    def alongside(self, **builders: Callable[[], DataFrame]) -> Iterator[None]:
+        """Build these stages while the `with` block runs, and wait for them at its end.
+
+        This is for reports that no other stage reads, so that they fill idle cores instead of
+        holding up the job. Whatever stages they read must be finished already.
+        """
+        with ThreadPoolExecutor(len(builders)) as pool:
+            running = [
+                pool.submit(inheritable_thread_target(self.spark)(self.stage), name, build)
+                for name, build in builders.items()
+            ]
+            yield
+            for outcome in running:
+                outcome.result()
+
     def _pin(self, settings: str) -> None:
         path = f"{self.folder}/{_SETTINGS_FILE}"
         if not files.exists(self.spark, path):

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mindgauge.operators import occasions
+from mindgauge.operators.bounded import large_groups
 from mindgauge.operators.distributions import describe_indices
-from mindgauge.operators.occasions import ATTEMPT, OCCASIONS, PAIR_KEY
+from mindgauge.operators.occasions import ATTEMPT, PAIR_KEY
 from mindgauge.streaming.job import UpsertJob
 
 
@@ -14,7 +15,7 @@ class OccasionPairs(UpsertJob):
 
     A stored pair keeps the one or two attempts behind it, which is all the state it takes: an
     attempt that has lost its place can never win it back. A batch pairs its own attempts afresh
-    with those, so the work is pre-aggregated and a busy account costs no more than its rows.
+    with those, just as the batch job does, and stores the pairs that it touched.
     """
 
     def __init__(self, spark: SparkSession, folder: str, games: DataFrame):
@@ -25,14 +26,12 @@ class OccasionPairs(UpsertJob):
         return occasions.merge_forms(stream, self._games).select(*PAIR_KEY, *ATTEMPT)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        if self.table.batches():
-            rows = rows.unionByName(self.table.read(keys=rows).select(*PAIR_KEY, F.inline("attempts")))
-        labelled = occasions.label_occasions(occasions.latest_attempts(rows))
-        pairs = labelled.groupBy(PAIR_KEY).agg(
-            *[F.max(F.when(F.col("occasion") == name, F.col("score"))).alias(name) for name in OCCASIONS],
-            F.collect_list(F.struct(*ATTEMPT)).alias("attempts"),
-        )
-        self.table.upsert(pairs, batch)
+        busy_users = large_groups(rows, ["user_id"])
+        if self.batches():
+            held = self.table.read(keys=rows).select(*PAIR_KEY, F.inline("attempts"))
+            rows = rows.unionByName(held)
+        latest = occasions.latest_attempts(rows, busy_users=busy_users)
+        self.table.upsert(occasions.pair_attempts(latest), batch)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("attempts")

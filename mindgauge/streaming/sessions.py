@@ -23,7 +23,7 @@ class SessionScreen(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         sessions = validation.attach_rules(stream.dropDuplicates(["session_id"]), self._games)
         return validation.route_sessions(
-            parsing.read_payloads(sessions), passed="accepted", check_version=False
+            parsing.type_payloads(sessions), passed="accepted", check_version=False
         )
 
     def store(self, rows: DataFrame, batch: int) -> None:

@@ -27,8 +27,19 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
 
 def assert_same_rows(actual: Iterable, expected: Iterable, tolerance: float = 1e-8) -> None:
     """Both hold the same rows, in any order."""
-    actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    for got, wanted in zip(actual, expected):
+    actual, expected = list(map(tuple, actual)), list(map(tuple, expected))
+    inexact = {
+        place
+        for row in actual + expected
+        for place, value in enumerate(row)
+        if isinstance(value, float | list)
+    }
+
+    def sort_key(row: tuple) -> tuple:
+        exact = [str(value) for place, value in enumerate(row) if place not in inexact]
+        return exact, [f"{v + 0.0:.5g}" if isinstance(v, float | int) else "" for v in row]
+
+    for got, wanted in zip(sorted(actual, key=sort_key), sorted(expected, key=sort_key)):
         assert _close(got, wanted, tolerance), f"{got} != {wanted}"
     assert len(actual) == len(expected)
 
@@ -41,12 +52,6 @@ def _tuples(table: pa.Table) -> Iterable[tuple]:
     return zip(*(column.to_pylist() for column in table.columns))
 
 
-def _sort_key(row: tuple) -> tuple:
-    exact = [str(value) for value in row if not isinstance(value, float | list | None)]
-    rough = [f"{value + 0.0:.5g}" if isinstance(value, float) else "" for value in row]
-    return exact, rough
-
-
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, tuple | list) and isinstance(wanted, tuple | list):
         return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
