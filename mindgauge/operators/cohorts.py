@@ -42,18 +42,15 @@ class Cohort:
     name: str
     conditions: Sequence[Condition] = ()
 
-    def admits(self, table: str) -> Column:
-        """Whether a row of `table` meets the conditions on that table."""
-        own = [condition.holds() for condition in self.conditions if condition.table == table]
-        return reduce(operator.and_, own, F.lit(True))
-
 
 def filter_cohort(df: DataFrame, table: str, cohorts: Sequence[Cohort]) -> DataFrame:
     """Keep each row of `table` once for every cohort that admits it, named in `study`."""
-    admitted = {cohort.name: cohort.admits(table) for cohort in cohorts}
-    studies = F.array(*[F.when(holds, name) for name, holds in admitted.items()])
+    own = {c.name: [test for test in c.conditions if test.table == table] for c in cohorts}
+    # A pattern would keep the whole filter from reaching the scan, so value lists go first.
+    listed = [_all_hold([test for test in tests if test.pattern is None]) for tests in own.values()]
+    studies = F.array(*[F.when(_all_hold(tests), name) for name, tests in own.items()])
     return (
-        df.where(reduce(operator.or_, admitted.values()))
+        df.where(reduce(operator.or_, listed))
         .withColumn("study", F.explode(studies))
         .where("study IS NOT NULL")
     )
@@ -108,3 +105,7 @@ def apply_exclusions(
     if users is not None:
         df = df.join(users, "user_id", "left_anti")
     return df
+
+
+def _all_hold(conditions: Sequence[Condition]) -> Column:
+    return reduce(operator.and_, [condition.holds() for condition in conditions], F.lit(True))

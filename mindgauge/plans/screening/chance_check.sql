@@ -1,20 +1,5 @@
--- uses: pair_occasions
-WITH calibrations AS (
-  SELECT DISTINCT ON (game_name, index_name) game_name, index_name, num_trials AS n, chance
-  FROM index_rules
-  WHERE study = 'retest' AND num_trials > 0 AND chance > 0 AND chance < 1
-  ORDER BY rule_no),
-distribution AS (
-  SELECT *, sum(exp(
-      lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) + k * ln(chance) + (n - k) * ln(1 - chance)
-    )) OVER (PARTITION BY game_name, index_name ORDER BY k) AS cumulative
-  FROM (SELECT *, unnest(range(n + 1)) AS k FROM calibrations)),
-thresholds AS (
-  SELECT game_name, index_name, min(k / if(starts_with(index_name, 'nc'), 1, n)) AS threshold
-  FROM distribution
-  WHERE cumulative >= 0.95 - 1e-12
-  GROUP BY ALL)
+-- uses: pair_occasions, chance_thresholds
 SELECT user_id, game_name, game_name_abbr, index_name, test, threshold,
   test - threshold > 1e-9 AS is_motivated
-FROM pair_occasions JOIN thresholds USING (game_name, index_name)
+FROM pair_occasions JOIN chance_thresholds USING (game_name, index_name)
 WHERE test IS NOT NULL AND retest IS NOT NULL

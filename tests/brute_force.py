@@ -107,12 +107,20 @@ def valid_sessions(sessions, games):
             yield session, game, trials
 
 
-def session_scores(sessions, games):
-    """Rows of session, index, user, game, game name, time and score."""
+def attempts(sessions, games, part=slice(None)):
+    """The scores of a part of the trials of each valid session, as rows of the score archive."""
     return [
-        (s["session_id"], name, s["user_id"], s["game_id"], game["game_name"], s["game_time"], value)
-        for s, game, trials in valid_sessions(sessions, games)
-        for name, value in scores(game, trials).items()
+        {
+            "attempt_id": session["session_id"],
+            "index_name": name,
+            "user_id": session["user_id"],
+            "game_id": session["game_id"],
+            "game_name": game["game_name"],
+            "game_time": session["game_time"],
+            "score": value,
+        }
+        for session, game, trials in valid_sessions(sessions, games)
+        for name, value in scores(game, trials[part]).items()
     ]
 
 

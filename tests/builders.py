@@ -1,6 +1,8 @@
 """Small tables for tests. Every row built here is made up."""
 
 import json
+import math
+import random
 from datetime import datetime
 
 import numpy as np
@@ -13,6 +15,27 @@ from mindgauge.sources.schemas import SCHEMAS
 
 NOON = datetime(2024, 9, 1, 12)
 
+_OPTIONAL_COLUMNS = {
+    "game_sessions": ["project_id", "game_version", "game_duration", "game_data"],
+    "index_scores": ["score"],
+    "participants": ["school", "grade", "user_name"],
+    "enrolments": ["progress"],
+    "platform_scores": ["project_id", "ab_type", "ab_name_first"],
+    "games": ["setting", "rule_from", "rule_to", "payload_field"],
+    "index_rules": ["dimension", "reversed", "skew_fix", "chance"],
+    "study_terms": ["occurrence"],
+    "term_labels": ["meta_name"],
+    "activation_maps": ["activation"],
+}
+_TABLES_WITH_COPIES = (
+    "game_sessions",
+    "index_scores",
+    "course_games",
+    "study_terms",
+    "term_labels",
+    "activation_maps",
+)
+
 
 def arrow_table(rows, ddl):
     """Rows, given as dicts or tuples, with null for whatever a dict leaves out."""
@@ -41,6 +64,24 @@ def read_rows(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def dirtied_tables(data_dir):
+    """The rows of all tables, with a few optional cells spoiled and a few rows repeated."""
+    rng = random.Random(3)
+    tables = {name: read_rows(data_dir, name) for name in SCHEMAS}
+    for name, columns in _OPTIONAL_COLUMNS.items():
+        spoiled = {}
+        for row in tables[name]:
+            change = {}
+            if rng.random() < 0.04:
+                column = rng.choice(columns)
+                is_double = isinstance(row[column], float)
+                change[column] = rng.choice([None, math.nan, -math.inf]) if is_double else None
+            row |= spoiled.setdefault(str(row), change)
+    for name in _TABLES_WITH_COPIES:
+        tables[name] += rng.choices(tables[name], k=len(tables[name]) // 20)
+    return tables
+
+
 def game(game_id, abbr=None, **rules):
     abbr = abbr or f"G{game_id}x"
     names = {"game_id": game_id, "game_name": f"Game {abbr}", "game_name_abbr": abbr}

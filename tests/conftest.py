@@ -2,12 +2,14 @@ import os
 
 import pytest
 
+from mindgauge.operators import bounded
 from mindgauge.session import build_session
+from tests.builders import dirtied_tables, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
+    return build_session(
         "mindgauge-tests",
         {
             "spark.master": "local[*]",
@@ -18,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.log.level": "OFF",
         },
     )
-    return session
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +30,30 @@ def data_dir():
 @pytest.fixture(scope="session")
 def larger_data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(spark, data_dir, tmp_path_factory):
+    """The smallest tables, with more nulls, non-finite numbers and copies than they come with."""
+    return write_tables(tmp_path_factory.mktemp("dirty"), **dirtied_tables(data_dir))
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Makes a few rows count as too many for one task, so that the paths for hot groups run."""
+    monkeypatch.setattr(bounded, "MAX_GROUP_ROWS", 5)
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes settings of the session for the length of one test."""
+    before = {}
+
+    def change(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -88,7 +88,7 @@ def test_each_family_matches_brute_force_on_odd_trials(spark, odd_dir, family):
 def test_valid_sessions_match_brute_force(spark, larger_data_dir):
     sessions, games = (read_rows(larger_data_dir, name) for name in ("game_sessions", "games"))
     scored = queries.score_sessions(spark, larger_data_dir)
-    assert_same_rows(scored.collect(), brute_force.session_scores(sessions, games))
+    assert_same_rows(scored.collect(), map(dict.values, brute_force.attempts(sessions, games)))
 
 
 def expected_halves(data_dir):
