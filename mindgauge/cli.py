@@ -20,12 +20,14 @@ from mindgauge.plans.studies import queries as studies
 from mindgauge.session import build_session
 from mindgauge.sources.stages import StageStore
 
+_MODULES = (studies, cohorts, sessions, scores, screening, structure, general, literature)
+
 
 def available_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of all `queries` modules, by name."""
     return {
         name: function
-        for module in (studies, cohorts, sessions, scores, screening, structure, general, literature)
+        for module in _MODULES
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -43,13 +45,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         design = StudyDesign.from_dict(json.loads(args.design.read_text(encoding="utf-8")))
     options = {
         name: value
-        for name, value in {"out_dir": args.out, "design": design}.items()
+        for name, value in {"out_dir": args.out, "design": design, "seed": args.seed}.items()
         if name in inspect.signature(query).parameters
     }
 
     spark = build_session(f"mindgauge {args.query}")
     if args.out:
-        results = StageStore(spark, f"{args.out}/results", data=args.data, design=design)
+        settings = {"data": args.data, "design": design, "seed": args.seed}
+        results = StageStore(spark, f"{args.out}/results", **settings)
         results.stage(args.query, lambda: query(spark, args.data, **options))
         print(f"{results.folder}/{args.query}")
     else:
@@ -60,9 +63,10 @@ def _parser(queries: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentPa
     parser = argparse.ArgumentParser(prog="mindgauge", description=__doc__)
     commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
     for name, query in queries.items():
-        description = inspect.getdoc(query)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        purpose = inspect.getdoc(query)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--data", required=True, help="folder with the Parquet tables")
         command.add_argument("--out", help="folder for stages and result; a rerun resumes from it")
         command.add_argument("--design", type=Path, help="JSON file with changes to the design")
+        command.add_argument("--seed", type=int, default=1, help="seed of any random draws")
     return parser

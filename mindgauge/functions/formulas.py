@@ -18,9 +18,10 @@ def let(terms: Mapping[str, str], body: str) -> str:
     """Evaluate each term once, in order, and make it known by name to later terms and to `body`.
 
     Spark shares no common subexpressions inside lambdas, so a repeated one costs repeated work.
+    Folding an empty array hands the starting value straight to the finishing function.
     """
     for name, formula in reversed(list(terms.items())):
-        body = f"transform(array({formula}), {name} -> {body})[0]"
+        body = f"aggregate(array(), {formula}, (same, unused) -> same, {name} -> {body})"
     return body
 
 

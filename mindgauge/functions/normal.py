@@ -2,6 +2,9 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from mindgauge.functions.formulas import let
 
 # Numerator and denominator coefficients, by rising power, of the three rational approximations
@@ -54,15 +57,24 @@ _UPPER_TAIL = (
     ),
 )
 
+_QUANTILE_ARGUMENT = """if(
+    abs(_p - 0.5D) <= 0.425D,
+    0.180625D - (_p - 0.5D) * (_p - 0.5D),
+    sqrt(-ln(least(_p, 1 - _p))))"""
+
 
 def normal_quantile(probability: str) -> str:
     """The value below which `probability` of the distribution lies; null outside (0, 1)."""
-    centre = let({"r": "0.180625D - (p - 0.5D) * (p - 0.5D)"}, _ratio(_QUANTILE_CENTRE, "r"))
-    near, far = _ratio(_QUANTILE_TAIL, "(r - 1.6D)"), _ratio(_QUANTILE_FAR_TAIL, "(r - 5)")
-    tail = let({"r": "sqrt(-ln(least(p, 1 - p)))"}, f"if(r <= 5, {near}, {far})")
-    return let(
-        {"p": probability},
-        f"if(abs(p - 0.5D) <= 0.425D, (p - 0.5D) * {centre}, signum(p - 0.5D) * {tail})",
+    return let({"_p": probability, "_r": _QUANTILE_ARGUMENT}, _quantile_value())
+
+
+def with_normal_quantile(df: DataFrame, name: str, probability: str) -> DataFrame:
+    """Add `normal_quantile` as a column. Unlike a lambda, this compiles to generated code."""
+    return (
+        df.withColumn("_p", F.expr(probability))
+        .withColumn("_r", F.expr(_QUANTILE_ARGUMENT))
+        .withColumn(name, F.expr(_quantile_value()))
+        .drop("_p", "_r")
     )
 
 
@@ -71,6 +83,13 @@ def normal_upper_tail(z: str) -> str:
     return f"exp(-0.5D * {z} * {z}) * {_ratio(_UPPER_TAIL, z)}"
 
 
+def _quantile_value() -> str:
+    return f"""CASE
+        WHEN abs(_p - 0.5D) <= 0.425D THEN (_p - 0.5D) * {_ratio(_QUANTILE_CENTRE, "_r")}
+        WHEN _r <= 5 THEN signum(_p - 0.5D) * {_ratio(_QUANTILE_TAIL, "(_r - 1.6D)")}
+        ELSE signum(_p - 0.5D) * {_ratio(_QUANTILE_FAR_TAIL, "(_r - 5D)")} END"""
+
+
 def _ratio(coefficients: tuple[Sequence[float], Sequence[float]], x: str) -> str:
     numerator, denominator = coefficients
     return f"({_polynomial(numerator, x)} / {_polynomial(denominator, x)})"

@@ -35,7 +35,7 @@ def in_standard_order(pattern: np.ndarray, factor_r: np.ndarray) -> tuple[np.nda
 
 
 def second_order_loadings(factor_r: np.ndarray) -> np.ndarray:
-    """The least-squares loadings, at most 1 in size, of correlated factors on one general factor."""
+    """The least-squares loadings, at most 1 in size, of correlated factors on a general one."""
     others = 1 - np.eye(len(factor_r))
     fits = []
     for loadings in factor_r.copy():

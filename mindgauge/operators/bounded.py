@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from mindgauge.sources.scratch import stash
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_GROUP_ROWS = 100_000
 MAX_LEVELS = 5_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute `df` once and mark it for broadcasting if it has at most `max_rows` rows.
+    """Compute `df` once and mark it for broadcasting if it is within the row and byte bounds.
 
     A larger table is stored instead and left to an adaptive shuffle join.
     """
     head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return stash(df)
     return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
 
@@ -43,6 +44,14 @@ def join_back(df: DataFrame, stats: DataFrame, by: Sequence[str], how: str = "le
     return df.join(stats.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def restrict_to(df: DataFrame, wanted: DataFrame, key: str, max_listed: int = 200) -> DataFrame:
+    """The rows whose `key` occurs in `wanted`. A few keys become a filter that reaches the scan."""
+    keys = [row[0] for row in wanted.select(key).limit(max_listed + 1).collect()]
+    if len(keys) > max_listed:
+        return df.join(wanted, key, "left_semi")
+    return df.where(F.col(key).isin(keys))
+
+
 def distinct_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list:
     """The sorted non-null values of a column that names things, such as variables or maps.
 

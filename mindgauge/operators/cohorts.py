@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mindgauge.functions.numeric import finite, strict_sum
+from mindgauge.operators.occasions import SERIES
 
 _CONDITION_TABLES = ("participants", "projects", "games")
 _PROGRESS_TOLERANCE = 1e-6
@@ -101,7 +102,7 @@ def apply_exclusions(
 ) -> DataFrame:
     """Remove the listed users, and remove the listed series or, if so told, keep only those."""
     if series is not None:
-        df = df.join(series, ["game_name", "index_name"], "left_semi" if keep_series else "left_anti")
+        df = df.join(series, SERIES, "left_semi" if keep_series else "left_anti")
     if users is not None:
         df = df.join(users, "user_id", "left_anti")
     return df

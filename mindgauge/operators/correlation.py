@@ -90,7 +90,9 @@ class Matrix(NamedTuple):
 
 
 def per_matrix(
-    correlations: DataFrame, by: Sequence[str], compute: Callable[[Matrix], dict | None], columns: str
+    correlations: DataFrame, by: Sequence[str], compute: Callable[
+        [Matrix], dict | None
+    ], columns: str
 ) -> DataFrame:
     """Run `compute` on the executors, once per group of a table like `correlation_matrix`'s.
 

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mindgauge.functions.normal import normal_quantile
+from mindgauge.functions.normal import with_normal_quantile
 from mindgauge.functions.numeric import TOLERANCE, finite, sample_kurtosis, sample_skew, varies
 from mindgauge.operators.bounded import broadcast_if_small, join_back
 from mindgauge.operators.ranking import number_rows
@@ -74,7 +74,7 @@ def qq_points(df: DataFrame, by: Sequence[str], value: str, tie_break: str) -> D
     values = df.select(*by, tie_break, finite(value).alias("observed")).dropna(subset="observed")
     ranked = number_rows(values, by, ["observed", tie_break], "sort_no", "n")
 
-    def quartile(p: float):
+    def quartile(p: float) -> Column:
         weight = F.greatest(1 - F.abs(F.col("sort_no") - 1 - (F.col("n") - 1) * p), F.lit(0))
         return F.sum(weight * F.col("observed"))
 
@@ -84,9 +84,9 @@ def qq_points(df: DataFrame, by: Sequence[str], value: str, tie_break: str) -> D
     )
     # Plotting positions: Blom's for small groups and Hazen's for others.
     probability = "if(n <= 10, (sort_no - 0.375D) / (n + 0.25D), (sort_no - 0.5D) / n)"
+    points = with_normal_quantile(ranked, "theoretical", probability)
     return (
-        join_back(ranked, broadcast_if_small(lines), by)
-        .withColumn("theoretical", F.expr(normal_quantile(probability)))
+        join_back(points, broadcast_if_small(lines), by)
         .withColumn("line_value", F.expr("centre + slope * theoretical"))
         .select(*by, "sort_no", tie_break, "observed", "theoretical", "line_value")
     )
@@ -100,11 +100,10 @@ def approx_qq_grid(
     sketched = df.groupBy(*by).agg(
         F.count(value).alias("n"), F.percentile_approx(value, probabilities, accuracy).alias("grid")
     )
-    return (
-        sketched.select(*by, "n", F.posexplode("grid").alias("position", "observed"))
-        .withColumn("pct", F.col("position") + 1)
-        .withColumn("theoretical", F.expr(normal_quantile("pct / 100")))
-        .select(*by, "pct", "n", "theoretical", "observed")
+    points = sketched.select(*by, "n", F.posexplode("grid").alias("position", "observed"))
+    numbered = points.withColumn("pct", F.col("position") + 1)
+    return with_normal_quantile(numbered, "theoretical", "pct / 100").select(
+        *by, "pct", "n", "theoretical", "observed"
     )
 
 

@@ -18,18 +18,23 @@ def chance_thresholds(rules: DataFrame, level: float = 0.95) -> DataFrame:
     calibrated = first_rules(
         rules.where("study = 'retest' AND num_trials > 0 AND chance > 0 AND chance < 1")
     )
-    # Binomial probabilities follow from their ratios, in logarithms so that long tests don't
-    # underflow.
-    log_ratio = F.expr("""if(
-        hits = 0,
-        num_trials * log1p(-chance),
-        ln((num_trials - hits + 1) / hits * chance / (1 - chance)))""")
-    by_hits = Window.partitionBy(SERIES).orderBy("hits")
+    # Binomial probabilities follow from the ratios of neighbours. Counts further from the mean
+    # than `reach` are too improbable to change a double.
+    reach = "(12 * sqrt(num_trials * chance * (1 - chance)) + 40)"
+    plausible = F.expr(f"""sequence(
+        greatest(floor(num_trials * chance - {reach}), 0),
+        least(ceil(num_trials * chance + {reach}), num_trials))""")
+    log_ratio = F.expr(
+        "if(hits = 0, 0, ln((num_trials - hits + 1) / hits * chance / (1 - chance)))"
+    )
+    series = Window.partitionBy(SERIES)
+    by_hits = series.orderBy("hits")
     as_score = F.expr("if(startswith(index_name, 'nc'), hits, hits / num_trials)")
     return (
-        calibrated.withColumn("hits", F.explode(F.sequence(F.lit(0), "num_trials")))
-        .withColumn("probability", F.exp(F.sum(log_ratio).over(by_hits)))
-        .withColumn("cumulative", F.sum("probability").over(by_hits))
+        calibrated.withColumn("hits", F.explode(plausible))
+        .withColumn("log_weight", F.sum(log_ratio).over(by_hits))
+        .withColumn("weight", F.exp(F.col("log_weight") - F.max("log_weight").over(series)))
+        .withColumn("cumulative", F.sum("weight").over(by_hits) / F.sum("weight").over(series))
         .where(F.col("cumulative") >= level - 1e-12)
         .groupBy(SERIES)
         .agg(F.min(as_score).alias("threshold"))
@@ -69,15 +74,14 @@ def is_self_paced() -> Column:
 def fast_responders(sessions: DataFrame, threshold: float = 2000) -> DataFrame:
     """Users whose mean `rt` over all trials of a game is below `threshold` milliseconds.
 
-    One trial without a time leaves the user unflagged. Copies of a session count once.
+    One trial without a time leaves the user unflagged.
     """
     per_session = sessions.select(
-        "session_id",
         "user_id",
         "game_id",
         F.size("trials").alias("n_trials"),
         F.expr(total("trials.rt")).alias("time_taken"),
-    ).distinct()
+    )
     return (
         per_session.groupBy("user_id", "game_id")
         .agg(

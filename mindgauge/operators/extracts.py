@@ -1,8 +1,8 @@
 """Extracts of one or more cohorts from the platform's normalised tables.
 
-Cohort conditions are applied to the dimension tables, where they reach the scan. No join is
-hinted: Spark broadcasts a dimension while its measured size allows, and otherwise shuffles and
-splits hot keys. Copies are merged before the join to the users, which is the only large one.
+Cohort conditions are applied to the dimension tables, where they reach the scan. Copies are merged
+before the join to the users, which is the only large one. It has no hint: Spark broadcasts the
+users while their measured size allows, and otherwise shuffles and splits a busy account's rows.
 """
 
 from collections.abc import Sequence

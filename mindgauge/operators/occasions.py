@@ -62,7 +62,6 @@ def latest_attempts(
     thinned out beforehand; unless they are given, a count finds them.
     """
     key = [*by, *PAIR_KEY]
-    attempts = attempts.select(*key, *ATTEMPT)
     if busy_users is None:
         busy_users = large_groups(attempts, ["user_id"])
     if not busy_users.isEmpty():
@@ -91,12 +90,13 @@ def pair_attempts(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fold the rows of `latest_attempts` into `test`, `retest` and the `attempts` behind them."""
     key = [*by, *PAIR_KEY]
     order = _retest_first(key)
+    attempt = F.struct(*latest.drop(*key).columns)
     # The rows are still in this order, so looking ahead is much cheaper than grouping them.
     with_next = latest.withColumns(
         {
             "_place": F.row_number().over(order),
             "_next_score": F.lead("score").over(order),
-            "_next": F.lead(F.struct(*ATTEMPT)).over(order),
+            "_next": F.lead(attempt).over(order),
         }
     )
     return (
@@ -106,7 +106,7 @@ def pair_attempts(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             *key,
             F.expr("if(occasion = 'test', score, _next_score)").alias("test"),
             F.expr("if(occasion = 'retest', score, NULL)").alias("retest"),
-            F.array_compact(F.array(F.struct(*ATTEMPT), "_next")).alias("attempts"),
+            F.array_compact(F.array(attempt, "_next")).alias("attempts"),
         )
     )
 
@@ -124,7 +124,7 @@ def pair_occasions(
     is given, all other series are dropped before the shuffle. Where `indices` is costly to
     compute, pass the `busy_users` of its source, or it is computed twice.
     """
-    attempts = merge_forms(indices, games)
+    attempts = merge_forms(indices, games).select(*by, *PAIR_KEY, *ATTEMPT)
     if series is not None:
         attempts = attempts.join(series, SERIES, "left_semi")
     if busy_users is None:
@@ -133,17 +133,12 @@ def pair_occasions(
 
 
 def _thin_out(attempts: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Cut each key down to two attempts, in two steps that both reduce on the map side.
+    """Cut each key down to two attempts per form, in two steps that reduce on the map side.
 
     The first merges any number of copies, and the second drops any number of older attempts.
     """
-    formless_attempt = F.when(F.col("form").isNull(), F.col("attempt_id"))
-    distinct = (
-        attempts.groupBy(*key, "form", formless_attempt)
-        .agg(F.max(F.struct("game_time", "attempt_id", "score")).alias("latest"))
-        .select(*key, "form", "latest.*")
-    )
-    place = F.row_number().over(_retest_first(key))
+    place = F.row_number().over(_retest_first([*key, "form"]))
+    distinct = attempts.dropDuplicates([*key, *ATTEMPT])
     return distinct.withColumn("_place", place).where("_place <= 2").drop("_place")
 
 

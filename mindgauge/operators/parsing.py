@@ -68,7 +68,8 @@ _FOLDED_TRIAL = let(
 # Most payloads have lower-case keys without repeats, which their few key lists show cheaply.
 _RAW_TRIALS = f"""CASE
     WHEN size(objects) = 0 THEN NULL
-    WHEN exists(key_lists, names -> size(array_distinct(transform(names, n -> lower(n)))) < size(names))
+    WHEN exists(key_lists, names ->
+        size(array_distinct(transform(names, name -> lower(name)))) < size(names))
     THEN transform(objects, t -> {_FOLDED_TRIAL})
     WHEN size(array_except(flatten(key_lists), present)) > 0
     THEN transform(objects, t -> transform_keys(t, (name, text) -> lower(name)))
@@ -161,7 +162,8 @@ def _typed_values(field: str) -> str:
     """The field's value in each trial."""
     key, kind = literal(field), TRIAL_FIELDS[field]
     if field in _KEY_OVERRIDES:
-        return let({"key": f"coalesce(lower({_KEY_OVERRIDES[field]}), {key})"}, _values("key", kind))
+        own_key = f"coalesce(lower({_KEY_OVERRIDES[field]}), {key})"
+        return let({"key": own_key}, _values("key", kind))
     return _values(key, kind)
 
 

@@ -40,7 +40,8 @@ def with_quantiles(
 
     def over_window(column: str, p: float) -> Column:
         together = [other_p for other, other_p in wanted.values() if other == column]
-        return F.percentile(finite(column), together).over(Window.partitionBy(*by))[together.index(p)]
+        of_column = F.percentile(finite(column), together).over(Window.partitionBy(*by))
+        return of_column[together.index(p)]
 
     return df.withColumns({name: over_window(*quantile) for name, quantile in wanted.items()})
 
@@ -70,7 +71,7 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], wanted: Wanted) -> DataFra
 
 
 def _start_searches(points: DataFrame, series: Sequence[str], wanted: Wanted) -> DataFrame:
-    """The first pass has logarithmic bins, which need no range and which wild values can't spoil."""
+    """The first pass has logarithmic bins, which need no range and cope with wild values."""
     octave = F.log2(F.abs("_x")) + _EXPONENT_OFFSET
     bins = _count_bins(points, series, F.signum("_x") * F.floor(octave * _BINS_PER_OCTAVE))
     targets = [

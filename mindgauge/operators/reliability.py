@@ -117,7 +117,9 @@ def _pair_moments(
     counts = F.col(x).isNotNull() & F.col(y).isNotNull()
     if usable is not None:
         counts &= usable
-    pairs = df.select(*by, F.when(counts, F.col(x)).alias("_x"), F.when(counts, F.col(y)).alias("_y"))
+    pairs = df.select(
+        *by, F.when(counts, F.col(x)).alias("_x"), F.when(counts, F.col(y)).alias("_y")
+    )
     return pairs.groupBy(*by).agg(
         F.count("_x").alias("n"),
         F.avg("_x").alias("mean_x"),

@@ -1,7 +1,7 @@
 """Indices computed from the trials of a session.
 
 All games are scored in one scan. Each session evaluates only its own scorer, on the trials nested
-in its row, so trials are never shuffled; only the few scores per session are.
+in its row, so scoring needs no shuffle and applies to a stream as it is.
 """
 
 from collections.abc import Sequence
@@ -39,20 +39,20 @@ def score_sessions(
     """One row per session and index: `key`, `index_name`, the `keep` columns and `score`.
 
     Sessions need typed `trials` and their game's `scorer` and `setting`; the first of `scorers`
-    that fits these two is used, and a session that none fits gives no rows. Rows with the same
-    `key` are copies and count once. An undefined score is null.
+    that fits these two is used, and a session that none fits gives no rows. An undefined score is
+    null.
     """
     branches = " ".join(f"WHEN {scorer.applies()} THEN {scorer.scores()}" for scorer in scorers)
-    return (
-        sessions.select(*key, *keep, F.expr(f"CASE {branches} END").alias("scores"))
-        .dropDuplicates(list(key))
-        .select(*key, *keep, F.explode("scores").alias("index_name", "score"))
-        .select(*key, "index_name", *keep, finite("score").alias("score"))
+    # Binding the trials keeps Spark from unpacking, for every session, the fields of all scorers.
+    own_scores = F.expr(let({"trials": "trials"}, f"CASE {branches} END"))
+    scores = F.explode(own_scores).alias("index_name", "score")
+    return sessions.select(*key, *keep, scores).select(
+        *key, "index_name", *keep, finite("score").alias("score")
     )
 
 
 def score_items(sessions: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per distinct session, whose `items` map each item shown to its score.
+    """One row per session, whose `items` map each item shown to its score.
 
     An item's last trial counts: its points in a game scored by points, and else 1 or 0.
     """
@@ -62,5 +62,4 @@ def score_items(sessions: DataFrame, keep: Sequence[str]) -> DataFrame:
         {"newest_first": f"reverse({where('t.item IS NOT NULL')})", "shown": "newest_first.item"},
         f"map_from_entries(transform(array_distinct(shown), item -> struct(item, {score})))",
     )
-    answers = sessions.select("session_id", *keep, F.expr(items).alias("items"))
-    return answers.dropDuplicates(["session_id"])
+    return sessions.select(*keep, F.expr(items).alias("items"))

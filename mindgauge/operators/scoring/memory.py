@@ -7,9 +7,10 @@ _ITEM_TYPES = {kind: f"t.type = '{kind}'" for kind in ("target", "lure", "foil")
 _SET_SIZES = (3, 5, 7, 9)
 
 # One entry per sequence to recall: its length, and the positions that were answered right.
+_HITS = "size(filter(shown, (token, place) -> token = get(given, place)))"
 _RECALL = let(
     {"shown": "split(t.cresp, ',')", "given": "split(t.resp, ',')"},
-    "struct(size(shown) AS length, size(filter(shown, (token, at) -> token = get(given, at))) AS hits)",
+    f"struct(size(shown) AS length, {_HITS} AS hits)",
 )
 _SEQUENCES = where("t.cresp <> ''")
 _RECALLS = f"transform({_SEQUENCES}, t -> {_RECALL})"

@@ -55,8 +55,7 @@ class StudyDesign:
     criterion_index: str = "nc_test"
     # An index whose test-retest agreement is lower is left out of the factor analysis.
     min_icc: float = 0.5
-    # Resampling of task sets: the seed, the number of set sizes and the draws per size.
-    seed: int = 1
+    # Resampling of task sets: the number of set sizes, and the draws per size.
     n_set_sizes: int = 10
     n_draws: int = 100
 

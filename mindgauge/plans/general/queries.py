@@ -1,14 +1,17 @@
-"""The general factor of the archived single-occasion scores.
+"""The general factor of the single-occasion scores.
 
-These jobs can share one output folder, and then share its stages: the validity study, for one,
-reuses the models that the stability study has fitted.
+The jobs on the archive can share one output folder, and then share its stages: the validity study,
+for one, reuses the models that the stability study has fitted.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mindgauge.operators.distributions import describe_indices
 from mindgauge.operators.general_factor import score_g
+from mindgauge.operators.reshape import union_tagged
 from mindgauge.plans.design import DEFAULT, StudyDesign
 from mindgauge.plans.general.steps import GeneralFactorStudy, archived_indices_of_interest
+from mindgauge.plans.studies.queries import single_occasion_study
 from mindgauge.sources.stages import StageStore
 from mindgauge.sources.tables import ParquetTables
 
@@ -36,38 +39,85 @@ def general_factor_scores(
 
 
 def sample_variable_sets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, design: StudyDesign = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    design: StudyDesign = DEFAULT,
+    seed: int = 1,
 ) -> DataFrame:
     """Draw the resampling plan: pairs of disjoint random task sets of growing size."""
-    return _study(spark, data_dir, out_dir, design).plan
+    return _study(spark, data_dir, out_dir, design, seed).plan
 
 
 def g_stability_study(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, design: StudyDesign = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    design: StudyDesign = DEFAULT,
+    seed: int = 1,
 ) -> DataFrame:
     """Measure how well the general factors of two disjoint task sets agree as the sets grow."""
-    return _study(spark, data_dir, out_dir, design).stability()
+    return _study(spark, data_dir, out_dir, design, seed).stability()
 
 
 def g_validity_study(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, design: StudyDesign = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    design: StudyDesign = DEFAULT,
+    seed: int = 1,
 ) -> DataFrame:
     """Correlate the general factor of every drawn task set with the held-out reasoning test."""
-    return _study(spark, data_dir, out_dir, design).validity()
+    return _study(spark, data_dir, out_dir, design, seed).validity()
 
 
 def g_noise_control(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, design: StudyDesign = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    design: StudyDesign = DEFAULT,
+    seed: int = 1,
 ) -> DataFrame:
     """Repeat the stability study on pure noise with the real gaps, as a negative control."""
-    return _study(spark, data_dir, out_dir, design).noise_stability()
+    return _study(spark, data_dir, out_dir, design, seed).noise_stability()
+
+
+def g_stability_curve(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    design: StudyDesign = DEFAULT,
+    seed: int = 1,
+) -> DataFrame:
+    """Tell how many tasks a battery needs: stability, validity and noise level per set size."""
+    study = _study(spark, data_dir, out_dir, design, seed)
+    measures = {
+        "stability": study.stability(),
+        "validity": study.validity().withColumnRenamed("r_criterion", "r"),
+        "noise": study.noise_stability(),
+    }
+    summary = describe_indices(union_tagged(measures, "measure"), ["measure", "num_vars"], "r")
+    return summary.select("measure", "num_vars", "n", "mean", "sd", "min_value", "max_value")
+
+
+def uploads_general_factor(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, design: StudyDesign = DEFAULT
+) -> DataFrame:
+    """Fit the general factor to the result of the single-occasion study instead of the archive.
+
+    Given that study's output folder, this starts from its stored indices of interest.
+    """
+    indices = single_occasion_study(spark, data_dir, out_dir, design)
+    store = StageStore(spark, out_dir and f"{out_dir}/general_factor", design=design)
+    return GeneralFactorStudy(indices, store, design, attempt="session_id").battery_parameters()
 
 
 def _study(
-    spark: SparkSession, data_dir: str, out_dir: str | None, design: StudyDesign
+    spark: SparkSession, data_dir: str, out_dir: str | None, design: StudyDesign, seed: int = 1
 ) -> GeneralFactorStudy:
-    store = StageStore(spark, out_dir, job="general_factor", data=data_dir, design=design)
+    settings = {"data": data_dir, "design": design, "seed": seed}
+    store = StageStore(spark, out_dir, job="general_factor", **settings)
     indices = store.stage(
         "indices_of_interest", lambda: indices_of_interest(spark, data_dir, design)
     )
-    return GeneralFactorStudy(indices, store, design)
+    return GeneralFactorStudy(indices, store, design, seed)

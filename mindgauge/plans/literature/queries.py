@@ -62,11 +62,15 @@ def map_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def map_factor_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare numbers of factors for the maps' correlations at two decimals."""
+    return factors.compare_factor_counts(_at_two_decimals(_similarity(spark, data_dir)), [])
+
+
 def map_factor_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Extract four correlated factors from the maps' correlations at two decimals."""
     store = StageStore(spark, out_dir, job="literature", data=data_dir)
-    exact = store.stage("correlations", lambda: _similarity(spark, data_dir))
-    rounded = exact.withColumn("r", F.bround("r", 2))
+    rounded = _at_two_decimals(store.stage("correlations", lambda: _similarity(spark, data_dir)))
     model = factors.dominant_loadings(factors.efa(rounded, [], [_CORRELATED_FACTORS]), [])
     with store.alongside(factor_counts=lambda: factors.compare_factor_counts(rounded, [])):
         return store.stage("loadings", lambda: _per_map(model.drop("n_factors")))
@@ -91,5 +95,9 @@ def _similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return _correlate(_active_voxels(maps, names), names)
 
 
+def _at_two_decimals(correlations: DataFrame) -> DataFrame:
+    return correlations.withColumn("r", F.bround("r", 2))
+
+
 def _per_map(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("variable", "map_name")

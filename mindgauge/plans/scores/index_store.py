@@ -14,9 +14,9 @@ _SESSION = ["user_id", "game_id", "game_name", "game_time"]
 class IndexStore:
     """At any time, `read` equals the scores of all valid sessions delivered so far.
 
-    A delivery costs what it brings: it adds the scores of sessions not yet stored, under their
-    games, and touches no earlier file. Each score carries the major version that it depends on,
-    so a game's new version deletes the older scores from the table by one row in `versions`.
+    A delivery adds the scores of the sessions not yet stored, under their games, and rewrites no
+    earlier file. Each score carries the major version that it depends on, so a game's new version
+    deletes the older scores from the table by one row in `versions`.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -45,8 +45,11 @@ class IndexStore:
         current = self._not_outdated(valid, [*earlier, delivery])
         scores = scoring.score_sessions(current, keep=[*_SESSION, "needed_major"])
         if earlier:
-            stored = self._scores.read(earlier).select("session_id").distinct()
-            scores = scores.join(stored, "session_id", "left_anti")
+            # Ids mostly rise with arrival, so their range lets the scan skip most stored files.
+            ids = F.col("session_id")
+            lowest, highest = sessions.agg(F.min(ids), F.max(ids)).first()
+            stored = self._scores.read(earlier).where(ids.between(lowest, highest))
+            scores = scores.join(stored.select(ids).distinct(), "session_id", "left_anti")
         self._scores.append(scores.hint("rebalance", "game_id"), delivery)
 
     def read(self, as_of: int | None = None) -> DataFrame:

@@ -53,8 +53,7 @@ def outlier_counts(spark: SparkSession, data_dir: str, design: StudyDesign = DEF
 
 def pool_variants(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT) -> DataFrame:
     """Transform the skewed indices and pool them with the originals, marking what to analyse."""
-    pooled = Screening.read(spark, data_dir, design).pooled
-    return pooled.select(*VARIANT, "user_id", "need_trans", "is_chosen", *OCCASIONS, "score")
+    return Screening.read(spark, data_dir, design).pooled
 
 
 def describe_indices(
@@ -124,7 +123,7 @@ def low_reliability_fits(
     doubtful = apply_exclusions(
         choose_variant(screening.pooled), series=screening.unreliable(), keep_series=True
     )
-    pairs = stash(doubtful.join(suspects, "user_id", "left").select(*SERIES, *OCCASIONS, "is_careless"))
+    pairs = stash(doubtful.select(*SERIES, *OCCASIONS, "user_id").join(suspects, "user_id", "left"))
 
     # Blanking a pair's test takes it out of a fit, but keeps its series in the report.
     def without(df: DataFrame, flag: str) -> DataFrame:

@@ -10,7 +10,7 @@ from mindgauge.operators import engagement, occasions, outliers, reliability, se
 from mindgauge.operators.bounded import broadcast_if_small
 from mindgauge.operators.cohorts import apply_exclusions
 from mindgauge.operators.distributions import describe_indices
-from mindgauge.operators.occasions import SERIES
+from mindgauge.operators.occasions import OCCASIONS, SERIES
 from mindgauge.operators.transforms import VARIANT
 from mindgauge.plans.design import DEFAULT, StudyDesign
 from mindgauge.sources.stages import StageStore
@@ -42,10 +42,9 @@ class Screening:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        """The users' test and retest scores in the selected series."""
-        return self.store.stage(
-            "selected_pairs", lambda: selection.select_indices(self._pair(self.rules), self.rules)
-        )
+        """The users' test and retest scores in the selected series, with their rules."""
+        paired = self.store.stage("selected_pairs", lambda: self._pair(self.rules))
+        return selection.select_indices(paired, self.rules)
 
     @cached_property
     def flagged(self) -> DataFrame:
@@ -64,7 +63,10 @@ class Screening:
     @cached_property
     def pooled(self) -> DataFrame:
         """The inliers in their original and, where skewed, their transformed variant."""
-        return self.store.stage("pooled_variants", lambda: transforms.pool_variants(self.inliers()))
+        columns = [*VARIANT, "user_id", "need_trans", "is_chosen", *OCCASIONS, "score"]
+        return self.store.stage(
+            "pooled_variants", lambda: transforms.pool_variants(self.inliers()).select(columns)
+        )
 
     @cached_property
     def reliability(self) -> DataFrame:

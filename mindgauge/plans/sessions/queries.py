@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mindgauge.operators import engagement, parsing, validation
-from mindgauge.plans.sessions.uploads import Uploads
+from mindgauge.plans.sessions.uploads import Uploads, distinct_sessions
 from mindgauge.sources.stages import StageStore
 from mindgauge.sources.tables import ParquetTables
 
 
 def parse_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the payload of every readable session into ordered, typed trial rows."""
-    uploads = Uploads.read(spark, data_dir)
-    # Trial rows are larger than the payloads that they come from, so here copies go first.
-    distinct = uploads.sessions.dropDuplicates(["session_id"])
-    parsed = parsing.parse_trials(validation.attach_rules(distinct, uploads.games))
+    parsed = Uploads.read(spark, data_dir).parsed()
     trials = parsing.explode_trials(parsed, ["session_id", "user_id", "game_id"])
     return trials.select("session_id", "trial_no", "user_id", "game_id", *parsing.TRIAL_FIELDS)
 
@@ -25,8 +22,8 @@ def payload_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None
     The stored table `sessions` is partitioned by status: readable sessions have their trials
     nested in order, and the others are set aside with their payload.
     """
-    distinct = ParquetTables(spark, data_dir)["game_sessions"].dropDuplicates(["session_id"])
-    audited = parsing.read_payloads(distinct).withColumns(
+    sessions = ParquetTables(spark, data_dir)["game_sessions"]
+    audited = parsing.read_payloads(distinct_sessions(sessions, sessions)).withColumns(
         {
             "n_trials": F.array_size("raw_trials"),
             "game_data": F.when(F.col("payload_status") != "ok", F.col("game_data")),
@@ -54,22 +51,21 @@ def device_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the use of a mouse, and reject it in games that need a keyboard."""
     flagged = validation.flag_mouse_use(_readable_of_known_games(spark, data_dir))
     kept = validation.passes_device_rule().alias("kept")
-    return flagged.select("session_id", "game_id", "used_mouse", kept).distinct()
+    return flagged.select("session_id", "game_id", "used_mouse", kept)
 
 
 def payload_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reject the sessions of early builds, which are known by what their trials lack."""
     kept = validation.passes_payload_rule().alias("kept")
     sessions = _readable_of_known_games(spark, data_dir)
-    return sessions.select("session_id", "game_id", "payload_rule", kept).distinct()
+    return sessions.select("session_id", "game_id", "payload_rule", kept)
 
 
 def rescore_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trials whose accuracy an old build recorded wrongly, with the corrected value."""
-    affected = Uploads.read(spark, data_dir).parsed(validation.RESCORED_FIELDS)
-    trials = parsing.explode_trials(
-        affected.where(validation.needs_rescoring()), ["session_id", "game_id"]
-    )
+    uploads = Uploads.read(spark, data_dir, only=F.col("rescore_before").isNotNull())
+    affected = uploads.parsed(validation.RESCORED_FIELDS).where(validation.needs_rescoring())
+    trials = parsing.explode_trials(affected, ["session_id", "game_id"])
     corrected = validation.answer_is_complete(F.col("resp"), F.col("cresp"))
     return trials.select(
         "session_id",
@@ -77,7 +73,7 @@ def rescore_trials(spark: SparkSession, data_dir: str) -> DataFrame:
         "game_id",
         F.col("acc").alias("acc_recorded"),
         corrected.alias("acc"),
-    ).distinct()
+    )
 
 
 def validate_sessions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -86,17 +82,8 @@ def validate_sessions(spark: SparkSession, data_dir: str, out_dir: str | None =
     One pass writes both, by game: `sessions/shelf=valid` with corrected trials, and
     `sessions/shelf=quarantine` with the payloads as they came.
     """
-    uploads = Uploads.read(spark, data_dir)
-
-    def route() -> DataFrame:
-        by_game = uploads.sessions.dropDuplicates(["session_id"]).hint("rebalance", "game_id")
-        sessions = validation.attach_latest_version(
-            validation.attach_rules(by_game, uploads.games), among=uploads.sessions
-        )
-        return validation.route_sessions(parsing.type_payloads(sessions), passed="valid")
-
     store = StageStore(spark, out_dir, job="validate_sessions", data=data_dir)
-    routed = store.stage("sessions", route, ["shelf", "game_id"])
+    routed = store.stage("sessions", Uploads.read(spark, data_dir).routed, ["shelf", "game_id"])
     return routed.select("session_id", "user_id", "game_id", "game_time", "verdict")
 
 

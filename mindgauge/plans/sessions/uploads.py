@@ -1,4 +1,4 @@
-"""The steps from raw uploads to valid sessions, each as one lazy plan over a single scan."""
+"""The steps from raw uploads to valid sessions."""
 
 from collections.abc import Collection
 from typing import Self
@@ -7,21 +7,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mindgauge.operators import parsing, validation
-from mindgauge.sources.tables import ParquetTables, spread
+from mindgauge.operators.bounded import restrict_to
+from mindgauge.sources.tables import ParquetTables, task_count
 
 
 class Uploads:
     """Raw sessions and the game catalog.
 
-    Copies of a session are left in. Merging them here would shuffle every payload, so each job
-    merges them later, once a session has shrunk to a verdict or a few scores.
+    Each step is one plan with one shuffle, which merges the copies of a session. It comes first:
+    moving a payload costs a small part of parsing it, and any number of copies shrink to one on
+    the map side. Parsing, validation and scoring then follow row by row in the same stage.
     """
 
     def __init__(self, sessions: DataFrame, games: DataFrame, only: Column | None = None):
         """`only` is a condition on the catalog that narrows the sessions to some games."""
-        self.games = games if only is None else games.where(only)
-        self.sessions = sessions if only is None else sessions.join(self.games, "game_id", "semi")
-        self._scan = sessions
+        self.sessions = self._scan = sessions
+        self.games = games
+        if only is not None:
+            self.games = games.where(only)
+            self.sessions = restrict_to(sessions, self.games, "game_id")
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, only: Column | None = None) -> Self:
@@ -29,25 +33,51 @@ class Uploads:
         tables = ParquetTables(spark, data_dir)
         return cls(tables["game_sessions"], tables["games"], only)
 
-    def with_rules(self) -> DataFrame:
-        """The sessions with their game's rules and settings, divided among all cores."""
-        return spread(validation.attach_rules(self.sessions, self.games), self._scan)
+    def distinct(self) -> DataFrame:
+        """One row per session."""
+        return distinct_sessions(self.sessions, self._scan)
 
     def parsed(self, fields: Collection[str] = parsing.TRIAL_FIELDS) -> DataFrame:
         """The readable sessions with typed trials, neither validated nor corrected."""
-        return parsing.parse_trials(self.with_rules(), fields)
+        return parsing.parse_trials(validation.attach_rules(self.distinct(), self.games), fields)
 
     def valid(self, fields: Collection[str] = parsing.TRIAL_FIELDS) -> DataFrame:
         """The sessions that pass every rule, with typed and corrected trials."""
-        sessions = self._ready_to_check([*fields, *validation.RESCORED_FIELDS])
+        sessions = self._ready_to_check(self.distinct(), [*fields, *validation.RESCORED_FIELDS])
         return validation.rescore_trials(validation.validate_sessions(sessions))
 
     def verdicts(self) -> DataFrame:
-        """One row per distinct session, with the first rule that it breaks or 'valid'."""
+        """Every session with the first rule that it breaks, or 'valid'."""
         verdict = F.coalesce(validation.rejection(), F.lit("valid")).alias("verdict")
-        sessions = self._ready_to_check()
-        return sessions.select("session_id", "user_id", "game_id", "game_time", verdict).distinct()
+        sessions = self._ready_to_check(self.distinct(), [])
+        return sessions.select("session_id", "user_id", "game_id", "game_time", verdict)
 
-    def _ready_to_check(self, fields: Collection[str] = ()) -> DataFrame:
-        sessions = validation.attach_latest_version(self.with_rules(), among=self.sessions)
-        return parsing.type_payloads(sessions, dict.fromkeys([*fields, *validation.CHECKED_FIELDS]))
+    def routed(self) -> DataFrame:
+        """Every session on its shelf, 'valid' or 'quarantine', ready to be stored by game."""
+        sessions = in_game_ranges(self.sessions.dropDuplicates(["session_id"]), self._scan)
+        checked = self._ready_to_check(sessions, parsing.TRIAL_FIELDS)
+        return validation.route_sessions(checked, passed="valid")
+
+    def _ready_to_check(self, sessions: DataFrame, fields: Collection[str]) -> DataFrame:
+        with_rules = validation.attach_rules(sessions, self.games)
+        return parsing.type_payloads(
+            validation.attach_latest_version(with_rules, among=self.sessions),
+            dict.fromkeys([*fields, *validation.CHECKED_FIELDS]),
+        )
+
+
+def distinct_sessions(sessions: DataFrame, scan: DataFrame) -> DataFrame:
+    """Merge the copies among `sessions`, which come from the table `scan`.
+
+    Payloads compress more than tenfold, so Spark would leave a small table to one or two tasks.
+    Such a table is dealt out to all cores instead.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if scan.rdd.getNumPartitions() < cores:
+        sessions = sessions.repartition(cores, "session_id")
+    return sessions.dropDuplicates(["session_id"])
+
+
+def in_game_ranges(sessions: DataFrame, scan: DataFrame) -> DataFrame:
+    """Give every task equally many sessions of few games: even work, and few files per game."""
+    return sessions.repartitionByRange(task_count(scan), "game_id", "session_id")

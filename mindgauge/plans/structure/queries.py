@@ -35,7 +35,7 @@ def cohort_correlations(
     structure = Structure(Screening.read(spark, data_dir, design))
     pair = [*COHORT, "variable_x", "variable_y"]
     complete = correlation_matrix(structure.members(), COHORT, structure.variables, "complete")
-    complete = complete.select(*pair, F.col("n").alias("n_complete"), F.col("r").alias("r_complete"))
+    complete = complete.selectExpr(*pair, "n AS n_complete", "r AS r_complete")
     pairwise = structure.correlations.select(*pair, "n", "r")
     return pairwise.join(complete, pair, "left").fillna({"n_complete": 0})
 
@@ -104,6 +104,20 @@ def unscreened_factor_report(
         return store.stage("loadings", lambda: _models(adequate, [], _UNSCREENED_FACTOR_COUNTS))
 
 
+def unscreened_factorability(
+    spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT
+) -> DataFrame:
+    """Repeat the checks of definiteness and sphericity with the unreliable indices kept."""
+    return Structure(Screening.read(spark, data_dir, design), reliable_only=False).factorability()
+
+
+def unscreened_adequacy(
+    spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT
+) -> DataFrame:
+    """Rank all variables by sampling adequacy, to see whether the unreliable ones fall short."""
+    return Structure(Screening.read(spark, data_dir, design), reliable_only=False).adequacy()
+
+
 def one_factor_ranking(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT
 ) -> DataFrame:
@@ -121,9 +135,8 @@ def loading_profile_clusters(
     correlations = Structure(Screening.read(spark, data_dir, design)).modelled()
     model = [*COHORT, "n_factors"]
     loadings = factors.efa(correlations, COHORT, _SCREENED_FACTOR_COUNTS)
-    profiles = nest_rows(
-        loadings.select(*model, "variable", "factor", "loading"), [*model, "variable"], "factor", "row"
-    ).withColumn("loadings", F.col("row.loading"))
+    rows = nest_rows(loadings, [*model, "variable"], "factor", "row")
+    profiles = rows.withColumn("loadings", F.col("row.loading"))
     return factors.cluster_variables(profiles, model, "loadings").drop("merge_height")
 
 

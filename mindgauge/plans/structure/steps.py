@@ -19,23 +19,26 @@ _LOW_ADEQUACY = 0.6
 
 
 class Structure:
-    """The reliable, screened scores as one profile per user, and what follows from them."""
+    """The screened scores as one profile per user, and what follows from them."""
 
-    def __init__(self, screening: Screening):
+    def __init__(self, screening: Screening, reliable_only: bool = True):
         self._screening = screening
+        self._reliable_only = reliable_only
 
     @cached_property
     def profiles(self) -> DataFrame:
         """Each user's scores and `school_group`."""
         screening = self._screening
-        return screening.store.stage(
-            "profiles",
-            lambda: attach_school_group(
-                pack_profiles(screening.cells(), ["user_id"], "variable", "score"),
+
+        def gather() -> DataFrame:
+            cells = screening.cells(self._reliable_only)
+            return attach_school_group(
+                pack_profiles(cells, ["user_id"], "variable", "score"),
                 screening.tables["participants"],
                 screening.design.main_schools,
-            ),
-        )
+            )
+
+        return screening.store.stage("profiles", gather)
 
     @cached_property
     def variables(self) -> list[str]:

@@ -1,7 +1,8 @@
-"""The two studies over a folder of tables."""
+"""The two studies over a folder of tables, by default each for its cohort in the design."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mindgauge.operators.cohorts import Cohort
 from mindgauge.plans.design import DEFAULT, StudyDesign
 from mindgauge.plans.studies.jobs import run_retest, run_single_occasion
 from mindgauge.sources.stages import StageStore
@@ -9,17 +10,27 @@ from mindgauge.sources.tables import ParquetTables
 
 
 def single_occasion_study(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, design: StudyDesign = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    design: StudyDesign = DEFAULT,
+    cohort: Cohort | None = None,
 ) -> DataFrame:
     """Go from raw uploads to the selected, oriented and outlier-flagged indices of finishers."""
-    store = StageStore(spark, out_dir, job="single_occasion_study", data=data_dir, design=design)
-    tables = ParquetTables(spark, data_dir)
-    return run_single_occasion(tables, design.single, design.battery_projects, store)
+    cohort, battery = cohort or design.single, design.battery_projects
+    settings = {"data": data_dir, "cohort": cohort, "battery": battery}
+    store = StageStore(spark, out_dir, job="single_occasion_study", **settings)
+    return run_single_occasion(ParquetTables(spark, data_dir), cohort, battery, store)
 
 
 def retest_study(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, design: StudyDesign = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    design: StudyDesign = DEFAULT,
+    cohort: Cohort | None = None,
 ) -> DataFrame:
     """Go from raw uploads to paired scores of sessions and their halves, checked for guessing."""
-    store = StageStore(spark, out_dir, job="retest_study", data=data_dir, design=design)
-    return run_retest(ParquetTables(spark, data_dir), design.retest, store)
+    cohort = cohort or design.retest
+    store = StageStore(spark, out_dir, job="retest_study", data=data_dir, cohort=cohort)
+    return run_retest(ParquetTables(spark, data_dir), cohort, store)

@@ -69,17 +69,15 @@ class UpsertTable:
         finished = self.batches()
         if finished and len(finished) % self._snapshot_every == 0:
             numbered = changes.withColumn("batch", F.lit(batch))
-            changes = self._newest(self._since_snapshot().unionByName(numbered))
+            changes = self._newest(self.versions().unionByName(numbered))
         self._log.append(changes, batch)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in `keys`."""
-        rows = self._since_snapshot()
-        if keys is not None:
-            rows = rows.join(keys.select(self._keys).distinct(), self._keys, "left_semi")
-        return self._newest(rows)
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._newest(self.versions())
 
-    def _since_snapshot(self) -> DataFrame:
+    def versions(self) -> DataFrame:
+        """The current rows and some outdated ones, with their `batch`; this needs no shuffle."""
         finished = self.batches()
         snapshot = max(len(finished) - 1, 0) // self._snapshot_every * self._snapshot_every
         return self._log.read(finished[snapshot:])

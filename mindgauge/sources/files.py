@@ -51,10 +51,11 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def make_transient_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
+def make_transient_folder(spark: SparkSession, path: str) -> str:
+    """Create a new folder that goes away when the application ends, and return its full path."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return system.makeQualified(location).toString()

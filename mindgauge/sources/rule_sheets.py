@@ -13,12 +13,15 @@ _TRUE = ("yes", "t")
 _FALSE = ("no", "f")
 
 
-def read_rules(spark: SparkSession, path: str, schema: str = INDEX_RULES) -> DataFrame:
+def read_rules(
+    spark: SparkSession, path: str, schema: str = INDEX_RULES, line_sep: str | None = None
+) -> DataFrame:
     """Read one UTF-8 CSV sheet, or all of a folder, into a table with the declared schema.
 
     Blank cells and unknown spellings of a boolean are null; other text stays as it is. Fields may
     be quoted and span lines, and a byte order mark is ignored. A header that differs from the
-    schema, or a malformed number, is an error and not a silently lost rule.
+    schema, or a malformed number, is an error and not a silently lost rule. The line ending is
+    detected, unless line breaks within cells make it necessary to name it as `line_sep`.
     """
     declared = StructType.fromDDL(schema)
     as_written = [
@@ -31,6 +34,7 @@ def read_rules(spark: SparkSession, path: str, schema: str = INDEX_RULES) -> Dat
         header=True,
         enforceSchema=False,
         multiLine=True,
+        lineSep=line_sep,
         escape='"',
         mode="FAILFAST",
         pathGlobFilter="*.csv",

@@ -33,3 +33,6 @@ SCHEMAS = {
     "term_labels": "term_name string, meta_name string",
     "activation_maps": "voxel_num bigint, map_name string, activation double",
 }
+
+# The hand-kept tables, which are not expected to grow with the number of users or studies.
+LOOKUP_TABLES = ("games", "index_rules", "projects", "course_games", "term_labels")

@@ -24,10 +24,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a fresh folder that all executors can reach and that lasts as long as the application."""
-    folder = f"{_shared_folder(spark)}/{label}-{uuid4().hex}"
-    files.make_transient_folder(spark, folder)
-    return folder
+    """Make a fresh folder that all executors can reach, for as long as the application runs."""
+    return files.make_transient_folder(spark, f"{_shared_folder(spark)}/{label}-{uuid4().hex}")
 
 
 def stash(df: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mindgauge.sources.schemas import SCHEMAS
+from mindgauge.operators.bounded import broadcast_if_small
+from mindgauge.sources.schemas import LOOKUP_TABLES, SCHEMAS
 
 # Jobs accept any mapping from table name to DataFrame, so the tables may as well come from a
 # catalog or over JDBC.
@@ -12,7 +13,11 @@ Tables = Mapping[str, DataFrame]
 
 
 class ParquetTables(Tables):
-    """Reads `<folder>/<name>.parquet` with its declared schema, on first use."""
+    """Reads `<folder>/<name>.parquet` with its declared schema, on first use.
+
+    Lookup tables are marked for broadcasting once their size has been checked, because a shuffle
+    by their keys would gather the most played game or the commonest term in one task.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
@@ -22,7 +27,8 @@ class ParquetTables(Tables):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             reader = self._spark.read.schema(SCHEMAS[name])
-            self._opened[name] = reader.parquet(f"{self._folder}/{name}.parquet")
+            table = reader.parquet(f"{self._folder}/{name}.parquet")
+            self._opened[name] = broadcast_if_small(table) if name in LOOKUP_TABLES else table
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -40,11 +46,6 @@ def read_stream(
     return reader.parquet(folder)
 
 
-def spread(df: DataFrame, scan: DataFrame) -> DataFrame:
-    """Deal `df` out to all cores if `scan`, its source, has fewer splits than there are cores.
-
-    Payloads compress more than tenfold and are costly to parse, so a small file can hold a lot of
-    work. A large table has enough splits already and is not shuffled.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if scan.rdd.getNumPartitions() < cores else df
+def task_count(scan: DataFrame) -> int:
+    """The number of tasks for costly work on a stored table: one per split, or per core if more."""
+    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from mindgauge.operators.reshape import to_long
 
 
-def read_term_matrix(spark: SparkSession, path: str) -> DataFrame:
+def read_term_matrix(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """One row per `study_id` and `term_name`, with its `occurrence`; zeros and nulls stay.
 
     The first column holds the study, and every file starts with the same header of terms. The
-    header is read as data: as column names, terms that differ only in case would collide.
+    header is read as data: as column names, terms that differ only in case would collide. The line
+    ending is detected, unless line breaks within terms make it necessary to name it as `line_sep`.
     """
-    options = {"escape": '"', "maxColumns": 1_000_000}
+    options = {"escape": '"', "maxColumns": 1_000_000, "lineSep": line_sep}
     header = spark.read.csv(path, multiLine=True, **options).first()
     terms = [term or "" for term in header[1:]] if header else []
     if not terms:

@@ -5,6 +5,7 @@ import posixpath
 import re
 from collections.abc import Iterator
 from itertools import islice
+from string import digits
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
@@ -91,7 +92,7 @@ def _filled_cells(row: ElementTree.Element, shared_texts: list[str]) -> dict[int
     cells, column = {}, 0
     namespace = row.tag.removesuffix("row")
     for cell in row:
-        column = _column_number(cell.get("r", "")) or column + 1
+        column = _column_number(cell.get("r", "").rstrip(digits)) or column + 1
         kind, stored = cell.get("t"), cell.findtext(f"{namespace}v")
         if (inline := cell.find(f"{namespace}is")) is not None:
             cells[column] = _text(inline)
@@ -100,9 +101,9 @@ def _filled_cells(row: ElementTree.Element, shared_texts: list[str]) -> dict[int
     return cells
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

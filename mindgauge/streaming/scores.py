@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mindgauge.operators import occasions
-from mindgauge.operators.bounded import large_groups
+from mindgauge.operators.bounded import broadcast_if_small, large_groups
 from mindgauge.operators.distributions import describe_indices
 from mindgauge.operators.occasions import ATTEMPT, PAIR_KEY
 from mindgauge.streaming.job import UpsertJob
@@ -15,7 +15,7 @@ class OccasionPairs(UpsertJob):
 
     A stored pair keeps the one or two attempts behind it, which is all the state it takes: an
     attempt that has lost its place can never win it back. A batch pairs its own attempts afresh
-    with those, just as the batch job does, and stores the pairs that it touched.
+    with those, just as the batch job does, and stores the pairs that it changed.
     """
 
     def __init__(self, spark: SparkSession, folder: str, games: DataFrame):
@@ -26,12 +26,15 @@ class OccasionPairs(UpsertJob):
         return occasions.merge_forms(stream, self._games).select(*PAIR_KEY, *ATTEMPT)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        busy_users = large_groups(rows, ["user_id"])
+        attempts = rows.withColumn("arrived", F.lit(batch).cast("bigint"))
         if self.batches():
-            held = self.table.read(keys=rows).select(*PAIR_KEY, F.inline("attempts"))
-            rows = rows.unionByName(held)
-        latest = occasions.latest_attempts(rows, busy_users=busy_users)
-        self.table.upsert(occasions.pair_attempts(latest), batch)
+            users = broadcast_if_small(rows.select("user_id").distinct())
+            # Outdated versions of a pair do no harm here, as their attempts simply lose again.
+            held = self.table.versions().join(users, "user_id", "left_semi")
+            attempts = attempts.unionByName(held.select(*PAIR_KEY, F.inline("attempts")))
+        latest = occasions.latest_attempts(attempts, busy_users=large_groups(rows, ["user_id"]))
+        pairs = occasions.pair_attempts(latest)
+        self.table.upsert(pairs.where(F.array_contains("attempts.arrived", batch)), batch)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("attempts")

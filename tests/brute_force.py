@@ -75,7 +75,9 @@ def is_valid(session, game, latest):
 
     devices = [t.get("device") for t in raw]
     if game["right_is_key"]:
-        devices = [{None: None, "right": "keyboard"}.get(t.get("resp"), t.get("device")) for t in raw]
+        devices = [
+            {None: None, "right": "keyboard"}.get(t.get("resp"), t.get("device")) for t in raw
+        ]
     by_keyboard = any("device" in t for t in raw) and all(
         device is not None and "mouse" not in device.split("-") for device in devices
     )
@@ -100,7 +102,7 @@ def valid_sessions(sessions, games):
         game = catalog.get(session["game_id"])
         if game and is_valid(session, game, latest[session["game_id"]]):
             trials = typed_trials(session, game)
-            if game.get("rescore_before") and session["game_time"] < midnight(game["rescore_before"]):
+            if session["game_time"] < (midnight(game.get("rescore_before")) or datetime.min):
                 for t in trials:
                     answered = t["resp"] is not None and t["cresp"] is not None
                     t["acc"] = int(answered and {*t["cresp"].split(",")} <= {*t["resp"].split(",")})
@@ -213,10 +215,14 @@ def score_congruency(trials, _):
 
 
 def score_switching(trials, _):
-    steps = [(a["task"], b) for a, b in zip(trials, trials[1:]) if None not in (a["task"], b["task"])]
+    steps = [
+        (a["task"], b) for a, b in zip(trials, trials[1:]) if None not in (a["task"], b["task"])
+    ]
     repeat = [t for before, t in steps if t["task"] == before]
     switch = [t for before, t in steps if t["task"] != before]
-    return overall(trials) | levels(repeat=repeat, switch=switch) | cost("switch_cost", repeat, switch)
+    return overall(trials) | levels(repeat=repeat, switch=switch) | cost(
+        "switch_cost", repeat, switch
+    )
 
 
 def score_cueing(trials, setting):
@@ -275,7 +281,10 @@ def score_pattern_separation(trials, _):
         f"p_sim_{kind}": mean(t["resp"] == "similar" for t in having(trials, "type", kind))
         for kind in ("target", "lure", "foil")
     }
-    return shares | {"bps_score": minus(shares["p_sim_lure"], shares["p_sim_foil"]), "pc": pc(trials)}
+    return shares | {
+        "bps_score": minus(shares["p_sim_lure"], shares["p_sim_foil"]),
+        "pc": pc(trials),
+    }
 
 
 def score_span(trials, _):
@@ -315,7 +324,10 @@ def score_error(trials, setting):
                 yield abs((gap + 180) % 360 - 180) if setting == "angle" else gap
 
     def means(plain, suffix, own):
-        return {plain: mean(errors(own)), f"mean_log_err{suffix}": mean(map(math.log1p, errors(own)))}
+        return {
+            plain: mean(errors(own)),
+            f"mean_log_err{suffix}": mean(map(math.log1p, errors(own))),
+        }
 
     if setting == "plane":
         return (

@@ -54,7 +54,9 @@ def _tuples(table: pa.Table) -> Iterable[tuple]:
 
 def _close(got, wanted, tolerance: float) -> bool:
     if isinstance(got, tuple | list) and isinstance(wanted, tuple | list):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        return len(got) == len(wanted) and all(
+            _close(*pair, tolerance) for pair in zip(got, wanted)
+        )
     if isinstance(got, float) and isinstance(wanted, float | int):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=tolerance, abs_tol=tolerance)

@@ -19,7 +19,9 @@ def test_a_query_is_shown(spark, data_dir, capsys):
 def test_a_result_is_stored_under_the_given_design(spark, data_dir, tmp_path, capsys):
     design = tmp_path / "design.json"
     design.write_text(json.dumps({"battery_projects": ["Battery A"]}))
-    cli.main(["completed_users", "--data", data_dir, "--out", f"{tmp_path}/out", "--design", str(design)])
+    cli.main(
+        ["completed_users", "--data", data_dir, "--out", f"{tmp_path}/out", "--design", str(design)]
+    )
     finishers = spark.read.parquet(capsys.readouterr().out.strip())
     assert finishers.selectExpr("min(n_enrolments)").first()[0] == 1
 

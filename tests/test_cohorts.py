@@ -31,7 +31,9 @@ def test_cohorts_may_overlap_and_be_narrowed_to_a_game(spark):
                 session(5, "[{}]"),
             ],
         ),
-        "participants": table(spark, "participants", [{"user_id": 1, "grade": "7b"}, {"user_id": 2}]),
+        "participants": table(
+            spark, "participants", [{"user_id": 1, "grade": "7b"}, {"user_id": 2}]
+        ),
         "projects": table(spark, "projects", [{"project_id": 1, "course_id": 1}]),
         "games": table(spark, "games", [game(1), game(2)]),
     }
@@ -52,7 +54,9 @@ def test_a_condition_that_could_not_apply_is_refused(arguments):
 def test_one_game_of_the_extract_can_be_read_alone(spark, data_dir, tmp_path):
     extract = queries.extract_sessions(spark, data_dir, str(tmp_path))
     study, game_id, count = extract.groupBy("study", "game_id").count().first()
-    assert spark.read.parquet(f"{tmp_path}/sessions/study={study}/game_id={game_id}").count() == count
+    assert spark.read.parquet(
+        f"{tmp_path}/sessions/study={study}/game_id={game_id}"
+    ).count() == count
 
 
 def test_a_user_of_unknown_school_is_only_in_the_whole_cohort(spark):
@@ -66,7 +70,7 @@ def test_a_user_of_unknown_school_is_only_in_the_whole_cohort(spark):
 
 def test_a_design_can_be_given_as_plain_data():
     design = StudyDesign.from_dict(
-        {"seed": 9, "single": [{"table": "participants", "field": "city", "values": ["Ys"]}]}
+        {"n_draws": 9, "single": [{"table": "participants", "field": "city", "values": ["Ys"]}]}
     )
     assert design.single == Cohort("single", (Condition("participants", "city", ["Ys"]),))
-    assert (design.seed, design.retest) == (9, DEFAULT.retest)
+    assert (design.n_draws, design.retest) == (9, DEFAULT.retest)

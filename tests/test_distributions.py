@@ -16,7 +16,9 @@ Z = NormalDist().inv_cdf
 
 
 def series(spark, **groups):
-    return frame(spark, [(g, x) for g, values in groups.items() for x in values], "g string, x double")
+    return frame(
+        spark, [(g, x) for g, values in groups.items() for x in values], "g string, x double"
+    )
 
 
 def test_normal_formulas_reach_double_precision(spark):
@@ -50,7 +52,9 @@ def test_a_value_on_a_fence_is_no_outlier(spark):
 
 
 def test_histogram_edges_go_up_and_empty_bins_stay(spark):
-    binned = distributions.histogram(series(spark, a=[0, 0.2, 0.3, None], b=[5, 5]), ["g"], "x", bins=3)
+    binned = distributions.histogram(
+        series(spark, a=[0, 0.2, 0.3, None], b=[5, 5]), ["g"], "x", bins=3
+    )
     assert_same_rows(
         binned.drop("bin_from", "bin_to").collect(),
         [("a", 1, 1), ("a", 2, 0), ("a", 3, 2), ("b", 1, 2), ("b", 2, 0), ("b", 3, 0)],
@@ -61,7 +65,8 @@ def test_reflections_use_each_occasions_maximum_and_null_the_undefined(spark):
     scores = [(0, 0), (0, 3), (0, None), (0, 4), (9, 4)]
     rows = [(fix, "nc", fix, True, *two) for fix in ("reflect_sqrt", "log") for two in scores]
     rows += [("even", "nc", "log", True, x, x) for x in (1, 2, 3)]
-    ddl = "game_name string, index_name string, skew_fix string, reversed boolean, test double, retest double"
+    ddl = """game_name string, index_name string, skew_fix string, reversed boolean,
+        test double, retest double"""
     paired = frame(spark, rows, ddl)
     fixed = transforms.transform_skewed(paired, transforms.series_shapes(paired))
     reflected = [(-3, -2, 3), (-3, -1, 3), (-3, None, 3), (-3, 0, 3), (0, 0, 0)]

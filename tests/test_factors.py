@@ -57,11 +57,27 @@ def assert_is_optimum(model, r, name="variable"):
     assert (pattern.sum(axis=0) > 0).all() and (np.diff((pattern**2).sum(axis=0)) <= 0).all()
     per_variable = model.groupby(name).first()
     np.testing.assert_allclose(per_variable["communality"], np.diag(common))
-    np.testing.assert_allclose(per_variable["complexity"], (pattern**2).sum(1) ** 2 / (pattern**4).sum(1))
+    np.testing.assert_allclose(
+        per_variable["complexity"], (pattern**2).sum(1) ** 2 / (pattern**4).sum(1)
+    )
     dominant = model[model["is_dominant"]].sort_values(name)["factor"]
     assert list(dominant) == list(np.abs(pattern).argmax(axis=1) + 1)
 
 
+def chosen_scores(data_dir):
+    """Users by variables, with the unreliable ones."""
+    cells = run_sql(statement("pool_variants"), data_dir).to_pandas().query("is_chosen")
+    cells["variable"] = cells["game_name"] + "." + cells["index_name"]
+    return cells.dropna(subset="score").pivot(index="user_id", columns="variable", values="score")
+
+
+def naive_adequacy(r):
+    precision = np.linalg.inv(r)
+    partial = (precision**2 / np.outer(np.diag(precision), np.diag(precision))).sum(axis=0) - 1
+    plain = (r**2).sum() - 1
+    return plain / (plain + partial)
+
+
 def naive_clustering(points):
     """All subtrees in the order of their merging, and the cut with the widest silhouette."""
 
@@ -77,7 +93,9 @@ def naive_clustering(points):
 
     cut, subtrees, rated = [(n,) for n in range(len(points))], [], []
     while len(cut) > 1:
-        height, a, b = min((max(gap(x, y) for x in a for y in b), a, b) for a, b in combinations(cut, 2))
+        height, a, b = min(
+            (max(gap(x, y) for x in a for y in b), a, b) for a, b in combinations(cut, 2)
+        )
         cut = sorted([c for c in cut if c not in (a, b)] + [tuple(sorted(a + b))])
         subtrees.append((height, a + b))
         if 2 <= len(cut) <= 10:
@@ -98,7 +116,9 @@ def assert_is_clustering(rows, name, points):
 
 def test_health_and_sphericity(spark):
     matrices = correlations(spark, MATRICES | {"single": [[1]]})
-    tested = factors.matrix_health(matrices, COHORT).join(factors.bartlett_test(matrices, COHORT), COHORT)
+    tested = factors.matrix_health(matrices, COHORT).join(
+        factors.bartlett_test(matrices, COHORT), COHORT
+    )
     assert_same_rows(
         tested.collect(),
         [
@@ -121,11 +141,19 @@ def test_chi_square_tail_at_tabulated_five_percent_points(critical, df):
 def test_sampling_adequacy_and_its_screen(spark):
     matrices = correlations(spark, MATRICES)
     measures = factors.kmo(matrices, COHORT)
-    triad = [("triad", f"v0{n}", msa, 0.671804) for n, msa in enumerate([0.638004, 0.665823, 0.731545])]
+    triad = [
+        ("triad", f"v0{n}", msa, 0.671804) for n, msa in enumerate([0.638004, 0.665823, 0.731545])
+    ]
     assert_same_rows(measures.dropna().collect(), triad, tolerance=1e-6)
     kept = factors.screen_by_adequacy(matrices, COHORT, cutoff=0.65)
-    assert dict(kept.groupBy(COHORT).count().collect()) == {"triad": 4, "indefinite": 9, "undefined": 9}
-    assert factors.screen_by_adequacy(matrices, COHORT, cutoff=0.9).where("cohort = 'triad'").isEmpty()
+    assert dict(kept.groupBy(COHORT).count().collect()) == {
+        "triad": 4,
+        "indefinite": 9,
+        "undefined": 9,
+    }
+    assert factors.screen_by_adequacy(matrices, COHORT, cutoff=0.9).where(
+        "cohort = 'triad'"
+    ).isEmpty()
 
 
 def test_one_factor_of_three_variables_has_a_closed_form(spark):
@@ -139,9 +167,13 @@ def test_planted_factors_are_recovered(spark):
     planted = correlations(spark, {"all": PLANTED}, n_cases=1000)
     model = factors.efa(planted, COHORT, [3]).toPandas()
     np.testing.assert_allclose(square(model, "variable", "factor", "loading"), PATTERN, atol=1e-4)
-    np.testing.assert_allclose(np.stack(model.groupby("factor")["factor_r"].first()), FACTOR_R, atol=1e-4)
+    np.testing.assert_allclose(
+        np.stack(model.groupby("factor")["factor_r"].first()), FACTOR_R, atol=1e-4
+    )
 
-    criteria = {row["n_factors"]: row for row in factors.compare_factor_counts(planted, COHORT).collect()}
+    criteria = {
+        row["n_factors"]: row for row in factors.compare_factor_counts(planted, COHORT).collect()
+    }
     assert sorted(criteria) == list(range(1, 8))
     assert criteria[3]["best_by"] == ["bic", "ebic", "map_value", "sabic"]
     perfect_fit = (33, -33 * math.log(1000), -33 * math.log(1002 / 24), -33 * math.log(1000))
@@ -152,7 +184,9 @@ def test_planted_factors_are_recovered(spark):
     groups = PATTERN * np.sqrt(1 - ON_GENERAL**2)
     np.testing.assert_allclose(np.stack(split["group_loadings"]), groups, atol=1e-4)
     shares = (PATTERN @ ON_GENERAL).sum() ** 2, (PATTERN @ FACTOR_R @ PATTERN.T).sum()
-    np.testing.assert_allclose(split[["omega_h", "omega_total"]].iloc[0] * PLANTED.sum(), shares, rtol=1e-4)
+    np.testing.assert_allclose(
+        split[["omega_h", "omega_total"]].iloc[0] * PLANTED.sum(), shares, rtol=1e-4
+    )
 
 
 def test_criteria_of_a_misfitting_model_by_hand():
@@ -189,7 +223,9 @@ def test_the_structure_report_stores_its_evidence_and_fits_optima(spark, larger_
     models = loadings.groupby(["cohort", "n_factors"])
     assert set(models.groups) == {(cohort, k) for cohort in ("whole", "main") for k in (3, 6, 9)}
     for (cohort, _), model in models:
-        assert_is_optimum(model, square(pairs[pairs["cohort"] == cohort], "variable_x", "variable_y", "r"))
+        assert_is_optimum(
+            model, square(pairs[pairs["cohort"] == cohort], "variable_x", "variable_y", "r")
+        )
     reports = "guessing_shares outlier_counts descriptives reliability removed_indices correlations"
     for stage in [*reports.split(), "factorability", "sampling_adequacy", "factor_counts"]:
         assert not spark.read.parquet(f"{tmp_path}/{stage}").isEmpty()
@@ -197,12 +233,8 @@ def test_the_structure_report_stores_its_evidence_and_fits_optima(spark, larger_
 
 def test_the_unscreened_report_keeps_every_adequate_variable(spark, larger_data_dir, tmp_path):
     loadings = structure.unscreened_factor_report(spark, larger_data_dir, str(tmp_path)).toPandas()
-    cells = run_sql(statement("pool_variants"), larger_data_dir).to_pandas().query("is_chosen")
-    cells["variable"] = cells["game_name"] + "." + cells["index_name"]
-    r = cells.dropna(subset="score").pivot(index="user_id", columns="variable", values="score").corr()
-    precision = np.linalg.inv(r)
-    partial = (precision**2 / np.outer(np.diag(precision), np.diag(precision))).sum(axis=0) - 1
-    is_kept = (r**2).sum() - 1 >= partial
+    r = chosen_scores(larger_data_dir).corr()
+    is_kept = naive_adequacy(r) >= 0.5
     dropped = spark.read.parquet(f"{tmp_path}/dropped_variables").toPandas()["variable"]
     assert sorted(dropped) == list(r.index[~is_kept])
     r = r.loc[is_kept, is_kept].to_numpy()
@@ -210,14 +242,20 @@ def test_the_unscreened_report_keeps_every_adequate_variable(spark, larger_data_
     for _, model in loadings.groupby("n_factors"):
         assert_is_optimum(model, r)
 
-    ranking = structure.one_factor_ranking(spark, larger_data_dir).toPandas().sort_values("variable")
+    ranking = structure.one_factor_ranking(
+        spark, larger_data_dir
+    ).toPandas().sort_values("variable")
     loading = ranking["loading"].to_numpy()
-    np.testing.assert_allclose((r - with_unit_diagonal(np.outer(loading, loading))) @ loading, 0, atol=1e-6)
+    np.testing.assert_allclose(
+        (r - with_unit_diagonal(np.outer(loading, loading))) @ loading, 0, atol=1e-6
+    )
     assert list(ranking["loading_rank"]) == list(ranking["loading"].rank(ascending=False))
 
 
 def test_loading_profiles_cluster_as_by_brute_force(spark, data_dir):
-    models = structure.loading_profile_clusters(spark, data_dir).toPandas().groupby(["cohort", "n_factors"])
+    models = structure.loading_profile_clusters(spark, data_dir).toPandas().groupby(
+        ["cohort", "n_factors"]
+    )
     assert len(models) >= 3
     for _, rows in models:
         rows = rows.sort_values("variable")
@@ -257,3 +295,42 @@ def test_similar_maps_are_laid_out_close_together(spark, larger_data_dir, map_pa
     assert np.corrcoef(apart, square(map_pairs, "map_x", "map_y", "r")[upper])[0, 1] < -0.7
     assert 0 < rows["stress"].iloc[0] < 0.3
     assert rows["stress_share"].sum() == pytest.approx(1)
+
+
+def test_factor_counts_of_the_maps_follow_their_formulas(spark, larger_data_dir, map_pairs):
+    rows = literature.map_factor_counts(spark, larger_data_dir).toPandas().set_index("n_factors")
+    r, n = square(map_pairs, "map_x", "map_y", "r_rounded"), map_pairs["n_voxels"].iloc[0]
+    model = literature.map_factor_model(spark, larger_data_dir).toPandas()
+    pattern = square(model, "map_name", "factor", "loading")
+    common = pattern @ np.stack(model.groupby("factor")["factor_r"].first()) @ pattern.T
+    misfit = n * np.sum((r - with_unit_diagonal(common)) ** 2)
+    assert sorted(rows.index) == list(range(1, 21))
+    assert rows.loc[4, "ebic"] == pytest.approx(misfit - 272 * math.log(n))
+    assert "ebic" in rows.loc[rows["ebic"].idxmin(), "best_by"]
+
+
+@pytest.mark.parametrize(
+    ("factorability", "sampling", "keep_unreliable"),
+    [
+        (structure.factorability_tests, structure.sampling_adequacy, False),
+        (structure.unscreened_factorability, structure.unscreened_adequacy, True),
+    ],
+)
+def test_checks_of_the_whole_cohort_match_brute_force(
+    spark, larger_data_dir, factorability, sampling, keep_unreliable
+):
+    cells = chosen_scores(larger_data_dir)
+    if not keep_unreliable:
+        reliable = run_sql(statement("screened_scores"), larger_data_dir)["variable"].unique()
+        cells = cells[sorted(reliable.to_pylist())].dropna(how="all")
+    (n, p), r = cells.shape, cells.corr()
+    tested = factorability(spark, larger_data_dir).where("cohort = 'whole'").first()
+    chi_square = -(n - 1 - (2 * p + 5) / 6) * math.log(np.linalg.det(r))
+    expected = ("whole", n, p, np.linalg.eigvalsh(r)[0], True, chi_square, p * (p - 1) // 2, 0)
+    assert_same_rows([tested], [expected])
+
+    rows = sampling(spark, larger_data_dir).where("cohort = 'whole'").orderBy("msa_rank").toPandas()
+    msa = naive_adequacy(r).sort_values(ascending=False)
+    assert list(rows["variable"]) == list(msa.index)
+    np.testing.assert_allclose(rows["msa"], msa)
+    assert list(rows["adequacy"]) == list(np.select([msa < 0.5, msa < 0.6], ["drop", "low"], "ok"))

@@ -11,31 +11,40 @@ from mindgauge.plans.design import DEFAULT
 from mindgauge.plans.general import queries
 from mindgauge.plans.statements import statement
 from tests.builders import frame, profiles, variable_names
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import run_sql
 
 SMALL_PLAN = replace(DEFAULT, n_set_sizes=4, n_draws=10)
 
 
-def by_plain_em(cells):
+def by_plain_em(cells, start=None):
     """Parameters and scores from the EM algorithm of Rubin and Thayer (1982), with gaps."""
     z = ((cells - cells.mean()) / cells.std()).to_numpy()
-    seen, z = ~np.isnan(z), np.nan_to_num(z)
+    seen, z = np.isfinite(z).astype(float), np.nan_to_num(z)
     n = seen.sum(axis=0)
-    intercept, loading, uniqueness = np.outer([0, 0.5, 0.75], np.ones(len(n)))
+    intercept, loading, uniqueness = np.outer([0, 0.5, 0.75], n > 0) if start is None else start
     before = np.inf
     while np.abs(loading - before).max() > 1e-7:
-        before = loading
-        variance = 1 / (1 + seen @ (loading**2 / uniqueness))
-        g = (seen * (z - intercept)) @ (loading / uniqueness) * variance
-        mean_g, mean_g2, mean_zg = g @ seen / n, (g**2 + variance) @ seen / n, g @ z / n
+        before, weight = loading, loading / uniqueness
+        variance = 1 / (1 + seen @ (weight * loading))
+        g = (z @ weight - seen @ (weight * intercept)) * variance
+        mean_g, mean_g2, mean_zg = g @ seen / n, (g * g + variance) @ seen / n, g @ z / n
         loading = mean_zg / (mean_g2 - mean_g**2)
         intercept = -loading * mean_g
-        uniqueness = np.maximum((n - 1) / n - loading * mean_zg, 0.005)
+        uniqueness = np.maximum(1 - 1 / n - loading * mean_zg, 0.005)
     sign = np.sign(loading.sum())
     scores = pd.Series(np.where(seen.any(axis=1), sign * g, np.nan), cells.index)
     return np.array([intercept, sign * loading, uniqueness]), scores
 
 
+def log_likelihood(cells, intercept, loading, uniqueness):
+    covariance, total = np.outer(loading, loading) + np.diag(uniqueness), 0
+    for row in ((cells - cells.mean()) / cells.std()).to_numpy() - intercept:
+        seen = ~np.isnan(row)
+        own = covariance[np.ix_(seen, seen)]
+        total -= np.linalg.slogdet(own).logabsdet + row[seen] @ np.linalg.solve(own, row[seen])
+    return total / 2
+
+
 def plan(spark, *sets):
     return frame(spark, list(enumerate(sets)), "model int, variables array<string>")
 
@@ -79,7 +88,9 @@ def test_a_failed_fit_gives_nulls_and_spares_the_others(spark):
     sets = ["v00", "v01", "v02"], ["v00", "v01", "v03"], ["v00", "v01", "gone"], ["v00", "v01"]
     cases = profiles(spark, data)
     models = fit_g(cases, plan(spark, *sets))
-    assert [row["status"] for row in models.orderBy("model").collect()] == ["converged"] + ["failed"] * 3
+    assert [
+        row["status"] for row in models.orderBy("model").collect()
+    ] == ["converged"] + ["failed"] * 3
     scored = score_g(cases, models, ["model"]).toPandas().groupby("model")
     assert list(scored["g"].count()) == [50, 0, 0, 0]
     assert list(scored["n_variables"].max()) == [3, 3, 2, 2]
@@ -106,8 +117,12 @@ def test_draws_are_disjoint_even_and_repeatable(spark):
         assert first["variables"] == sorted(first["variables"])
     counts = Counter(name for row in rows[::2] for name in row["variables"])
     assert all(abs(counts[name] - 260) < 50 for name in names)
-    assert resampling.sample_variable_pairs(spark, names[::-1]).orderBy(resampling.SET).collect() == rows
-    assert resampling.sample_variable_pairs(spark, names, seed=2).orderBy(resampling.SET).collect() != rows
+    assert resampling.sample_variable_pairs(
+        spark, names[::-1]
+    ).orderBy(resampling.SET).collect() == rows
+    assert resampling.sample_variable_pairs(
+        spark, names, seed=2
+    ).orderBy(resampling.SET).collect() != rows
 
 
 def test_noise_is_standard_normal_keeps_the_gaps_and_ignores_partitioning(spark):
@@ -129,17 +144,26 @@ def test_noise_is_standard_normal_keeps_the_gaps_and_ignores_partitioning(spark)
     assert len(baseline) == 5 and (baseline["r"].abs() < 3.5 / np.sqrt(3000)).all()
 
 
+def latest_cells(indices, attempt):
+    usable = indices[indices["is_outlier_iqr"].eq(False)].dropna(subset="score_adj")
+    in_order = usable.sort_values(["game_time", attempt])
+    return in_order.groupby(["user_id", "game_index"])["score_adj"].last().unstack()
+
+
 @pytest.fixture(scope="module")
 def cells(larger_data_dir):
-    rows = run_sql(statement("indices_of_interest"), larger_data_dir).to_pandas().dropna(subset="score_adj")
-    latest = rows[rows["is_outlier_iqr"].eq(False)].sort_values(["game_time", "attempt_id"])
-    return latest.groupby(["user_id", "game_index"])["score_adj"].last().unstack()
+    indices = run_sql(statement("indices_of_interest"), larger_data_dir).to_pandas()
+    return latest_cells(indices, "attempt_id")
 
 
 @pytest.fixture(scope="module")
-def run(spark, larger_data_dir, tmp_path_factory):
+def folder(tmp_path_factory):
+    return str(tmp_path_factory.mktemp("general-factor"))
+
+
+@pytest.fixture(scope="module")
+def run(spark, larger_data_dir, folder):
     """Runs a query of the study, all of them in one folder."""
-    folder = str(tmp_path_factory.mktemp("general-factor"))
     return lambda query: query(spark, larger_data_dir, folder, SMALL_PLAN).toPandas()
 
 
@@ -154,16 +178,29 @@ def test_the_battery_model_and_its_scores_match_plain_em(run, cells):
     np.testing.assert_allclose(found["g"], scores.dropna(), atol=5e-3)
 
 
-def test_stability_and_validity_match_plain_em(run, cells):
+def test_stability_and_validity_match_plain_em(run, cells, folder):
     stability = run(queries.g_stability_study)
     validity = run(queries.g_validity_study).set_index(resampling.SET)
     assert (len(stability), len(validity)) == (40, 80)
+    models = pd.read_parquet(f"{folder}/models").set_index(resampling.SET)
+
+    def best_scores(names, model):
+        """Weak sets have several maxima, so EM also starts from the stored model."""
+        own = cells[list(names)]
+        fits = by_plain_em(own), by_plain_em(own, parameters(model))
+        return max(fits, key=lambda fit: log_likelihood(own, *fit[0]))[1]
+
     for draw in stability.itertuples():
-        scores = [by_plain_em(cells[list(names)])[1] for names in (draw.set_1, draw.set_2)]
+        scores = [
+            best_scores(names, models.loc[draw.num_vars, draw.idx_rsmp, side])
+            for side, names in ((1, draw.set_1), (2, draw.set_2))
+        ]
         assert draw.n_users == (scores[0] + scores[1]).count()
         assert draw.r == pytest.approx(scores[0].corr(scores[1]), abs=0.01)
         for side, own in enumerate(scores, 1):
-            row, criterion = validity.loc[draw.num_vars, draw.idx_rsmp, side], cells["Mosaic.nc_test"]
+            row, criterion = validity.loc[draw.num_vars, draw.idx_rsmp, side], cells[
+                "Mosaic.nc_test"
+            ]
             assert row["n_users"] == (own + criterion).count()
             assert row["r_criterion"] == pytest.approx(own.corr(criterion), abs=0.01)
     assert stability.groupby("num_vars")["r"].mean().is_monotonic_increasing
@@ -173,3 +210,23 @@ def test_noise_has_no_stable_general_factor(run):
     control = run(queries.g_noise_control)
     assert (control["r"].abs() < 3.5 / np.sqrt(control["n_users"])).all()
     assert control["r"].min() < 0 < control["r"].max()
+
+
+def test_the_curve_summarises_all_three_studies(run):
+    curve = run(queries.g_stability_curve).pivot(index="num_vars", columns="measure", values="mean")
+    studies = {
+        "stability": (queries.g_stability_study, "r"),
+        "validity": (queries.g_validity_study, "r_criterion"),
+        "noise": (queries.g_noise_control, "r"),
+    }
+    for measure, (query, r) in studies.items():
+        np.testing.assert_allclose(curve[measure], run(query).groupby("num_vars")[r].mean())
+
+
+def test_the_sparse_scores_of_the_uploads_are_fitted_to_a_maximum(spark, larger_data_dir, tmp_path):
+    model = queries.uploads_general_factor(spark, larger_data_dir, str(tmp_path)).toPandas()
+    own = latest_cells(pd.read_parquet(tmp_path / "indices_of_interest"), "session_id")
+    assert set(model["variable"]) == set(own.columns[own.nunique() > 1]) - {"Mosaic.nc_test"}
+    own = own[model["variable"]]
+    continued = by_plain_em(own, parameters(model))[0]
+    assert log_likelihood(own, *continued) - log_likelihood(own, *parameters(model)) < 0.01

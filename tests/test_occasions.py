@@ -46,7 +46,9 @@ def test_busy_users_and_hot_copies_pair_like_everybody_else(spark, small_tasks):
     rng = random.Random(5)
     users = [1] * 300 + [2] * 12 + list(range(3, 60)) * 4
     attempts = [
-        attempt(n, rng.choice(GAMES), rng.choice([None, n]), rng.randint(1, 4), user, rng.choice("ab"))
+        attempt(
+            n, rng.choice(GAMES), rng.choice([None, n]), rng.randint(1, 4), user, rng.choice("ab")
+        )
         for n, user in enumerate(users)
     ]
     attempts += [attempt(9999, PLAIN, 1, day=9, index_name="a")] * 300
@@ -80,6 +82,8 @@ def test_chance_thresholds_are_binomial_quantiles(spark):
         (200, 0.5): 112,
         (324, 0.5): 177,
         (10_000, 0.5): 5082,
+        (2_000_000_000, 1e-9): 5,
+        (1000, 1 - 1e-15): 1000,
     }
     rules = [rule(n, str(n), num_trials=n, chance=chance) for n, chance in quantiles]
     rules += [rule(2, "200", "pc", num_trials=200, chance=0.5), rule(3, num_trials=9, chance=1.0)]
@@ -90,7 +94,9 @@ def test_chance_thresholds_are_binomial_quantiles(spark):
 
 
 def test_a_user_must_beat_the_threshold_and_by_default_have_a_retest(spark):
-    thresholds = frame(spark, [("Tap", "nc", 112)], "game_name string, index_name string, threshold double")
+    thresholds = frame(
+        spark, [("Tap", "nc", 112)], "game_name string, index_name string, threshold double"
+    )
     scores = [(112, 150), (113, 0), (113, None), (None, 150)]
     paired = frame(spark, [(n, "Tap", "nc", *two) for n, two in enumerate(scores)], PAIRS)
 
@@ -120,4 +126,8 @@ def test_the_first_selected_rule_of_a_series_counts(spark):
 
 def test_a_variable_is_named_after_its_index_only_where_needed(spark):
     paired = frame(spark, [(1, "A", "x", 0, 0), (1, "A", "y", 0, 0), (1, "B", "x", 0, 0)], PAIRS)
-    assert {row["variable"] for row in selection.label_variables(paired).collect()} == {"A.x", "A.y", "B"}
+    assert {row["variable"] for row in selection.label_variables(paired).collect()} == {
+        "A.x",
+        "A.y",
+        "B",
+    }

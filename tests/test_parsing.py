@@ -26,7 +26,7 @@ STATUSES = {
     '[{"rt": NaN}]': "malformed",
     '[{"rt": 01}]': "malformed",
     "null": "malformed",
-    " ": "malformed",
+    "\u00a0": "malformed",
 }
 
 

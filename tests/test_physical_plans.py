@@ -10,14 +10,13 @@ from mindgauge.plans.design import DEFAULT
 from mindgauge.plans.scores import queries as scores
 from mindgauge.plans.screening import queries as screening
 from mindgauge.plans.sessions import queries as sessions
-from mindgauge.plans.sessions import uploads
-from mindgauge.sources.tables import ParquetTables, spread
+from mindgauge.plans.sessions.uploads import distinct_sessions
+from mindgauge.sources.tables import ParquetTables
 
 
 @pytest.fixture
-def operators(capsys, monkeypatch):
-    """Lists the operators of a plan as it would be for tables with plenty of splits."""
-    monkeypatch.setattr(uploads, "spread", lambda df, scan: df)
+def operators(capsys):
+    """Lists the operators of a plan, each with its details."""
 
     def of(df, kind=""):
         df.explain("formatted")
@@ -29,14 +28,22 @@ def operators(capsys, monkeypatch):
 
 @pytest.mark.parametrize(
     "query",
-    [scores.score_sessions, scores.split_half_scores, sessions.validation_funnel, sessions.device_screen],
+    [
+        scores.score_sessions,
+        scores.split_half_scores,
+        sessions.validation_funnel,
+        sessions.device_screen,
+    ],
 )
-def test_payloads_are_parsed_once_in_the_jvm_and_never_shuffled(spark, data_dir, operators, query):
+def test_payloads_are_parsed_once_in_the_jvm_and_trials_never_shuffled(
+    spark, data_dir, operators, query
+):
     plan = operators(query(spark, data_dir))
     assert sum(text.count("from_json") for text in plan) == 1
     assert not any("Python" in text or "Arrow" in text for text in plan)
     shuffles = [text for text in plan if text.startswith("Exchange")]
-    assert shuffles and not any("game_data" in text or "trials" in text for text in shuffles)
+    assert sum("game_data" in text for text in shuffles) == 1
+    assert not any("trials" in text for text in shuffles)
 
 
 def test_outdated_sessions_are_dropped_before_the_parse(spark, data_dir, operators):
@@ -46,7 +53,9 @@ def test_outdated_sessions_are_dropped_before_the_parse(spark, data_dir, operato
 
 
 def test_the_version_screen_does_not_read_payloads(spark, data_dir, operators):
-    assert not any("game_data" in scan for scan in operators(sessions.version_screen(spark, data_dir), "Scan"))
+    assert not any(
+        "game_data" in scan for scan in operators(sessions.version_screen(spark, data_dir), "Scan")
+    )
 
 
 def test_pairing_takes_one_shuffle_and_one_sort(spark, data_dir, operators):
@@ -55,18 +64,23 @@ def test_pairing_takes_one_shuffle_and_one_sort(spark, data_dir, operators):
 
 
 def test_a_hot_series_is_flagged_without_a_shuffle(spark, data_dir, operators, small_tasks):
-    flagged = flag_iqr_outliers(ParquetTables(spark, data_dir)["index_scores"], ["game_id"], "score")
+    flagged = flag_iqr_outliers(
+        ParquetTables(spark, data_dir)["index_scores"], ["game_id"], "score"
+    )
     assert not operators(flagged, "Exchange") and not operators(flagged, "Window")
 
 
 def test_cohort_conditions_reach_the_scan(spark, data_dir, operators):
-    users = filter_cohort(ParquetTables(spark, data_dir)["participants"], "participants", DEFAULT.cohorts)
+    users = filter_cohort(
+        ParquetTables(spark, data_dir)["participants"], "participants", DEFAULT.cohorts
+    )
     (scan,) = operators(users, "Scan")
     assert "In(school" in scan.partition("PushedFilters")[2]
 
 
-def test_only_a_scan_with_too_few_splits_is_dealt_out(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide, narrow = spark.range(100, numPartitions=cores + 1), spark.range(100, numPartitions=1)
-    assert spread(wide, wide) is wide
-    assert spread(narrow, narrow).rdd.getNumPartitions() == cores
+def test_copies_in_a_large_table_merge_before_the_shuffle(spark, operators):
+    splits = 2 * spark.sparkContext.defaultParallelism
+    scan = spark.range(100, numPartitions=splits).selectExpr("id % 3 AS session_id", "string(id)")
+    kinds = [text.split()[0] for text in operators(distinct_sessions(scan, scan))]
+    assert kinds.count("Exchange") == 1
+    assert kinds.index("SortAggregate") < kinds.index("Exchange")

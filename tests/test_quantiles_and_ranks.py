@@ -16,7 +16,9 @@ WANTED = {f"q{place}": ("x", p) for place, p in enumerate(PROBABILITIES)}
 
 
 def grouped(spark, groups):
-    return frame(spark, [(g, x) for g, values in groups.items() for x in values], "g string, x double")
+    return frame(
+        spark, [(g, x) for g, values in groups.items() for x in values], "g string, x double"
+    )
 
 
 def hard_groups():
@@ -33,7 +35,9 @@ def hard_groups():
 
 
 def expected_quantiles(groups):
-    finite = {g: [x for x in values if x is not None and math.isfinite(x)] for g, values in groups.items()}
+    finite = {
+        g: [x for x in values if x is not None and math.isfinite(x)] for g, values in groups.items()
+    }
     return [(g, *np.quantile(values, PROBABILITIES).tolist()) for g, values in finite.items()]
 
 
@@ -51,7 +55,9 @@ def test_both_ways_put_the_same_quantiles_on_every_row(spark, groups_are_small):
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.floats(-1e12, 1e12), min_size=1, max_size=30), min_size=10, max_size=20))
+@given(
+    st.lists(st.lists(st.floats(-1e12, 1e12), min_size=1, max_size=30), min_size=10, max_size=20)
+)
 def test_quantiles_of_arbitrary_groups(spark, samples):
     groups = {str(n): values for n, values in enumerate(samples)}
     found = exact_quantiles(grouped(spark, groups), ["g"], WANTED)
@@ -60,7 +66,9 @@ def test_quantiles_of_arbitrary_groups(spark, samples):
 
 def test_a_hot_group_of_ties_is_numbered_across_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(600_000).selectExpr("id", "if(id % 10 = 0, NULL, 'hot') AS g", "hash(id) % 2 AS x")
+    rows = spark.range(600_000).selectExpr(
+        "id", "if(id % 10 = 0, NULL, 'hot') AS g", "hash(id) % 2 AS x"
+    )
     numbered = ranking.number_rows(rows, ["g"], ["x", "id"], "position", "size")
     assert len(numbered.inputFiles()) > 2
     checks = numbered.selectExpr(
@@ -71,13 +79,19 @@ def test_a_hot_group_of_ties_is_numbered_across_tasks(spark, configure):
 
 
 def test_ties_share_their_mean_fractional_rank(spark):
-    ranked = ranking.fractional_rank(grouped(spark, {"a": [1, 2, 2, 3, None], "b": [2]}), ["g"], "x")
+    ranked = ranking.fractional_rank(
+        grouped(spark, {"a": [1, 2, 2, 3, None], "b": [2]}), ["g"], "x"
+    )
     expected = [("a", 1, 0.25), ("a", 2, 0.625), ("a", 2, 0.625), ("a", 3, 1), ("a", None, None)]
     assert_same_rows(ranked.collect(), [*expected, ("b", 2, 1)])
 
 
 def test_variables_rank_by_falling_value_and_then_by_name(spark):
-    rows = frame(spark, [(0, "b", 1), (0, "a", 1), (0, "c", 2), (0, "d", None)], "g int, variable string, x int")
+    rows = frame(
+        spark,
+        [(0, "b", 1), (0, "a", 1), (0, "c", 2), (0, "d", None)],
+        "g int, variable string, x int",
+    )
     ranked = ranking.rank_variables(rows, ["g"], F.col("x"), "place").select("variable", "place")
     assert dict(ranked.collect()) == {"c": 1, "a": 2, "b": 3, "d": None}
 
@@ -97,3 +111,9 @@ def test_a_table_over_the_bound_is_stored_whole_and_not_broadcast(spark):
 def test_a_column_of_data_is_not_taken_for_a_list_of_names(spark):
     with pytest.raises(ValueError, match="more than 5"):
         bounded.distinct_levels(spark.range(6), "id", max_levels=5)
+
+
+@pytest.mark.parametrize("n_wanted", [0, 3, 4])
+def test_restricting_to_keys_is_the_same_by_filter_and_by_join(spark, n_wanted):
+    kept = bounded.restrict_to(spark.range(9), spark.range(n_wanted), "id", max_listed=3)
+    assert sorted(row["id"] for row in kept.collect()) == list(range(n_wanted))

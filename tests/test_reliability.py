@@ -3,7 +3,6 @@ from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
-import pytest
 
 from mindgauge.operators import reliability
 from mindgauge.operators.outliers import flag_robust_outliers
@@ -134,9 +133,13 @@ def test_fits_of_the_unreliable_series_match_brute_force(spark, larger_data_dir)
         return row["game_name"], row["index_name"]
 
     fast = sorted(rows("fast_responders"), key=lambda row: row["game_id"])
-    telltale = next(g for g in read_rows(larger_data_dir, "games") if g["game_id"] == fast[0]["game_id"])
+    telltale = next(
+        g for g in read_rows(larger_data_dir, "games") if g["game_id"] == fast[0]["game_id"]
+    )
     careless = {row["user_id"] for row in fast if row["game_id"] == telltale["game_id"]}
-    chosen = [r for r in rows("pool_variants") if r["is_chosen"] and None not in (r["test"], r["retest"])]
+    chosen = [
+        r for r in rows("pool_variants") if r["is_chosen"] and None not in (r["test"], r["retest"])
+    ]
     expected = []
     for key in [of_series(row) for row in rows("reliability_screen") if row["is_unreliable"]]:
         own = [row for row in chosen if of_series(row) == key]
@@ -147,4 +150,6 @@ def test_fits_of_the_unreliable_series_match_brute_force(spark, larger_data_dir)
             fit = *np.polyfit(*pairs.T, 1), np.corrcoef(pairs.T)[0, 1]
             expected.append((*key, stage, len(pairs), *fit))
     design = replace(DEFAULT, careless_game=telltale["game_name_abbr"])
-    assert_same_rows(screening.low_reliability_fits(spark, larger_data_dir, design).collect(), expected)
+    assert_same_rows(
+        screening.low_reliability_fits(spark, larger_data_dir, design).collect(), expected
+    )

@@ -10,7 +10,10 @@ CELLS = "id int, name string, x double"
 
 
 def test_a_union_fills_absent_columns_and_names_the_source(spark):
-    frames = {"left": frame(spark, [(1,)], "a int"), "right": frame(spark, [(2, 3)], "b int, a int")}
+    frames = {
+        "left": frame(spark, [(1,)], "a int"),
+        "right": frame(spark, [(2, 3)], "b int, a int"),
+    }
     united = reshape.union_tagged(frames, "side").select("side", "a", "b")
     assert_same_rows(united.collect(), [("left", 1, None), ("right", 3, 2)])
 
@@ -25,8 +28,12 @@ def test_run_labels_become_typed_keys(spark):
 
 def test_wide_and_long_are_inverse_even_for_names_with_dots(spark):
     rows = [(1, "a.b", 1), (1, "c`d", 2), (2, "a.b", 3)]
-    wide = reshape.to_wide(frame(spark, rows, CELLS), ["id"], "name", ["a.b", "c`d"], ["x"], "{level}")
-    assert_same_rows(reshape.to_long(wide, ["id"], "name", "x").collect(), [*rows, (2, "c`d", None)])
+    wide = reshape.to_wide(
+        frame(spark, rows, CELLS), ["id"], "name", ["a.b", "c`d"], ["x"], "{level}"
+    )
+    assert_same_rows(
+        reshape.to_long(wide, ["id"], "name", "x").collect(), [*rows, (2, "c`d", None)]
+    )
 
 
 def test_two_rows_for_one_cell_need_a_reducer(spark):
@@ -43,7 +50,9 @@ def test_clashing_names_get_columns_of_their_own():
 
 
 def test_nested_rows_are_in_order(spark):
-    nested = reshape.nest_rows(frame(spark, [(1, "b", 1), (1, "a", 2)], CELLS), ["id"], "name", "rows")
+    nested = reshape.nest_rows(
+        frame(spark, [(1, "b", 1), (1, "a", 2)], CELLS), ["id"], "name", "rows"
+    )
     assert list(map(tuple, nested.first()["rows"])) == [("a", 2), ("b", 1)]
 
 

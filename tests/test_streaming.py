@@ -17,7 +17,10 @@ from tests.builders import arrow_table, attempt, game, session, table
 from tests.compare import assert_same_rows
 
 RIGHT = [{"acc": 1}]
-COUNTED_GAMES = [game(1, scorer="corrected_count"), game(2, scorer="corrected_count", date_rule="exempt")]
+COUNTED_GAMES = [
+    game(1, scorer="corrected_count"),
+    game(2, scorer="corrected_count", date_rule="exempt"),
+]
 
 
 @pytest.fixture
@@ -56,7 +59,9 @@ def test_each_session_is_routed_once(spark, tmp_path, deliver):
     deliver(job, "game_sessions", [first, first, session(2, "[]")])
     newer = session(3, RIGHT, game_version="2.0.0")
     deliver(job, "game_sessions", [first, newer, session(4, RIGHT, game_id=2)], crash=True)
-    routed = deliver(job, "game_sessions", [newer, session(5, RIGHT, game_id=404, game_version="dev")])
+    routed = deliver(
+        job, "game_sessions", [newer, session(5, RIGHT, game_id=404, game_version="dev")]
+    )
     assert_same_rows(
         routed.select("session_id", "shelf", "verdict", "ver_major", "trials.acc").collect(),
         [
@@ -75,10 +80,14 @@ def test_streamed_scores_equal_those_of_everything_delivered(spark, tmp_path, de
     late = [*early, *(session(2 + n, RIGHT, game_id=n, game_version="2.0.0") for n in (1, 2))]
     for rows in (early, late):
         stored = deliver(job, "game_sessions", rows, crash=rows is late)
-        assert_same_rows(stored.collect(), map(dict.values, brute_force.attempts(rows, COUNTED_GAMES)))
+        assert_same_rows(
+            stored.collect(), map(dict.values, brute_force.attempts(rows, COUNTED_GAMES))
+        )
 
 
-def test_the_index_store_withdraws_outdated_scores_and_survives_a_stop(spark, tmp_path, monkeypatch):
+def test_the_index_store_withdraws_outdated_scores_and_survives_a_stop(
+    spark, tmp_path, monkeypatch
+):
     store, games = IndexStore(spark, str(tmp_path)), table(spark, "games", COUNTED_GAMES)
 
     def refresh(number, *sessions):
@@ -104,9 +113,20 @@ def test_the_index_store_withdraws_outdated_scores_and_survives_a_stop(spark, tm
 
 
 def test_pairs_follow_play_time_and_not_arrival(spark, tmp_path, deliver, small_tasks):
-    rng, games = random.Random(8), [game(1, "Tap"), game(2, "LogicA"), game(3, "LogicB"), game(4, "Logic")]
+    rng, games = random.Random(8), [
+        game(1, "Tap"),
+        game(2, "LogicA"),
+        game(3, "LogicB"),
+        game(4, "Logic"),
+    ]
     attempts = [
-        attempt(n, rng.choice(games), rng.choice([n, n, None]), rng.randint(1, 5), rng.choice([0, n % 40]))
+        attempt(
+            n,
+            rng.choice(games),
+            rng.choice([n, n, None]),
+            rng.randint(1, 5),
+            rng.choice([0, n % 40]),
+        )
         for n in range(300)
     ]
     job, delivered = OccasionPairs(spark, f"{tmp_path}/job", table(spark, "games", games)), []

@@ -2,11 +2,9 @@ from collections import defaultdict
 
 import pytest
 
-from mindgauge.plans.general.steps import GeneralFactorStudy
 from mindgauge.plans.sessions import queries as sessions
 from mindgauge.plans.statements import statement
 from mindgauge.plans.studies import jobs, queries
-from mindgauge.sources.stages import StageStore
 from tests import brute_force
 from tests.builders import read_rows
 from tests.compare import assert_same_rows, run_sql
@@ -35,7 +33,9 @@ def expected_single_occasion(data_dir):
         if rule and rule["game_name_abbr"] == abbr and row["user_id"] in finishers:
             sign, label = {"t": -1, "f": 1}.get(rule["reversed"]), f"{abbr}.{row['index_name']}"
             oriented = None if None in (sign, score) else sign * score
-            series[label].append((*ids, name, abbr, played, label, rule["dimension"], score, oriented))
+            series[label].append(
+                (*ids, name, abbr, played, label, rule["dimension"], score, oriented)
+            )
     return [
         (*row, flag)
         for rows in series.values()
@@ -43,7 +43,9 @@ def expected_single_occasion(data_dir):
     ]
 
 
-def test_the_single_occasion_study_resumes_after_a_stop(spark, larger_data_dir, tmp_path, monkeypatch):
+def test_the_single_occasion_study_resumes_after_a_stop(
+    spark, larger_data_dir, tmp_path, monkeypatch
+):
     def stop(*_):
         raise KeyboardInterrupt
 
@@ -59,10 +61,6 @@ def test_the_single_occasion_study_resumes_after_a_stop(spark, larger_data_dir,
         assert_same_rows(result.collect(), expected)
     assert all(path.stat().st_mtime_ns == written for path, written in finished.items())
 
-    handed_on = spark.read.parquet(f"{tmp_path}/indices_of_interest")
-    study = GeneralFactorStudy(handed_on, StageStore(spark), attempt="session_id")
-    assert "Spark.mrt" in study.variables
-
 
 def test_the_retest_study_matches_brute_force(spark, larger_data_dir):
     games, own = read_rows(larger_data_dir, "games"), extracted("retest", larger_data_dir)
@@ -93,5 +91,7 @@ def test_valid_sessions_are_stored_corrected_and_the_rest_as_they_came(spark, di
         return {row["session_id"]: row[column] for row in rows}
 
     assert shelf("valid", "trials") == expected
-    rejected = {row["session_id"]: row["game_data"] for row in raw if row["session_id"] not in expected}
+    rejected = {
+        row["session_id"]: row["game_data"] for row in raw if row["session_id"] not in expected
+    }
     assert shelf("quarantine", "game_data") == rejected

@@ -12,7 +12,9 @@ ONE_TRIAL = [{"acc": 1}]
 
 
 def uploads(spark, sessions, **rules):
-    return Uploads(table(spark, "game_sessions", sessions), table(spark, "games", [game(1, **rules)]))
+    return Uploads(
+        table(spark, "game_sessions", sessions), table(spark, "games", [game(1, **rules)])
+    )
 
 
 def verdicts(spark, sessions, **rules):
@@ -25,7 +27,9 @@ def verdicts(spark, sessions, **rules):
 
 
 def played_at(*times):
-    return [session(n, ONE_TRIAL, game_time=t, game_version=f"{n}.0.0") for n, t in enumerate(times)]
+    return [
+        session(n, ONE_TRIAL, game_time=t, game_version=f"{n}.0.0") for n, t in enumerate(times)
+    ]
 
 
 def with_payloads(*payloads):
@@ -136,4 +140,6 @@ def test_one_missing_time_leaves_a_fast_user_unflagged(spark):
         session(4, [{"rt": 100}, {}], user_id=2),
         session(5, [{"rt": 2000}], user_id=3),
     ]
-    assert_same_rows(fast_responders(uploads(spark, sessions).parsed()).collect(), [(1, 1, 3, 1200)])
+    assert_same_rows(
+        fast_responders(uploads(spark, sessions).parsed()).collect(), [(1, 1, 3, 1200)]
+    )
