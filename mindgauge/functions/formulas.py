@@ -5,7 +5,10 @@ SQL text, as lambdas read better there and a large one reaches the JVM in a sing
 after a number makes it a double instead of a decimal.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def literal(text: str) -> str:
@@ -14,6 +17,11 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings, which may be empty."""
+    return F.lit(list(texts)).cast("array<string>")
+
+
 def let(terms: Mapping[str, str], body: str) -> str:
     """Evaluate each term once, in order, and make it known by name to later terms and to `body`.
 

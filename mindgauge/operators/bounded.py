@@ -18,21 +18,36 @@ MAX_GROUP_ROWS = 100_000
 MAX_LEVELS = 5_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute `df` once and mark it for broadcasting if it is within the row and byte bounds.
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Compute `df` now and mark it for broadcasting if it is within the row and byte bounds.
 
     A larger table is stored instead and left to an adaptive shuffle join.
     """
-    head = df.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return stash(df)
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+    small = _as_broadcast(df)
+    return stash(df) if small is None else small
 
 
 def large_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The keys of the groups with too many rows for one task; reads only the key columns."""
-    sizes = df.groupBy(*by).agg(F.count("*").alias("_rows"))
-    return broadcast_if_small(sizes.where(F.col("_rows") > MAX_GROUP_ROWS)).drop("_rows")
+    """The groups with too many rows for one task, and the number of `tasks` that each needs."""
+    tasks = F.ceil(F.count("*") / MAX_GROUP_ROWS).alias("tasks")
+    return broadcast_if_small(df.groupBy(*by).agg(tasks).where("tasks > 1"))
+
+
+def rows_of_users(df: DataFrame, users: DataFrame, source: DataFrame) -> DataFrame:
+    """The rows of `df` that match a row of `users` in all its columns, among them `user_id`.
+
+    With too many users to broadcast, the join is salted: an account with many rows in `source`,
+    the table that `df` comes from, is spread over as many tasks as it needs.
+    """
+    small = _as_broadcast(users)
+    if small is not None:
+        return df.join(small, users.columns, "left_semi")
+    busy = large_groups(source, ["user_id"])
+    tasks = F.coalesce("tasks", F.lit(1))
+    salt, every_salt = F.pmod(F.hash(*df.columns), tasks), F.sequence(F.lit(0), tasks - 1)
+    salted = df.join(busy, "user_id", "left").withColumn("_salt", salt)
+    repeated = users.join(busy, "user_id", "left").withColumn("_salt", F.explode(every_salt))
+    return salted.join(repeated, [*users.columns, "_salt"], "left_semi").drop("tasks", "_salt")
 
 
 def join_back(df: DataFrame, stats: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
@@ -61,3 +76,10 @@ def distinct_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) ->
     if len(rows) > max_levels:
         raise ValueError(f"{column} has more than {max_levels} different values")
     return sorted(row[0] for row in rows)
+
+
+def _as_broadcast(df: DataFrame) -> DataFrame | None:
+    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))

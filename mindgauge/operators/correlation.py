@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mindgauge.functions.formulas import text_array
 from mindgauge.functions.numeric import TOLERANCE, finite
 from mindgauge.kernels.blocks import dense
 from mindgauge.kernels.moments import PairMoments
@@ -42,7 +43,7 @@ def correlation_matrix(
     Every task reduces its cases to one set of moments per group by matrix products, so the pairs
     within a case never become rows and the shuffle does not grow with the number of cases.
     """
-    names = F.lit(list(variables)).cast("array<string>")
+    names = text_array(variables)
     if missing == "complete":
         profiles = profiles.where(F.size(F.array_except(names, F.map_keys("profile"))) == 0)
     elif missing != "pairwise":

@@ -6,6 +6,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mindgauge.functions.formulas import text_array
 from mindgauge.functions.normal import with_normal_quantile
 from mindgauge.functions.numeric import TOLERANCE, finite, sample_kurtosis, sample_skew, varies
 from mindgauge.operators.bounded import broadcast_if_small, join_back
@@ -109,7 +110,7 @@ def approx_qq_grid(
 
 def missingness(profiles: DataFrame, by: Sequence[str], variables: Sequence[str]) -> DataFrame:
     """Per group and variable, the cases that lack it, and the group's number of complete cases."""
-    names = F.lit(list(variables)).cast("array<string>")
+    names = text_array(variables)
     totals = profiles.groupBy(*by).agg(
         F.count("*").alias("n_users"),
         F.count_if(F.size("profile") == len(variables)).alias("n_complete"),

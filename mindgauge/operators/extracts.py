@@ -1,8 +1,7 @@
 """Extracts of one or more cohorts from the platform's normalised tables.
 
 Cohort conditions are applied to the dimension tables, where they reach the scan. Copies are merged
-before the join to the users, which is the only large one. It has no hint: Spark broadcasts the
-users while their measured size allows, and otherwise shuffles and splits a busy account's rows.
+before the join to the users, which is the only large one and splits a busy account's rows.
 """
 
 from collections.abc import Sequence
@@ -10,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mindgauge.operators.bounded import rows_of_users
 from mindgauge.operators.cohorts import Cohort, completed_users, filter_cohort
 from mindgauge.sources.tables import Tables
 
@@ -20,18 +20,21 @@ _MARK = [*_PLAY, "ability_id", "game_time", "game_score_raw", "game_score_std"]
 
 def extract_sessions(tables: Tables, cohorts: Sequence[Cohort]) -> DataFrame:
     """The cohorts' distinct sessions. One uploaded under several ids keeps the smallest."""
+    uploads = tables["game_sessions"]
     sessions = (
-        _with_course_and_game(tables["game_sessions"], tables, cohorts)
+        _with_course_and_game(uploads, tables, cohorts)
         .groupBy(_SESSION)
         .agg(F.min("session_id").alias("session_id"))
     )
-    return _of_members(sessions, tables, cohorts).select("session_id", *_SESSION)
+    of_members = rows_of_users(sessions, _members(tables, cohorts), source=uploads)
+    return of_members.select("session_id", *_SESSION)
 
 
 def extract_scores(tables: Tables, cohorts: Sequence[Cohort]) -> DataFrame:
     """The platform's own distinct raw and standard marks per play and ability."""
-    marks = _with_course_and_game(tables["platform_scores"], tables, cohorts)
-    return _of_members(marks.select(_MARK).distinct(), tables, cohorts).select(_MARK)
+    recorded = tables["platform_scores"]
+    marks = _with_course_and_game(recorded, tables, cohorts).select(_MARK).distinct()
+    return rows_of_users(marks, _members(tables, cohorts), source=recorded).select(_MARK)
 
 
 def extract_users(tables: Tables, cohorts: Sequence[Cohort]) -> DataFrame:
@@ -47,10 +50,10 @@ def extract_games(tables: Tables, cohorts: Sequence[Cohort]) -> DataFrame:
     """The games of the courses that each cohort's users are enrolled in, played or not."""
     courses = _courses(tables, cohorts)
     enrolled = tables["enrolments"].select("user_id", "course_id").join(courses, "course_id")
-    attended = _of_members(enrolled.distinct(), tables, cohorts).select("study", "course_id")
+    attended = enrolled.distinct().join(_members(tables, cohorts), ["study", "user_id"])
     return (
         _course_games(tables, cohorts)
-        .join(attended.distinct(), ["study", "course_id"], "left_semi")
+        .join(attended.drop("user_id").distinct(), ["study", "course_id"], "left_semi")
         .select("study", "game_id", "game_name", "game_name_abbr", "scorer")
         .distinct()
     )
@@ -62,8 +65,11 @@ def extract_progress(tables: Tables, cohorts: Sequence[Cohort] | None = None) ->
     enrolments = tables["enrolments"].withColumnRenamed("progress", "project_progress")
     if cohorts is None:
         return enrolments.join(tables["projects"], "project_id").select(columns)
-    enrolments = enrolments.join(_admitted(tables, "projects", cohorts), "project_id")
-    return _of_members(enrolments, tables, cohorts).select("study", *columns)
+    admitted = enrolments.join(_admitted(tables, "projects", cohorts), "project_id")
+    of_members = rows_of_users(
+        admitted.select("study", *columns), _members(tables, cohorts), enrolments
+    )
+    return of_members.select("study", *columns)
 
 
 def extract_finishers(tables: Tables, projects: Sequence[str]) -> DataFrame:
@@ -81,9 +87,8 @@ def _admitted(tables: Tables, table: str, cohorts: Sequence[Cohort]) -> DataFram
     return filter_cohort(tables[table], table, cohorts)
 
 
-def _of_members(df: DataFrame, tables: Tables, cohorts: Sequence[Cohort]) -> DataFrame:
-    members = _admitted(tables, "participants", cohorts).select("study", "user_id")
-    return df.join(members, ["study", "user_id"], "left_semi")
+def _members(tables: Tables, cohorts: Sequence[Cohort]) -> DataFrame:
+    return _admitted(tables, "participants", cohorts).select("study", "user_id")
 
 
 def _with_course_and_game(plays: DataFrame, tables: Tables, cohorts: Sequence[Cohort]) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mindgauge.functions.formulas import text_array
 from mindgauge.operators.bounded import broadcast_if_small, join_back
 from mindgauge.sources.scratch import stash
 
@@ -73,6 +74,6 @@ def order_by_levels(
     Unlisted and null values come last. `then_by` should tell most rows apart, so that the sort
     can divide a frequent level among tasks.
     """
-    place = F.array_position(F.lit(list(levels)).cast("array<string>"), F.col(column))
+    place = F.array_position(text_array(levels), F.col(column))
     rank = F.when(place > 0, place).otherwise(len(levels) + 1).cast("int")
     return df.withColumn(f"{column}_rank", rank).orderBy(f"{column}_rank", *then_by)

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mindgauge.functions.formulas import total
 from mindgauge.functions.numeric import TOLERANCE, finite
 from mindgauge.operators.bounded import broadcast_if_small, join_back
 from mindgauge.operators.outliers import flag_robust_outliers
@@ -87,9 +88,9 @@ def cronbach_alpha(answers: DataFrame, by: Sequence[str]) -> DataFrame:
         "size(array_compact(map_values(items))) = n_items"
     )
     # The case's total rides along as one more item, the one without a name.
-    with_total = """array_append(
+    with_total = f"""array_append(
         map_entries(items),
-        named_struct('key', NULL, 'value', aggregate(map_values(items), 0D, (a, b) -> a + b)))"""
+        struct(string(NULL) AS key, {total("map_values(items)")} AS value))"""
     variances = (
         complete.select(*by, F.inline(F.expr(with_total)))
         .groupBy(*by, "key")

@@ -12,10 +12,13 @@ def extract_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, design: StudyDesign = DEFAULT
 ) -> DataFrame:
     """Extract each cohort's distinct sessions, stored by study and game."""
-    sessions = extracts.extract_sessions(ParquetTables(spark, data_dir), design.cohorts)
+    tables, layout = ParquetTables(spark, data_dir), ["study", "game_id"]
     store = StageStore(spark, out_dir, job="extract_sessions", data=data_dir, design=design)
-    layout = ["study", "game_id"]
-    return store.stage("sessions", lambda: sessions.hint("rebalance", *layout), layout)
+    return store.stage(
+        "sessions",
+        lambda: extracts.extract_sessions(tables, design.cohorts).hint("rebalance", *layout),
+        partition_by=layout,
+    )
 
 
 def extract_users(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mindgauge.functions.formulas import text_array
 from mindgauge.functions.numeric import finite
 from mindgauge.operators import distributions, engagement, occasions, outliers, reliability
-from mindgauge.operators.bounded import distinct_levels
+from mindgauge.operators.bounded import broadcast_if_small, distinct_levels
 from mindgauge.operators.cohorts import apply_exclusions, attach_school_group
 from mindgauge.operators.occasions import OCCASIONS, PAIR_KEY, SERIES
 from mindgauge.operators.ranking import order_by_levels
@@ -160,23 +161,22 @@ def wide_score_table(
     """
     store = StageStore(spark, out_dir, job="wide_score_table", data=data_dir, design=design)
     inliers = Screening(ParquetTables(spark, data_dir), store, design).inliers()
-    named = label_variables(inliers).withColumn("series", F.struct(*SERIES, "variable"))
-    series = distinct_levels(named, "series")
-    names = [entry["variable"] for entry in series]
-    places = spark.createDataFrame(
-        [(entry["game_name"], entry["index_name"], place) for place, entry in enumerate(series)],
-        "game_name string, index_name string, place int",
-    )
-    tests = pack_profiles(inliers.join(F.broadcast(places), SERIES), ["user_id"], "place", "test")
+    tests = store.stage("tests", lambda: inliers.select("user_id", *SERIES, "test"))
+    labelled = label_variables(broadcast_if_small(tests.select(SERIES).distinct()))
+    series = distinct_levels(labelled.select(F.struct(*SERIES, "variable").alias("one")), "one")
+    names = [one["variable"] for one in series]
     columns = storable_names(names, taken=["user_id"])
-    spread_out = [F.col("profile")[place].alias(name) for place, name in enumerate(columns)]
-    wide = store.stage("wide_scores", lambda: tests.select("user_id", *spread_out))
 
-    labels = F.lit(names).cast("array<string>")
+    def spread_out() -> DataFrame:
+        keyed = tests.withColumn("series", F.array(*SERIES))
+        cells = [F.col("profile")[F.lit([one[key] for key in SERIES])] for one in series]
+        profiles = pack_profiles(keyed, ["user_id"], "series", "test")
+        return profiles.select("user_id", *cells).toDF("user_id", *columns)
+
     scores = F.array(*[quoted(name) for name in columns]).cast("array<double>")
-    return wide.select("user_id", scores.alias("scores")).withColumn(
-        "filled_columns", F.filter(labels, lambda _, place: F.col("scores")[place].isNotNull())
-    )
+    listed = store.stage("wide_scores", spread_out).select("user_id", scores.alias("scores"))
+    filled = F.filter(text_array(names), lambda _, place: F.col("scores")[place].isNotNull())
+    return listed.withColumn("filled_columns", filled)
 
 
 def screened_scores(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT) -> DataFrame:

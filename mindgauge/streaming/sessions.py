@@ -35,6 +35,14 @@ class SessionScreen(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read().drop("batch")
 
+    def accepted(self) -> DataFrame:
+        """The accepted sessions with their typed and corrected trials."""
+        return self.read().where("shelf = 'accepted'").drop("shelf", "verdict", "game_data")
+
+    def quarantine(self) -> DataFrame:
+        """The rejected sessions with their verdict and their payload as it came."""
+        return self.read().where("shelf = 'quarantine'").drop("shelf", "trials")
+
 
 class SessionScores(StreamJob):
     """Scores sessions as they arrive; a game's new major version withdraws its older scores."""

@@ -57,3 +57,10 @@ def configure(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def no_broadcasts(monkeypatch, configure, small_tasks):
+    """Also makes every table count as too large to broadcast."""
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 0)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

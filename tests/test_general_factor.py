@@ -17,23 +17,41 @@ SMALL_PLAN = replace(DEFAULT, n_set_sizes=4, n_draws=10)
 
 
 def by_plain_em(cells, start=None):
-    """Parameters and scores from the EM algorithm of Rubin and Thayer (1982), with gaps."""
+    """Parameters and scores from the EM algorithm of Rubin and Thayer (1982), with gaps.
+
+    Steps are extrapolated as by Varadhan and Roland (2008) wherever that raises the likelihood.
+    """
     z = ((cells - cells.mean()) / cells.std()).to_numpy()
     seen, z = np.isfinite(z).astype(float), np.nan_to_num(z)
     n = seen.sum(axis=0)
-    intercept, loading, uniqueness = np.outer([0, 0.5, 0.75], n > 0) if start is None else start
-    before = np.inf
-    while np.abs(loading - before).max() > 1e-7:
-        before, weight = loading, loading / uniqueness
+
+    def step(model):
+        """The next model, and this one's scores and likelihood."""
+        intercept, loading, uniqueness = model
+        centred, weight = seen * (z - intercept), loading / uniqueness
         variance = 1 / (1 + seen @ (weight * loading))
-        g = (z @ weight - seen @ (weight * intercept)) * variance
+        g = centred @ weight * variance
+        fit = np.sum(g * g / variance + np.log(variance) - centred**2 @ (1 / uniqueness))
         mean_g, mean_g2, mean_zg = g @ seen / n, (g * g + variance) @ seen / n, g @ z / n
-        loading = mean_zg / (mean_g2 - mean_g**2)
-        intercept = -loading * mean_g
-        uniqueness = np.maximum(1 - 1 / n - loading * mean_zg, 0.005)
-    sign = np.sign(loading.sum())
-    scores = pd.Series(np.where(seen.any(axis=1), sign * g, np.nan), cells.index)
-    return np.array([intercept, sign * loading, uniqueness]), scores
+        slope = mean_zg / (mean_g2 - mean_g**2)
+        after = np.array([-slope * mean_g, slope, np.maximum(1 - 1 / n - slope * mean_zg, 0.005)])
+        return after, g, fit - n @ np.log(uniqueness)
+
+    model = np.outer([0, 0.5, 0.75], n > 0) if start is None else start
+    while np.abs((once := step(model)[0]) - model).max() > 1e-7:
+        twice, _, fit = step(once)
+        move, bend = once - model, twice - 2 * once + model
+        length = min(np.linalg.norm(move) / max(np.linalg.norm(bend), 1e-300), 1e5)
+        while length > 1:
+            leap = model + 2 * length * move + length**2 * bend
+            leap[2] = np.maximum(leap[2], 0.005)
+            if step(settled := step(leap)[0])[2] >= fit:
+                twice = settled
+                break
+            length /= 4
+        model = twice
+    model = model * [[1], [np.sign(model[1].sum())], [1]]
+    return model, pd.Series(np.where(seen.any(axis=1), step(model)[1], np.nan), cells.index)
 
 
 def log_likelihood(cells, intercept, loading, uniqueness):

@@ -102,8 +102,9 @@ def test_unlisted_levels_come_last(spark):
     assert list(map(tuple, ordered.collect())) == [("high", 1), ("low", 2), ("other", 3), (None, 3)]
 
 
-def test_a_table_over_the_bound_is_stored_whole_and_not_broadcast(spark):
-    small, large = (bounded.broadcast_if_small(spark.range(n), max_rows=10) for n in (10, 50))
+def test_a_table_over_the_bound_is_stored_whole_and_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 10)
+    small, large = (bounded.broadcast_if_small(spark.range(n)) for n in (10, 50))
     assert (small.count(), large.count()) == (10, 50)
     assert not small.inputFiles() and large.inputFiles()
 
@@ -117,3 +118,11 @@ def test_a_column_of_data_is_not_taken_for_a_list_of_names(spark):
 def test_restricting_to_keys_is_the_same_by_filter_and_by_join(spark, n_wanted):
     kept = bounded.restrict_to(spark.range(9), spark.range(n_wanted), "id", max_listed=3)
     assert sorted(row["id"] for row in kept.collect()) == list(range(n_wanted))
+
+
+def test_a_busy_account_is_spread_over_tasks_in_a_large_join(spark, configure, no_broadcasts):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(3000).selectExpr("id", "if(id < 2000, id % 2, id) AS user_id")
+    kept = bounded.rows_of_users(rows, spark.range(0, 2100, 2).toDF("user_id"), source=rows)
+    assert sorted(row["id"] for row in kept.collect()) == list(range(0, 2100, 2))
+    assert kept.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300

@@ -6,6 +6,9 @@ from pathlib import Path
 import pytest
 
 from mindgauge import plans
+from mindgauge.plans.cohorts.queries import extract_sessions
+from mindgauge.plans.general.queries import indices_of_interest
+from mindgauge.plans.screening.queries import chance_check
 from mindgauge.plans.statements import statement
 from tests.compare import assert_matches_sql
 
@@ -20,3 +23,8 @@ def stated_queries():
 @pytest.mark.parametrize("query", list(stated_queries()))
 def test_query_matches_its_statement(spark, dirty_dir, query):
     assert_matches_sql(query(spark, dirty_dir), statement(query.__name__), dirty_dir)
+
+
+@pytest.mark.parametrize("query", [extract_sessions, indices_of_interest, chance_check])
+def test_results_are_the_same_when_nothing_counts_as_small(spark, dirty_dir, no_broadcasts, query):
+    assert_matches_sql(query(spark, dirty_dir), statement(query.__name__), dirty_dir)

@@ -72,6 +72,7 @@ def test_each_session_is_routed_once(spark, tmp_path, deliver):
             (5, "quarantine", "unknown_game", None, None),
         ],
     )
+    assert (job.accepted().count(), job.quarantine().dropna(subset="game_data").count()) == (2, 3)
 
 
 def test_streamed_scores_equal_those_of_everything_delivered(spark, tmp_path, deliver):
