@@ -29,6 +29,8 @@ class Condition:
             raise ValueError(f"conditions apply to {_CONDITION_TABLES}, not to {self.table!r}")
         if (self.values is None) == (self.pattern is None):
             raise ValueError(f"the condition on {self.field} needs either values or a pattern")
+        if isinstance(self.values, str):
+            raise ValueError(f"the values of {self.field} must be a list, not one text")
 
     def holds(self) -> Column:
         """The condition as a predicate; a null field never meets it."""

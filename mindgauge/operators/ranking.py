@@ -55,7 +55,7 @@ def fractional_rank(
         .groupBy(*by, value)
         .agg(F.expr("(min(_position) + max(_position)) / 2 / max(_size)").alias(name))
     )
-    return join_back(df, ranks, [*by, value])
+    return join_back(df, broadcast_if_small(ranks), [*by, value])
 
 
 def rank_variables(

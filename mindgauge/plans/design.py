@@ -1,7 +1,7 @@
 """The choices that define the studies. Jobs take them as an argument; these are the defaults."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Any, Self
 
 from mindgauge.operators.cohorts import Cohort, Condition
@@ -59,6 +59,11 @@ class StudyDesign:
     n_set_sizes: int = 10
     n_draws: int = 100
 
+    def __post_init__(self):
+        for field in fields(self):
+            if isinstance(field.default, tuple) and isinstance(getattr(self, field.name), str):
+                raise ValueError(f"{field.name} must be a list, not one text")
+
     @property
     def cohorts(self) -> tuple[Cohort, Cohort]:
         """Both cohorts."""

@@ -70,12 +70,11 @@ def distinct_sessions(sessions: DataFrame, scan: DataFrame) -> DataFrame:
     """Merge the copies among `sessions`, which come from the table `scan`.
 
     Payloads compress more than tenfold, so Spark would leave a small table to one or two tasks.
-    Such a table is dealt out to all cores instead.
+    Its sessions are then dealt out to all cores.
     """
+    distinct = sessions.dropDuplicates(["session_id"])
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < cores:
-        sessions = sessions.repartition(cores, "session_id")
-    return sessions.dropDuplicates(["session_id"])
+    return distinct.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else distinct
 
 
 def in_game_ranges(sessions: DataFrame, scan: DataFrame) -> DataFrame:

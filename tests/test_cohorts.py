@@ -74,3 +74,10 @@ def test_a_design_can_be_given_as_plain_data():
     )
     assert design.single == Cohort("single", (Condition("participants", "city", ["Ys"]),))
     assert (design.n_draws, design.retest) == (9, DEFAULT.retest)
+
+
+def test_one_text_is_not_taken_for_a_list_of_letters():
+    with pytest.raises(ValueError, match="must be a list"):
+        StudyDesign.from_dict({"battery_projects": "Battery A"})
+    with pytest.raises(ValueError, match="must be a list"):
+        Condition("participants", "school", "Northgate")

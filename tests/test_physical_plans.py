@@ -36,8 +36,9 @@ def operators(capsys):
     ],
 )
 def test_payloads_are_parsed_once_in_the_jvm_and_trials_never_shuffled(
-    spark, data_dir, operators, query
+    spark, data_dir, operators, configure, query
 ):
+    configure({"spark.sql.files.maxPartitionBytes": "512"})
     plan = operators(query(spark, data_dir))
     assert sum(text.count("from_json") for text in plan) == 1
     assert not any("Python" in text or "Arrow" in text for text in plan)
