@@ -4,7 +4,7 @@ Trials stay nested in the session's row. Everything here works row by row, so it
 and applies to a stream as it is.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,11 +42,18 @@ _NUMBERS = {"int": _INTEGER, "double": rf"{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0
 # The part of it that is too short to overflow a double.
 _PLAIN_NUMBERS = {"int": _INTEGER, "double": r"-?(?:0|[1-9][0-9]{0,99}+)(?:\.[0-9]++)?"}
 
+# Spark's parser would respell a bare decimal in a text field, 0.0005 as 5.0E-4, so such numbers are
+# put in quotes first. Most payloads have no point at all and skip the search.
+_TEXT_KEYS = "|".join(field for field, kind in TRIAL_FIELDS.items() if kind == "string")
+_BARE_NUMBER = literal(rf'("(?i:{_TEXT_KEYS})"\s*:\s*)({_NUMBERS["double"]})(?=\s*[,}}])')
+_PAYLOAD = f"""if(
+    contains(game_data, '.'), regexp_replace(game_data, {_BARE_NUMBER}, '$1"$2"'), game_data)"""
+
 # Spark's parser stops after the first JSON value and takes a lone object for an array. Parsing
 # the payload as the first of two elements of an outer array makes it notice both.
 _END_KEY = "end of the wrapped payload"
 _WRAPPED = f"""from_json(
-    concat('[', game_data, ',[{{"{_END_KEY}": null}}]]'),
+    concat('[', {_PAYLOAD}, ',[{{"{_END_KEY}": null}}]]'),
     'array<array<map<string, string>>>',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
 _OBJECTS = f"""CASE
@@ -59,6 +66,7 @@ _STATUS = r"""CASE
     WHEN game_data RLIKE '[^ \t\r\n]' THEN 'malformed'
     ELSE 'missing' END"""
 
+# A trial with its keys in lower case, and of equal keys only the last.
 _FOLDED_TRIAL = let(
     {"names": "transform(map_keys(t), name -> lower(name))"},
     """map_from_entries(filter(
@@ -77,6 +85,13 @@ _RAW_TRIALS = f"""CASE
 _FIELD_NAMES = """CASE WHEN size(objects) > 0
     THEN sort_array(array_distinct(transform(flatten(key_lists), name -> lower(name)))) END"""
 
+# Positions count from 1, while the index `i` counts from 0.
+_TRIAL_SETS = {
+    "whole": "every_trial",
+    "odd": "filter(every_trial, (t, i) -> i % 2 = 0)",
+    "even": "filter(every_trial, (t, i) -> i % 2 = 1)",
+}
+
 
 def read_payloads(sessions: DataFrame) -> DataFrame:
     """Parse `game_data`, adding `payload_status`, `trial_fields` and `raw_trials`.
@@ -120,14 +135,6 @@ def explode_trials(sessions: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-# Positions count from 1, while the index `i` counts from 0.
-_TRIAL_SETS: Mapping[str, str] = {
-    "whole": "every_trial",
-    "odd": "filter(every_trial, (t, i) -> i % 2 = 0)",
-    "even": "filter(every_trial, (t, i) -> i % 2 = 1)",
-}
-
-
 def split_half(sessions: DataFrame, trial_sets: Sequence[str] = ("odd", "even")) -> DataFrame:
     """Repeat each session once per `trial_set` ('whole', 'odd' or 'even') with those trials.
 

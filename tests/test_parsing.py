@@ -25,6 +25,8 @@ STATUSES = {
     "[{'acc': 1}]": "malformed",
     '[{"rt": NaN}]': "malformed",
     '[{"rt": 01}]': "malformed",
+    '[{"resp": 01.5}]': "malformed",
+    '[{"resp": 1.5.}]': "malformed",
     "null": "malformed",
     "\u00a0": "malformed",
 }
@@ -88,6 +90,13 @@ def test_texts_stay_as_they_are_and_other_values_become_json(spark):
     assert [trial["trial_no"] for trial in trials] == [1, 2, 3, 4, 5]
 
 
+def test_a_bare_decimal_in_a_text_field_keeps_its_spelling(spark):
+    payload = r'[{"Resp" : 0.0005 , "status": "\"resp\":1.5,", "rt": 1.50, "cresp":-12345678.50}]'
+    (trial,) = trials_of(spark, payload)
+    assert (trial["resp"], trial["cresp"]) == ("0.0005", "-12345678.50")
+    assert (trial["status"], trial["rt"]) == ('"resp":1.5,', 1.5)
+
+
 def test_a_game_may_use_its_own_keys(spark):
     payload = [{"acc": 0, "rt": 1, "correct": 1, "LATENCY": 300}, {"acc": 1, "rt": 2}]
     trials = trials_of(spark, payload, acc_key="Correct", rt_key="latency")

@@ -42,9 +42,10 @@ def test_payloads_are_parsed_once_in_the_jvm_and_trials_never_shuffled(
     plan = operators(query(spark, data_dir))
     assert sum(text.count("from_json") for text in plan) == 1
     assert not any("Python" in text or "Arrow" in text for text in plan)
-    shuffles = [text for text in plan if text.startswith("Exchange")]
-    assert sum("game_data" in text for text in shuffles) == 1
-    assert not any("trials" in text for text in shuffles)
+    parse = next(place for place, text in enumerate(plan) if "from_json" in text)
+    assert sum(text.startswith("Exchange") for text in plan[:parse]) == 1
+    later_shuffles = [text for text in plan[parse:] if text.startswith("Exchange")]
+    assert not any("game_data" in text or "trials" in text for text in later_shuffles)
 
 
 def test_outdated_sessions_are_dropped_before_the_parse(spark, data_dir, operators):
