@@ -7,8 +7,9 @@ a window would send it to one task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from mindgauge.sources.scratch import stash
 
@@ -19,12 +20,25 @@ MAX_LEVELS = 5_000
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Compute `df` now and mark it for broadcasting if it is within the row and byte bounds.
+    """Store `df` and mark it for broadcasting if it is within the row and byte bounds.
 
-    A larger table is stored instead and left to an adaptive shuffle join.
+    A larger table is left to an adaptive shuffle join. Either way `df` is computed once.
     """
-    small = _as_broadcast(df)
-    return stash(df) if small is None else small
+    stored, small = store_and_weigh(df)
+    return F.broadcast(stored) if small else stored
+
+
+def store_and_weigh(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Store `df`, and tell from the sizes seen while writing whether it may be broadcast."""
+    sizes = Observation()
+    stored = stash(df.observe(sizes, *_size_measures(df)))
+    return stored, _within_bounds(**sizes.get)
+
+
+def broadcast_stored_if_small(stored: DataFrame) -> DataFrame:
+    """Like `broadcast_if_small` for a table that is stored already, which is only measured."""
+    sizes = stored.agg(*_size_measures(stored)).first()
+    return F.broadcast(stored) if _within_bounds(*sizes) else stored
 
 
 def large_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -39,9 +53,9 @@ def rows_of_users(df: DataFrame, users: DataFrame, source: DataFrame) -> DataFra
     With too many users to broadcast, the join is salted: an account with many rows in `source`,
     the table that `df` comes from, is spread over as many tasks as it needs.
     """
-    small = _as_broadcast(users)
-    if small is not None:
-        return df.join(small, users.columns, "left_semi")
+    users, small = store_and_weigh(users)
+    if small:
+        return df.join(F.broadcast(users), users.columns, "left_semi")
     busy = large_groups(source, ["user_id"])
     tasks = F.coalesce("tasks", F.lit(1))
     salt, every_salt = F.pmod(F.hash(*df.columns), tasks), F.sequence(F.lit(0), tasks - 1)
@@ -78,8 +92,21 @@ def distinct_levels(df: DataFrame, column: str, max_levels: int = MAX_LEVELS) ->
     return sorted(row[0] for row in rows)
 
 
-def _as_broadcast(df: DataFrame) -> DataFrame | None:
-    head = df.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+def _within_bounds(rows: int, size: int | None) -> bool:
+    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def _size_measures(df: DataFrame) -> tuple[Column, Column]:
+    row_size = sum(_size(df[place], field.dataType) for place, field in enumerate(df.schema))
+    return F.count("*").alias("rows"), F.sum(F.lit(row_size)).alias("size")
+
+
+def _size(value: Column, kind: DataType) -> Column | int:
+    """The bytes of a value in memory, of which its compressed size in a file says little."""
+    if isinstance(kind, StructType):
+        return sum(_size(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, ArrayType) and isinstance(item := _size(value[0], kind.elementType), int):
+        return 8 + item * F.coalesce(F.array_size(value), F.lit(0)).cast("bigint")
+    if isinstance(kind, (ArrayType, BinaryType, MapType, StringType)):
+        return 8 + F.coalesce(F.octet_length(value.cast("string")), F.lit(0)).cast("bigint")
+    return 8
