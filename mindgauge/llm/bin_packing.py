@@ -14,7 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-_TOLERANCE = 1e-9
+# The largest small length as a share of the capacity, and the number of groups above it.
+_SCHEMES = ((1 / 3, 400), (1 / 5, 160), (1 / 10, 100))
+_LITTLE_WASTE = 0.005
+_SMALLEST_PIVOT = 1e-6
+_MAX_PRICINGS = 2_000
 _OPTIMALITY_GAP = 1e-4
 
 
@@ -30,13 +34,29 @@ class Bins(NamedTuple):
         return Bins(self.free - length * per_bin, count, (*self.runs, (length, per_bin)))
 
 
-def plan_bins(
-    histogram: Mapping[int, int], capacity: int, n_groups: int = 256, small_share: float = 1 / 8
-) -> list[Bins]:
+def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[Bins]:
     """Bins that hold exactly `histogram[length]` items of each length from 1 to `capacity`.
 
-    Lengths up to `small_share` of the capacity count as small.
+    Rounding costs least if few lengths count as large, but best fit needs enough small ones to
+    fill its gaps. So the limit is lowered until little room is wasted, and the best plan wins.
     """
+    volume, plans = sum(length * count for length, count in histogram.items()), []
+    for small_share, n_groups in _SCHEMES:
+        plans.append(linear_grouping(histogram, capacity, small_share, n_groups))
+        if (count_bins(plans[-1]) - 1) * capacity <= (1 + _LITTLE_WASTE) * volume:
+            break
+    return min(plans, key=count_bins)
+
+
+def count_bins(plan: list[Bins]) -> int:
+    """The number of bins that a plan uses."""
+    return sum(bins.count for bins in plan)
+
+
+def linear_grouping(
+    histogram: Mapping[int, int], capacity: int, small_share: float, n_groups: int
+) -> list[Bins]:
+    """The scheme's plan if lengths up to `small_share` of the capacity count as small."""
     large = {size: n for size, n in histogram.items() if small_share * capacity < size < capacity}
     groups = _linear_groups(large, n_groups)
     sizes = np.array(list(groups), np.int64)
@@ -74,28 +94,39 @@ def _best_configurations(
     """Items per size and whole bins for each configuration of the optimal fractional packing.
 
     This is the revised simplex method, with entering columns found by a knapsack on the prices.
+    Every basis packs all items, so reaching `_MAX_PRICINGS` could only cost bins and not lose any.
     """
     if not len(sizes):
         return []
     basis = np.diag(capacity // sizes)
-    # Slightly unequal demands keep the pivots from cycling.
-    demands = demands * (1 + 1e-7 * np.random.default_rng(0).random(len(sizes)))
-    while True:
+    # Slightly unequal demands keep the pivots from stalling on ties.
+    demands = demands * (1 + 1e-4 * np.random.default_rng(0).random(len(sizes)))
+    for _ in range(_MAX_PRICINGS):
         inverse = np.linalg.inv(basis)
-        amounts = inverse @ demands
         offers = _most_valuable_bins(sizes, inverse.sum(axis=0), capacity)
-        if (offers @ inverse.sum(axis=0)).max() <= 1 + _OPTIMALITY_GAP:
-            return [(column, int(n)) for column, n in zip(basis.T, amounts + 1e-3) if n >= 1]
-        while (worth := offers @ inverse.sum(axis=0)).max() > 1 + _OPTIMALITY_GAP:
-            entering = offers[worth.argmax()]
-            direction = inverse @ entering
-            limiting = np.flatnonzero(direction > _TOLERANCE)
-            leaving = limiting[(amounts[limiting] / direction[limiting]).argmin()]
-            step = direction / direction[leaving]
-            step[leaving] -= 1 / direction[leaving]
-            inverse -= np.outer(step, inverse[leaving])
-            amounts -= step * amounts[leaving]
-            basis[:, leaving] = entering
+        if not _pivot_in(offers, basis, inverse, demands):
+            break
+    amounts = np.linalg.solve(basis, demands)
+    return [(column, int(n)) for column, n in zip(basis.T, amounts) if n >= 1]
+
+
+def _pivot_in(
+    offers: np.ndarray, basis: np.ndarray, inverse: np.ndarray, demands: np.ndarray
+) -> int:
+    """Swap the offers that save bins into the basis, in place, and tell how many there were."""
+    for pivots in range(len(offers)):
+        worth = offers @ inverse.sum(axis=0)
+        if worth.max() <= 1 + _OPTIMALITY_GAP:
+            return pivots
+        entering = offers[worth.argmax()]
+        direction, amounts = inverse @ entering, np.maximum(inverse @ demands, 0)
+        limiting = np.flatnonzero(direction > _SMALLEST_PIVOT)
+        leaving = limiting[(amounts[limiting] / direction[limiting]).argmin()]
+        step = direction / direction[leaving]
+        step[leaving] -= 1 / direction[leaving]
+        inverse -= np.outer(step, inverse[leaving])
+        basis[:, leaving] = entering
+    return len(offers)
 
 
 def _most_valuable_bins(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
