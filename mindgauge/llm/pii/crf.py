@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 CHAIN, SKIP = 0, 1
+NO_FEATURE = 0
 
 _TOLERANCE = 0.01
 _UNDAMPED_SWEEPS = 40
@@ -91,9 +92,13 @@ def fit_field(
     n_labels: int,
     n_features: int,
     steps: int = 60,
-    penalty: float = 0.05,
+    penalty: float = 0.02,
 ) -> Field:
-    """Climb the penalised conditional likelihood by Adam steps, whose size falls to zero."""
+    """Climb the penalised conditional likelihood by Adam steps, whose size falls to zero.
+
+    Label 0 is the background, and no pair of labels may score above a pair of background labels.
+    Edges thus spread evidence but create none, however often a text repeats a line.
+    """
     field = Field(np.zeros((n_features, n_labels)), np.zeros((2, n_labels, n_labels)))
     truth, tables = np.eye(n_labels)[labels], (field.unary, field.pairwise)
     moments = [np.zeros((2, *table.shape)) for table in tables]
@@ -103,6 +108,8 @@ def fit_field(
             mean += 0.3 * (gradient - mean)
             square += 0.2 * (gradient**2 - square)
             table += 0.6 * (1 - step / steps) * mean / np.sqrt(square + 1e-4)
+        field.unary[NO_FEATURE] = 0
+        field.pairwise[:] = np.minimum(field.pairwise - field.pairwise[:, :1, :1], 0)
     return field
 
 

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from mindgauge.llm.arrays import covered, find, mix, row_sums
-from mindgauge.llm.pii.crf import CHAIN, SKIP, Graph
+from mindgauge.llm.pii.crf import CHAIN, NO_FEATURE, SKIP, Graph
 from mindgauge.llm.pii.patterns import PATTERN_KINDS, digits_of, is_card_number, pattern_spans
 from mindgauge.llm.words import ALPHANUMERIC, DIGIT, LETTER, UPPER, Characters, Words, hash_words
 
@@ -26,6 +26,8 @@ CUES = {
     "secret": "password passwd token secret key apikey passwort contraseña",
     "account": "ssn passport iban account konto compte cuenta",
 }
+# Words that may stand between a cue and what it announces.
+LINKS = "is was ist est es by number no nr nummer numéro número"
 
 
 class Shape(IntEnum):
@@ -43,9 +45,9 @@ class Shape(IntEnum):
     PROPER_WORD = 9
 
 
-# Shape with sentence position, with the cue one token back, with the cue two back; and the match.
-_TEMPLATE_SIZES = (2 * len(Shape), *[(len(CUES) + 1) * len(Shape)] * 2, len(PATTERN_KINDS) + 1)
-N_FEATURES = sum(_TEMPLATE_SIZES)
+# A feature combines a cue or none, whether the token opens a sentence, and its shape or match.
+_FEATURE_GRID = len(CUES) + 1, 2, len(Shape) + len(PATTERN_KINDS)
+N_FEATURES = 1 + int(np.prod(_FEATURE_GRID))
 
 _SIMILAR_DIGITS = 7
 
@@ -71,7 +73,8 @@ class Mentions:
         matches = _find_matches(texts, characters)
         nodes = _Nodes(characters, matches)
         shapes, keys = nodes.shapes_and_keys()
-        graph = Graph(nodes.features(shapes), nodes.neighbours(keys))
+        neighbours = nodes.neighbours(keys)
+        graph = Graph(nodes.features(shapes, is_first=neighbours[2 * SKIP] < 0), neighbours)
         matched = shapes == Shape.MATCH
         return cls(characters.offsets, matches, nodes.starts, nodes.ends, matched, graph)
 
@@ -133,16 +136,21 @@ class _Nodes:
         }
         return np.select(list(shapes.values()), list(shapes), Shape.PROPER_WORD), keys
 
-    def features(self, shapes: np.ndarray) -> np.ndarray:
-        """For each template, the number of the feature that each node has."""
+    def features(self, shapes: np.ndarray, is_first: np.ndarray) -> np.ndarray:
+        """Each node's feature of appearance and its feature of context.
+
+        Similar tokens share one appearance, that of the first, so that mere repetition is evidence
+        neither for nor against personal data. A pattern match always speaks for itself.
+        """
         breaks = np.flatnonzero(self.characters.among(".!?\n|"))
         after_break = breaks.searchsorted(self.starts) > breaks.searchsorted(self.gap_starts)
-        contexts = [after_break | (self.tokens_before == 0)]
-        for back in (1, 2):
-            cues = _cue_numbers(self.hashes[np.maximum(self.chosen - back, 0)])
-            contexts.append(cues * (self.tokens_before >= back))
-        values = [*(context * len(Shape) + shapes for context in contexts), self.match_labels]
-        return np.array(values) + np.cumsum([0, *_TEMPLATE_SIZES[:-1]])[:, None]
+        opens, matched = after_break | (self.tokens_before == 0), self.match_labels > 0
+        looks = np.where(matched, len(Shape) - 1 + self.match_labels, shapes)
+        back = 1 + np.isin(self.hashes[self.chosen - 1], hash_words(LINKS))
+        cues = _cue_numbers(self.hashes[np.maximum(self.chosen - back, 0)])
+        cues *= self.tokens_before >= back
+        numbers = [1 + np.ravel_multi_index((cue, opens, looks), _FEATURE_GRID) for cue in (0, cues)]
+        return np.where([is_first | matched, cues > 0], numbers, NO_FEATURE)
 
     def neighbours(self, keys: np.ndarray) -> np.ndarray:
         """Chain edges across one space, hyphen or apostrophe, and skip edges between equal keys."""

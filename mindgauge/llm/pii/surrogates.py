@@ -2,7 +2,7 @@
 
 The corpus supplies what ordinary text looks like. Each planted value is introduced once with a cue
 and may then recur without one, which is what teaches the skip edges. Decoys of the same shapes are
-planted without any cue, and are not annotated.
+planted without a cue, or after one that does not announce them, and are not annotated.
 """
 
 import random
@@ -13,7 +13,8 @@ from mindgauge.llm.pii.mentions import CUES
 from mindgauge.llm.pii.patterns import is_card_number
 
 _ENTITIES_PER_TEXT = 6
-_KINDS = ("name", "name", "name", "phone", "card", "secret", "account")
+_CUED_KINDS = ("name", "phone", "secret", "account")
+_KINDS = ("name", "name", "card", *_CUED_KINDS)
 
 # The text before a mention, the mention itself, and its kind if it is personal data.
 _Mention = tuple[str, str, str | None]
@@ -57,6 +58,10 @@ def _decoy(kind: str, draw: random.Random) -> Iterator[_Mention]:
         value = next(number for number in numbers if not is_card_number(number))
     else:
         value = draw.choice(_value(kind, draw))
+    if draw.random() < 0.3:
+        yield draw.choice(CUES[draw.choice(_CUED_KINDS)].split()) + ". ", value, None
+    if kind == "name" and draw.random() < 0.3:
+        yield draw.choice(CUES[draw.choice(_CUED_KINDS[1:])].split()) + " ", value, None
     for _ in range(draw.choice([1, 1, 2, 3, 6])):
         yield draw.choice(["", ". "]), value, None
 
