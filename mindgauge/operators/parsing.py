@@ -42,12 +42,19 @@ _NUMBERS = {"int": _INTEGER, "double": rf"{_INTEGER}(?:\.[0-9]++)?(?:[eE][+-]?[0
 # The part of it that is too short to overflow a double.
 _PLAIN_NUMBERS = {"int": _INTEGER, "double": r"-?(?:0|[1-9][0-9]{0,99}+)(?:\.[0-9]++)?"}
 
-# Spark's parser would respell a bare decimal in a text field, 0.0005 as 5.0E-4, so such numbers are
-# put in quotes first. Most payloads have no point at all and skip the search.
-_TEXT_KEYS = "|".join(field for field, kind in TRIAL_FIELDS.items() if kind == "string")
-_BARE_NUMBER = literal(rf'("(?i:{_TEXT_KEYS})"\s*:\s*)({_NUMBERS["double"]})(?=\s*[,}}])')
-_PAYLOAD = f"""if(
-    contains(game_data, '.'), regexp_replace(game_data, {_BARE_NUMBER}, '$1"$2"'), game_data)"""
+# Spark's parser would respell bare numbers other than plain integers, 0.0005 as 5.0E-4, so they are
+# put in quotes first. The pattern walks the payload from its start, and so never enters a string.
+_SKIPPED = rf"""[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|(?!-0){_INTEGER}(?![.eE])"""
+_BARE_NUMBER = literal(rf"\G((?:{_SKIPPED})*+)({_NUMBERS['double']})(?=\s*+[,}}\]])")
+_MAY_RESPELL = literal(r":\s*+(?:-?[0-9]++[.eE]|-0|[\[{])")
+_MAY_NEST = literal(r":\s*+[\[{]")
+# Within a nested value the quotes must go again after the parse, so there they carry a mark.
+_MARK = "~bare number~"
+_QUOTING = f"""CASE WHEN NOT game_data RLIKE {_MAY_RESPELL} THEN NULL
+    WHEN game_data RLIKE {_MAY_NEST} THEN '$1"<{_MARK}$2{_MARK}>"' ELSE '$1"$2"' END"""
+_PAYLOAD = f"if(quoting IS NULL, game_data, regexp_replace(game_data, {_BARE_NUMBER}, quoting))"
+_UNMARKED = f"""transform(get(wrapped, 0), t -> transform_values(t, (name, text) ->
+    regexp_replace(text, '"?<{_MARK}|{_MARK}>"?', '')))"""
 
 # Spark's parser stops after the first JSON value and takes a lone object for an array. Parsing
 # the payload as the first of two elements of an outer array makes it notice both.
@@ -59,7 +66,7 @@ _WRAPPED = f"""from_json(
 _OBJECTS = f"""CASE
     WHEN size(wrapped) = 2 AND map_contains_key(get(get(wrapped, 1), 0), '{_END_KEY}')
         AND forall(get(wrapped, 0), t -> t IS NOT NULL)
-    THEN get(wrapped, 0) END"""
+    THEN if(contains(quoting, '{_MARK}'), {_UNMARKED}, get(wrapped, 0)) END"""
 _STATUS = r"""CASE
     WHEN size(objects) > 0 THEN 'ok'
     WHEN size(objects) = 0 THEN 'empty'
@@ -152,6 +159,7 @@ def _parse(sessions: DataFrame, **outputs: str) -> DataFrame:
     """Add the status, the field list and `outputs`, which are formulas over `raw` and `present`."""
     parsed = let(
         {
+            "quoting": _QUOTING,
             "wrapped": _WRAPPED,
             "objects": _OBJECTS,
             "key_lists": "array_distinct(transform(objects, t -> map_keys(t)))",

@@ -1,6 +1,6 @@
 import pytest
 
-from mindgauge.operators import parsing
+from mindgauge.operators import parsing, scoring
 from mindgauge.plans.sessions.uploads import Uploads
 from tests.builders import game, session, table
 
@@ -97,6 +97,34 @@ def test_a_bare_decimal_in_a_text_field_keeps_its_spelling(spark):
     assert (trial["status"], trial["rt"]) == ('"resp":1.5,', 1.5)
 
 
+@pytest.mark.parametrize("rest", ['"rt":1', '"rt":1.5', '"note":"a."', r'"x\\":[":1.5,"],"y":2e1'])
+def test_a_value_is_read_the_same_whatever_else_the_payload_holds(spark, rest):
+    values = ['{"item":3}', "1e2", "-0", "0.0005", '[1.50,{"resp":[[2E-7]],"cue":"0.10"}]']
+    payloads = [session(n, f'[{{{rest},"resp":{value}}}]') for n, value in enumerate(values)]
+    read = parsing.read_payloads(table(spark, "game_sessions", payloads)).orderBy("session_id")
+    assert [row["raw_trials"][0]["resp"] for row in read.collect()] == values
+
+
+def test_a_note_does_not_change_a_score(spark):
+    payloads = ['[{"resp":1e2,"cresp":90}%s]' % rest for rest in ("", ',{"note":"a."}')]
+    sessions = table(spark, "game_sessions", [session(*pair) for pair in enumerate(payloads)])
+    games = table(spark, "games", [game(1, scorer="error", setting="line")])
+    scores = scoring.score_sessions(Uploads(sessions, games).valid())
+    assert [row["score"] for row in scores.where("index_name = 'mean_abs_err'").collect()] == [
+        None,
+        None,
+    ]
+
+
+def test_a_payload_rule_sees_the_spelling_of_any_key(spark):
+    keys = dict(enumerate(["status", "note", "level"]))
+    rule = {"payload_rule": "equals", "payload_value": "0.0005"}
+    games = [game(n, payload_field=key, **rule) for n, key in keys.items()]
+    sessions = [session(n, f'[{{"{key}":0.0005}}]', game_id=n) for n, key in keys.items()]
+    uploads = Uploads(table(spark, "game_sessions", sessions), table(spark, "games", games))
+    assert uploads.valid().count() == 3
+
+
 def test_a_game_may_use_its_own_keys(spark):
     payload = [{"acc": 0, "rt": 1, "correct": 1, "LATENCY": 300}, {"acc": 1, "rt": 2}]
     trials = trials_of(spark, payload, acc_key="Correct", rt_key="latency")
