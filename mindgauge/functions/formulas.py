@@ -5,6 +5,7 @@ SQL text, as lambdas read better there and a large one reaches the JVM in a sing
 after a number makes it a double instead of a decimal.
 """
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -19,7 +20,7 @@ def literal(text: str) -> str:
 
 def text_array(texts: Iterable[str]) -> Column:
     """A constant array of strings, which may be empty."""
-    return F.lit(list(texts)).cast("array<string>")
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
 def let(terms: Mapping[str, str], body: str) -> str:

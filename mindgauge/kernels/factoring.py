@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from mindgauge.kernels.iteration import until_converged
+
 MIN_UNIQUENESS = 0.005
 
 
@@ -39,7 +41,7 @@ def second_order_loadings(factor_r: np.ndarray) -> np.ndarray:
     others = 1 - np.eye(len(factor_r))
     fits = []
     for loadings in factor_r.copy():
-        for _ in range(20_000):
+        for _ in until_converged("the second-order factor"):
             before = loadings.copy()
             for i, row in enumerate(factor_r):
                 rest = loadings * others[i]
@@ -67,7 +69,7 @@ def _fit_uniquenesses(r: np.ndarray, k: int, uniqueness: np.ndarray) -> tuple[fl
 
     loss, values, vectors, unused = decompose(uniqueness)
     damping = 1.0
-    for _ in range(1000):
+    for _ in until_converged("the minimum-residual fit"):
         rest, rest_values = vectors[:, unused], values[unused]
         residual = rest**2 @ rest_values
         free = (uniqueness > MIN_UNIQUENESS) | (residual > 0)
@@ -104,7 +106,7 @@ def _rotate(loadings: np.ndarray, axes: np.ndarray) -> tuple[float, np.ndarray]:
 
     value, slope = criterion(axes)
     step = 1.0
-    for _ in range(20_000):
+    for _ in until_converged("the rotation"):
         steepness = np.sum(slope**2)
         if steepness < 1e-13 or step < 1e-12:
             break

@@ -5,6 +5,7 @@ from typing import NamedTuple
 import numpy as np
 
 from mindgauge.kernels.clustering import distances
+from mindgauge.kernels.iteration import until_converged
 
 _INTERIOR_KNOTS = 2
 
@@ -32,7 +33,7 @@ def scale(dissimilarity: np.ndarray, ndim: int, spline: bool) -> Layout:
     weights = np.ones(basis.shape[1])
     points = _classical_start(dissimilarity, ndim)
     stress = np.inf
-    for _ in range(5000):
+    for _ in until_converged("the layout"):
         fitted = distances(points)[upper]
         weights = _non_negative_fit(basis, fitted, weights)
         target = basis @ weights

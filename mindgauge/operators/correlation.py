@@ -20,6 +20,8 @@ _PARTIAL_COLUMNS = """i int, j int, n_cases bigint, n bigint, mean_x double, mea
     squares_x double, squares_y double, products double"""
 # A task hands on what it has gathered once it holds this many pairs over all its groups.
 _MAX_PAIRS_HELD = 5_000_000
+# A task holds several square arrays of this width.
+MAX_VARIABLES = 5_000
 
 
 def profile_variables(profiles: DataFrame) -> list[str]:
@@ -43,6 +45,8 @@ def correlation_matrix(
     Every task reduces its cases to one set of moments per group by matrix products, so the pairs
     within a case never become rows and the shuffle does not grow with the number of cases.
     """
+    if len(variables) > MAX_VARIABLES:
+        raise ValueError(f"a correlation matrix can have at most {MAX_VARIABLES} variables")
     names = text_array(variables)
     if missing == "complete":
         profiles = profiles.where(F.size(F.array_except(names, F.map_keys("profile"))) == 0)
@@ -91,9 +95,10 @@ class Matrix(NamedTuple):
 
 
 def per_matrix(
-    correlations: DataFrame, by: Sequence[str], compute: Callable[
-        [Matrix], dict | None
-    ], columns: str
+    correlations: DataFrame,
+    by: Sequence[str],
+    compute: Callable[[Matrix], dict | None],
+    columns: str,
 ) -> DataFrame:
     """Run `compute` on the executors, once per group of a table like `correlation_matrix`'s.
 

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mindgauge.functions.formulas import text_array
+
 
 def quoted(name: str) -> str:
     """A column name that may hold dots or backticks, as Spark needs it written."""
@@ -94,8 +96,14 @@ def to_wide(
 
 
 def to_long(wide: DataFrame, ids: Sequence[str], name: str, value: str) -> DataFrame:
-    """Unpivot every column but `ids`, keeping null cells."""
-    return wide.unpivot([quoted(column) for column in ids], None, name, value)
+    """Unpivot every column but `ids`, keeping null cells.
+
+    One array is exploded, as Spark's own `unpivot` plans a projection for each of the columns.
+    """
+    columns = [column for column in wide.columns if column not in ids]
+    cells = f"posexplode(array({', '.join(map(quoted, columns))})) AS (_place, _cell)"
+    labelled = F.get(text_array(columns), "_place").alias(name), F.col("_cell").alias(value)
+    return wide.selectExpr(*map(quoted, ids), cells).select(*map(quoted, ids), *labelled)
 
 
 def nest_rows(df: DataFrame, by: Sequence[str], order: str, name: str) -> DataFrame:

@@ -1,33 +1,44 @@
 """The study-by-term count matrix, in the wide CSV form in which the literature source ships it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mindgauge.functions.formulas import text_array
 from mindgauge.operators.reshape import to_long
 
 
 def read_term_matrix(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """One row per `study_id` and `term_name`, with its `occurrence`; zeros and nulls stay.
 
-    The first column holds the study, and every file starts with the same header of terms. The
-    header is read as data: as column names, terms that differ only in case would collide. The line
-    ending is detected, unless line breaks within terms make it necessary to name it as `line_sep`.
+    The first column holds the study, and a file whose header of terms differs from the others is an
+    error. Headers are read as data: as column names, terms that differ only in case would collide.
+    The line ending is detected, unless line breaks within terms make it necessary to name it.
     """
     options = {"escape": '"', "maxColumns": 1_000_000, "lineSep": line_sep}
     header = spark.read.csv(path, multiLine=True, **options).first()
     terms = [term or "" for term in header[1:]] if header else []
     if not terms:
         return spark.createDataFrame([], "study_id bigint, term_name string, occurrence bigint")
-    wide = spark.read.csv(
+    places = [f"`{place}`" for place in range(len(terms))]
+    lines = spark.read.csv(
         path,
-        ", ".join(["study_id bigint", *(f"`{place}` bigint" for place in range(len(terms)))]),
-        header=True,
+        ", ".join(f"{name} string" for name in ("study", *places)),
         mode="FAILFAST",
         # A file can be split among tasks only as long as every record is one line.
         multiLine=any("\n" in term or "\r" in term for term in terms),
         **options,
     )
-    term_name = F.get(F.lit(terms), F.col("place").cast("int"))
-    return to_long(wide, ["study_id"], "place", "occurrence").select(
-        "study_id", term_name.alias("term_name"), "occurrence"
+    listed = F.expr(f"transform(array({', '.join(places)}), term -> coalesce(term, ''))")
+    check = F.assert_true(listed == text_array(terms), f"{path} has different headers")
+    is_header = F.col("study").eqNullSafe(header[0])
+    studies = lines.where(F.when(is_header, check.isNotNull()).otherwise(True))
+    return to_long(studies, ["study"], "place", "count").select(
+        _whole_number("study").alias("study_id"),
+        F.get(text_array(terms), F.col("place").cast("int")).alias("term_name"),
+        _whole_number("count").alias("occurrence"),
     )
+
+
+def _whole_number(text: str) -> Column:
+    refusal = F.raise_error(F.concat(F.lit("not a whole number: "), text))
+    return F.coalesce(F.col(text).try_cast("bigint"), F.when(F.isnotnull(text), refusal))
