@@ -16,7 +16,7 @@ from mindgauge.sources.scratch import stash
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_GROUP_ROWS = 100_000
-MAX_LEVELS = 5_000
+MAX_LEVELS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -47,23 +47,6 @@ def large_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return broadcast_if_small(df.groupBy(*by).agg(tasks).where("tasks > 1"))
 
 
-def rows_of_users(df: DataFrame, users: DataFrame, source: DataFrame) -> DataFrame:
-    """The rows of `df` that match a row of `users` in all its columns, among them `user_id`.
-
-    With too many users to broadcast, the join is salted: an account with many rows in `source`,
-    the table that `df` comes from, is spread over as many tasks as it needs.
-    """
-    users, small = store_and_weigh(users)
-    if small:
-        return df.join(F.broadcast(users), users.columns, "left_semi")
-    busy = large_groups(source, ["user_id"])
-    tasks = F.coalesce("tasks", F.lit(1))
-    salt, every_salt = F.pmod(F.hash(*df.columns), tasks), F.sequence(F.lit(0), tasks - 1)
-    salted = df.join(busy, "user_id", "left").withColumn("_salt", salt)
-    repeated = users.join(busy, "user_id", "left").withColumn("_salt", F.explode(every_salt))
-    return salted.join(repeated, [*users.columns, "_salt"], "left_semi").drop("tasks", "_salt")
-
-
 def join_back(df: DataFrame, stats: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
     """Join one row of `stats` per group to the rows of `df`; null is a group like any other."""
     if not by:

@@ -1,16 +1,17 @@
 """Extracts of one or more cohorts from the platform's normalised tables.
 
-Cohort conditions are applied to the dimension tables, where they reach the scan. Copies are merged
-before the join to the users, which is the only large one and splits a busy account's rows.
+Cohort conditions are applied to the dimension tables, where they reach the scan. The rows of other
+users are dropped before any shuffle, and a large join to the users splits a busy account's rows.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mindgauge.operators.bounded import rows_of_users
 from mindgauge.operators.cohorts import Cohort, completed_users, filter_cohort
+from mindgauge.operators.layout import SHARD, GameShards
+from mindgauge.operators.members import Members, rows_of_users
 from mindgauge.sources.tables import Tables
 
 _PLAY = ["study", "user_id", "course_name", "game_id", "game_name"]
@@ -19,22 +20,33 @@ _MARK = [*_PLAY, "ability_id", "game_time", "game_score_raw", "game_score_std"]
 
 
 def extract_sessions(tables: Tables, cohorts: Sequence[Cohort]) -> DataFrame:
-    """The cohorts' distinct sessions. One uploaded under several ids keeps the smallest."""
-    uploads = tables["game_sessions"]
-    sessions = (
-        _with_course_and_game(uploads, tables, cohorts)
-        .groupBy(_SESSION)
-        .agg(F.min("session_id").alias("session_id"))
-    )
-    of_members = rows_of_users(sessions, _members(tables, cohorts), source=uploads)
-    return of_members.select("session_id", *_SESSION)
+    """The cohorts' distinct sessions. One uploaded under several ids keeps the smallest.
+
+    Payloads are shuffled once, and the result is laid out for being stored by game.
+    """
+    uploads, members = tables["game_sessions"], Members(_members(tables, cohorts))
+    shards = GameShards(uploads)
+    sifted = members.sift(_with_course_and_game(uploads, tables, cohorts))
+    sessions = shards.assign(sifted.select("session_id", *_SESSION))
+    if members.is_small:
+        gathered = shards.gather(shards.thin_out(sessions))
+    else:
+        # Membership is settled on narrow rows, which then travel to the shards as tickets.
+        visit = [*SHARD, "study", "user_id"]
+        tickets = members.confirm(sessions.select(visit).distinct(), uploads)
+        both = shards.thin_out(sessions).unionByName(tickets, allowMissingColumns=True)
+        has_ticket = F.bool_or(F.isnull("session_id")).over(Window.partitionBy(visit))
+        gathered = shards.gather(both).withColumn("has_ticket", has_ticket)
+        gathered = gathered.where("has_ticket AND session_id IS NOT NULL")
+    merged = gathered.groupBy("shard", *_SESSION).agg(F.min("session_id").alias("session_id"))
+    return merged.select("session_id", *_SESSION)
 
 
 def extract_scores(tables: Tables, cohorts: Sequence[Cohort]) -> DataFrame:
     """The platform's own distinct raw and standard marks per play and ability."""
     recorded = tables["platform_scores"]
-    marks = _with_course_and_game(recorded, tables, cohorts).select(_MARK).distinct()
-    return rows_of_users(marks, _members(tables, cohorts), source=recorded).select(_MARK)
+    marks = _with_course_and_game(recorded, tables, cohorts).select(_MARK)
+    return rows_of_users(marks, _members(tables, cohorts), source=recorded, distinct=True)
 
 
 def extract_users(tables: Tables, cohorts: Sequence[Cohort]) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mindgauge.functions.numeric import finite
-from mindgauge.operators.bounded import large_groups, rows_of_users
+from mindgauge.operators.bounded import large_groups
+from mindgauge.operators.members import rows_of_users
 
 # A series is one index of one game, across users.
 SERIES = ["game_name", "index_name"]
@@ -43,8 +44,8 @@ def clean_single(indices: DataFrame, completed: DataFrame, games: DataFrame) ->
 
     The abbreviation loses its form letter and the name keeps it.
     """
-    scores = attach_catalog(indices, games).drop("form", "base_name").distinct()
-    return rows_of_users(scores, completed.select("user_id"), source=indices)
+    scores = attach_catalog(indices, games).drop("form", "base_name")
+    return rows_of_users(scores, completed.select("user_id"), source=indices, distinct=True)
 
 
 def merge_forms(indices: DataFrame, games: DataFrame) -> DataFrame:

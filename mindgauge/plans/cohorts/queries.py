@@ -15,9 +15,7 @@ def extract_sessions(
     tables, layout = ParquetTables(spark, data_dir), ["study", "game_id"]
     store = StageStore(spark, out_dir, job="extract_sessions", data=data_dir, design=design)
     return store.stage(
-        "sessions",
-        lambda: extracts.extract_sessions(tables, design.cohorts).hint("rebalance", *layout),
-        partition_by=layout,
+        "sessions", lambda: extracts.extract_sessions(tables, design.cohorts), partition_by=layout
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from mindgauge.operators import parsing, validation
 from mindgauge.operators.bounded import restrict_to
-from mindgauge.sources.tables import ParquetTables, task_count
+from mindgauge.operators.layout import GameShards
+from mindgauge.sources.tables import ParquetTables
 
 
 class Uploads:
@@ -41,10 +42,24 @@ class Uploads:
         """The readable sessions with typed trials, neither validated nor corrected."""
         return parsing.parse_trials(validation.attach_rules(self.distinct(), self.games), fields)
 
-    def valid(self, fields: Collection[str] = parsing.TRIAL_FIELDS) -> DataFrame:
-        """The sessions that pass every rule, with typed and corrected trials."""
-        sessions = self._ready_to_check(self.distinct(), [*fields, *validation.RESCORED_FIELDS])
-        return validation.rescore_trials(validation.validate_sessions(sessions))
+    def valid(
+        self, fields: Collection[str] = parsing.TRIAL_FIELDS, latest: DataFrame | None = None
+    ) -> DataFrame:
+        """The sessions that pass every rule, with typed and corrected trials.
+
+        Those of unknown games, barred dates and outdated versions are not even shuffled. `latest`
+        has each game's `latest_major` version, where that is not the highest among these sessions.
+        """
+        known = validation.attach_rules(self.sessions, self.games).where("is_known_game")
+        if latest is None:
+            current = validation.filter_versions(self._with_latest_version(known))
+        else:
+            current = validation.filter_versions(known.join(latest, "game_id", "left"))
+        distinct = distinct_sessions(current.select(self.sessions.columns), self._scan)
+        with_rules = validation.attach_rules(distinct, self.games)
+        typed = _typed(with_rules, [*fields, *validation.RESCORED_FIELDS])
+        trusted = validation.filter_devices(validation.filter_payloads(typed))
+        return validation.rescore_trials(trusted)
 
     def verdicts(self) -> DataFrame:
         """Every session with the first rule that it breaks, or 'valid'."""
@@ -54,29 +69,30 @@ class Uploads:
 
     def routed(self) -> DataFrame:
         """Every session on its shelf, 'valid' or 'quarantine', ready to be stored by game."""
-        sessions = in_game_ranges(self.sessions.dropDuplicates(["session_id"]), self._scan)
+        shards = GameShards(self._scan)
+        sessions = shards.gather(shards.assign(shards.thin_out(self.sessions))).distinct()
         checked = self._ready_to_check(sessions, parsing.TRIAL_FIELDS)
         return validation.route_sessions(checked, passed="valid")
 
     def _ready_to_check(self, sessions: DataFrame, fields: Collection[str]) -> DataFrame:
         with_rules = validation.attach_rules(sessions, self.games)
-        return parsing.type_payloads(
-            validation.attach_latest_version(with_rules, among=self.sessions),
-            dict.fromkeys([*fields, *validation.CHECKED_FIELDS]),
-        )
+        return _typed(self._with_latest_version(with_rules), fields)
+
+    def _with_latest_version(self, sessions: DataFrame) -> DataFrame:
+        return validation.attach_latest_version(sessions, among=self.sessions)
 
 
 def distinct_sessions(sessions: DataFrame, scan: DataFrame) -> DataFrame:
     """Merge the copies among `sessions`, which come from the table `scan`.
 
+    Copies are equal in every column, so a hash aggregate merges them and nothing is sorted.
     Payloads compress more than tenfold, so Spark would leave a small table to one or two tasks.
     Its sessions are then dealt out to all cores.
     """
-    distinct = sessions.dropDuplicates(["session_id"])
+    distinct = sessions.distinct()
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return distinct.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else distinct
 
 
-def in_game_ranges(sessions: DataFrame, scan: DataFrame) -> DataFrame:
-    """Give every task equally many sessions of few games: even work, and few files per game."""
-    return sessions.repartitionByRange(task_count(scan), "game_id", "session_id")
+def _typed(sessions: DataFrame, fields: Collection[str]) -> DataFrame:
+    return parsing.type_payloads(sessions, dict.fromkeys([*fields, *validation.CHECKED_FIELDS]))

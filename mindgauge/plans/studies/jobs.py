@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from mindgauge.operators import engagement, extracts, occasions, parsing, selection, validation
 from mindgauge.operators.cohorts import Cohort
 from mindgauge.operators.scoring import score_sessions
-from mindgauge.plans.sessions.uploads import in_game_ranges
 from mindgauge.sources.stages import StageStore
 from mindgauge.sources.tables import Tables
 
@@ -71,8 +70,7 @@ def _valid_sessions(tables: Tables, cohort: Cohort, store: StageStore) -> DataFr
     games = tables["games"]
 
     def parse() -> DataFrame:
-        extract = extracts.extract_sessions(tables, [cohort])
-        sessions = in_game_ranges(extract, tables["game_sessions"])
+        sessions = extracts.extract_sessions(tables, [cohort])
         typed = parsing.type_payloads(validation.attach_rules(sessions, games))
         return typed.select(*_SESSION, "game_version", "game_duration", *_PAYLOAD, "trials")
 

@@ -4,7 +4,8 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mindgauge.operators.bounded import broadcast_if_small
+from mindgauge.operators.bounded import broadcast_if_small, broadcast_stored_if_small
+from mindgauge.sources.rule_sheets import read_rules
 from mindgauge.sources.schemas import LOOKUP_TABLES, SCHEMAS
 
 # Jobs accept any mapping from table name to DataFrame, so the tables may as well come from a
@@ -16,19 +17,23 @@ class ParquetTables(Tables):
     """Reads `<folder>/<name>.parquet` with its declared schema, on first use.
 
     Lookup tables are marked for broadcasting once their size has been checked, because a shuffle
-    by their keys would gather the most played game or the commonest term in one task.
+    by their keys would gather the most played game or the commonest term in one task. With
+    `rules_dir`, the `index_rules` are the CSV sheets in that folder instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rules_dir: str | None = None):
         self._spark = spark
         self._folder = folder
         self._opened: dict[str, DataFrame] = {}
+        if rules_dir:
+            self._opened["index_rules"] = broadcast_if_small(read_rules(spark, rules_dir))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             reader = self._spark.read.schema(SCHEMAS[name])
             table = reader.parquet(f"{self._folder}/{name}.parquet")
-            self._opened[name] = broadcast_if_small(table) if name in LOOKUP_TABLES else table
+            is_lookup = name in LOOKUP_TABLES
+            self._opened[name] = broadcast_stored_if_small(table) if is_lookup else table
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:

@@ -4,13 +4,15 @@ import re
 
 import pytest
 
+from mindgauge.operators import bounded
 from mindgauge.operators.cohorts import filter_cohort
+from mindgauge.operators.extracts import extract_sessions
 from mindgauge.operators.outliers import flag_iqr_outliers
 from mindgauge.plans.design import DEFAULT
 from mindgauge.plans.scores import queries as scores
 from mindgauge.plans.screening import queries as screening
 from mindgauge.plans.sessions import queries as sessions
-from mindgauge.plans.sessions.uploads import distinct_sessions
+from mindgauge.plans.sessions.uploads import Uploads, distinct_sessions
 from mindgauge.sources.tables import ParquetTables
 
 
@@ -48,10 +50,23 @@ def test_payloads_are_parsed_once_in_the_jvm_and_trials_never_shuffled(
     assert not any("game_data" in text or "trials" in text for text in later_shuffles)
 
 
-def test_outdated_sessions_are_dropped_before_the_parse(spark, data_dir, operators):
+def test_outdated_sessions_are_dropped_before_the_shuffle(spark, data_dir, operators):
     plan = operators(scores.score_sessions(spark, data_dir))
-    parse = next(place for place, text in enumerate(plan) if "from_json" in text)
-    assert not any("latest_major" in text for text in plan[parse:])
+    shuffle = next(place for place, text in enumerate(plan) if text.startswith("Exchange"))
+    assert not any("latest_major" in text for text in plan[shuffle:])
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [100, 10**6])
+def test_payloads_cross_one_shuffle_on_their_way_to_a_stored_table(
+    spark, larger_data_dir, operators, configure, monkeypatch, max_broadcast_rows
+):
+    """The lower bound admits the catalog of games but not the list of users."""
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    extract = extract_sessions(ParquetTables(spark, larger_data_dir), DEFAULT.cohorts)
+    assert bool(operators(extract, "Window")) == (max_broadcast_rows == 100)
+    for stored in (extract, Uploads.read(spark, larger_data_dir).routed()):
+        assert sum("game_data" in text for text in operators(stored, "Exchange")) == 1
 
 
 def test_the_version_screen_does_not_read_payloads(spark, data_dir, operators):
@@ -85,4 +100,4 @@ def test_copies_in_a_large_table_merge_before_the_shuffle(spark, operators):
     scan = spark.range(100, numPartitions=splits).selectExpr("id % 3 AS session_id", "string(id)")
     kinds = [text.split()[0] for text in operators(distinct_sessions(scan, scan))]
     assert kinds.count("Exchange") == 1
-    assert kinds.index("SortAggregate") < kinds.index("Exchange")
+    assert kinds.index("HashAggregate") < kinds.index("Exchange") and "Sort" not in kinds

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mindgauge.operators import bounded, ranking
 from mindgauge.operators.quantiles import exact_quantiles, with_quantiles
+from mindgauge.operators.members import Members, rows_of_users
 from tests.builders import frame
 from tests.compare import assert_same_rows
 
@@ -102,11 +103,23 @@ def test_unlisted_levels_come_last(spark):
     assert list(map(tuple, ordered.collect())) == [("high", 1), ("low", 2), ("other", 3), (None, 3)]
 
 
-def test_a_table_over_the_bound_is_stored_whole_and_not_broadcast(spark, monkeypatch):
+def test_a_table_over_a_bound_is_computed_once_and_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", 10)
-    small, large = (bounded.broadcast_if_small(spark.range(n)) for n in (10, 50))
-    assert (small.count(), large.count()) == (10, 50)
-    assert not small.inputFiles() and large.inputFiles()
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_BYTES", 1_000)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    many = spark.range(50, numPartitions=5).mapInArrow(counting, "id bigint")
+    stored, is_small = bounded.store_and_weigh(many)
+    assert (stored.count(), computed.value, len(stored.inputFiles())) == (50, 50, 5)
+    assert not is_small
+    cases = {"id": True, "repeat('x', 500)": False, "sequence(1, 99)": False}
+    for column, expected in cases.items():
+        assert bounded.store_and_weigh(spark.range(10).selectExpr(f"{column} AS x"))[1] == expected
 
 
 def test_a_column_of_data_is_not_taken_for_a_list_of_names(spark):
@@ -123,6 +136,12 @@ def test_restricting_to_keys_is_the_same_by_filter_and_by_join(spark, n_wanted):
 def test_a_busy_account_is_spread_over_tasks_in_a_large_join(spark, configure, no_broadcasts):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(3000).selectExpr("id", "if(id < 2000, id % 2, id) AS user_id")
-    kept = bounded.rows_of_users(rows, spark.range(0, 2100, 2).toDF("user_id"), source=rows)
+    kept = rows_of_users(rows, spark.range(0, 2100, 2).toDF("user_id"), source=rows)
     assert sorted(row["id"] for row in kept.collect()) == list(range(0, 2100, 2))
     assert kept.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 300
+
+
+def test_a_list_too_large_to_broadcast_still_sifts_rows_before_any_shuffle(spark, no_broadcasts):
+    members = Members(spark.range(0, 50_000, 5).toDF("user_id"))
+    sifted = {user for (user,) in members.sift(spark.range(50_000).toDF("user_id")).collect()}
+    assert not members.is_small and sifted >= set(range(0, 50_000, 5)) and len(sifted) < 10_050
