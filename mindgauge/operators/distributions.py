@@ -20,7 +20,6 @@ def describe_indices(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Count, moments and range of each group's finite values; works on streams too."""
     x = finite(value)
     sd = F.when(varies(x), finite(F.stddev_samp(x))).when(F.count(x) > 1, 0.0)
-    size_of_skew = F.abs("skew")
     return (
         df.groupBy(*by)
         .agg(
@@ -33,15 +32,17 @@ def describe_indices(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
             sample_skew(x).alias("skew"),
             sample_kurtosis(x).alias("kurtosis"),
         )
-        .withColumn(
-            "skew_status",
-            F.when(size_of_skew > HIGH_SKEW, "highly")
-            .when(size_of_skew > MODERATE_SKEW, "moderately")
-            .otherwise("acceptable"),
-        )
+        .withColumn("skew_status", skew_status())
     )
 
 
+def skew_status() -> Column:
+    """The grade of the column `skew`; an undefined skew is acceptable."""
+    size = F.abs("skew")
+    grade = F.when(size > HIGH_SKEW, "highly").when(size > MODERATE_SKEW, "moderately")
+    return grade.otherwise("acceptable")
+
+
 def histogram(df: DataFrame, by: Sequence[str], value: str, bins: int = 30) -> DataFrame:
     """Count each group's values in equal bins from its minimum to its maximum, empty ones too.
 

@@ -4,24 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mindgauge.operators import scoring, validation
-from mindgauge.operators.bounded import broadcast_if_small
+from mindgauge.operators.bounded import broadcast_stored_if_small, distinct_levels
 from mindgauge.plans.sessions.uploads import Uploads
-from mindgauge.sources.batch_tables import AppendTable
+from mindgauge.sources.batch_tables import AppendTable, unseen
+from mindgauge.sources.scratch import stash
 
 _SESSION = ["user_id", "game_id", "game_name", "game_time"]
+_SCORE = ["session_id", "index_name", *_SESSION, "score"]
 
 
 class IndexStore:
     """At any time, `read` equals the scores of all valid sessions delivered so far.
 
-    A delivery adds the scores of the sessions not yet stored, under their games, and rewrites no
-    earlier file. Each score carries the major version that it depends on, so a game's new version
-    deletes the older scores from the table by one row in `versions`.
+    A delivery scores only the sessions not yet stored, and adds them under their games. It replaces
+    the part of a game whose version has risen, leaving out the withdrawn scores, and likewise
+    compacts a game that `compact_every` deliveries have added to. Other games are not touched.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._scores = AppendTable(spark, f"{folder}/scores", partition_by=["game_id"])
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 16):
+        self._scores = AppendTable(spark, f"{folder}/scores", by="game_id")
         self._versions = AppendTable(spark, f"{folder}/versions")
+        self._compact_every = compact_every
 
     def deliveries(self) -> list[int]:
         """The numbers of the deliveries that are complete, in rising order."""
@@ -38,53 +41,51 @@ class IndexStore:
             return
         if earlier and delivery < earlier[-1]:
             raise ValueError(f"delivery {delivery} comes after delivery {earlier[-1]}")
-        self._versions.append(validation.latest_versions(sessions), delivery)
+        self._versions.append(self._raise_versions(sessions, earlier), delivery)
+        latest = self._latest_versions(delivery)
+        if earlier:
+            sessions = stash(unseen(sessions, self._scores.read(), ["session_id"]))
 
         needed_major = F.when(F.col("applied_rule") == "version", F.col("ver_major"))
-        valid = Uploads(sessions, games).valid().withColumn("needed_major", needed_major)
-        current = self._not_outdated(valid, [*earlier, delivery])
-        scores = scoring.score_sessions(current, keep=[*_SESSION, "needed_major"])
-        if earlier:
-            # Ids mostly rise with arrival, so their range lets the scan skip most stored files.
-            ids = F.col("session_id")
-            lowest, highest = sessions.agg(F.min(ids), F.max(ids)).first()
-            stored = self._scores.read(earlier).where(ids.between(lowest, highest))
-            scores = scores.join(stored.select(ids).distinct(), "session_id", "left_anti")
-        self._scores.append(scores.hint("rebalance", "game_id"), delivery)
+        valid = Uploads(sessions, games).valid(latest=latest)
+        valid = valid.withColumn("needed_major", needed_major)
+        scores = scoring.score_sessions(valid, keep=[*_SESSION, "needed_major"])
+        scores = scores.withColumn("delivery", F.lit(delivery).cast("bigint"))
+        risen = distinct_levels(self._versions.read_batch(delivery).where("has_risen"), "game_id")
+        if replaced := {*risen, *self._scores.scattered(self._compact_every)}:
+            held = _flag_current(self._scores.read(parts=replaced), latest).where("is_current")
+            scores = scores.union(held.select(scores.columns))
+        self._scores.append(scores.hint("rebalance", "game_id"), delivery, replaced)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table as it is, or as it was after delivery `as_of`."""
-        deliveries = [n for n in self.deliveries() if as_of is None or n <= as_of]
-        current = self._not_outdated(self._scores.read(deliveries), deliveries)
-        return current.select("session_id", "index_name", *_SESSION, "score")
+        return self._scores.read(as_of).select(_SCORE)
 
     def changes(self, since: int) -> DataFrame:
-        """Compare the table now with that after delivery `since`, in one scan and without a join.
+        """Compare the table now with that after delivery `since`, without joining the two.
 
         Every score in either has an `outcome`: 'kept', 'withdrawn' or 'inserted'.
         """
-        deliveries = self.deliveries()
-        scores = self._flag_current(self._scores.read(deliveries), deliveries, "is_held")
-        scores = self._flag_current(scores, [n for n in deliveries if n <= since], "was_current")
-        was_held = F.col("was_current") & (F.col("batch") <= since)
-        outcome = (
-            F.when(was_held & F.col("is_held"), "kept")
-            .when(was_held, "withdrawn")
-            .when(F.col("is_held"), "inserted")
-        )
-        compared = scores.select(
-            "session_id", "index_name", *_SESSION, "score", outcome.alias("outcome")
-        )
-        return compared.where("outcome IS NOT NULL")
-
-    def _not_outdated(self, rows: DataFrame, deliveries: list[int]) -> DataFrame:
-        return self._flag_current(rows, deliveries, "is_current").where("is_current")
-
-    def _flag_current(self, rows: DataFrame, deliveries: list[int], flag: str) -> DataFrame:
-        versions = self._versions.read(deliveries)
-        newest = versions.groupBy("game_id").agg(F.max("latest_major").alias("newest_major"))
-        return (
-            rows.join(broadcast_if_small(newest), "game_id", "left")
-            .withColumn(flag, F.expr("needed_major IS NULL OR needed_major = newest_major"))
-            .drop("newest_major")
+        outcome = F.when(F.col("delivery") <= since, "kept").otherwise("inserted")
+        held = self._scores.read().select(*_SCORE, outcome.alias("outcome"))
+        then = _flag_current(self._scores.read(since), self._latest_versions(self.deliveries()[-1]))
+        return held.union(then.where("NOT is_current").select(*_SCORE, F.lit("withdrawn")))
+
+    def _raise_versions(self, sessions: DataFrame, earlier: list[int]) -> DataFrame:
+        """Each game's `latest_major` version with these sessions, and whether it `has_risen`."""
+        versions = validation.latest_versions(sessions).selectExpr("*", "bigint(NULL) AS before")
+        if earlier:
+            known = self._versions.read_batch(earlier[-1])
+            versions = versions.union(known.select("game_id", "latest_major", "latest_major"))
+        return versions.groupBy("game_id").agg(
+            F.max("latest_major").alias("latest_major"),
+            (F.max("latest_major") > F.max("before")).alias("has_risen"),
         )
+
+    def _latest_versions(self, delivery: int) -> DataFrame:
+        return broadcast_stored_if_small(self._versions.read_batch(delivery).drop("has_risen"))
+
+
+def _flag_current(scores: DataFrame, latest: DataFrame) -> DataFrame:
+    is_current = F.expr("needed_major IS NULL OR needed_major = latest_major")
+    return scores.join(latest, "game_id", "left").withColumn("is_current", is_current)

@@ -1,64 +1,111 @@
 """Parquet tables that grow batch by batch, for incremental and streaming jobs.
 
-Every batch is one `batch=<number>` partition that appears whole or not at all. Writing a batch
+Every batch is one `batch=<number>` folder that appears whole or not at all. Writing a batch
 number again does nothing, so a batch replayed after a stop doubles no rows.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mindgauge.sources import files
-from mindgauge.sources.stages import materialize, stored_schema
+from mindgauge.sources.stages import materialize, read_stored, stored_schema
 
 _PREFIX = "batch="
+_EARLIER_FILE = "_earlier.json"
 
 
 class AppendTable:
-    """A table to which each batch adds rows."""
+    """A table to which each batch adds rows, in parts by the integer or plain-word column `by`.
 
-    def __init__(self, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()):
+    A batch may also replace some parts. It lists the earlier batches that still count for each
+    part, so a reader opens no replaced file, and those can be left to a retention policy.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, by: str | None = None):
         self._spark = spark
         self._folder = folder
-        self._partition_by = partition_by
+        self._by = by
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in rising order."""
-        names = files.list_names(self._spark, self._folder)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
+        return sorted(map(int, self._values(self._folder, _PREFIX)))
 
-    def append(self, rows: DataFrame, batch: int) -> None:
-        """Add `rows` as batch number `batch`, unless that batch is there already."""
+    def append(self, rows: DataFrame, batch: int, replace: Collection = ()) -> None:
+        """Add `rows` as batch number `batch`, dropping the earlier rows of the parts `replace`."""
         if not files.exists(self._spark, self._path(batch)):
-            materialize(rows, self._path(batch), self._partition_by)
-
-    def read(self, batches: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all, each with its `batch` number."""
-        paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
-        if not paths:
+            live = self._live()
+            earlier = {part: live[part] for part in live.keys() - map(str, replace)}
+            notes = {_EARLIER_FILE: json.dumps(earlier)}
+            materialize(rows, self._path(batch), [self._by] if self._by else [], notes)
+
+    def read(self, as_of: int | None = None, parts: Collection | None = None) -> DataFrame:
+        """The rows, each with its `batch`, now or after batch `as_of`, of all or some `parts`."""
+        finished = self._finished(as_of)
+        if not finished:
             raise FileNotFoundError(f"{self._folder} has no finished batch yet")
-        schema = stored_schema(self._spark, paths[-1]).add("batch", "long")
+        paths = [
+            self._path(batch) + (f"/{self._by}={part}" if self._by else "")
+            for part, batches in self._live(as_of).items()
+            if parts is None or part in map(str, parts)
+            for batch in batches
+        ]
+        schema = stored_schema(self._spark, self._path(finished[-1])).add("batch", "long")
+        if not paths:
+            return self._spark.createDataFrame([], schema.toNullable())
         return self._spark.read.schema(schema).option("basePath", self._folder).parquet(*paths)
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return read_stored(self._spark, self._path(batch))
+
+    def scattered(self, least_batches: int) -> set[int]:
+        """The integer parts whose rows lie in at least so many batches."""
+        return {int(part) for part, live in self._live().items() if len(live) >= least_batches}
+
+    def _live(self, as_of: int | None = None) -> dict[str, list[int]]:
+        if not (finished := self._finished(as_of)):
+            return {}
+        path = self._path(finished[-1])
+        live = json.loads(files.read_text(self._spark, f"{path}/{_EARLIER_FILE}"))
+        for part in self._values(path, f"{self._by}=") if self._by else [""]:
+            live.setdefault(part, []).append(finished[-1])
+        return live
+
+    def _finished(self, as_of: int | None) -> list[int]:
+        return [batch for batch in self.batches() if as_of is None or batch <= as_of]
+
+    def _values(self, folder: str, prefix: str) -> list[str]:
+        names = files.list_names(self._spark, folder)
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
     def _path(self, batch: int) -> str:
         return f"{self._folder}/{_PREFIX}{batch}"
 
 
 class UpsertTable:
-    """A table with one current row per key.
+    """A table with one current row per key, in a fixed number of `buckets` of the first key.
 
-    A batch stores only the rows that it changes, and the newest row of a key wins. One batch in
-    `snapshot_every` also repeats the unchanged rows, so a reader never merges more batches than
-    that, and older ones can be left to the storage's retention policy.
+    A batch stores only the rows that it changes, and the newest row of a key wins. A bucket that
+    `snapshot_every` batches have changed is written anew, so a reader never merges more than that.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str],
+        buckets: int = 1,
+        snapshot_every: int = 16,
     ):
-        self._log = AppendTable(spark, folder)
+        self._log = AppendTable(spark, f"{folder}/buckets={buckets}", by="bucket")
         self._keys = list(keys)
+        self._buckets = buckets
         self._snapshot_every = snapshot_every
+        if set(files.list_names(spark, folder)) - {f"buckets={buckets}"}:
+            raise ValueError(f"{folder} holds a table with another number of buckets")
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in rising order."""
@@ -66,22 +113,36 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Insert or replace the rows of `changes`, which has one row per key."""
-        finished = self.batches()
-        if finished and len(finished) % self._snapshot_every == 0:
+        if due := self._log.scattered(self._snapshot_every):
             numbered = changes.withColumn("batch", F.lit(batch))
-            changes = self._newest(self.versions().unionByName(numbered))
-        self._log.append(changes, batch)
+            changes = self._newest(self._log.read(parts=due).drop("bucket").unionByName(numbered))
+        bucketed = changes.withColumn("bucket", self._bucket())
+        laid_out = bucketed.hint("rebalance", "bucket") if self._buckets > 1 else bucketed
+        self._log.append(laid_out, batch, replace=due)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self.versions())
+        return self._newest(self._log.read().drop("bucket"))
 
-    def versions(self) -> DataFrame:
-        """The current rows and some outdated ones, with their `batch`; this needs no shuffle."""
-        finished = self.batches()
-        snapshot = max(len(finished) - 1, 0) // self._snapshot_every * self._snapshot_every
-        return self._log.read(finished[snapshot:])
+    def versions(self, near: DataFrame) -> DataFrame:
+        """The current and some outdated rows of the buckets that the rows of `near` fall into."""
+        touched = [bucket for (bucket,) in near.select(self._bucket()).distinct().collect()]
+        return self._log.read(parts=touched).drop("bucket")
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._keys[0]), F.lit(self._buckets))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(self._keys).orderBy(F.desc("batch")))
         return rows.withColumn("_age", age).where("_age = 1").drop("_age", "batch")
+
+
+def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One copy of each of the `rows` whose `key` is not among the `stored` ones.
+
+    Copies merge on the map side first, so no key is hot. The first key column mostly rises with
+    arrival, and its range lets the scan skip most stored files.
+    """
+    lowest, highest = rows.agg(F.min(key[0]), F.max(key[0])).first()
+    known = stored.where(F.col(key[0]).between(lowest, highest)).select(*key)
+    return rows.distinct().join(known, list(key), "left_anti")

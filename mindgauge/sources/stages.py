@@ -1,7 +1,7 @@
 """Stored stages, which let a stopped job resume and one job hand its tables to the next."""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, is_dataclass
@@ -25,18 +25,24 @@ def _pending_beside(path: str) -> str:
     return f"{parent}{slash}_pending-{uuid4().hex}"
 
 
-def materialize(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    notes: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Store `df` as a new Parquet table at `path` and return the stored table.
 
     The table is written under another name and renamed once complete, so `path` holds all of it
-    or does not exist. Nothing is ever overwritten.
+    or does not exist. Nothing is ever overwritten. `notes` are small files, by name, to go with it.
     """
     spark = df.sparkSession
     if files.exists(spark, path):
         raise FileExistsError(path)
     pending = _pending_beside(path)
     df.write.partitionBy(*partition_by).parquet(pending)
-    files.write_text(spark, f"{pending}/{_SCHEMA_FILE}", df.schema.json())
+    for name, text in {_SCHEMA_FILE: df.schema.json(), **(notes or {})}.items():
+        files.write_text(spark, f"{pending}/{name}", text)
     files.rename(spark, pending, path)
     return _read(spark, path, df.schema)
 

@@ -15,7 +15,7 @@ class StreamJob(ABC):
 
     Spark's checkpoint replays a batch that was cut short, and the tables ignore a batch that they
     already hold, so a job restarted on the same folder neither loses nor doubles rows. Records may
-    be any amount late, so there is no watermark, and state is never dropped.
+    be any amount late, so there is no watermark; the stored tables tell which ones were seen.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -64,9 +64,11 @@ class StreamJob(ABC):
 class UpsertJob(StreamJob):
     """A job whose batches replace the rows of the keys that they change, in the table `name`."""
 
-    def __init__(self, spark: SparkSession, folder: str, name: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, keys: Sequence[str], buckets: int = 1
+    ):
         super().__init__(spark, folder)
-        self.table = UpsertTable(spark, f"{folder}/{name}", keys)
+        self.table = UpsertTable(spark, f"{folder}/{name}", keys, buckets)
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.table.upsert(rows, batch)

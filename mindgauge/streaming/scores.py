@@ -5,21 +5,26 @@ from pyspark.sql import functions as F
 
 from mindgauge.operators import occasions
 from mindgauge.operators.bounded import broadcast_if_small, large_groups
-from mindgauge.operators.distributions import describe_indices
 from mindgauge.operators.occasions import ATTEMPT, PAIR_KEY
+from mindgauge.operators.running_moments import central_moments, describe_moments, pool_moments
+from mindgauge.sources.batch_tables import AppendTable, unseen
 from mindgauge.streaming.job import UpsertJob
 
+_SERIES = ["game_id", "index_name"]
+_SCORE_KEY = ["attempt_id", "index_name"]
+
 
 class OccasionPairs(UpsertJob):
     """Keeps every user's test and retest scores current, in whatever order attempts arrive.
 
     A stored pair keeps the one or two attempts behind it, which is all the state it takes: an
     attempt that has lost its place can never win it back. A batch pairs its own attempts afresh
-    with those, just as the batch job does, and stores the pairs that it changed.
+    with those, just as the batch job does, and stores the pairs that it changed. The pairs lie in
+    `buckets` by user, and a batch reads only those of its own users.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, games: DataFrame):
-        super().__init__(spark, folder, "pairs", PAIR_KEY)
+    def __init__(self, spark: SparkSession, folder: str, games: DataFrame, buckets: int = 16):
+        super().__init__(spark, folder, "pairs", PAIR_KEY, buckets)
         self._games = games
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -30,7 +35,7 @@ class OccasionPairs(UpsertJob):
         if self.batches():
             users = broadcast_if_small(rows.select("user_id").distinct())
             # Outdated versions of a pair do no harm here, as their attempts simply lose again.
-            held = self.table.versions().join(users, "user_id", "left_semi")
+            held = self.table.versions(near=users).join(users, "user_id", "left_semi")
             attempts = attempts.unionByName(held.select(*PAIR_KEY, F.inline("attempts")))
         latest = occasions.latest_attempts(attempts, busy_users=large_groups(rows, ["user_id"]))
         pairs = occasions.pair_attempts(latest)
@@ -41,12 +46,27 @@ class OccasionPairs(UpsertJob):
 
 
 class SeriesMoments(UpsertJob):
-    """Keeps running descriptive statistics of every game's indices, counting each score once."""
+    """Keeps running descriptive statistics of every game's indices, counting each score once.
+
+    A batch first stores its new scores in the table `counted`, and then pools their moments with
+    those so far. Spark itself holds no state.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder, "moments", ["game_id", "index_name"])
+        super().__init__(spark, folder, "moments", _SERIES)
+        self._counted = AppendTable(spark, f"{folder}/counted")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        scores = stream.select("attempt_id", "game_id", "index_name", "score")
-        distinct = scores.dropDuplicates(["attempt_id", "index_name"])
-        return describe_indices(distinct, ["game_id", "index_name"], "score")
+        return stream.select(*_SCORE_KEY, "game_id", "score")
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        is_first = not self.batches()
+        new = rows.distinct() if is_first else unseen(rows, self._counted.read(), _SCORE_KEY)
+        self._counted.append(new, batch)
+        moments = central_moments(self._counted.read_batch(batch), _SERIES, "score")
+        if not is_first:
+            moments = pool_moments(moments.unionByName(self.table.read()), _SERIES)
+        self.table.upsert(moments, batch)
+
+    def read(self) -> DataFrame:
+        return describe_moments(self.table.read(), _SERIES)

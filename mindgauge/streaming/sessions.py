@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mindgauge.operators import parsing, validation
 from mindgauge.plans.scores.index_store import IndexStore
-from mindgauge.sources.batch_tables import AppendTable
+from mindgauge.sources.batch_tables import AppendTable, unseen
 from mindgauge.streaming.job import StreamJob
 
 
@@ -18,16 +18,13 @@ class SessionScreen(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, games: DataFrame):
         super().__init__(spark, folder)
         self._games = games
-        self._table = AppendTable(spark, f"{folder}/sessions", partition_by=["shelf"])
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        sessions = validation.attach_rules(stream.dropDuplicates(["session_id"]), self._games)
-        return validation.route_sessions(
-            parsing.type_payloads(sessions), passed="accepted", check_version=False
-        )
+        self._table = AppendTable(spark, f"{folder}/sessions", by="shelf")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self._table.append(rows, batch)
+        new = unseen(rows, self.read(), ["session_id"]) if self.batches() else rows.distinct()
+        typed = parsing.type_payloads(validation.attach_rules(new, self._games))
+        routed = validation.route_sessions(typed, passed="accepted", check_version=False)
+        self._table.append(routed, batch)
 
     def batches(self) -> list[int]:
         return self._table.batches()

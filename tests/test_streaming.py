@@ -5,6 +5,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from mindgauge.operators import parsing
 from mindgauge.plans.scores.index_store import IndexStore
 from mindgauge.sources.batch_tables import AppendTable
 from mindgauge.sources.schemas import SCHEMAS
@@ -113,6 +114,27 @@ def test_the_index_store_withdraws_outdated_scores_and_survives_a_stop(
         refresh(3)
 
 
+def test_a_stored_session_is_not_parsed_again_and_live_files_hold_no_withdrawn_score(
+    spark, tmp_path, monkeypatch
+):
+    store = IndexStore(spark, str(tmp_path), compact_every=2)
+    games, parsed, parse = table(spark, "games", COUNTED_GAMES), [], parsing.type_payloads
+
+    def recording(sessions, fields):
+        parsed.append(sorted(row["session_id"] for row in sessions.collect()))
+        return parse(sessions, fields)
+
+    monkeypatch.setattr(parsing, "type_payloads", recording)
+    sessions = [session(1, RIGHT), session(2, RIGHT, game_id=2), session(3, RIGHT, game_id=2)]
+    sessions.append(session(4, RIGHT, game_version="2.0.0"))
+    for number in (2, 3, 4):
+        store.refresh(table(spark, "game_sessions", sessions[:number]), games, number)
+    assert parsed == [[1, 2], [3], [4]]
+    live = store.read().inputFiles()
+    assert all("batch=4" in path for path in live)
+    assert sorted(row["session_id"] for row in spark.read.parquet(*live).collect()) == [2, 3, 4]
+
+
 def test_pairs_follow_play_time_and_not_arrival(spark, tmp_path, deliver, small_tasks):
     rng, games = random.Random(8), [
         game(1, "Tap"),
@@ -144,10 +166,10 @@ def test_running_moments_count_each_score_once(spark, tmp_path, deliver):
     deliver(job, "index_scores", [*rows[:3], attempt(9, game(2), 5)])
     deliver(job, "index_scores", rows[1:5], crash=True)
     assert_same_rows(
-        deliver(job, "index_scores", rows * 2).drop("kurtosis").collect(),
+        deliver(job, "index_scores", rows * 2).collect(),
         [
-            (1, "nc", 5, 2, 22, 43.617657, 1, 100, 1.071550, "highly"),
-            (2, "nc", 1, 0, 5, None, 5, 5, None, "acceptable"),
+            (1, "nc", 5, 2, 22, 43.617657, 1, 100, 1.071550, -0.922101, "highly"),
+            (2, "nc", 1, 0, 5, None, 5, 5, None, None, "acceptable"),
         ],
         tolerance=1e-6,
     )
