@@ -1,5 +1,7 @@
 """Transformations of skewed indices towards normality."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,9 @@ def series_shapes(paired: DataFrame) -> DataFrame:
     return shapes.withColumn("need_trans", (F.abs("skew") > MODERATE_SKEW).eqNullSafe(True))
 
 
-def skewed_series(paired: DataFrame, shapes: DataFrame) -> DataFrame:
+def skewed_series(paired: DataFrame, shapes: DataFrame, by: Sequence[str] = SERIES) -> DataFrame:
     """The rows of the series whose skew is not acceptable, with the series' shape."""
-    return paired.join(shapes.where("need_trans"), SERIES)
+    return paired.join(shapes.where("need_trans"), list(by))
 
 
 def transform_skewed(paired: DataFrame, shapes: DataFrame) -> DataFrame:

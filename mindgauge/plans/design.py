@@ -58,6 +58,8 @@ class StudyDesign:
     # Resampling of task sets: the number of set sizes, and the draws per size.
     n_set_sizes: int = 10
     n_draws: int = 100
+    # A folder of CSV rule sheets, to be read in place of the table `index_rules`.
+    rules_dir: str | None = None
 
     def __post_init__(self):
         for field in fields(self):

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from mindgauge.functions.formulas import text_array
 from mindgauge.functions.numeric import finite
-from mindgauge.operators import distributions, engagement, occasions, outliers, reliability
+from mindgauge.operators import (
+    distributions,
+    engagement,
+    occasions,
+    outliers,
+    reliability,
+    transforms,
+)
 from mindgauge.operators.bounded import broadcast_if_small, distinct_levels
 from mindgauge.operators.cohorts import apply_exclusions, attach_school_group
 from mindgauge.operators.occasions import OCCASIONS, PAIR_KEY, SERIES
@@ -27,15 +34,17 @@ def pair_occasions(spark: SparkSession, data_dir: str) -> DataFrame:
     return occasions.pair_occasions(tables["index_scores"], tables["games"])
 
 
-def chance_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def chance_check(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT) -> DataFrame:
     """Tell whether each user's test score is better than guessing."""
-    checked = Screening.read(spark, data_dir).chance_check()
+    checked = Screening.read(spark, data_dir, design).chance_check()
     return checked.select(*PAIR_KEY, "test", "threshold", "is_motivated")
 
 
-def motivation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def motivation_summary(
+    spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT
+) -> DataFrame:
     """Count the guessing and the motivated users of each game."""
-    return engagement.motivation_summary(Screening.read(spark, data_dir).chance_check())
+    return engagement.motivation_summary(Screening.read(spark, data_dir, design).chance_check())
 
 
 def select_indices(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT) -> DataFrame:
@@ -64,6 +73,15 @@ def describe_indices(
     return Screening.read(spark, data_dir, design).descriptives()
 
 
+def skewed_series(spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT) -> DataFrame:
+    """List the scores of every skewed index with its skew, before and after transformation."""
+    screening = Screening.read(spark, data_dir, design)
+    shapes = distributions.describe_indices(screening.pooled, [*VARIANT, "need_trans"], "test")
+    tests = screening.pooled.select(*VARIANT, "user_id", "test")
+    skewed = transforms.skewed_series(tests, broadcast_if_small(shapes), VARIANT)
+    return skewed.select(*tests.columns, "n", "skew", "skew_status")
+
+
 def score_histograms(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT
 ) -> DataFrame:
@@ -160,7 +178,7 @@ def wide_score_table(
     `scores` as a list, and the names of the `filled_columns`.
     """
     store = StageStore(spark, out_dir, job="wide_score_table", data=data_dir, design=design)
-    inliers = Screening(ParquetTables(spark, data_dir), store, design).inliers()
+    inliers = Screening(ParquetTables(spark, data_dir, design.rules_dir), store, design).inliers()
     tests = store.stage("tests", lambda: inliers.select("user_id", *SERIES, "test"))
     labelled = label_variables(broadcast_if_small(tests.select(SERIES).distinct()))
     series = distinct_levels(labelled.select(F.struct(*SERIES, "variable").alias("one")), "one")

@@ -21,18 +21,26 @@ class Screening:
     """Builds each step once, when a later one first asks for it.
 
     The archive is scanned and shuffled only once, for `pairs`. Every screen after that is a pass
-    over a stored table that yields a few numbers per series.
+    over a stored table that yields a few numbers per series. Stored `paired` scores, such as those
+    of the test-retest study, can be screened in place of the archive.
     """
 
-    def __init__(self, tables: Tables, store: StageStore, design: StudyDesign = DEFAULT):
+    def __init__(
+        self,
+        tables: Tables,
+        store: StageStore,
+        design: StudyDesign = DEFAULT,
+        paired: DataFrame | None = None,
+    ):
         self.tables = tables
         self.store = store
         self.design = design
+        self._paired = paired
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT) -> Self:
         """Screen the tables of `data_dir`, with the stages in scratch space."""
-        return cls(ParquetTables(spark, data_dir), StageStore(spark), design)
+        return cls(ParquetTables(spark, data_dir, design.rules_dir), StageStore(spark), design)
 
     @cached_property
     def rules(self) -> DataFrame:
@@ -109,5 +117,7 @@ class Screening:
         return describe_indices(self.pooled, VARIANT, "test").drop("n_missing")
 
     def _pair(self, series: DataFrame) -> DataFrame:
+        if self._paired is not None:
+            return self._paired.join(series, SERIES, "left_semi")
         archive, games = self.tables["index_scores"], self.tables["games"]
         return occasions.pair_occasions(archive, games, series=series)

@@ -18,9 +18,10 @@ def single_occasion_study(
 ) -> DataFrame:
     """Go from raw uploads to the selected, oriented and outlier-flagged indices of finishers."""
     cohort, battery = cohort or design.single, design.battery_projects
-    settings = {"data": data_dir, "cohort": cohort, "battery": battery}
+    settings = {"data": data_dir, "cohort": cohort, "battery": battery, "rules": design.rules_dir}
     store = StageStore(spark, out_dir, job="single_occasion_study", **settings)
-    return run_single_occasion(ParquetTables(spark, data_dir), cohort, battery, store)
+    tables = ParquetTables(spark, data_dir, design.rules_dir)
+    return run_single_occasion(tables, cohort, battery, store)
 
 
 def retest_study(
@@ -32,5 +33,6 @@ def retest_study(
 ) -> DataFrame:
     """Go from raw uploads to paired scores of sessions and their halves, checked for guessing."""
     cohort = cohort or design.retest
-    store = StageStore(spark, out_dir, job="retest_study", data=data_dir, cohort=cohort)
-    return run_retest(ParquetTables(spark, data_dir), cohort, store)
+    settings = {"data": data_dir, "cohort": cohort, "rules": design.rules_dir}
+    store = StageStore(spark, out_dir, job="retest_study", **settings)
+    return run_retest(ParquetTables(spark, data_dir, design.rules_dir), cohort, store)
