@@ -4,6 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -43,15 +44,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     design = DEFAULT
     if args.design:
         design = StudyDesign.from_dict(json.loads(args.design.read_text(encoding="utf-8")))
-    options = {
-        name: value
-        for name, value in {"out_dir": args.out, "design": design, "seed": args.seed}.items()
-        if name in inspect.signature(query).parameters
-    }
+    if args.rules:
+        design = replace(design, rules_dir=args.rules)
+    given = {"out_dir": args.out, "design": design, "seed": args.seed, "seeds": args.seeds}
+    accepted = inspect.signature(query).parameters
+    options = {name: value for name, value in given.items() if name in accepted}
 
     spark = build_session(f"mindgauge {args.query}")
     if args.out:
-        settings = {"data": args.data, "design": design, "seed": args.seed}
+        settings = {"data": args.data, "design": design, "seed": args.seed, "seeds": args.seeds}
         results = StageStore(spark, f"{args.out}/results", **settings)
         results.stage(args.query, lambda: query(spark, args.data, **options))
         print(f"{results.folder}/{args.query}")
@@ -68,5 +69,9 @@ def _parser(queries: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentPa
         command.add_argument("--data", required=True, help="folder with the Parquet tables")
         command.add_argument("--out", help="folder for stages and result; a rerun resumes from it")
         command.add_argument("--design", type=Path, help="JSON file with changes to the design")
+        command.add_argument("--rules", help="folder of CSV rule sheets to use for index_rules")
         command.add_argument("--seed", type=int, default=1, help="seed of any random draws")
+        command.add_argument(
+            "--seeds", type=int, nargs="+", default=general.SEEDS, help="seeds of compared runs"
+        )
     return parser

@@ -4,30 +4,36 @@ The jobs on the archive can share one output folder, and then share its stages:
 for one, reuses the models that the stability study has fitted.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from mindgauge.operators import resampling
 from mindgauge.operators.distributions import describe_indices
 from mindgauge.operators.general_factor import score_g
-from mindgauge.operators.reshape import union_tagged
+from mindgauge.operators.resampling import DRAW, SET
+from mindgauge.operators.reshape import combine_runs, union_tagged
 from mindgauge.plans.design import DEFAULT, StudyDesign
 from mindgauge.plans.general.steps import GeneralFactorStudy, archived_indices_of_interest
 from mindgauge.plans.studies.queries import single_occasion_study
 from mindgauge.sources.stages import StageStore
 from mindgauge.sources.tables import ParquetTables
 
+SEEDS = (1, 2, 3)
+
 
 def indices_of_interest(
     spark: SparkSession, data_dir: str, design: StudyDesign = DEFAULT
 ) -> DataFrame:
     """Keep the finishers' selected scores, oriented and flagged for outliers."""
-    return archived_indices_of_interest(ParquetTables(spark, data_dir), design)
+    return archived_indices_of_interest(ParquetTables(spark, data_dir, design.rules_dir), design)
 
 
 def fit_general_factor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, design: StudyDesign = DEFAULT
 ) -> DataFrame:
     """Fit one general factor to the whole battery, using incomplete users too."""
-    return _study(spark, data_dir, out_dir, design).battery_parameters()
+    return _study(spark, data_dir, out_dir, design).battery_parameters().drop("status")
 
 
 def general_factor_scores(
@@ -100,16 +106,69 @@ def g_stability_curve(
     return summary.select("measure", "num_vars", "n", "mean", "sd", "min_value", "max_value")
 
 
+def g_seed_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    design: StudyDesign = DEFAULT,
+    seeds: Sequence[int] = SEEDS,
+) -> DataFrame:
+    """Unite the stability studies of several seeds, to show how much depends on the draw.
+
+    Each run is stored as `seed_<seed>`, and one that is there already is not fitted again.
+    `mean_r` is a seed's mean agreement at a set size, and `between_seed_sd` the spread of these.
+    """
+    base, runs = _study(spark, data_dir, out_dir, design), {}
+    for seed in seeds:
+        own_store = StageStore(spark, f"{base.store.folder}/seed_{seed}", seed=seed)
+        runs[f"seed_{seed}"] = base.with_seed(seed, own_store).stability()
+    return resampling.compare_seeds(combine_runs(runs, "seed", {"seed": "int"}))
+
+
 def uploads_general_factor(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, design: StudyDesign = DEFAULT
 ) -> DataFrame:
     """Fit the general factor to the result of the single-occasion study instead of the archive.
 
-    Given that study's output folder, this starts from its stored indices of interest.
+    Given that study's output folder, this starts from its stored indices of interest. Unless the
+    `status` is 'converged' there are no estimates; it is 'sparse' where some variables have too few
+    users in common to determine them.
+    """
+    return _uploads_study(spark, data_dir, out_dir, design).battery_parameters()
+
+
+def uploads_g_study(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    design: StudyDesign = DEFAULT,
+    seed: int = 1,
+) -> DataFrame:
+    """Go from raw uploads to the model, stability and validity of every drawn task set.
+
+    A set's `status` is 'fitted', 'sparse' if two of its variables share fewer than three users, or
+    'failed'. Only fitted sets have parameters and correlations.
     """
+    study = _uploads_study(spark, data_dir, out_dir, design, seed)
+    models = study.models.selectExpr(
+        *SET,
+        "variables",
+        "decode(status, 'converged', 'fitted', 'sparse', 'sparse', 'failed') AS status",
+        "intercept AS intercepts",
+        "loading AS loadings",
+        "uniqueness AS uniquenesses",
+    )
+    stability = study.stability().selectExpr(*DRAW, "n_users AS n_pair", "r AS r_pair")
+    validity = study.validity().selectExpr(*SET, "n_users AS n_criterion", "r_criterion")
+    return models.join(stability, DRAW).join(validity, SET)
+
+
+def _uploads_study(
+    spark: SparkSession, data_dir: str, out_dir: str | None, design: StudyDesign, seed: int = 1
+) -> GeneralFactorStudy:
     indices = single_occasion_study(spark, data_dir, out_dir, design)
-    store = StageStore(spark, out_dir and f"{out_dir}/general_factor", design=design)
-    return GeneralFactorStudy(indices, store, design, attempt="session_id").battery_parameters()
+    store = StageStore(spark, out_dir and f"{out_dir}/general_factor", design=design, seed=seed)
+    return GeneralFactorStudy(indices, store, design, seed, attempt="session_id", min_shared=3)
 
 
 def _study(

@@ -10,8 +10,9 @@ from mindgauge.operators.general_factor import fit_g, score_g
 from mindgauge.plans.design import DEFAULT
 from mindgauge.plans.general import queries
 from mindgauge.plans.statements import statement
+from mindgauge.sources.scratch import stash
 from tests.builders import frame, profiles, variable_names
-from tests.compare import run_sql
+from tests.compare import assert_same_rows, run_sql
 
 SMALL_PLAN = replace(DEFAULT, n_set_sizes=4, n_draws=10)
 
@@ -114,10 +115,37 @@ def test_a_failed_fit_gives_nulls_and_spares_the_others(spark):
     assert list(scored["n_variables"].max()) == [3, 3, 2, 2]
 
 
-def test_an_oversized_plan_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(general_factor, "MAX_MODELS", 1)
-    with pytest.raises(ValueError, match="too large"):
-        fit_g(profiles(spark, np.eye(3)), plan(spark, variable_names(3), variable_names(3)))
+def test_a_fit_that_runs_out_of_passes_gives_no_estimates_and_no_scores(spark):
+    data = one_factor_data([0.8, 0.7, 0.6, 0.5], 300)
+    data[data[:, 0] < 0, 1] = np.nan
+    cases = profiles(spark, data)
+    models = fit_g(cases, plan(spark, variable_names(4)), max_passes=2)
+    rows = general_factor.model_parameters(models, ["status"]).collect()
+    assert [(row["status"], row["loading"]) for row in rows] == [("stopped", None)] * 4
+    assert score_g(cases, models, ["model"]).dropna().count() == 0
+
+
+def test_passes_over_everybody_finish_what_a_small_sample_began(spark, monkeypatch):
+    monkeypatch.setattr(general_factor, "SAMPLE_CELLS", 300)
+    data = one_factor_data([0.8, 0.7, 0.6, -0.5, 0.7], 1500)
+    data[data[:, 0] < 0, 1] = np.nan
+    data[60:, 4] = np.nan
+    sets = variable_names(5), variable_names(3)
+    for model in fit_g(stash(profiles(spark, data)), plan(spark, *sets)).collect():
+        expected = by_plain_em(pd.DataFrame(data[:, : len(model["variables"])]))[0]
+        np.testing.assert_allclose(parameters(model), expected, atol=1e-3)
+
+
+def test_a_plan_over_hundreds_of_variables_is_fitted_and_scored_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(general_factor, "MAX_PART_VARIABLES", 300)
+    cases = stash(profiles(spark, one_factor_data([0.7] * 220, 400)))
+    draws = resampling.sample_variable_pairs(spark, variable_names(220), n_sizes=2, n_samples=3)
+    models = stash(fit_g(cases, draws))
+    assert [row["status"] for row in models.collect()] == ["converged"] * 12
+    assert all(abs(np.mean(row["loading"]) - 0.7) < 0.05 for row in models.collect())
+    agreement = resampling.g_stability(resampling.score_pairs(cases, models)).toPandas()
+    assert list(agreement["n_users"]) == [400] * 6
+    assert list(agreement.groupby("num_vars")["r"].min() > [0.65, 0.98]) == [True, True]
 
 
 def test_set_sizes_run_evenly_from_three_to_half():
@@ -241,10 +269,44 @@ def test_the_curve_summarises_all_three_studies(run):
         np.testing.assert_allclose(curve[measure], run(query).groupby("num_vars")[r].mean())
 
 
-def test_the_sparse_scores_of_the_uploads_are_fitted_to_a_maximum(spark, larger_data_dir, tmp_path):
-    model = queries.uploads_general_factor(spark, larger_data_dir, str(tmp_path)).toPandas()
-    own = latest_cells(pd.read_parquet(tmp_path / "indices_of_interest"), "session_id")
-    assert set(model["variable"]) == set(own.columns[own.nunique() > 1]) - {"Mosaic.nc_test"}
-    own = own[model["variable"]]
-    continued = by_plain_em(own, parameters(model))[0]
-    assert log_likelihood(own, *continued) - log_likelihood(own, *parameters(model)) < 0.01
+def test_stored_runs_are_united_by_their_seeds(spark, run, larger_data_dir, folder, monkeypatch):
+    def compared():
+        rows = queries.g_seed_comparison(spark, larger_data_dir, folder, SMALL_PLAN, seeds=[1, 12])
+        return rows.toPandas().set_index(["seed", *resampling.DRAW]).sort_index()
+
+    united = compared()
+    alone = run(queries.g_stability_study).set_index(resampling.DRAW).sort_index()
+    np.testing.assert_allclose(united.loc[1, "r"], alone["r"])
+    assert len(united) == 80 and not np.allclose(united.loc[12, "r"], alone["r"])
+    monkeypatch.delattr(general_factor, "fit_g")
+    assert compared()["r"].equals(united["r"])
+
+
+def test_the_spread_between_seeds_is_that_worked_by_hand(spark):
+    rows = [(1, 3, 0.2), (1, 3, 0.4), (1, 3, None), (2, 3, 0.7), (1, 5, 0.9), (2, 5, None)]
+    compared = resampling.compare_seeds(frame(spark, rows, "seed int, num_vars int, r double"))
+    means = [(0.3, 0.08**0.5)] * 3 + [(0.7, 0.08**0.5), (0.9, None), (None, None)]
+    assert_same_rows(compared.collect(), [(*row, *mean) for row, mean in zip(rows, means)])
+
+
+def test_sparse_uploads_give_estimates_only_for_the_sets_that_they_determine(
+    spark, larger_data_dir, tmp_path
+):
+    arguments = spark, larger_data_dir, str(tmp_path), replace(DEFAULT, n_set_sizes=3, n_draws=300)
+    model = queries.uploads_general_factor(*arguments).toPandas()
+    cells = latest_cells(pd.read_parquet(tmp_path / "indices_of_interest"), "session_id")
+    assert set(model["variable"]) == set(cells.columns[cells.nunique() > 1]) - {"Mosaic.nc_test"}
+    assert set(model["status"]) == {"sparse"} and model["loading"].isna().all()
+
+    sets = queries.uploads_g_study(*arguments).toPandas()
+    shared = cells.notna().T.astype(int) @ cells.notna()
+    is_sparse = [shared.loc[names, names].min(axis=None) < 3 for names in sets["variables"]]
+    assert list(sets["status"]) == ["sparse" if sparse else "fitted" for sparse in is_sparse]
+    assert sets[is_sparse][["loadings", "r_pair", "r_criterion"]].isna().all(axis=None)
+    assert len(sets) == 1800 and not all(is_sparse)
+    for row in sets.query("status == 'fitted'").itertuples():
+        own = cells[row.variables]
+        found = np.array([row.intercepts, row.loadings, row.uniquenesses])
+        continued = by_plain_em(own, found)[0]
+        assert log_likelihood(own, *continued) - log_likelihood(own, *found) < 0.01
+        assert row.n_criterion == cells["Mosaic.nc_test"][own.notna().any(axis=1)].count()
