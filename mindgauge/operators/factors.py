@@ -13,10 +13,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mindgauge.functions.formulas import total
 from mindgauge.kernels import adequacy, clustering, factoring, scaling
 from mindgauge.operators.correlation import Matrix, per_group, per_matrix
+from mindgauge.sources.scratch import stash
 
 _CRITERIA = ("bic", "ebic", "map_value", "sabic")
+_ALL_ROWS = Window.unboundedPreceding, Window.unboundedFollowing
 _STARTS = 10
 _SMALLEST_P_VALUE = 1e-12
 
@@ -84,6 +87,22 @@ def screen_by_adequacy(
     return per_matrix(correlations, by, screen, columns)
 
 
+def screen_by_overlap(correlations: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Drop variables, the one with most undefined correlations first, until none is undefined."""
+
+    def screen(matrix: Matrix) -> dict:
+        undefined, kept = np.isnan(matrix.r), np.ones(len(matrix.r), bool)
+        while undefined.any():
+            worst = undefined.sum(axis=1).argmax()
+            kept[worst] = undefined[worst] = undefined[:, worst] = False
+        return {"variable": np.array(matrix.variables, dtype=object)[kept]}
+
+    kept = stash(per_matrix(correlations, by, screen, "variable string"))
+    for side in ("variable_x", "variable_y"):
+        correlations = correlations.join(kept.withColumnRenamed("variable", side), [*by, side])
+    return correlations
+
+
 def factor_count_criteria(
     correlations: DataFrame, by: Sequence[str], max_factors: int = 20
 ) -> DataFrame:
@@ -174,6 +193,36 @@ def dominant_loadings(loadings: DataFrame, by: Sequence[str]) -> DataFrame:
     return loadings.withColumn("is_dominant", F.row_number().over(by_size) == 1)
 
 
+def summarize_factors(
+    loadings: DataFrame, by: Sequence[str], least_variables: int = 3
+) -> DataFrame:
+    """One row per factor of `dominant_loadings`: the variance it explains, and what it dominates.
+
+    The variances of a model's factors add up to its communalities. A factor `is_trivial` if it
+    dominates fewer than `least_variables`.
+    """
+    model = [*by, "n_factors"]
+    whole_row = Window.partitionBy(*model, "variable").orderBy("factor").rowsBetween(*_ALL_ROWS)
+    with_row = loadings.withColumn("row", F.collect_list("loading").over(whole_row))
+    structure = F.expr(total("zip_with(row, factor_r, (loading, r) -> loading * r)"))
+    dominated = F.when(F.col("is_dominant"), F.struct(-F.abs("loading"), "variable", "loading"))
+    summary = with_row.groupBy(*model, "factor").agg(
+        F.count("*").cast("int").alias("n_variables"),
+        F.sum(F.col("loading") * structure).alias("variance"),
+        F.sort_array(F.collect_list(dominated)).alias("dominated"),
+    )
+    common_variance = F.sum("variance").over(Window.partitionBy(*model))
+    return summary.select(
+        *summary.drop("dominated").columns,
+        F.expr("variance / n_variables").alias("variance_share"),
+        F.try_divide("variance", common_variance).alias("common_share"),
+        F.col("dominated.variable").alias("dominant_variables"),
+        F.col("dominated.loading").alias("dominant_loadings"),
+        F.size("dominated").alias("n_dominant"),
+        (F.size("dominated") < least_variables).alias("is_trivial"),
+    )
+
+
 def bifactor_omega(correlations: DataFrame, by: Sequence[str], n_factors: int = 3) -> DataFrame:
     """Split oblique factors into a general and group factors (Schmid and Leiman, 1957).
 

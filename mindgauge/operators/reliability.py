@@ -59,9 +59,14 @@ def retest_reliability(paired: DataFrame, by: Sequence[str]) -> DataFrame:
     return icc(flag_robust_outliers(paired, by), by, usable=~F.col("is_outlier"))
 
 
+def is_unreliable(cutoff: float) -> Column:
+    """Whether `icc` is below `cutoff` by more than rounding noise."""
+    return F.col("icc") < cutoff - TOLERANCE
+
+
 def unreliable_indices(reliability: DataFrame, cutoff: float = 0.5) -> DataFrame:
     """The series whose chosen variant has an `icc` below `cutoff`."""
-    return choose_variant(reliability).where(F.col("icc") < cutoff)
+    return choose_variant(reliability).where(is_unreliable(cutoff))
 
 
 def split_half_reliability(halves: DataFrame, by: Sequence[str], case: str) -> DataFrame:

@@ -8,17 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mindgauge.operators import distributions, factors
+from mindgauge.operators.ability_profiles import score_factors
 from mindgauge.operators.correlation import correlation_matrix
-from mindgauge.operators.engagement import motivation_summary
+from mindgauge.operators.occasions import OCCASIONS, PAIR_KEY
 from mindgauge.operators.ranking import rank_variables
 from mindgauge.operators.reshape import nest_rows
 from mindgauge.plans.design import DEFAULT, StudyDesign
 from mindgauge.plans.screening.steps import Screening
-from mindgauge.plans.structure.steps import COHORT, INADEQUATE, Structure, unscreened_correlations
+from mindgauge.plans.structure.steps import (
+    COHORT,
+    FACTOR_COUNTS,
+    INADEQUATE,
+    Structure,
+    unscreened_correlations,
+)
+from mindgauge.plans.studies.queries import retest_study
 from mindgauge.sources.stages import StageStore
 from mindgauge.sources.tables import ParquetTables
 
-_SCREENED_FACTOR_COUNTS = (3, 6, 9)
 _UNSCREENED_FACTOR_COUNTS = (3, 7, 9)
 
 
@@ -69,20 +76,46 @@ def factor_structure_report(
 
     Every table that explains the models is stored on the way, and the loadings are returned.
     """
-    store = StageStore(spark, out_dir, job="factor_structure_report", data=data_dir, design=design)
-    screening = Screening(ParquetTables(spark, data_dir), store, design)
-    structure = Structure(screening)
-    with store.alongside(guessing_shares=lambda: motivation_summary(screening.chance_check())):
-        modelled = structure.modelled()
-    with store.alongside(
-        outlier_counts=screening.outlier_counts,
-        descriptives=screening.descriptives,
-        removed_indices=screening.unreliable,
-        factorability=structure.factorability,
-        sampling_adequacy=structure.adequacy,
-        factor_counts=lambda: factors.compare_factor_counts(modelled, COHORT),
-    ):
-        return store.stage("loadings", lambda: _models(modelled, COHORT, _SCREENED_FACTOR_COUNTS))
+    return _archive_structure(spark, data_dir, out_dir, design).report()
+
+
+def factor_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, design: StudyDesign = DEFAULT
+) -> DataFrame:
+    """Give each factor's explained variance and dominant variables, and mark trivial factors.
+
+    Given the output folder of `factor_structure_report`, this reads its stored models.
+    """
+    loadings = _archive_structure(spark, data_dir, out_dir, design).loadings()
+    return factors.summarize_factors(loadings, COHORT)
+
+
+def factor_scores(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, design: StudyDesign = DEFAULT
+) -> DataFrame:
+    """Give every user an ability profile: a score on each factor of everybody's models.
+
+    Given the output folder of `factor_structure_report`, this reads its stored models.
+    """
+    structure = _archive_structure(spark, data_dir, out_dir, design)
+    return score_factors(structure.profiles, structure.loadings().where("cohort = 'whole'"))
+
+
+def uploads_factor_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, design: StudyDesign = DEFAULT
+) -> DataFrame:
+    """Go from raw uploads through all screens to factor models, and tell the fate of each index.
+
+    An index is 'unreliable', too 'sparse' to correlate, in a model that was 'skipped' for want of
+    variables, or 'fitted'. Given the output folder of `retest_study`, this starts from its pairs.
+    """
+    paired = retest_study(spark, data_dir, out_dir, design).where("trial_set = 'whole'")
+    store = StageStore(spark, out_dir and f"{out_dir}/factor_report", design=design)
+    tables = ParquetTables(spark, data_dir, design.rules_dir)
+    screening = Screening(tables, store, design, paired.select(*PAIR_KEY, *OCCASIONS))
+    structure = Structure(screening, drop_sparse=True)
+    structure.report()
+    return store.stage("index_fates", structure.fates)
 
 
 def unscreened_factor_report(
@@ -93,7 +126,8 @@ def unscreened_factor_report(
     Only the variables of inadequate sampling are dropped.
     """
     store = StageStore(spark, out_dir, job="unscreened_factor_report", data=data_dir, design=design)
-    everything = unscreened_correlations(Screening(ParquetTables(spark, data_dir), store, design))
+    tables = ParquetTables(spark, data_dir, design.rules_dir)
+    everything = unscreened_correlations(Screening(tables, store, design))
     adequate = store.stage(
         "adequate_correlations", lambda: factors.screen_by_adequacy(everything, [], INADEQUATE)
     )
@@ -101,7 +135,8 @@ def unscreened_factor_report(
         dropped_variables=lambda: factors.kmo(everything, []).where(F.col("msa") < INADEQUATE),
         factor_counts=lambda: factors.compare_factor_counts(adequate, []),
     ):
-        return store.stage("loadings", lambda: _models(adequate, [], _UNSCREENED_FACTOR_COUNTS))
+        models = factors.efa(adequate, [], _UNSCREENED_FACTOR_COUNTS)
+        return store.stage("loadings", lambda: factors.dominant_loadings(models, []))
 
 
 def unscreened_factorability(
@@ -134,11 +169,14 @@ def loading_profile_clusters(
     """Group and order the variables of each factor model by how alike their loadings are."""
     correlations = Structure(Screening.read(spark, data_dir, design)).modelled()
     model = [*COHORT, "n_factors"]
-    loadings = factors.efa(correlations, COHORT, _SCREENED_FACTOR_COUNTS)
+    loadings = factors.efa(correlations, COHORT, FACTOR_COUNTS)
     rows = nest_rows(loadings, [*model, "variable"], "factor", "row")
     profiles = rows.withColumn("loadings", F.col("row.loading"))
     return factors.cluster_variables(profiles, model, "loadings").drop("merge_height")
 
 
-def _models(correlations: DataFrame, by: list[str], factor_counts: tuple[int, ...]) -> DataFrame:
-    return factors.dominant_loadings(factors.efa(correlations, by, factor_counts), by)
+def _archive_structure(
+    spark: SparkSession, data_dir: str, out_dir: str | None, design: StudyDesign
+) -> Structure:
+    store = StageStore(spark, out_dir, job="factor_structure_report", data=data_dir, design=design)
+    return Structure(Screening(ParquetTables(spark, data_dir, design.rules_dir), store, design))

@@ -8,22 +8,34 @@ from pyspark.sql import functions as F
 from mindgauge.operators import factors
 from mindgauge.operators.cohorts import attach_cohorts, attach_school_group
 from mindgauge.operators.correlation import correlation_matrix, profile_variables
+from mindgauge.operators.engagement import motivation_summary
+from mindgauge.operators.occasions import SERIES
 from mindgauge.operators.ranking import rank_variables
-from mindgauge.operators.reshape import pack_profiles
+from mindgauge.operators.reliability import is_unreliable
+from mindgauge.operators.reshape import nest_rows, pack_profiles
+from mindgauge.operators.selection import label_variables
+from mindgauge.operators.transforms import choose_variant
 from mindgauge.plans.screening.steps import Screening
 
 COHORT = ["cohort"]
+FACTOR_COUNTS = [3, 6, 9]
+_MODELLED_COHORTS = ["whole", "main"]
 # Kaiser's bounds on sampling adequacy: unacceptable, and too low to be of much use.
 INADEQUATE = 0.5
 _LOW_ADEQUACY = 0.6
 
 
 class Structure:
-    """The screened scores as one profile per user, and what follows from them."""
+    """The screened scores as one profile per user, and what follows from them.
 
-    def __init__(self, screening: Screening, reliable_only: bool = True):
+    With `drop_sparse`, variables that leave a correlation undefined are left out of the models,
+    where they would otherwise prevent all models of their cohort.
+    """
+
+    def __init__(self, screening: Screening, reliable_only: bool = True, drop_sparse: bool = False):
         self._screening = screening
         self._reliable_only = reliable_only
+        self._drop_sparse = drop_sparse
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -56,14 +68,80 @@ class Structure:
             "correlations", lambda: correlation_matrix(self.members(), COHORT, self.variables)
         )
 
+    @cached_property
+    def usable(self) -> DataFrame:
+        """The correlations among the variables that are analysed."""
+        if not self._drop_sparse:
+            return self.correlations
+        return self._screening.store.stage(
+            "usable_correlations", lambda: factors.screen_by_overlap(self.correlations, COHORT)
+        )
+
     def modelled(self) -> DataFrame:
         """The correlations of the cohorts that factor models are fitted to."""
-        return self.correlations.where("cohort IN ('whole', 'main')")
+        return self.usable.where(F.col("cohort").isin(_MODELLED_COHORTS))
+
+    def loadings(self) -> DataFrame:
+        """The oblique models of those cohorts, with each variable's dominant loading marked."""
+
+        def fit() -> DataFrame:
+            models = factors.efa(self.modelled(), COHORT, FACTOR_COUNTS)
+            return factors.dominant_loadings(models, COHORT)
+
+        return self._screening.store.stage("loadings", fit)
+
+    def report(self) -> DataFrame:
+        """Store the loadings with every table that explains them, and return the loadings."""
+        screening, store = self._screening, self._screening.store
+        with store.alongside(guessing_shares=lambda: motivation_summary(screening.chance_check())):
+            modelled = self.modelled()
+        with store.alongside(
+            outlier_counts=screening.outlier_counts,
+            descriptives=screening.descriptives,
+            removed_indices=screening.unreliable,
+            factorability=self.factorability,
+            sampling_adequacy=self.adequacy,
+            factor_counts=lambda: factors.compare_factor_counts(modelled, COHORT),
+        ):
+            return self.loadings()
+
+    def fates(self) -> DataFrame:
+        """What became of each screened series in each model: its `status`, and any `loadings`."""
+        screening, variable = self._screening, [*COHORT, "variable"]
+        series = label_variables(choose_variant(screening.reliability), always_suffix=True)
+        overlaps = self.modelled().groupBy(*COHORT, F.col("variable_x").alias("variable"))
+        rows = self.loadings().select(*variable, "n_factors", "factor", "loading", "communality")
+        rows = nest_rows(rows, [*variable, "n_factors"], "factor", "row")
+        status = (
+            F.when(is_unreliable(screening.design.min_icc), "unreliable")
+            .when(F.isnull("min_pair_n"), "sparse")
+            .when(F.isnull("row"), "skipped")
+            .otherwise("fitted")
+        )
+        results = {
+            "min_pair_n": F.col("min_pair_n"),
+            "loadings": F.col("row.loading"),
+            "communality": F.get("row.communality", 0),
+        }
+        return (
+            series.withColumn("cohort", F.explode(F.lit(_MODELLED_COHORTS)))
+            .withColumn("n_factors", F.explode(F.lit(FACTOR_COUNTS)))
+            .join(overlaps.agg(F.min("n").alias("min_pair_n")), variable, "left")
+            .join(rows, [*variable, "n_factors"], "left")
+            .select(
+                *COHORT,
+                "n_factors",
+                *SERIES,
+                "icc",
+                status.alias("status"),
+                *(F.when(status == "fitted", value).alias(name) for name, value in results.items()),
+            )
+        )
 
     def factorability(self) -> DataFrame:
         """Definiteness and the test of sphericity, per cohort."""
-        health = factors.matrix_health(self.correlations, COHORT)
-        tests = factors.bartlett_test(self.correlations, COHORT)
+        health = factors.matrix_health(self.usable, COHORT)
+        tests = factors.bartlett_test(self.usable, COHORT)
         return health.join(tests, COHORT).withColumnRenamed("n_cases", "n_users")
 
     def adequacy(self) -> DataFrame:

@@ -39,7 +39,10 @@ def test_the_help_lists_every_query(capsys):
         "wide_score_table",
         "factor_structure_report",
         "unscreened_factor_report",
+        "uploads_factor_report",
+        "factor_scores",
         "general_factor_scores",
+        "uploads_g_study",
         "g_stability_study",
         "map_similarity_report",
     ],

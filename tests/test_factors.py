@@ -2,14 +2,16 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from mindgauge.kernels import adequacy, clustering, factoring, scaling
+from mindgauge.kernels import adequacy, clustering, factoring, iteration, scaling
 from mindgauge.operators import factors
+from mindgauge.operators.ability_profiles import score_factors
 from mindgauge.plans.literature import queries as literature
 from mindgauge.plans.statements import statement
 from mindgauge.plans.structure import queries as structure
-from tests.builders import correlations
+from tests.builders import correlations, frame, profiles
 from tests.compare import assert_same_rows, run_sql
 
 COHORT = ["cohort"]
@@ -231,6 +233,52 @@ def test_the_structure_report_stores_its_evidence_and_fits_optima(spark, larger_
         assert not spark.read.parquet(f"{tmp_path}/{stage}").isEmpty()
 
 
+def test_a_kernel_that_runs_out_of_steps_says_so(monkeypatch):
+    monkeypatch.setattr(iteration, "MAX_STEPS", 1)
+    r = with_unit_diagonal(PATTERN @ FACTOR_R @ PATTERN.T)
+    for fit in (
+        lambda: factoring.minimum_residual(r, 3),
+        lambda: factoring.oblimin(PATTERN + 0.1),
+        lambda: factoring.second_order_loadings(FACTOR_R),
+        lambda: scaling.scale(np.sqrt(1 - r), 2, spline=True),
+    ):
+        with pytest.raises(ArithmeticError, match="did not converge"):
+            fit()
+
+
+def test_the_variable_with_most_undefined_correlations_goes_first(spark):
+    kept = factors.screen_by_overlap(correlations(spark, MATRICES), COHORT).toPandas()
+    variables = kept.groupby("cohort")["variable_x"].agg(set)
+    assert variables["undefined"] == {"v01", "v02"} and len(kept) == 9 + 9 + 4
+
+
+def test_the_summary_of_two_oblique_factors_by_hand(spark):
+    pattern, factor_r = {"b": [0.5, 0.0], "a": [0.5, 0.2], "c": [-0.8, 0.0]}, [[1, 0.5], [0.5, 1]]
+    rows = [(2, name, k + 1, row[k], factor_r[k]) for name, row in pattern.items() for k in (0, 1)]
+    ddl = "n_factors int, variable string, factor int, loading double, factor_r array<double>"
+    loadings = factors.dominant_loadings(frame(spark, rows, ddl), [])
+    assert_same_rows(
+        factors.summarize_factors(loadings, []).collect(),
+        [
+            (2, 1, 3, 1.19, 1.19 / 3, 1.19 / 1.28, ["c", "a", "b"], [-0.8, 0.5, 0.5], 3, False),
+            (2, 2, 3, 0.09, 0.09 / 3, 0.09 / 1.28, [], [], 0, True),
+        ],
+    )
+
+
+def test_factor_scores_follow_the_regression_formula_on_each_users_own_cells(spark):
+    random = np.random.default_rng(0)
+    cells = pd.DataFrame(random.normal(5, 3, (30, 12))).mask(random.random((30, 12)) < 0.5)
+    common = PATTERN @ FACTOR_R @ PATTERN.T
+    loadings = factors.efa(correlations(spark, {"all": with_unit_diagonal(common)}), COHORT, [3])
+    found = score_factors(profiles(spark, cells.to_numpy()), loadings).toPandas()
+    for user, z in enumerate(((cells - cells.mean()) / cells.std()).to_numpy()):
+        seen, own = ~np.isnan(z), found[found["user_id"] == user].sort_values("factor")
+        weighted = np.linalg.solve(with_unit_diagonal(common)[np.ix_(seen, seen)], z[seen])
+        np.testing.assert_allclose(own["score"], FACTOR_R @ PATTERN[seen].T @ weighted, atol=1e-4)
+        assert set(own["n_variables"]) == {seen.sum()}
+
+
 def test_the_unscreened_report_keeps_every_adequate_variable(spark, larger_data_dir, tmp_path):
     loadings = structure.unscreened_factor_report(spark, larger_data_dir, str(tmp_path)).toPandas()
     r = chosen_scores(larger_data_dir).corr()
