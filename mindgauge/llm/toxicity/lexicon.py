@@ -1,4 +1,8 @@
-"""Learns which words and stems mark toxic texts, from a stored sample of labelled texts."""
+"""Learns which words and stems mark toxic texts, from a stored sample of labelled texts.
+
+A text uses a term once for each different word that has it. Repeating one word thus adds nothing,
+while a stem that a few toxic texts inflect in many ways stands out even among few labels.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,13 +16,13 @@ from mindgauge.llm.arrays import find, offsets_of, run_heads, unroll
 from mindgauge.llm.blocks import sum_over_blocks, text_blocks
 from mindgauge.llm.toxicity.features import WEIGHT_TIERS, Reading
 
-_MIN_TOXIC_TEXTS = 3
-_PRIOR_TEXTS = 3
+# Every term is taken to have this many clean uses besides those seen.
+_PRIOR_USES = 4
 
 
 @dataclass(frozen=True)
 class TermCounts:
-    """How many texts hold each of the sorted `terms`, as `counts[term, fold, label]`."""
+    """The uses of each of the sorted `terms`, as `counts[term, fold, label]`."""
 
     terms: np.ndarray
     counts: np.ndarray
@@ -26,56 +30,55 @@ class TermCounts:
     def lexicon(self, without_fold: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The terms that occur mostly in toxic texts, and a weight up to 1 for each.
 
-        The weight is the toxic share of a term's texts, shrunk where those are few.
+        The weight is the toxic share of a term's uses, shrunk where those are few.
         """
         folds = np.arange(self.counts.shape[1]) != without_fold
         clean, toxic = self.counts[:, folds].sum(axis=1).T
         # On a sample that is richer in toxic texts than one in five, a clean text counts for more.
         clean = clean * max(1.0, 4 * toxic.sum() / max(clean.sum(), 1))
-        weights = toxic / (toxic + clean + _PRIOR_TEXTS)
+        weights = toxic / (toxic + clean + _PRIOR_USES)
         listed = weights >= WEIGHT_TIERS[0]
         return self.terms[listed], weights[listed]
 
 
 def count_terms(sample: DataFrame, n_folds: int, max_terms: int) -> TermCounts:
-    """Count, over rows (text, toxic, fold), the `max_terms` terms that most toxic texts hold."""
+    """Count, over rows (text, toxic, fold), the `max_terms` terms that toxic texts use most."""
 
     def of_toxic_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             reading = Reading.of(block["text"])
             terms = _distinct(reading.terms)
-            texts = np.bincount(_holdings(reading, terms)[1], minlength=len(terms))
-            yield pa.record_batch({"term": terms.view(np.int64), "texts": texts})
+            uses = np.bincount(_uses(reading, terms)[1], minlength=len(terms))
+            yield pa.record_batch({"term": terms.view(np.int64), "uses": uses})
 
     candidates = (
         sample.where("toxic = 1")
-        .mapInArrow(of_toxic_texts, "term bigint, texts bigint")
+        .mapInArrow(of_toxic_texts, "term bigint, uses bigint")
         .groupBy("term")
-        .agg(F.sum("texts").alias("texts"))
-        .where(F.col("texts") >= _MIN_TOXIC_TEXTS)
-        .orderBy(F.desc("texts"), "term")
+        .agg(F.sum("uses").alias("uses"))
+        .where(F.col("uses") >= _PRIOR_USES)
+        .orderBy(F.desc("uses"), "term")
         .limit(max_terms)
     )
     terms = np.sort(candidates.toArrow()["term"].to_numpy().view(np.uint64))
 
     def count(counts: np.ndarray, block: pa.RecordBatch) -> None:
-        texts, held = _holdings(Reading.of(block["text"]), terms)
+        texts, held = _uses(Reading.of(block["text"]), terms)
         folds, labels = (block[name].to_numpy()[texts] for name in ("fold", "toxic"))
         np.add.at(counts.ravel(), (held * n_folds + folds) * 2 + labels, 1.0)
 
     return TermCounts(terms, sum_over_blocks(sample, (len(terms), n_folds, 2), count))
 
 
-def _holdings(reading: Reading, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and the place among the sorted `terms` of one that it holds, once."""
+def _uses(reading: Reading, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each use of one of the sorted `terms`, its text and the term's place."""
     listed, places = find(terms, reading.terms)
     types = reading.term_types[listed]
     places = places[np.argsort(types, stable=True)]
     terms_of_type = np.bincount(types, minlength=len(reading.type_hashes))
     texts, used = np.divmod(_distinct(reading.words.texts() << 32 | reading.types), 2**32)
     uses, nth = unroll(terms_of_type[used])
-    held = places[offsets_of(terms_of_type)[used[uses]] + nth]
-    return np.divmod(_distinct(texts[uses] << 32 | held), 2**32)
+    return texts[uses], places[offsets_of(terms_of_type)[used[uses]] + nth]
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
