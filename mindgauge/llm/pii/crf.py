@@ -1,28 +1,34 @@
 """A skip-chain conditional random field (Sutton and McCallum 2004) with loopy belief propagation.
 
-Chain edges join neighbouring tokens. Skip edges join each mention of a token to the next one, and
-all share one table of potentials, so that evidence at one mention reaches every other.
+Chain edges join neighbouring tokens. Skip edges join the mentions of a token and share one table
+of potentials. They form a binary tree instead of a clique, so their number is linear, and evidence
+at one mention still reaches every other within a few sweeps.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 
 CHAIN, SKIP = 0, 1
+# The table of each kind of edge: to the next token, and to a mention's first and second child.
+EDGE_TABLES = (CHAIN, SKIP, SKIP)
 NO_FEATURE = 0
 
 _TOLERANCE = 0.01
-_UNDAMPED_SWEEPS = 40
+_UNDAMPED_SWEEPS = 50
 
 
 @dataclass(frozen=True)
 class Graph:
-    """Nodes with their `features[template, node]`, and at most two edges of either kind each.
+    """Nodes with their text, their `features[template, node]` and up to two edges of each kind.
 
     `neighbours[2 * kind, node]` is the node's predecessor along edges of that kind, and
     `neighbours[2 * kind + 1, node]` its successor; -1 stands for none.
     """
 
+    texts: np.ndarray
     features: np.ndarray
     neighbours: np.ndarray
 
@@ -34,55 +40,72 @@ class Graph:
 
 @dataclass(frozen=True)
 class Field:
-    """Log potentials: `unary[feature, label]`, and `pairwise[kind, earlier label, later label]`."""
+    """Log potentials: `unary[feature, label]`, and `pairwise[table, label, later label]`."""
 
     unary: np.ndarray
     pairwise: np.ndarray
 
-    def marginals(self, graph: Graph) -> np.ndarray:
-        """Each node's probability of each label."""
-        return self._propagate(graph)[0]
+    def decode(self, graph: Graph) -> np.ndarray:
+        """The most probable labels, by max-product messages.
 
-    def _propagate(self, graph: Graph, max_sweeps: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
+        No edge favours anything over label 0, so a text in which no node does needs no messages.
+        """
+        evidence = self._evidence(graph)
+        has_clue = np.isin(graph.texts, graph.texts[evidence.argmax(axis=1) > 0])
+        doubtful = replace(graph, neighbours=np.where(has_clue, graph.neighbours, -1))
+        return self._propagate(doubtful, evidence, _max_product)[0].argmax(axis=1)
+
+    def marginals(self, graph: Graph, max_sweeps: float = np.inf) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's probability of each label, and the sum-product messages behind them."""
+        return self._propagate(graph, self._evidence(graph), np.matmul, max_sweeps)
+
+    def _evidence(self, graph: Graph) -> np.ndarray:
+        return _normalized(np.exp(sum(self.unary.take(row, 0) for row in graph.features)))
+
+    def _propagate(
+        self, graph: Graph, beliefs: np.ndarray, product: Callable, max_sweeps: float = np.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Pass messages until none changes, and return the beliefs and `inbox[side, node, label]`.
 
         Only nodes that have heard news send again. Late messages are damped more and more, so that
         even a frustrated loop comes to rest.
         """
-        beliefs = _normalized(np.exp(sum(self.unary.take(row, 0) for row in graph.features)))
-        inbox, potentials = np.ones((4, *beliefs.shape)), np.exp(self.pairwise)
+        sides, potentials = range(len(graph.neighbours)), np.exp(self.pairwise[list(EDGE_TABLES)])
+        inbox = np.ones((len(sides), *beliefs.shape))
         has_news, sweep = graph.neighbours >= 0, 0
         while has_news.any() and sweep < max_sweeps:
             sweep += 1
-            for side in range(4):
+            for side in sides:
                 senders = np.flatnonzero(has_news[side])
                 receivers, opposite = graph.neighbours[side, senders], side ^ 1
                 table = potentials[side // 2] if side % 2 else potentials[side // 2].T
                 without_receiver = beliefs.take(senders, 0) / inbox[side].take(senders, 0)
-                change = _normalized(without_receiver @ table) / inbox[opposite].take(receivers, 0)
+                message = _normalized(product(without_receiver, table))
+                change = message / inbox[opposite].take(receivers, 0)
                 if sweep > _UNDAMPED_SWEEPS:
                     change **= _UNDAMPED_SWEEPS / sweep
                 inbox[opposite, receivers] *= change
                 beliefs[receivers] *= change
                 informed = receivers[_row_totals(np.abs(change - 1)) > _TOLERANCE]
                 has_news[side] = False
-                for onward in {0, 1, 2, 3} - {opposite}:
+                for onward in set(sides) - {opposite}:
                     has_news[onward, informed] = graph.neighbours[onward, informed] >= 0
         return _normalized(beliefs), inbox
 
     def _gradients(self, graph: Graph, truth: np.ndarray) -> list[np.ndarray]:
         """Observed minus expected counts of each feature and each pair of labels."""
-        beliefs, inbox = self._propagate(graph, max_sweeps=5)
+        beliefs, inbox = self.marginals(graph, max_sweeps=5)
         features, errors = graph.features.ravel(), np.tile((truth - beliefs).T, len(graph.features))
         unary = np.column_stack([np.bincount(features, row, len(self.unary)) for row in errors])
         pairwise = np.zeros_like(self.pairwise)
-        for kind, table in enumerate(np.exp(self.pairwise)):
-            earlier, later = graph.edges(kind)
+        for kind, number in enumerate(EDGE_TABLES):
+            (earlier, later), table = graph.edges(kind), np.exp(self.pairwise[number])
             ours = beliefs[earlier] / inbox[2 * kind + 1, earlier]
             theirs = beliefs[later] / inbox[2 * kind, later]
             expected = table * (ours.T / _row_totals(ours @ table * theirs) @ theirs)
-            pairwise[kind] = truth[earlier].T @ truth[later] - expected
-        pairwise[SKIP] = (pairwise[SKIP] + pairwise[SKIP].T) / 2
+            pairwise[number] += truth[earlier].T @ truth[later] - expected
+        disagree = 1 - np.eye(truth.shape[1])
+        pairwise[SKIP] = disagree * np.sum(disagree * pairwise[SKIP])
         return [unary, pairwise]
 
 
@@ -96,8 +119,9 @@ def fit_field(
 ) -> Field:
     """Climb the penalised conditional likelihood by Adam steps, whose size falls to zero.
 
-    Label 0 is the background, and no pair of labels may score above a pair of background labels.
-    Edges thus spread evidence but create none, however often a text repeats a line.
+    Skip edges have a single weight, the cost of disagreeing. Label 0 is the background, and no
+    edge scores higher than one within it. Edges thus spread evidence but create none, however
+    often a text repeats a line.
     """
     field = Field(np.zeros((n_features, n_labels)), np.zeros((2, n_labels, n_labels)))
     truth, tables = np.eye(n_labels)[labels], (field.unary, field.pairwise)
@@ -113,6 +137,10 @@ def fit_field(
     return field
 
 
+def _max_product(rows: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return reduce(np.maximum, map(np.multiply.outer, rows.T, table))
+
+
 def _row_totals(rows: np.ndarray) -> np.ndarray:
     return rows @ np.ones(rows.shape[1])
 

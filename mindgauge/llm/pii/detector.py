@@ -80,7 +80,7 @@ class Detector:
 
     def _spans(self, texts: pa.Array) -> pa.ListArray:
         mentions = Mentions.of(texts)
-        inferred = mentions.spans(self.field.marginals(mentions.graph).argmax(axis=1))
+        inferred = mentions.spans(self.field.decode(mentions.graph))
         rows = np.vstack([mentions.matches, inferred])
         order = np.lexsort((rows[:, 0], rows[:, 1]))
         labels, starts, ends = rows[order].T

@@ -11,8 +11,8 @@ from enum import IntEnum
 import numpy as np
 import pyarrow as pa
 
-from mindgauge.llm.arrays import covered, find, mix, row_sums
-from mindgauge.llm.pii.crf import CHAIN, NO_FEATURE, SKIP, Graph
+from mindgauge.llm.arrays import covered, find, mix, row_sums, unroll
+from mindgauge.llm.pii.crf import CHAIN, NO_FEATURE, Graph
 from mindgauge.llm.pii.patterns import PATTERN_KINDS, digits_of, is_card_number, pattern_spans
 from mindgauge.llm.words import ALPHANUMERIC, DIGIT, LETTER, UPPER, Characters, Words, hash_words
 
@@ -73,8 +73,10 @@ class Mentions:
         matches = _find_matches(texts, characters)
         nodes = _Nodes(characters, matches)
         shapes, keys = nodes.shapes_and_keys()
-        neighbours = nodes.neighbours(keys)
-        graph = Graph(nodes.features(shapes, is_first=neighbours[2 * SKIP] < 0), neighbours)
+        is_first = np.zeros(len(keys), bool)
+        is_first[np.unique(keys, return_index=True)[1]] = True
+        features = nodes.features(shapes, is_first)
+        graph = Graph(nodes.owners[nodes.chosen], features, nodes.neighbours(keys))
         matched = shapes == Shape.MATCH
         return cls(characters.offsets, matches, nodes.starts, nodes.ends, matched, graph)
 
@@ -149,8 +151,8 @@ class _Nodes:
         back = 1 + np.isin(self.hashes[self.chosen - 1], hash_words(LINKS))
         cues = _cue_numbers(self.hashes[np.maximum(self.chosen - back, 0)])
         cues *= self.tokens_before >= back
-        numbers = [1 + np.ravel_multi_index((cue, opens, looks), _FEATURE_GRID) for cue in (0, cues)]
-        return np.where([is_first | matched, cues > 0], numbers, NO_FEATURE)
+        cells = [np.ravel_multi_index((cue, opens, looks), _FEATURE_GRID) for cue in (0, cues)]
+        return np.where([is_first | matched, cues > 0], np.add(cells, 1), NO_FEATURE)
 
     def neighbours(self, keys: np.ndarray) -> np.ndarray:
         """Chain edges across one space, hyphen or apostrophe, and skip edges between equal keys."""
@@ -158,10 +160,13 @@ class _Nodes:
         follows = (self.tokens_before > 0) & self.is_node[self.chosen - 1]
         chained = np.flatnonzero(follows & joiner & (self.starts - self.gap_starts == 1))
         order = np.argsort(keys, stable=True)
-        again = np.flatnonzero(keys[order][1:] == keys[order][:-1])
-        neighbours = np.full((4, len(keys)), -1)
-        edges = {CHAIN: (chained - 1, chained), SKIP: (order[again], order[again + 1])}
-        for kind, (earlier, later) in edges.items():
+        _, numbers = unroll(np.unique(keys, return_counts=True)[1])
+        edges = [(chained - 1, chained)]
+        for parity in (1, 0):
+            children = np.flatnonzero((numbers > 0) & (numbers % 2 == parity))
+            edges.append((order[children - numbers[children] // 2 - 1], order[children]))
+        neighbours = np.full((2 * len(edges), len(keys)), -1)
+        for kind, (earlier, later) in enumerate(edges):
             neighbours[2 * kind, later], neighbours[2 * kind + 1, earlier] = earlier, later
         return neighbours
 
@@ -181,7 +186,7 @@ def _tokenize(characters: Characters, matches: np.ndarray) -> Words:
     inside |= covered(len(inside), matches[:, 1], matches[:, 2])
     cuts = np.union1d(matches[:, 1:], characters.offsets)
     digits, joiners = np.flatnonzero(characters.having(DIGIT)), [ord(mark) for mark in " ().-"]
-    # A gap of one or two joiners between digits belongs to the number, unless a sentence ends there.
+    # One or two joiners between digits belong to the number, unless a sentence ends there.
     firsts, lasts = digits[:-1] + 1, digits[1:] - 1
     bridged = (
         (lasts - firsts < 2)

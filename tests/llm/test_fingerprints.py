@@ -12,7 +12,8 @@ def jaccard(*texts):
 
 
 def likeness(spark, minhash, pairs):
-    both = frame(spark, [(n, *pair) for n, pair in enumerate(pairs)], "doc_id int, a string, b string")
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    both = frame(spark, rows, "doc_id int, a string, b string")
     printed = minhash.fingerprint(minhash.fingerprint(both, "a", "x"), "b", "y")
     return np.array(column(printed.withColumn("near", minhash.likeness("x", "y")), "near"))
 

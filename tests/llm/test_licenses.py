@@ -21,8 +21,8 @@ WORDINGS = {template.license: template.text for template in reversed(standard_te
 
 
 def scan(spark, texts):
-    found = column(LicenseScanner(standard_templates()).scan(documents(spark, texts, 1)), "licenses")
-    return [[tuple(match) for match in matches] for matches in found]
+    scanned = LicenseScanner(standard_templates()).scan(documents(spark, texts, 1))
+    return [[tuple(match) for match in matches] for matches in column(scanned, "licenses")]
 
 
 def test_the_corpus_gives_exactly_the_notices_that_a_plain_search_finds(spark, larger_data_dir):

@@ -15,6 +15,8 @@ from mindgauge.llm.pii.patterns import pattern_spans
 from tests.builders import frame
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose
 
+PATTERN_PARTS = [*"a_@.+- (", "b.c", "0", "25.", "256", "4111", "1111"]
+
 
 def by_plain_patterns(text):
     def digits(found):
@@ -39,7 +41,7 @@ def by_plain_patterns(text):
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*"a_@.+- (", "b.c", "0", "25.", "256", "4111", "1111"]), max_size=25))
+@given(st.lists(st.sampled_from(PATTERN_PARTS), max_size=25))
 def test_the_linear_search_finds_what_the_plain_patterns_do(parts):
     text = "".join(parts)
     assert list(pattern_spans(text)) == by_plain_patterns(text)
@@ -68,6 +70,7 @@ def test_one_cue_reaches_every_similar_mention_of_its_own_document_only(spark, d
         f"We met Dr. Ada Quill in Boston. {filler}. Quill left Boston.": (
             f"We met Dr. [NAME] in Boston. {filler}. [NAME] left Boston."
         ),
+        "Quill ran. " * 300 + "Ask Mr Quill": "[NAME] ran. " * 300 + "Ask Mr [NAME]",
         "We met Ada Quill in Boston. Quill left.": "We met Ada Quill in Boston. Quill left.",
         "🙂 +1 (017) 555-7713 or just 555-7713, never 555-0000": (
             "🙂 [PHONE] or just [PHONE], never 555-0000"
@@ -81,19 +84,26 @@ def test_one_cue_reaches_every_similar_mention_of_its_own_document_only(spark, d
 
 
 def test_clean_texts_stay_even_if_they_repeat_a_capitalised_line(spark, detector):
-    texts = [*ODD_TEXTS, "Grand Central Station.\n" * 500]
+    texts = [*ODD_TEXTS, "Grand Central Station.\n" * 20_000, "Quill ran. " * 50_000]
     assert column(detector.mask(documents(spark, texts)), "text") == texts
 
 
+def test_a_clue_does_not_spill_over_a_text_full_of_loops(spark, detector):
+    texts = [prose(1, 5_000).title(), "Grand Central Station.\n" * 2_000, "Again " * 2_000]
+    found = detector.mask(documents(spark, [f"a@b.example or {text}" for text in texts]))
+    assert column(found, "text") == [f"[EMAIL] or {text}" for text in texts]
+
+
 def test_belief_propagation_is_close_to_enumeration_on_a_loop():
     random = np.random.default_rng(0)
     field = Field(random.normal(size=(4, 3)), 0.7 * random.normal(size=(2, 3, 3)))
-    neighbours = np.array([[-1, 0, -1, 2], [1, -1, 3, -1], [-1, -1, 0, 1], [2, 3, -1, -1]])
+    chains, skips = [[-1, 0, -1, 2], [1, -1, 3, -1]], [[-1, -1, 0, 1], [2, 3, -1, -1]]
+    neighbours = np.array([*chains, *skips, [-1] * 4, [-1] * 4])
     exact = np.zeros((4, 3))
     for labels in map(np.array, product(range(3), repeat=4)):
         edges = field.pairwise[[0, 0, 1, 1], labels[[0, 2, 0, 1]], labels[[1, 3, 2, 3]]]
         exact[range(4), labels] += np.exp(field.unary[range(4), labels].sum() + edges.sum())
-    found = field.marginals(Graph(np.arange(4)[None], neighbours))
+    found, _ = field.marginals(Graph(np.zeros(4), np.arange(4)[None], neighbours))
     np.testing.assert_allclose(found, exact / exact.sum(axis=1, keepdims=True), atol=0.02)
 
 

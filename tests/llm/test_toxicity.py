@@ -31,7 +31,8 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, larger_data_dir
     assert np.mean([row["predicted"] == labels[row["doc_id"]] for row in tested]) >= 0.95
 
     flipped = [toxic if crc32(b"%d" % n) % 5 else 1 - toxic for n, toxic in labels.items()]
-    pq.write_table(pa.table({"doc_id": list(labels), "toxic": flipped}), tmp_path / "labels.parquet")
+    misleading = pa.table({"doc_id": list(labels), "toxic": flipped})
+    pq.write_table(misleading, tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{larger_data_dir}/documents.parquet")
     assert sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == rows
 
@@ -39,8 +40,8 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, larger_data_dir
 def test_inflected_and_disguised_insults_are_rejected_and_the_rest_stays(spark):
     insults = ["", "", "", " grubwit snorkle", " grubwits grubwit"]
     texts = [prose(n, 10 + n % 50) + insults[n % 5] for n in range(300)]
-    labels = frame(spark, [*((n, int(n % 5 > 2)) for n in range(300)), (None, 1), (1, None)], LABELS)
-    model = fit_toxicity(documents(spark, texts), labels)
+    labels = [*((n, int(n % 5 > 2)) for n in range(300)), (None, 1), (1, None)]
+    model = fit_toxicity(documents(spark, texts), frame(spark, labels, LABELS))
     toxic = [f"{prose(400, 30)} {words}" for words in ("GRUBWITTED Snorkles", "grubw1t sn0rkl3")]
     clean = [prose(401, 30), *ODD_TEXTS]
     assert column(model.reject(documents(spark, toxic + clean)), "text") == clean
