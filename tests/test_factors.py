@@ -237,7 +237,7 @@ def test_a_kernel_that_runs_out_of_steps_says_so(monkeypatch):
     monkeypatch.setattr(iteration, "MAX_STEPS", 1)
     r = with_unit_diagonal(PATTERN @ FACTOR_R @ PATTERN.T)
     for fit in (
-        lambda: factoring.minimum_residual(r, 3),
+        lambda: factoring.minimum_residual(r, 2),
         lambda: factoring.oblimin(PATTERN + 0.1),
         lambda: factoring.second_order_loadings(FACTOR_R),
         lambda: scaling.scale(np.sqrt(1 - r), 2, spline=True),

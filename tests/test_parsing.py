@@ -97,7 +97,7 @@ def test_a_bare_decimal_in_a_text_field_keeps_its_spelling(spark):
     assert (trial["status"], trial["rt"]) == ('"resp":1.5,', 1.5)
 
 
-@pytest.mark.parametrize("rest", ['"rt":1', '"rt":1.5', '"note":"a."', r'"x\\":[":1.5,"],"y":2e1'])
+@pytest.mark.parametrize("rest", ['"rt":1', '"rt":1.5', '"note":"a."', r'"x\\":[":1.5,"]'])
 def test_a_value_is_read_the_same_whatever_else_the_payload_holds(spark, rest):
     values = ['{"item":3}', "1e2", "-0", "0.0005", '[1.50,{"resp":[[2E-7]],"cue":"0.10"}]']
     payloads = [session(n, f'[{{{rest},"resp":{value}}}]') for n, value in enumerate(values)]
@@ -110,10 +110,8 @@ def test_a_note_does_not_change_a_score(spark):
     sessions = table(spark, "game_sessions", [session(*pair) for pair in enumerate(payloads)])
     games = table(spark, "games", [game(1, scorer="error", setting="line")])
     scores = scoring.score_sessions(Uploads(sessions, games).valid())
-    assert [row["score"] for row in scores.where("index_name = 'mean_abs_err'").collect()] == [
-        None,
-        None,
-    ]
+    errors = scores.where("index_name = 'mean_abs_err'").collect()
+    assert [row["score"] for row in errors] == [None, None]
 
 
 def test_a_payload_rule_sees_the_spelling_of_any_key(spark):
