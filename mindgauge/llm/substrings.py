@@ -25,7 +25,6 @@ from mindgauge.llm import arrays
 from mindgauge.llm.blocks import add_columns, text_blocks, unused_name, whole_text
 from mindgauge.llm.tables import one_row_per_id, shuffle_partitions, stash_and_release
 from mindgauge.llm.words import Words
-from mindgauge.operators.bounded import broadcast_if_small
 
 _BLOCK_BYTES = 2 * 2**20
 _TEXT_BYTES_PER_BUCKET = 4 * 2**20
@@ -61,7 +60,7 @@ class RepeatFinder:
         docs = one_row_per_id(docs, "doc_id", "text")
         owner, spans = unused_name(), unused_name()
         cuts = self.repeated_paths(docs).groupBy(F.col("doc_id").alias(owner))
-        cuts = broadcast_if_small(cuts.agg(F.collect_list(F.struct("start", "stop")).alias(spans)))
+        cuts = cuts.agg(F.collect_list(F.struct("start", "stop")).alias(spans))
         marked = docs.join(cuts, F.col("doc_id") == F.col(owner), "left")
         source = F.struct(whole_text().alias("text"), spans, F.isnull("text").alias("is_null"))
         fields = "text string" + ", n_words bigint, n_removed bigint" * with_counts
@@ -91,7 +90,7 @@ class RepeatFinder:
             return verified
         # A collision can hide a true source, so these documents' windows are looked up again.
         retry = replace(self, hash_bits=64, seed=self.seed + 1)
-        doubted = retry._window_filter(docs.join(broadcast_if_small(refuted), "doc_id", "semi"))
+        doubted = retry._window_filter(docs.join(refuted, "doc_id", "left_semi"))
         return verified.union(retry._verified_paths(docs, buckets, doubted))
 
     def _window_filter(self, docs: DataFrame) -> np.ndarray:
@@ -220,11 +219,8 @@ def _verify(paths: DataFrame, docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "part")
         .agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     )
-    digests = stash_and_release(
-        docs.join(broadcast_if_small(requests), "doc_id").mapInArrow(
-            _digest_spans, "doc_id bigint, start bigint, stop bigint, digest binary"
-        )
-    )
+    schema = "doc_id bigint, start bigint, stop bigint, digest binary"
+    digests = stash_and_release(docs.join(requests, "doc_id").mapInArrow(_digest_spans, schema))
     checked = paths
     for side, coordinates in {"own": own, "source": source}.items():
         names = [f"{side}_{name}" for name in ("doc", "start", "stop", "digest")]
