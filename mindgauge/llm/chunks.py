@@ -1,8 +1,8 @@
 """Tokenizes each different chunk of text once per task.
 
-A chunk is a run of white space and the run of other characters after it. The split pattern of
-byte-level BPE neither matches nor looks across the end of a chunk, so the ids of a text are those
-of its chunks. Most chunks are repeats, which then cost one hash lookup.
+A text is cut before each run of white space, and between an ASCII letter and a comma or full stop.
+The split pattern of byte-level BPE neither matches nor looks across such a cut, so the ids of a
+text are those of its chunks. Most chunks are repeats, which then cost one hash lookup.
 """
 
 from collections.abc import Callable
@@ -11,10 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from mindgauge.llm.arrays import bytes_of, concatenate_lists, strings_of
+from mindgauge.llm.arrays import bytes_of, concatenate_lists, lists_of, offsets_of, strings_of
 from mindgauge.llm.words import is_ascii_space
 
-CHUNKED_BLOCK_SIZE = 4 * 2**20
+CHUNKED_BLOCK_SIZE = 2 * 2**20
+_CHUNKS_PER_RUN = 256
 
 # The last byte but one in the UTF-8 form of every white space character outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -62,12 +63,42 @@ def by_chunk(encode_chunks: Encoder) -> Encoder:
     return encode
 
 
+def in_long_runs(encode_texts: Encoder, token_bytes: np.ndarray) -> Encoder:
+    """An encoder of chunks that hands them on in long strings, as a call costs more than a word.
+
+    Chunks are joined only where they would be cut again, and `token_bytes`, the length of each
+    token, tells afterwards where each chunk's ids begin.
+    """
+
+    def encode(chunks: pa.Array) -> pa.ListArray:
+        data, offsets = bytes_of(chunks)
+        starts_run = ~_may_cut(data)[offsets] | (np.arange(len(offsets)) % _CHUNKS_PER_RUN == 0)
+        ids = encode_texts(strings_of(data, offsets[starts_run])).flatten()
+        return lists_of(ids, offsets_of(token_bytes[ids.to_numpy()]).searchsorted(offsets))
+
+    return encode
+
+
+def is_one_chunk(text: str) -> bool:
+    """Whether no cut falls inside this text."""
+    return not _may_cut(np.frombuffer(text.encode(), np.uint8)).any()
+
+
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, text_offsets = bytes_of(texts)
-    space = is_ascii_space(data)
-    cuts = np.flatnonzero(space[1:] & ~space[:-1]) + 1
-    maybe_in_space = (data[cuts - 1] >= 0x80) & np.isin(data[cuts - 2], _WIDE_SPACE_BYTES)
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[cuts[~maybe_in_space]] = is_bound[text_offsets] = True
+    is_bound = _may_cut(data)
+    is_bound[text_offsets] = True
     bounds = np.flatnonzero(is_bound)
     return strings_of(data, bounds), np.searchsorted(bounds, text_offsets)
+
+
+def _may_cut(data: np.ndarray) -> np.ndarray:
+    """For each offset into the bytes, whether a chunk may end there; the two ends are False."""
+    may_cut = np.zeros(len(data) + 1, bool)
+    lower, following = data[:-1] | 0x20, data[1:]
+    is_letter = (lower >= ord("a")) & (lower <= ord("z"))
+    may_cut[1:-1] = is_letter & ((following == ord(",")) | (following == ord(".")))
+    space = is_ascii_space(data)
+    runs = np.flatnonzero(space[1:] & ~space[:-1]) + 1
+    may_cut[runs] = (data[runs - 1] < 0x80) | ~np.isin(data[runs - 2], _WIDE_SPACE_BYTES)
+    return may_cut

@@ -11,18 +11,21 @@ from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from mindgauge.llm.arrays import list_offsets, strings_of
 from mindgauge.llm.bin_packing import Bins, plan_bins
 from mindgauge.llm.blocks import add_columns_per_task, block_slices
-from mindgauge.llm.chunks import CHUNKED_BLOCK_SIZE, by_chunk
+from mindgauge.llm.chunks import CHUNKED_BLOCK_SIZE, by_chunk, in_long_runs, is_one_chunk
 from mindgauge.sources.scratch import stash
 
 _ID_BYTES = 4
+_BYTES_PER_CALL = 2**15
 _SLOT_COLUMNS = ["length", "first_number", "numbers", "first_sequence", "per_bin", "first_offset"]
 
 
@@ -34,7 +37,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     gives one row, and other columns pass through unless they are named `ids`.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    chunkwise = _splits_at_chunks(json.loads(definition))
+    token_bytes = _token_bytes(json.loads(definition))
 
     def start_task():
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -47,9 +50,11 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
             return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
 
         def encode(strings: pa.Array) -> pa.ListArray:
-            return pa.concat_arrays([encode_part(strings[rows]) for rows in block_slices(strings)])
+            parts = block_slices(strings, _BYTES_PER_CALL)
+            return pa.concat_arrays([encode_part(strings[rows]) for rows in parts])
 
-        encode_texts = by_chunk(encode) if chunkwise else encode
+        chunkwise = token_bytes is not None
+        encode_texts = by_chunk(in_long_runs(encode, token_bytes)) if chunkwise else encode
         return lambda texts: [_as_bytes(encode_texts(texts))]
 
     encoded = add_columns_per_task(docs, "ids binary", start_task, block_size=CHUNKED_BLOCK_SIZE)
@@ -89,8 +94,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = dict(counts.groupBy("length").sum("count").limit(capacity + 1).collect())
     if not histogram.keys() <= set(range(1, capacity + 1)):
         raise ValueError(f"every length must be from 1 to {capacity}")
-    schema = ", ".join(f"{name} bigint" for name in _SLOT_COLUMNS)
-    slots = pieces.sparkSession.createDataFrame(_slots(plan_bins(histogram, capacity)), schema)
+    slots = np.fromiter(_slots(plan_bins(histogram, capacity)), (np.int64, len(_SLOT_COLUMNS)))
+    slots = pieces.sparkSession.createDataFrame(pa.table(list(slots.T), _SLOT_COLUMNS))
 
     through = F.sum("count").over(Window.partitionBy("length").orderBy("stripe"))
     earlier = counts.select("length", "stripe", (through - F.col("count")).alias("earlier"))
@@ -136,19 +141,25 @@ def _slots(plan: list[Bins]) -> Iterator[tuple[int, ...]]:
         first_sequence += bins.count
 
 
-def _splits_at_chunks(definition: dict) -> bool:
-    """Whether a tokenizer is plain byte-level BPE, whose tokens never cross the end of a chunk."""
-    splitter = definition["pre_tokenizer"] or {}
-    return (
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """Each token's length by id, if this is plain byte-level BPE, which can go chunk by chunk."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    added = definition["added_tokens"]
+    is_plain = (
         definition["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
+        and (splitter.get("type"), model.get("type", "BPE")) == ("ByteLevel", "BPE")
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in definition["added_tokens"]
-        )
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word"))
+        and all(is_one_chunk(token["content"]) for token in added)
     )
+    if not is_plain:
+        return None
+    sizes = {number: len(token) for token, number in model["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
 
 
 def _as_bytes(ids: pa.ListArray) -> pa.Array:

@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -48,6 +49,13 @@ def test_odd_and_repeated_rows_are_all_placed(spark, tokenizer_path):
     assert_packed(rows, zip(ids, plain_ids(tokenizer_path, texts)), 16)
 
 
+def test_chunks_get_the_same_ids_in_long_runs_as_in_their_texts(spark, tokenizer_path):
+    draw, parts = random.Random(0), [*"  \n\t\u00a0\u2003'sé中1.,’", "ab", "<|endoftext|>"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(3_000)]
+    found = column(packing.tokenize(documents(spark, texts, 1), tokenizer_path, 2), "ids")
+    assert found == [ids.tobytes() for ids in plain_ids(tokenizer_path, texts)]
+
+
 def test_other_kinds_of_tokenizer_see_whole_texts(spark):
     path = tokenizer_file("word_bpe_49k.json")
     found = column(packing.tokenize(documents(spark, ODD_TEXTS, 1), path, 2), "ids")
