@@ -21,6 +21,28 @@ from mindgauge.llm.toxicity.model import THRESHOLD, fit_toxicity
 RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
+# The result of `repeated_passages`, stated a second time for DuckDB.
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+  SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+  FROM documents),
+words AS (
+  SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),
+windows AS (
+  SELECT *, list(word) OVER (in_order ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS ahead
+  FROM words WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)),
+judged AS (
+  SELECT *, len(ahead) = 13 AND min(doc_id) OVER (PARTITION BY ahead) < doc_id AS repeats
+  FROM windows),
+marked AS (
+  SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
+  FROM judged)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+  sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, with digests that show that nothing was lost."""

@@ -1,9 +1,12 @@
 import random
 from hashlib import sha256
 
+import duckdb
+
 from mindgauge.llm import queries, substrings
 from mindgauge.llm.substrings import RepeatFinder
 from tests.builders import frame
+from tests.compare import assert_same_rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, column, documents
 
 
@@ -30,6 +33,13 @@ def assert_equals_brute_force(spark, finder, texts):
     assert [text.encode().split() for text in found] == expected
 
 
+def test_the_query_matches_its_sql(spark, data_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(queries.REPEATED_PASSAGES_SQL).fetchall()
+    assert_same_rows(queries.repeated_passages(spark, data_dir).collect(), expected)
+
+
 def test_a_corpus_with_odd_texts_equals_brute_force(spark, texts, tmp_path):
     corpus = [*texts, *ODD_TEXTS, *ODD_TEXTS, "\n".join(texts)]
     documents(spark, corpus).write.parquet(f"{tmp_path}/documents.parquet")
