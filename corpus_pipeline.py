@@ -5,6 +5,7 @@ All but the last return the columns that they were given, with `n_chars` kept tr
 stays null and counts as empty, and an empty table stays empty.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from mindgauge.llm.simhash import SimHash
 from mindgauge.llm.substrings import RepeatFinder
 from mindgauge.llm.tables import held_out, read_documents, read_table, tokenizer_file
 from mindgauge.llm.toxicity.model import fit_toxicity
+from mindgauge.session import build_session
 from mindgauge.sources.stages import StageStore
 
 
@@ -73,3 +75,11 @@ def _recount(docs: DataFrame) -> DataFrame:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with documents and labels")
+    parser.add_argument("--out", required=True, help="folder for the stages; a rerun resumes")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data, args.out)
