@@ -15,7 +15,7 @@ RECOMMENDED_SETTINGS = {
     # Jobs make many similar passes, which can share their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # Streams remember every id that they have seen, which outgrows the executors' heaps.
+    # A stream's state has a row per user, which outgrows the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
