@@ -1,5 +1,7 @@
 """Least-squares factors of a correlation matrix, and their oblique rotation."""
 
+from collections import deque
+
 import numpy as np
 
 from mindgauge.kernels.iteration import until_converged
@@ -20,11 +22,18 @@ def minimum_residual(r: np.ndarray, k: int, starts: int = 1) -> np.ndarray:
 
 
 def oblimin(loadings: np.ndarray, starts: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    """Pattern loadings and factor correlations after direct oblimin with gamma 0."""
-    k = loadings.shape[1]
-    random = np.random.default_rng(0).normal(size=(starts - 1, k, k))
-    axes = _best([_rotate(loadings, start) for start in (np.eye(k), *np.linalg.qr(random).Q)])
-    return loadings @ np.linalg.inv(axes).T, axes.T @ axes
+    """Pattern loadings and factor correlations after direct oblimin with gamma 0.
+
+    A factor without loadings stays apart, as the criterion has no minimum with it.
+    """
+    pattern, factor_r = loadings.copy(), np.eye(loadings.shape[1])
+    used = np.flatnonzero(np.linalg.norm(loadings, axis=0) > 1e-3)
+    random = np.random.default_rng(0).normal(size=(starts - 1, len(used), len(used)))
+    guesses = np.eye(len(used)), *np.linalg.qr(random).Q
+    axes = _best([_rotate(loadings[:, used], guess) for guess in guesses])
+    pattern[:, used] = loadings[:, used] @ np.linalg.inv(axes).T
+    factor_r[np.ix_(used, used)] = axes.T @ axes
+    return pattern, factor_r
 
 
 def in_standard_order(pattern: np.ndarray, factor_r: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +102,10 @@ def _fit_uniquenesses(r: np.ndarray, k: int, uniqueness: np.ndarray) -> tuple[fl
 
 
 def _rotate(loadings: np.ndarray, axes: np.ndarray) -> tuple[float, np.ndarray]:
-    """Gradient projection (Jennrich, 2002) of the quartimin criterion over unit-length axes."""
+    """Gradient projection (Jennrich, 2002) of the quartimin criterion over unit-length axes.
+
+    Spectral step lengths (Birgin, Martínez and Raydan, 2000) keep weak factors from slowing it.
+    """
 
     def criterion(candidate):
         inverse = np.linalg.inv(candidate)
@@ -105,7 +117,7 @@ def _rotate(loadings: np.ndarray, axes: np.ndarray) -> tuple[float, np.ndarray]:
         return np.sum(squares * elsewhere) / 4, tangent
 
     value, slope = criterion(axes)
-    step = 1.0
+    step, recent = 1.0, deque([value], maxlen=10)
     for _ in until_converged("the rotation"):
         steepness = np.sum(slope**2)
         if steepness < 1e-13 or step < 1e-12:
@@ -113,9 +125,11 @@ def _rotate(loadings: np.ndarray, axes: np.ndarray) -> tuple[float, np.ndarray]:
         trial = axes - step * slope
         trial /= np.linalg.norm(trial, axis=0)
         trial_value, trial_slope = criterion(trial)
-        if trial_value < value - step * steepness / 2:
+        if trial_value < max(recent) - 1e-4 * step * steepness:
+            bend = np.sum((trial - axes) * (trial_slope - slope))
+            step = np.sum((trial - axes) ** 2) / bend if bend > 0 else 2 * step
             axes, value, slope = trial, trial_value, trial_slope
-            step *= 2
+            recent.append(value)
         else:
             step /= 2
     return value, axes

@@ -246,6 +246,14 @@ def test_a_kernel_that_runs_out_of_steps_says_so(monkeypatch):
             fit()
 
 
+@pytest.mark.parametrize("n_cases", [4, 8])
+def test_factors_beyond_the_rank_of_a_matrix_stay_empty(n_cases):
+    r = np.corrcoef(np.random.default_rng(0).normal(size=(22, n_cases)))
+    pattern, factor_r = factoring.oblimin(factoring.minimum_residual(r, 9), starts=3)
+    assert pattern.any(axis=0).sum() == n_cases - 1
+    np.testing.assert_allclose(pattern @ factor_r @ pattern.T, r, atol=0.01)
+
+
 def test_the_variable_with_most_undefined_correlations_goes_first(spark):
     kept = factors.screen_by_overlap(correlations(spark, MATRICES), COHORT).toPandas()
     variables = kept.groupby("cohort")["variable_x"].agg(set)
