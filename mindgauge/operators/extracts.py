@@ -25,21 +25,21 @@ def extract_sessions(tables: Tables, cohorts: Sequence[Cohort]) -> DataFrame:
     Payloads are shuffled once, and the result is laid out for being stored by game.
     """
     uploads, members = tables["game_sessions"], Members(_members(tables, cohorts))
-    shards = GameShards(uploads)
+    shards = GameShards(uploads, alike=["user_id", "game_time", "game_duration"])
     sifted = members.sift(_with_course_and_game(uploads, tables, cohorts))
     sessions = shards.assign(sifted.select("session_id", *_SESSION))
+    thinned = shards.thin_out(sessions, _merge_uploads)
     if members.is_small:
-        gathered = shards.gather(shards.thin_out(sessions))
+        gathered = shards.gather(thinned)
     else:
         # Membership is settled on narrow rows, which then travel to the shards as tickets.
         visit = [*SHARD, "study", "user_id"]
         tickets = members.confirm(sessions.select(visit).distinct(), uploads)
-        both = shards.thin_out(sessions).unionByName(tickets, allowMissingColumns=True)
+        both = thinned.unionByName(tickets, allowMissingColumns=True)
         has_ticket = F.bool_or(F.isnull("session_id")).over(Window.partitionBy(visit))
         gathered = shards.gather(both).withColumn("has_ticket", has_ticket)
         gathered = gathered.where("has_ticket AND session_id IS NOT NULL")
-    merged = gathered.groupBy("shard", *_SESSION).agg(F.min("session_id").alias("session_id"))
-    return merged.select("session_id", *_SESSION)
+    return _merge_uploads(gathered).select("session_id", *_SESSION)
 
 
 def extract_scores(tables: Tables, cohorts: Sequence[Cohort]) -> DataFrame:
@@ -95,6 +95,10 @@ def extract_abilities(tables: Tables) -> DataFrame:
     return tables["platform_scores"].select(taxonomy).distinct()
 
 
+def _merge_uploads(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy("shard", *_SESSION).agg(F.min("session_id").alias("session_id"))
+
+
 def _admitted(tables: Tables, table: str, cohorts: Sequence[Cohort]) -> DataFrame:
     return filter_cohort(tables[table], table, cohorts)
 

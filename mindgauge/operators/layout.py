@@ -1,5 +1,7 @@
 """The one shuffle that raw sessions need on their way to a table that is stored by game."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,30 +14,32 @@ SHARD = ["game_id", "shard"]
 class GameShards:
     """Divides the sessions of the table `scan` into shards of one game and of bounded size.
 
-    Copies and repeated uploads of a session are in the same shard. After `gather`, any grouping
-    that includes the `SHARD` columns therefore needs no further shuffle, and neither does a write
-    by game.
+    Rows that are equal in the columns `alike` are in the same shard. After `gather`, merging such
+    rows by a grouping that includes the `SHARD` columns therefore needs no further shuffle, and
+    neither does a write by game.
     """
 
-    def __init__(self, scan: DataFrame):
+    def __init__(self, scan: DataFrame, alike: Sequence[str]):
         self._scan = scan
+        self._likeness = F.xxhash64(*alike)
         self._large_games = large_groups(scan, ["game_id"])
 
     def assign(self, sessions: DataFrame) -> DataFrame:
         """Add each session's `shard` within its game."""
-        shard = F.pmod(F.hash("user_id", "game_time"), F.coalesce("tasks", F.lit(1)))
+        shard = F.pmod(self._likeness, F.coalesce("tasks", F.lit(1)))
         sized = sessions.join(self._large_games, "game_id", "left")
         return sized.select(*sessions.columns, shard.alias("shard"))
 
-    def thin_out(self, sessions: DataFrame) -> DataFrame:
-        """Merge, on the map side, the copies of any session that has too many for one task."""
+    def thin_out(self, sessions: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply `merge` ahead, on the map side, to rows that are too many alike for one task."""
         if self._large_games.isEmpty():
             return sessions
-        flooded = large_groups(self._scan, ["session_id"])
-        if flooded.isEmpty():
+        floods = large_groups(self._scan.select(self._likeness.alias("flood")), ["flood"])
+        if floods.isEmpty():
             return sessions
-        merged = sessions.join(flooded, "session_id", "left_semi").distinct()
-        return sessions.join(flooded, "session_id", "left_anti").union(merged)
+        is_flood = self._likeness == F.col("flood")
+        merged = merge(sessions.join(floods, is_flood, "left_semi"))
+        return sessions.join(floods, is_flood, "left_anti").unionByName(merged)
 
     def gather(self, assigned: DataFrame) -> DataFrame:
         """Bring each shard into one task."""

@@ -14,10 +14,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Union by column name, with null for absent columns."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
 def union_tagged(frames: Mapping[str, DataFrame], tag: str | None = None) -> DataFrame:
-    """Union by column name, with null for absent columns; `tag` records each row's source."""
+    """Like `union_all`; the column `tag` records each row's source."""
     parts = [df.withColumn(tag, F.lit(label)) if tag else df for label, df in frames.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return union_all(parts)
 
 
 def combine_runs(

@@ -69,8 +69,9 @@ class Uploads:
 
     def routed(self) -> DataFrame:
         """Every session on its shelf, 'valid' or 'quarantine', ready to be stored by game."""
-        shards = GameShards(self._scan)
-        sessions = shards.gather(shards.assign(shards.thin_out(self.sessions))).distinct()
+        shards = GameShards(self._scan, alike=["session_id"])
+        thinned = shards.thin_out(self.sessions, merge=lambda rows: rows.distinct())
+        sessions = shards.gather(shards.assign(thinned)).distinct()
         checked = self._ready_to_check(sessions, parsing.TRIAL_FIELDS)
         return validation.route_sessions(checked, passed="valid")
 

@@ -6,7 +6,7 @@ from mindgauge.operators import cohorts, extracts
 from mindgauge.operators.cohorts import Cohort, Condition
 from mindgauge.plans.cohorts import queries
 from mindgauge.plans.design import DEFAULT, StudyDesign
-from tests.builders import frame, game, session, table
+from tests.builders import frame, game, session, table, write_tables
 from tests.compare import assert_same_rows
 
 
@@ -51,6 +51,20 @@ def test_a_condition_that_could_not_apply_is_refused(arguments):
         Condition(*arguments)
 
 
+def test_a_flood_of_uploads_of_one_session_counts_once(spark, tmp_path, no_broadcasts):
+    flood = [session(100 - n // 2, "[]", project_id=1) for n in range(40)]
+    others = [session(n, "[]", project_id=1, user_id=n, game_duration=n) for n in (1, 2)]
+    data_dir = write_tables(
+        tmp_path,
+        game_sessions=flood + others,
+        participants=[{"user_id": 1, "school": "Velmora"}, {"user_id": 2}],
+        projects=[(1, "Spring", 1, "Battery A")],
+        games=[game(1)],
+    )
+    extract = queries.extract_sessions(spark, data_dir)
+    assert sorted(row["session_id"] for row in extract.collect()) == [1, 81]
+
+
 def test_one_game_of_the_extract_can_be_read_alone(spark, data_dir, tmp_path):
     extract = queries.extract_sessions(spark, data_dir, str(tmp_path))
     study, game_id, count = extract.groupBy("study", "game_id").count().first()
