@@ -185,11 +185,13 @@ def _tokenize(characters: Characters, matches: np.ndarray) -> Words:
     inside = characters.having(ALPHANUMERIC)
     inside |= covered(len(inside), matches[:, 1], matches[:, 2])
     cuts = np.union1d(matches[:, 1:], characters.offsets)
-    digits, joiners = np.flatnonzero(characters.having(DIGIT)), [ord(mark) for mark in " ().-"]
-    # One or two joiners between digits belong to the number, unless a sentence ends there.
-    firsts, lasts = digits[:-1] + 1, digits[1:] - 1
+    runs, joiners = characters.words(characters.having(DIGIT)), [ord(mark) for mark in " ().-"]
+    # One or two joiners between digits belong to the number, unless a sentence ends there or the
+    # digits on one side are enough for a card.
+    firsts, lasts, is_group = runs.ends[:-1], runs.starts[1:] - 1, runs.ends - runs.starts < 12
     bridged = (
         (lasts - firsts < 2)
+        & (is_group[:-1] & is_group[1:])
         & np.isin(characters.folded[firsts], joiners)
         & np.isin(characters.folded[lasts], joiners)
         & ((firsts == lasts) | (characters.folded[firsts] != ord(".")))

@@ -1,7 +1,7 @@
 """Annotated training texts for a corpus that has none, by planting made-up personal data in it.
 
-The corpus supplies what ordinary text looks like. Each planted value is introduced once with a cue
-and may then recur without one, which is what teaches the skip edges. Decoys of the same shapes are
+The corpus supplies what ordinary text looks like. A planted value that needs a cue gets one once,
+and may then recur without it, which is what teaches the skip edges. Decoys of the same shapes are
 planted without a cue, or after one that does not announce them, and are not annotated.
 """
 
@@ -12,9 +12,9 @@ from collections.abc import Iterator
 from mindgauge.llm.pii.mentions import CUES
 from mindgauge.llm.pii.patterns import is_card_number
 
-_ENTITIES_PER_TEXT = 6
+_ENTITIES_PER_TEXT = 8
 _CUED_KINDS = ("name", "phone", "secret", "account")
-_KINDS = ("name", "name", "card", *_CUED_KINDS)
+_KINDS = ("name", "name", "card", "email", "ip", *_CUED_KINDS)
 
 # The text before a mention, the mention itself, and its kind if it is personal data.
 _Mention = tuple[str, str, str | None]
@@ -27,7 +27,9 @@ def plant(text: str) -> tuple[str, list[tuple[str, int, int]]]:
     for kind in draw.choices(_KINDS, k=_ENTITIES_PER_TEXT):
         for mention in (*_entity(kind, draw), *_decoy(kind, draw)):
             place = draw.randint(0, len(pieces))
-            pieces[place:place] = [("and", "", None), mention]
+            # Only a name takes in the capitalised word beside it.
+            spacer = draw.choice(["and", "and" if kind == "name" else "Also"]), "", None
+            pieces[place:place] = [spacer, mention, spacer]
     spans, start = [], 0
     for lead, value, kind in pieces:
         if kind:
@@ -38,7 +40,7 @@ def plant(text: str) -> tuple[str, list[tuple[str, int, int]]]:
 
 def _entity(kind: str, draw: random.Random) -> Iterator[_Mention]:
     full, short = _value(kind, draw)
-    if kind == "card":
+    if kind not in _CUED_KINDS:
         lead = ""
     elif kind == "phone" and draw.random() < 0.4:
         lead, full = "", f"+{draw.randint(1, 99)} {full}"
@@ -53,7 +55,7 @@ def _entity(kind: str, draw: random.Random) -> Iterator[_Mention]:
 
 
 def _decoy(kind: str, draw: random.Random) -> Iterator[_Mention]:
-    if kind == "card":
+    if kind not in _CUED_KINDS:
         numbers = (_digits(draw.choice([2, 4, 13, 16, 22]), draw) for _ in range(100))
         value = next(number for number in numbers if not is_card_number(number))
     else:
@@ -71,6 +73,10 @@ def _value(kind: str, draw: random.Random) -> tuple[str, str]:
     if kind == "name":
         parts = [_pronounceable(draw) for _ in range(draw.choice([1, 2, 2, 3]))]
         return " ".join(parts), draw.choice(parts)
+    if kind == "email":
+        return (address := f"{_pronounceable(draw).lower()}@mail.example"), address
+    if kind == "ip":
+        return (address := f"192.0.2.{draw.randrange(256)}"), address
     if kind == "phone":
         joiner, groups = draw.choice(" -."), [_digits(size, draw) for size in (3, 3, 4)]
         return joiner.join(groups), "-".join(groups[1:])

@@ -78,6 +78,7 @@ def test_one_cue_reaches_every_similar_mention_of_its_own_document_only(spark, d
         "xq7Lm2pz9 leaked, so password: xq7Lm2pz9 and build b7c9d1e2f": (
             "[SECRET] leaked, so password: [SECRET] and build b7c9d1e2f"
         ),
+        "order 123456 4111111111111111 paid": "order 123456 [CARD] paid",
         "4111111111111111@pay.example, not 4111111111111112": "[EMAIL], not 4111111111111112",
     }
     assert column(detector.mask(documents(spark, cases, 1)), "text") == list(cases.values())
