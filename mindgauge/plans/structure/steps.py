@@ -98,44 +98,34 @@ class Structure:
         with store.alongside(
             outlier_counts=screening.outlier_counts,
             descriptives=screening.descriptives,
-            removed_indices=screening.unreliable,
+            removed_indices=self.removed,
             factorability=self.factorability,
             sampling_adequacy=self.adequacy,
             factor_counts=lambda: factors.compare_factor_counts(modelled, COHORT),
         ):
             return self.loadings()
 
+    def removed(self) -> DataFrame:
+        """The series that each modelled cohort does without, and the `reason`."""
+        removed = self._series_by_cohort().where("reason IS NOT NULL")
+        return removed.select(*COHORT, *SERIES, "icc", "reason")
+
     def fates(self) -> DataFrame:
         """What became of each screened series in each model: its `status`, and any `loadings`."""
-        screening, variable = self._screening, [*COHORT, "variable"]
-        series = label_variables(choose_variant(screening.reliability), always_suffix=True)
-        overlaps = self.modelled().groupBy(*COHORT, F.col("variable_x").alias("variable"))
-        rows = self.loadings().select(*variable, "n_factors", "factor", "loading", "communality")
-        rows = nest_rows(rows, [*variable, "n_factors"], "factor", "row")
-        status = (
-            F.when(is_unreliable(screening.design.min_icc), "unreliable")
-            .when(F.isnull("min_pair_n"), "sparse")
-            .when(F.isnull("row"), "skipped")
-            .otherwise("fitted")
-        )
+        row_key = [*COHORT, "variable", "n_factors"]
+        rows = self.loadings().select(*row_key, "factor", "loading", "communality")
+        status = F.coalesce("reason", F.when(F.isnull("row"), "skipped").otherwise("fitted"))
         results = {
             "min_pair_n": F.col("min_pair_n"),
             "loadings": F.col("row.loading"),
             "communality": F.get("row.communality", 0),
         }
+        fitted = [F.when(status == "fitted", value).alias(name) for name, value in results.items()]
         return (
-            series.withColumn("cohort", F.explode(F.lit(_MODELLED_COHORTS)))
+            self._series_by_cohort()
             .withColumn("n_factors", F.explode(F.lit(FACTOR_COUNTS)))
-            .join(overlaps.agg(F.min("n").alias("min_pair_n")), variable, "left")
-            .join(rows, [*variable, "n_factors"], "left")
-            .select(
-                *COHORT,
-                "n_factors",
-                *SERIES,
-                "icc",
-                status.alias("status"),
-                *(F.when(status == "fitted", value).alias(name) for name, value in results.items()),
-            )
+            .join(nest_rows(rows, row_key, "factor", "row"), row_key, "left")
+            .select(*COHORT, "n_factors", *SERIES, "icc", status.alias("status"), *fitted)
         )
 
     def factorability(self) -> DataFrame:
@@ -156,6 +146,17 @@ class Structure:
         ranked = rank_variables(measures, COHORT, F.round(msa, 9), "msa_rank")
         return ranked.withColumn("adequacy", grade)
 
+    def _series_by_cohort(self) -> DataFrame:
+        screening = self._screening
+        series = label_variables(choose_variant(screening.reliability), always_suffix=True)
+        overlaps = self.modelled().groupBy(*COHORT, F.col("variable_x").alias("variable"))
+        reason = F.when(is_unreliable(screening.design.min_icc), "unreliable")
+        return (
+            series.withColumn("cohort", F.explode(F.lit(_MODELLED_COHORTS)))
+            .join(overlaps.agg(F.min("n").alias("min_pair_n")), [*COHORT, "variable"], "left")
+            .withColumn("reason", reason.when(F.isnull("min_pair_n"), "sparse"))
+        )
+
 
 def unscreened_correlations(screening: Screening) -> DataFrame:
     """Everybody's pairwise-complete correlations, with the unreliable series left in."""

@@ -6,7 +6,6 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from mindgauge import cli
 from mindgauge.plans.design import DEFAULT
