@@ -47,6 +47,8 @@ def block_slices(values: pa.Array, size: int = BLOCK_SIZE) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
         yield slice(start, stop)
         start = stop
+    # Workers are reused, and what Arrow's allocator keeps is of no use to NumPy.
+    pa.default_memory_pool().release_unused()
 
 
 def text_blocks(
