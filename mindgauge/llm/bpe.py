@@ -1,7 +1,8 @@
 """Byte-level BPE encoding and decoding, as DuckDB queries inside each Spark partition.
 
 Texts are never shuffled. A task splits its texts into words, and one recursive query contracts all
-words that the task has not met before. The ids equal those of tiktoken's `encode_ordinary`.
+words that the task has not met before. The ids equal those of tiktoken's `encode_ordinary`, except
+for characters so new that only one of the two libraries knows them as letters or digits.
 """
 
 import base64
