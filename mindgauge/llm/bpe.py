@@ -1,13 +1,12 @@
 """Byte-level BPE encoding and decoding, as DuckDB queries inside each Spark partition.
 
 Texts are never shuffled. A task splits its texts into words, and one recursive query contracts all
-words that the task has not met before. The ids equal those of tiktoken's `encode_ordinary`, except
-for characters so new that only one of the two libraries knows them as letters or digits.
+words that the task has not met before. The ids equal those of tiktoken's `encode_ordinary`.
 """
 
 import base64
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 from pathlib import Path
@@ -19,6 +18,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from mindgauge.llm import arrays
 from mindgauge.llm.blocks import add_columns_per_task, block_slices
@@ -141,6 +142,21 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return add_columns_per_task(docs, fields, start_task, block_size=CHUNKED_BLOCK_SIZE)
 
 
+def word_splitter() -> Callable[[str], list[str]]:
+    """A function that gives the matches of `SPLIT_PATTERN` in a text.
+
+    What is a letter or digit depends on an engine's Unicode version. That of `tokenizers` agrees
+    with tiktoken's, so the faster `regex` gets only ASCII texts.
+    """
+    split_ascii = regex.compile(SPLIT_PATTERN).findall
+    split_any = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+
+    def split(text: str) -> list[str]:
+        return split_ascii(text) if text.isascii() else [word for word, _ in split_any(text)]
+
+    return split
+
+
 class Codec:
     """One task's in-memory DuckDB connection, and its memory of the words it has encoded."""
 
@@ -149,7 +165,7 @@ class Codec:
         database.from_arrow(vocabulary.tokens).create("tokens")
         database.from_arrow(vocabulary.merges).create("merges")
         encode_words = Memo(_WordEncoder(database, vocabulary))
-        split = regex.compile(SPLIT_PATTERN).findall
+        split = word_splitter()
 
         def encode_chunks(chunks: pa.Array) -> pa.ListArray:
             words = pa.array(map(split, chunks.to_pylist()), pa.list_(pa.string()))

@@ -50,6 +50,21 @@ def test_any_mix_of_white_space_splits_as_in_tiktoken(codec, expected, samples):
     assert codec.encode(pa.array(samples)).to_pylist() == list(map(expected, samples))
 
 
+def test_every_code_point_is_of_the_same_class_as_in_tiktoken():
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    characters = [chr(code) for code in range(0x40000) if not 0xD800 <= code < 0xE000]
+    for pattern in (r"\p{L}", r"\p{N}", r"\s", r"[^\s\p{L}\p{N}]"):
+        options = {"pat_str": pattern, "mergeable_ranks": single_bytes, "special_tokens": {}}
+        sieve = tiktoken.Encoding("sieve", **options)
+        members = sieve.decode(sieve.encode_ordinary("".join(characters)))
+        assert bpe.word_splitter()(members) == [members]
+
+
+def test_recently_assigned_characters_have_the_ids_of_tiktoken(codec, expected):
+    samples = [f"a{chr(code)}'s 1{chr(code)}'ll" for code in (0x88F, 0xA7CE, 0x11DE0, 0x323B0)]
+    assert codec.encode(pa.array(samples)).to_pylist() == list(map(expected, samples))
+
+
 def test_very_long_words_are_spliced_exactly(codec, expected):
     letters = "".join(random.Random(1).choices("abcdeinst", k=20_000))
     for text in (letters, "x " + "a" * 50_001, "-" * 9_001 + "=" * 700, " " * 9_000, "é中" * 999):
