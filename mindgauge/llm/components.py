@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mindgauge.llm.blocks import row_blocks
+from mindgauge.llm.tables import salted_join
 from mindgauge.sources.scratch import stash
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_BLOCK = 1_000_000
 
 
 def spanning_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -26,37 +27,33 @@ def spanning_stars(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, n
     return nodes[attached], nodes[roots[attached]]
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Turn edges (node, root) between integers into each node's smallest reachable `root`.
 
     The smallest node of a component has no row. Each pass first contracts blocks of edges inside
     tasks, and then moves every edge up to the smallest neighbours of its ends (Liu and Tarjan
-    2019), which halves all paths. Passes are stored, and go on until no edge moves. Both sides of
-    the joins are stored tables, so adaptive execution can split a large component's key.
+    2019), which halves all paths. Passes are stored, and go on until no edge moves. The root of a
+    large component is salted, so its edges stay spread over many tasks.
     """
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches, edges_per_task):
+        for block in row_blocks(batches, edges_per_block):
             stars = spanning_stars(block["node"].to_numpy(), block["root"].to_numpy())
             yield pa.record_batch(list(stars), names=["node", "root"])
 
     while True:
-        edges = stash(edges)
-        tasks = max(1, -(-edges.count() // edges_per_task))
-        edges = stash(edges.coalesce(tasks).mapInArrow(contract, "node bigint, root bigint"))
-        if tasks == 1:
-            return edges
+        edges = stash(edges.distinct().mapInArrow(contract, "node bigint, root bigint"))
         lifted = stash(_lift(edges))
         if lifted.where("moved").isEmpty():
             return edges
-        edges = lifted.drop("moved").distinct()
+        edges = lifted.drop("moved")
 
 
 def _lift(edges: DataFrame) -> DataFrame:
-    parents = stash(edges.groupBy("node").agg(F.min("root").alias("parent")))
+    parents = edges.groupBy("node").agg(F.min("root").alias("parent"))
     above_root = parents.toDF("root", "above_root")
     node = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
     root = F.coalesce("above_root", "root")
     moved = (node != F.col("node")) | (root != F.col("root"))
-    joined = edges.join(parents, "node").join(above_root, "root", "left")
+    joined = salted_join(edges, above_root, ["root"], "left").join(parents, "node")
     return joined.select(node.alias("node"), root.alias("root"), moved.alias("moved"))

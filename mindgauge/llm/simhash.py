@@ -24,7 +24,7 @@ from mindgauge.llm.arrays import run_heads
 from mindgauge.llm.bk_trees import Forest
 from mindgauge.llm.blocks import add_columns, row_blocks
 from mindgauge.llm.components import connected_components
-from mindgauge.llm.tables import one_row_per_id, without_keys
+from mindgauge.llm.tables import one_row_per_id, salted_join, without_keys
 from mindgauge.llm.words import Words
 from mindgauge.operators.bounded import broadcast_if_small
 from mindgauge.sources.scratch import stash
@@ -71,16 +71,15 @@ class SimHash:
         prints = stash(self.fingerprint(ids_and_texts).drop("text"))
         first_id = F.min("doc_id").alias("node")
         distinct = stash(prints.dropna().groupBy("fingerprint").agg(first_id))
-        edges = (
-            self.links(distinct.select("fingerprint"))
-            .join(distinct.toDF("first", "node"), "first")
-            .join(distinct.toDF("second", "root"), "second")
-        )
+        links = stash(self.links(distinct.select("fingerprint")))
+        # Links come as stars around `second`, so only that end can be a hot key.
+        edges = salted_join(links, distinct.toDF("second", "root"), ["second"])
+        edges = edges.join(distinct.toDF("first", "node"), "first")
         roots = connected_components(edges.select("node", "root"))
         classes = distinct.join(roots, "node", "left")
-        classes = stash(classes.select("fingerprint", F.coalesce("root", "node").alias("root")))
+        classes = classes.select("fingerprint", F.coalesce("root", "node").alias("root"))
         component = F.when(F.col("doc_id").isNotNull(), F.col("root")).alias("component_id")
-        classified = prints.join(classes, "fingerprint", "left")
+        classified = salted_join(prints, classes, ["fingerprint"], "left")
         return classified.select("doc_id", "fingerprint", component)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:

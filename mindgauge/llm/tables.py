@@ -1,12 +1,13 @@
 """Reading, sampling and tidying the tables of a corpus."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mindgauge.llm.blocks import unused_name
-from mindgauge.operators.bounded import broadcast_if_small
+from mindgauge.operators.bounded import broadcast_if_small, large_groups
 from mindgauge.sources.scratch import stash
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -65,6 +66,24 @@ def without_keys(df: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     return df.join(unwanted.toDF(name), F.col(key) == F.col(name), "left_anti")
 
 
+def salted_join(
+    stored: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of a `stored` table to a `lookup` table with one row per key.
+
+    The keys are counted first. The rows of one that is too frequent for a task are dealt out to as
+    many tasks as they need, each of which gets a copy of that key's row of `lookup`.
+    """
+    keys, tasks, salt = list(keys), unused_name(), unused_name()
+    hot = large_groups(stored, keys).toDF(*keys, tasks)
+    n_salts = F.coalesce(tasks, F.lit(1))
+    own_salt = F.pmod(F.xxhash64(*stored.columns), n_salts)
+    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    dealt = stored.join(hot, keys, "left").withColumn(salt, own_salt)
+    copied = lookup.join(hot, keys, "left").withColumn(salt, every_salt)
+    return dealt.drop(tasks).join(copied.drop(tasks), [*keys, salt], how).drop(salt)
+
+
 def stash_and_release(df: DataFrame) -> DataFrame:
     """Store `df` like `stash`, and have Spark free the shuffle files of that job right away."""
     settings = df.sparkSession.conf

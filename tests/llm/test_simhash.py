@@ -52,6 +52,14 @@ def test_groups_equal_brute_force(spark, texts, tmp_path):
     assert found == [(n, f"{prints[n]:016x}", roots[n]) for n in prints]
 
 
+def test_a_flood_of_copies_keeps_its_group_when_it_is_salted(spark, no_broadcasts):
+    base = prose(1, 600)
+    corpus = [*(f"{base} {prose(n, n % 12)}" for n in range(40, 0, -1)), *[base] * 30, "alone"]
+    prints = dict(enumerate(map(plain_fingerprint, corpus)))
+    found = SimHash().group(documents(spark, corpus)).select("doc_id", "component_id").collect()
+    assert sorted(map(tuple, found)) == list(smallest_reachable(prints, all_links(prints)).items())
+
+
 @pytest.mark.parametrize("trees_are_broadcast", [True, False])
 def test_buckets_that_span_many_shards_lose_no_link(spark, request, trees_are_broadcast):
     if not trees_are_broadcast:
@@ -79,12 +87,12 @@ def test_a_node_has_one_child_per_distance():
     assert len(edges) == len(values) - 1
 
 
-def test_components_are_found_across_tasks(spark):
+def test_components_are_found_across_tasks(spark, no_broadcasts):
     nodes = random.Random(2).sample(range(-50, 50), 60)
     links = [*zip(nodes[:19], nodes[1:20]), *((nodes[20], node) for node in nodes[20:])]
     edges = frame(spark, links, "node bigint, root bigint")
     expected = {n: root for n, root in smallest_reachable(nodes, links).items() if n != root}
-    assert dict(connected_components(edges, edges_per_task=12).collect()) == expected
+    assert dict(connected_components(edges, edges_per_block=12).collect()) == expected
 
 
 def test_one_row_of_each_group_stays_with_its_own_columns(spark):
