@@ -22,15 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mindgauge.llm import arrays
-from mindgauge.llm.blocks import add_columns, text_blocks, unused_name, whole_text
-from mindgauge.llm.tables import one_row_per_id, shuffle_partitions, stash_and_release
+from mindgauge.llm.blocks import add_columns, block_slices, text_blocks, unused_name, whole_text
+from mindgauge.llm.tables import one_row_per_id, salted_join, shuffle_partitions, stash_and_release
 from mindgauge.llm.words import Words
 
 _BLOCK_BYTES = 2 * 2**20
 _TEXT_BYTES_PER_BUCKET = 4 * 2**20
 _EDGES_AT_ONCE = 2**20
 _SPANS_PER_ROW = 50_000
-_FILTER_BITS = 24
 
 _SEGMENT_COLUMNS = ["doc_id", "source_id", "shift", "start", "stop"]
 _SEGMENTS = ", ".join(f"{name} bigint" for name in _SEGMENT_COLUMNS)
@@ -42,11 +41,13 @@ class RepeatFinder:
     """Finds the windows of `window_words` words that also start in a document of smaller id.
 
     Words are split at ASCII white space and compared unchanged. The result is exact whatever the
-    `seed` and the `hash_bits`, which only decide how often a search must be repeated.
+    `seed`, `hash_bits` and `filter_bits`, which only decide how often a search must be repeated,
+    and for how many windows.
     """
 
     window_words: int = 13
     hash_bits: int = 64
+    filter_bits: int = 24
     seed: int = 0
 
     def remove_repeats(self, docs: DataFrame, with_counts: bool = True) -> DataFrame:
@@ -77,35 +78,39 @@ class RepeatFinder:
         docs = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
         text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET, 4 * shuffle_partitions(docs))
-        return self._verified_paths(docs, buckets, doubted=None)
-
-    def _verified_paths(
-        self, docs: DataFrame, buckets: int, doubted: np.ndarray | None
-    ) -> DataFrame:
-        segments = stash_and_release(self._repeated_edges(docs, buckets, doubted))
-        paths = stash_and_release(_compact(segments, self.window_words - 1))
-        paths = stash_and_release(_verify(paths, docs))
-        verified, refuted = paths.where("verified").drop("verified"), paths.where("NOT verified")
-        if refuted.isEmpty():
-            return verified
-        # A collision can hide a true source, so these documents' windows are looked up again.
-        retry = replace(self, hash_bits=64, seed=self.seed + 1)
-        doubted = retry._window_filter(docs.join(refuted, "doc_id", "left_semi"))
-        return verified.union(retry._verified_paths(docs, buckets, doubted))
+        paths = self._checked_paths(docs, self._repeated_edges(docs, buckets))
+        verified, retry = paths.where("verified"), self
+        # A collision can hide a true source, so a document with a refuted path is looked up again.
+        # Only those count in the next search, or a large corpus would raise new doubts for ever.
+        while not (doubted := paths.where("NOT verified").select("doc_id")).isEmpty():
+            retry = replace(retry, hash_bits=min(retry.hash_bits + 2, 64), seed=retry.seed + 1)
+            wanted = retry._window_filter(docs.join(doubted, "doc_id", "left_semi"))
+            segments = retry._repeated_edges(docs, buckets, wanted)
+            paths = retry._checked_paths(docs, segments.join(doubted, "doc_id", "left_semi"))
+            verified = verified.union(paths.where("verified")).distinct()
+        return verified.drop("verified")
+
+    def _checked_paths(self, docs: DataFrame, segments: DataFrame) -> DataFrame:
+        paths = stash_and_release(_compact(stash_and_release(segments), self.window_words - 1))
+        return stash_and_release(_verify(paths, docs))
 
     def _window_filter(self, docs: DataFrame) -> np.ndarray:
         """A table of flags, of fixed size, that lets pass at least the windows of `docs`."""
 
         def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches):
-                yield pa.record_batch({"slot": _filter_slots(self._edges(block).hashes)})
+                yield pa.record_batch({"slot": self._filter_slots(self._edges(block))})
 
-        flags = np.zeros(2**_FILTER_BITS, bool)
+        flags = np.zeros(2**self.filter_bits, bool)
         flags[docs.mapInArrow(slots, "slot int").distinct().toArrow()["slot"].to_numpy()] = True
         return flags
 
+    def _filter_slots(self, edges: "_Edges") -> np.ndarray:
+        lowest_bits = edges.hashes >> (64 - self.hash_bits) & (2**self.filter_bits - 1)
+        return lowest_bits.astype(np.int32)
+
     def _repeated_edges(
-        self, docs: DataFrame, buckets: int, doubted: np.ndarray | None
+        self, docs: DataFrame, buckets: int, wanted: np.ndarray | None = None
     ) -> DataFrame:
         """Segments of repeated edges, which run from node `start` to node `stop` of a document.
 
@@ -116,8 +121,8 @@ class RepeatFinder:
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches, _BLOCK_BYTES):
                 edges = self._edges(block)
-                if doubted is not None:
-                    edges = edges.take(doubted[_filter_slots(edges.hashes)])
+                if wanted is not None:
+                    edges = edges.take(wanted[self._filter_slots(edges)])
                 if len(edges.hashes):
                     yield _parcels(*edges.settle(), buckets)
 
@@ -155,10 +160,6 @@ class _Edges(NamedTuple):
         return edges.take(~repeated), np.vstack([walked[:, starts], stops])
 
 
-def _filter_slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes & (2**_FILTER_BITS - 1)).astype(np.int32)
-
-
 def _byte_planes(rows: np.ndarray) -> np.ndarray:
     """Rows of 64-bit integers as eight rows of bytes each, which the shuffle compresses well."""
     bytes_last = np.ascontiguousarray(rows).view(np.uint8).reshape(*rows.shape, 8)
@@ -221,12 +222,12 @@ def _verify(paths: DataFrame, docs: DataFrame) -> DataFrame:
     )
     schema = "doc_id bigint, start bigint, stop bigint, digest binary"
     digests = stash_and_release(docs.join(requests, "doc_id").mapInArrow(_digest_spans, schema))
-    checked = paths
-    for side, coordinates in {"own": own, "source": source}.items():
-        names = [f"{side}_{name}" for name in ("doc", "start", "stop", "digest")]
-        same_span = [value == F.col(name) for value, name in zip(coordinates, names)]
-        checked = checked.join(digests.toDF(*names), same_span)
-    return checked.selectExpr(*paths.columns, "own_digest = source_digest AS verified")
+    span = ["source_id", "source_start", "source_stop"]
+    located = paths.withColumns(dict(zip(span, source)))
+    # All copies of a passage point to one source span, which makes that a hot key.
+    checked = salted_join(located, digests.toDF(*span, "source_digest"), span)
+    checked = checked.join(digests, ["doc_id", "start", "stop"])
+    return checked.selectExpr(*paths.columns, "digest = source_digest AS verified")
 
 
 def _word_ranges(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, ...]:

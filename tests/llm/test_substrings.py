@@ -1,5 +1,6 @@
 import random
 from hashlib import sha256
+from itertools import pairwise
 
 import duckdb
 
@@ -61,6 +62,20 @@ def test_hash_collisions_neither_remove_nor_hide_anything(spark):
     assert_equals_brute_force(spark, RepeatFinder(4, hash_bits=9), branching_texts())
 
 
+def test_doubts_shrink_although_every_search_has_collisions(spark, monkeypatch):
+    doubts, window_filter = [], RepeatFinder._window_filter
+
+    def recording(finder, docs):
+        doubts.append({row["doc_id"] for row in docs.collect()})
+        return window_filter(finder, docs)
+
+    monkeypatch.setattr(RepeatFinder, "_window_filter", recording)
+    texts = [f"word{n % 1_500}" for n in range(2_000)]
+    assert_equals_brute_force(spark, RepeatFinder(1, hash_bits=12, filter_bits=0), texts)
+    assert len(doubts) > 1
+    assert all(later < earlier for earlier, later in pairwise(doubts))
+
+
 def test_a_shared_passage_compacts_to_one_path(spark):
     passage = " ".join(f"w{n}" for n in range(200))
     docs = documents(spark, [f"a b c {passage} d"]).union(
