@@ -160,36 +160,62 @@ class _Edges(NamedTuple):
         return edges.take(~repeated), np.vstack([walked[:, starts], stops])
 
 
-def _byte_planes(rows: np.ndarray) -> np.ndarray:
-    """Rows of 64-bit integers as eight rows of bytes each, which the shuffle compresses well."""
-    bytes_last = np.ascontiguousarray(rows).view(np.uint8).reshape(*rows.shape, 8)
-    return bytes_last.transpose(0, 2, 1)
+def _plane_places(sizes: np.ndarray, n_rows: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each row and each of its eight bytes, where every column has that byte when packed."""
+    firsts, strides = np.repeat(arrays.offsets_of(sizes)[:-1], sizes), np.repeat(sizes, sizes)
+    places = np.arange(len(firsts)) + (8 * n_rows - 1) * firsts
+    for row, byte in np.ndindex(n_rows, 8):
+        yield row, byte, places
+        places += strides
 
 
-def _from_planes(packed: pa.BinaryScalar, n_rows: int) -> np.ndarray:
-    planes = np.frombuffer(packed.as_buffer(), np.uint8).reshape(n_rows, 8, -1)
-    return planes.transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
+def _pack(rows: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Cut rows of 64-bit integers into runs of `sizes` columns, and make each a binary value.
+
+    Bytes of equal significance lie together in planes, which the shuffle compresses well.
+    """
+    row_bytes, data = np.ascontiguousarray(rows).view(np.uint8), np.zeros(rows.nbytes, np.uint8)
+    used = np.bitwise_or.reduce(rows, axis=1).view(np.uint8).reshape(-1, 8)
+    for row, byte, places in _plane_places(sizes, len(rows)):
+        if used[row, byte]:
+            data[places] = row_bytes[row, byte::8]
+    return arrays.strings_of(data, 8 * len(rows) * arrays.offsets_of(sizes), pa.binary())
+
+
+def _unpack(packed: pa.Array, n_rows: int) -> np.ndarray:
+    """The columns of all packed values, side by side; the inverse of `_pack`."""
+    data, offsets = arrays.bytes_of(packed)
+    row_bytes = np.empty((n_rows, len(data) // n_rows), np.uint8)
+    for row, byte, places in _plane_places(np.diff(offsets) // (8 * n_rows), n_rows):
+        row_bytes[row, byte::8] = data.take(places)
+    return row_bytes.view(np.int64)
 
 
 def _parcels(edges: _Edges, segments: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Pack edges that are sorted by hash into a row per bucket; the segments ride with one row."""
+    """Pack edges that are sorted by hash into a row per bucket; the segments ride with one row.
+
+    No step is taken per parcel, since a large corpus has more buckets than a block has edges.
+    """
     destinations = ((edges.hashes >> 33) + 2**30) * buckets >> 31
     firsts = np.flatnonzero(arrays.run_heads(destinations))
-    parts = np.split(_byte_planes(np.stack(edges)), firsts[1:], axis=2)
-    riders = [b""] * len(parts)
-    riders[edges.docs[0] % len(parts)] = _byte_planes(segments).tobytes()
-    packed = [part.tobytes() for part in parts]
-    return pa.record_batch({"bucket": destinations[firsts], "edges": packed, "segments": riders})
+    riders = np.zeros(len(firsts), np.int64)
+    riders[edges.docs[0] % len(firsts)] = segments.shape[1]
+    return pa.record_batch(
+        {
+            "bucket": destinations[firsts],
+            "edges": _pack(np.stack(edges), np.diff(firsts, append=len(destinations))),
+            "segments": _pack(segments, riders),
+        }
+    )
 
 
 def _receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Settle a bucket's edges as they stream in, holding on only to each hash's first document."""
     held, fresh = [], 0
     for batch in batches:
-        for edges, segments in zip(batch["edges"], batch["segments"]):
-            if len(segments.as_buffer()):
-                yield pa.record_batch(list(_from_planes(segments, 5)), _SEGMENT_COLUMNS)
-            held.append(_from_planes(edges, 3))
+        yield pa.record_batch(list(_unpack(batch["segments"], 5)), _SEGMENT_COLUMNS)
+        for rows in block_slices(batch["edges"]):
+            held.append(_unpack(batch["edges"][rows], 3))
             if (fresh := fresh + held[-1].shape[1]) >= _EDGES_AT_ONCE:
                 firsts, found = _Edges(*np.hstack(held)).settle()
                 held, fresh = [np.stack(firsts)], 0

@@ -3,6 +3,9 @@ from hashlib import sha256
 from itertools import pairwise
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pytest
 
 from mindgauge.llm import queries, substrings
 from mindgauge.llm.substrings import RepeatFinder
@@ -76,6 +79,17 @@ def test_doubts_shrink_although_every_search_has_collisions(spark, monkeypatch):
     assert all(later < earlier for earlier, later in pairwise(doubts))
 
 
+@pytest.mark.parametrize("buckets", [1, 7, 25_000_000])
+def test_edges_meet_their_source_in_parcels_of_any_size(monkeypatch, buckets):
+    monkeypatch.setattr(substrings, "_EDGES_AT_ONCE", 60)
+    hashes, places = np.random.default_rng(0).integers(-(2**63), 2**63, 50), np.arange(50)
+    walks = [substrings._Edges(hashes, np.full(50, doc), places) for doc in (-3, 2**40, 8)]
+    parcels = [substrings._parcels(*edges.settle(), buckets) for edges in walks]
+    found = pa.Table.from_batches(list(substrings._receive(iter(parcels)))).sort_by("doc_id")
+    segments = [tuple(row.values()) for row in found.to_pylist()]
+    assert segments == [(8, -3, 0, 0, 50), (2**40, -3, 0, 0, 50)]
+
+
 def test_a_shared_passage_compacts_to_one_path(spark):
     passage = " ".join(f"w{n}" for n in range(200))
     docs = documents(spark, [f"a b c {passage} d"]).union(
