@@ -5,6 +5,7 @@ then joined back. That keeps a series with a third of all rows spread over the w
 a window would send it to one task.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -17,6 +18,8 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_GROUP_ROWS = 100_000
 MAX_LEVELS = 1_000_000
+# Of the rows that one task merges or sorts. Parsed payloads take several times as much.
+MAX_TASK_BYTES = 32 * 2**20
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -47,6 +50,21 @@ def large_groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return broadcast_if_small(df.groupBy(*by).agg(tasks).where("tasks > 1"))
 
 
+def is_large_group() -> Column:
+    """Aggregate: whether the group has too many rows for one task."""
+    return F.count("*") > MAX_GROUP_ROWS
+
+
+def row_bytes(df: DataFrame) -> Column:
+    """The bytes that a row of `df` takes in memory."""
+    return F.lit(sum(_size(df[place], field.dataType) for place, field in enumerate(df.schema)))
+
+
+def tasks_to_hold(size: int | None) -> int:
+    """The number of tasks that it takes to hold `size` bytes of rows in memory."""
+    return math.ceil((size or 1) / MAX_TASK_BYTES)
+
+
 def join_back(df: DataFrame, stats: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
     """Join one row of `stats` per group to the rows of `df`; null is a group like any other."""
     if not by:
@@ -80,8 +98,7 @@ def _within_bounds(rows: int, size: int | None) -> bool:
 
 
 def _size_measures(df: DataFrame) -> tuple[Column, Column]:
-    row_size = sum(_size(df[place], field.dataType) for place, field in enumerate(df.schema))
-    return F.count("*").alias("rows"), F.sum(F.lit(row_size)).alias("size")
+    return F.count("*").alias("rows"), F.sum(row_bytes(df)).alias("size")
 
 
 def _size(value: Column, kind: DataType) -> Column | int:

@@ -2,45 +2,72 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mindgauge.operators.bounded import large_groups
-from mindgauge.sources.tables import task_count
+from mindgauge.operators.bounded import (
+    broadcast_if_small,
+    is_large_group,
+    join_back,
+    large_groups,
+    row_bytes,
+    tasks_to_hold,
+)
 
 SHARD = ["game_id", "shard"]
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 class GameShards:
-    """Divides the sessions of the table `scan` into shards of one game and of bounded size.
+    """Divides the sessions of the table `scan` into equally heavy shards of bounded size.
+
+    The games are laid end to end, each as long as its sessions' bytes in memory, and this line is
+    cut evenly. So a heavy game spans many shards, and light ones share one.
 
-    Rows that are equal in the columns `alike` are in the same shard. After `gather`, merging such
-    rows by a grouping that includes the `SHARD` columns therefore needs no further shuffle, and
-    neither does a write by game.
+    Rows of a game that are equal in the columns `alike` are in the same shard. After `gather`,
+    merging such rows by a grouping that includes the `SHARD` columns therefore needs no further
+    shuffle, and neither does a write by game.
     """
 
     def __init__(self, scan: DataFrame, alike: Sequence[str]):
         self._scan = scan
-        self._likeness = F.xxhash64(*alike)
-        self._large_games = large_groups(scan, ["game_id"])
+        self._alike = alike
+        games = scan.groupBy("game_id").agg(
+            F.sum(row_bytes(scan)).alias("_length"), is_large_group().alias("_is_large")
+        )
+        start = F.sum("_length").over(Window.orderBy("game_id")) - F.col("_length")
+        self._games = broadcast_if_small(games.withColumn("_start", start))
+        total, self._has_large_game = self._games.agg(F.sum("_length"), F.max("_is_large")).first()
+        self._count = max(tasks_to_hold(total), scan.sparkSession.sparkContext.defaultParallelism)
+        self._width = (total or 0) // self._count + 1
 
     def assign(self, sessions: DataFrame) -> DataFrame:
-        """Add each session's `shard` within its game."""
-        shard = F.pmod(self._likeness, F.coalesce("tasks", F.lit(1)))
-        sized = sessions.join(self._large_games, "game_id", "left")
-        return sized.select(*sessions.columns, shard.alias("shard"))
+        """Add each session's `shard`."""
+        place = F.col("_start") + F.pmod(F.xxhash64(*self._alike), F.col("_length"))
+        shard = F.floor(place / self._width).cast("int")
+        placed = join_back(sessions, self._games, ["game_id"])
+        return placed.select(*sessions.columns, shard.alias("shard"))
 
-    def thin_out(self, sessions: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def thin_out(self, sessions: DataFrame, merge: Merge) -> DataFrame:
         """Apply `merge` ahead, on the map side, to rows that are too many alike for one task."""
-        if self._large_games.isEmpty():
-            return sessions
-        floods = large_groups(self._scan.select(self._likeness.alias("flood")), ["flood"])
-        if floods.isEmpty():
+        if not self._has_large_game:
             return sessions
-        is_flood = self._likeness == F.col("flood")
-        merged = merge(sessions.join(floods, is_flood, "left_semi"))
-        return sessions.join(floods, is_flood, "left_anti").unionByName(merged)
+        return merge_floods(sessions, self._scan, self._alike, merge)
 
     def gather(self, assigned: DataFrame) -> DataFrame:
-        """Bring each shard into one task."""
-        return assigned.repartition(task_count(self._scan), *SHARD)
+        """Give each shard a task of its own."""
+        return assigned.repartitionById(self._count, "shard")
+
+
+def merge_floods(
+    sessions: DataFrame, scan: DataFrame, alike: Sequence[str], merge: Merge
+) -> DataFrame:
+    """Apply `merge` to those `sessions` of which `scan` has too many `alike` for one task."""
+    likeness = F.xxhash64(*alike)
+    floods = large_groups(scan.select(likeness.alias("flood")), ["flood"])
+    if floods.isEmpty():
+        return sessions
+    is_flood = likeness == F.col("flood")
+    merged = merge(sessions.join(floods, is_flood, "left_semi"))
+    return sessions.join(floods, is_flood, "left_anti").unionByName(merged)
