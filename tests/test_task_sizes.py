@@ -7,6 +7,7 @@ import pytest
 
 from mindgauge.operators import bounded
 from mindgauge.plans.cohorts import queries as cohorts
+from mindgauge.plans.sessions import queries as sessions
 from tests.builders import game, session, write_tables
 
 N_SESSIONS = 400
@@ -52,3 +53,8 @@ def test_a_heavy_game_is_extracted_by_many_tasks(
     monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     cohorts.extract_sessions(spark, heavy_dir, f"{tmp_path}/out")
     assert_written_by_light_tasks(tmp_path / "out/sessions", N_SESSIONS)
+
+
+def test_a_heavy_game_is_validated_by_many_tasks(spark, heavy_dir, tmp_path):
+    sessions.validate_sessions(spark, heavy_dir, f"{tmp_path}/out")
+    assert_written_by_light_tasks(tmp_path / "out/sessions", N_SESSIONS)
