@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from mindgauge.operators import engagement, extracts, occasions, parsing, selection, validation
 from mindgauge.operators.cohorts import Cohort
 from mindgauge.operators.scoring import score_sessions
-from mindgauge.sources.stages import StageStore
+from mindgauge.sources.stages import StageStore, unsorted_writes
 from mindgauge.sources.tables import Tables
 
 _SESSION = ["session_id", "user_id", "course_name", "game_id", "game_name", "game_time"]
@@ -81,5 +81,6 @@ def _valid_sessions(tables: Tables, cohort: Cohort, store: StageStore) -> DataFr
         corrected = validation.rescore_trials(validation.validate_sessions(sessions))
         return corrected.select(*_SESSION, "trials")
 
-    valid = store.stage("valid_sessions", validate, ["game_id"])
+    with unsorted_writes(store.spark):
+        valid = store.stage("valid_sessions", validate, ["game_id"])
     return valid.join(games.select("game_id", "scorer", "setting"), "game_id")

@@ -17,6 +17,7 @@ from mindgauge.sources.scratch import scratch_folder
 
 _SCHEMA_FILE = "_schema.json"
 _SETTINGS_FILE = "_settings.json"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def _pending_beside(path: str) -> str:
@@ -47,6 +48,22 @@ def materialize(
     return _read(spark, path, df.schema)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession, open_files: int = 40) -> Iterator[None]:
+    """Let a partitioned write keep a file open per partition, instead of sorting a task's rows.
+
+    This is for rows read from a table with the same partitions. A task then meets few of them, by
+    default at most 32, while its rows can take a hundred times their stored size. Beyond
+    `open_files` partitions, Spark sorts the rest.
+    """
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, max(int(before), open_files))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def stored_schema(spark: SparkSession, path: str) -> StructType:
     """The schema of a materialized table, exact also for partition columns and without rows."""
     return StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{_SCHEMA_FILE}")))

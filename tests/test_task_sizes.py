@@ -8,6 +8,9 @@ import pytest
 from mindgauge.operators import bounded
 from mindgauge.plans.cohorts import queries as cohorts
 from mindgauge.plans.sessions import queries as sessions
+from mindgauge.plans.studies import jobs
+from mindgauge.plans.studies import queries as studies
+from mindgauge.sources import stages
 from tests.builders import game, session, write_tables
 
 N_SESSIONS = 400
@@ -58,3 +61,32 @@ def test_a_heavy_game_is_extracted_by_many_tasks(
 def test_a_heavy_game_is_validated_by_many_tasks(spark, heavy_dir, tmp_path):
     sessions.validate_sessions(spark, heavy_dir, f"{tmp_path}/out")
     assert_written_by_light_tasks(tmp_path / "out/sessions", N_SESSIONS)
+
+
+@pytest.mark.parametrize(
+    "study",
+    [
+        studies.retest_study,
+    ],
+)
+def test_a_study_parses_in_light_tasks_and_does_not_sort_the_trials_again(
+    spark, heavy_dir, tmp_path, monkeypatch, study
+):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    def recording(df, path, *layout):
+        open_files[path.rpartition("/")[2]] = int(spark.conf.get(OPEN_FILES))
+        return materialize(df, path, *layout)
+
+    open_files, materialize = {}, stages.materialize
+    monkeypatch.setattr(stages, "materialize", recording)
+    monkeypatch.setattr(jobs, "score_sessions", stop)
+    with pytest.raises(KeyboardInterrupt):
+        study(spark, heavy_dir, f"{tmp_path}/out")
+    (parsed,) = tmp_path.rglob("parsed_sessions")
+    assert_written_by_light_tasks(parsed, N_SESSIONS // 2)
+
+    assert open_files["valid_sessions"] > 32
+    assert spark.read.parquet(str(parsed.with_name("valid_sessions"))).count() == N_SESSIONS // 2
+    assert spark.conf.get(OPEN_FILES) == "0"
