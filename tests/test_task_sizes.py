@@ -8,6 +8,7 @@ import pytest
 from mindgauge.operators import bounded
 from mindgauge.plans.cohorts import queries as cohorts
 from mindgauge.plans.sessions import queries as sessions
+from mindgauge.plans.structure import queries as structure
 from mindgauge.plans.studies import jobs
 from mindgauge.plans.studies import queries as studies
 from mindgauge.sources import stages
@@ -67,6 +68,7 @@ def test_a_heavy_game_is_validated_by_many_tasks(spark, heavy_dir, tmp_path):
     "study",
     [
         studies.retest_study,
+        structure.uploads_factor_report,
     ],
 )
 def test_a_study_parses_in_light_tasks_and_does_not_sort_the_trials_again(
