@@ -69,6 +69,7 @@ def test_a_heavy_game_is_validated_by_many_tasks(spark, heavy_dir, tmp_path):
     [
         studies.retest_study,
         structure.uploads_factor_report,
+        studies.single_occasion_study,
     ],
 )
 def test_a_study_parses_in_light_tasks_and_does_not_sort_the_trials_again(
