@@ -7,6 +7,7 @@ import pytest
 
 from mindgauge.operators import bounded
 from mindgauge.plans.cohorts import queries as cohorts
+from mindgauge.plans.general import queries as general
 from mindgauge.plans.sessions import queries as sessions
 from mindgauge.plans.structure import queries as structure
 from mindgauge.plans.studies import jobs
@@ -70,6 +71,7 @@ def test_a_heavy_game_is_validated_by_many_tasks(spark, heavy_dir, tmp_path):
         studies.retest_study,
         structure.uploads_factor_report,
         studies.single_occasion_study,
+        general.uploads_general_factor,
     ],
 )
 def test_a_study_parses_in_light_tasks_and_does_not_sort_the_trials_again(
