@@ -72,6 +72,7 @@ def test_a_heavy_game_is_validated_by_many_tasks(spark, heavy_dir, tmp_path):
         structure.uploads_factor_report,
         studies.single_occasion_study,
         general.uploads_general_factor,
+        general.uploads_g_study,
     ],
 )
 def test_a_study_parses_in_light_tasks_and_does_not_sort_the_trials_again(
