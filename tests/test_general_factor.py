@@ -136,6 +136,20 @@ def test_passes_over_everybody_finish_what_a_small_sample_began(spark, monkeypat
         np.testing.assert_allclose(parameters(model), expected, atol=1e-3)
 
 
+def test_noise_beyond_the_sample_reaches_a_maximum_in_a_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(general_factor, "SAMPLE_CELLS", 3000)
+    rng = np.random.default_rng(4)
+    data = rng.normal(size=(20_000, 8))
+    data[rng.random(data.shape) < 0.05] = np.nan
+    cells = pd.DataFrame(data, columns=variable_names(8))
+    sets = [variable_names(8)[first : first + size] for size in (3, 6) for first in range(3)]
+    for model in fit_g(stash(profiles(spark, data)), plan(spark, *sets), max_passes=12).collect():
+        assert model["status"] == "converged"
+        own, found = cells[model["variables"]], parameters(model)
+        continued = by_plain_em(own, found)[0]
+        assert log_likelihood(own, *continued) - log_likelihood(own, *found) < 0.01
+
+
 def test_a_plan_over_hundreds_of_variables_is_fitted_and_scored_in_parts(spark, monkeypatch):
     monkeypatch.setattr(general_factor, "MAX_PART_VARIABLES", 300)
     cases = stash(profiles(spark, one_factor_data([0.7] * 220, 400)))
