@@ -162,6 +162,32 @@ def test_a_plan_over_hundreds_of_variables_is_fitted_and_scored_in_parts(spark,
     assert list(agreement.groupby("num_vars")["r"].min() > [0.65, 0.98]) == [True, True]
 
 
+def test_validity_and_noise_are_correlated_without_a_row_per_user_and_model(spark, monkeypatch):
+    data = one_factor_data([0.7] * 8, 300)
+    data[np.random.default_rng(1).random(data.shape) < 0.4] = np.nan
+    data[:, 6] = 1
+    cases = stash(profiles(spark, data[:, :7]))
+    draws = stash(resampling.sample_variable_pairs(spark, variable_names(7), n_samples=12))
+    models = stash(fit_g(cases, draws))
+    scores = score_g(cases, models, resampling.SET).where("n_variables > 0").toPandas()
+    noise_scores = resampling.score_pairs(resampling.replace_by_noise(cases), models)
+    expected = resampling.g_stability(noise_scores).collect()
+    assert {row["r"] is None for row in expected} == {True, False}
+
+    monkeypatch.delattr(general_factor, "_score")
+    baseline = resampling.g_null_baseline(cases, draws, fit=lambda *_: models)
+    assert_same_rows(baseline.collect(), expected)
+    for values in (pd.Series(data[:, 7] + 1e4).dropna(), pd.Series([1e12 / 3] * 200)):
+        criterion = frame(spark, list(values.items()), "user_id bigint, criterion double")
+        paired = scores.assign(criterion=scores["user_id"].map(values)).groupby(resampling.SET)
+        expected = []
+        for key, own in paired:
+            is_defined = own["g"].notna().any() and values.nunique() > 1
+            r = float(own["g"].corr(own["criterion"])) if is_defined else None
+            expected.append((*map(int, key), int(own["criterion"].count()), r))
+        assert_same_rows(resampling.g_validity(cases, models, criterion).collect(), expected)
+
+
 def test_set_sizes_run_evenly_from_three_to_half():
     assert resampling.set_sizes(77) == [3, 7, 11, 15, 19, 22, 26, 30, 34, 38]
     assert resampling.set_sizes(9) == [3, 4]
