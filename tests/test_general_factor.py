@@ -5,12 +5,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from mindgauge.kernels import one_factor
 from mindgauge.operators import general_factor, resampling
 from mindgauge.operators.general_factor import fit_g, score_g
 from mindgauge.plans.design import DEFAULT
 from mindgauge.plans.general import queries
 from mindgauge.plans.statements import statement
 from mindgauge.sources.scratch import stash
+from mindgauge.sources.tables import task_count
 from tests.builders import frame, profiles, variable_names
 from tests.compare import assert_same_rows, run_sql
 
@@ -188,6 +190,21 @@ def test_validity_and_noise_are_correlated_without_a_row_per_user_and_model(spar
         assert_same_rows(resampling.g_validity(cases, models, criterion).collect(), expected)
 
 
+def test_models_of_several_sizes_share_a_pass_with_the_sums_that_each_has_alone():
+    rng = np.random.default_rng(2)
+    z = np.where(rng.random((90, 9)) < 0.3, np.nan, rng.normal(size=(90, 9)))
+    sets = np.array([[1, 4, 8], [2, 4, 5]]), np.array([[1, 2, 5, 7]])
+    trials = [(own, rng.uniform(0.1, 1, (len(own), 3, own.shape[1]))) for own in sets]
+    for joint, trial in zip(one_factor.joint_sums(z, trials), trials, strict=True):
+        np.testing.assert_allclose(joint, one_factor.expected_sums(z, *trial))
+
+
+def test_a_table_stored_for_costly_work_is_read_by_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    scan = spark.range(100_000, numPartitions=cores + 1)
+    assert stash(scan.repartition(task_count(scan), "id")).rdd.getNumPartitions() >= cores
+
+
 def test_set_sizes_run_evenly_from_three_to_half():
     assert resampling.set_sizes(77) == [3, 7, 11, 15, 19, 22, 26, 30, 34, 38]
     assert resampling.set_sizes(9) == [3, 4]
