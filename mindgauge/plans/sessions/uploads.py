@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mindgauge.operators import parsing, validation
-from mindgauge.operators.bounded import restrict_to
-from mindgauge.operators.layout import GameShards
+from mindgauge.operators.bounded import restrict_to, row_bytes, tasks_to_hold
+from mindgauge.operators.layout import GameShards, merge_floods
 from mindgauge.sources.tables import ParquetTables
 
 
@@ -16,7 +16,7 @@ class Uploads:
     """Raw sessions and the game catalog.
 
     Each step is one plan with one shuffle, which merges the copies of a session. It comes first:
-    moving a payload costs a small part of parsing it, and any number of copies shrink to one on
+    moving a payload costs a small part of parsing it, and a flood of copies shrinks to one on
     the map side. Parsing, validation and scoring then follow row by row in the same stage.
     """
 
@@ -87,11 +87,16 @@ def distinct_sessions(sessions: DataFrame, scan: DataFrame) -> DataFrame:
     """Merge the copies among `sessions`, which come from the table `scan`.
 
     Copies are equal in every column, so a hash aggregate merges them and nothing is sorted.
-    Payloads compress more than tenfold, so Spark would leave a small table to one or two tasks.
-    Its sessions are then dealt out to all cores.
+    Payloads compress more than tenfold, and Spark sizes its tasks by compressed bytes. A heavy
+    table is therefore merged after the shuffle, in as many tasks as its bytes in memory need.
+    A small one, which Spark would leave to one or two tasks, is dealt out to all cores.
     """
-    distinct = sessions.distinct()
     cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = tasks_to_hold(sessions.agg(F.sum(row_bytes(sessions))).first()[0])
+    if tasks > cores:
+        thinned = merge_floods(sessions, scan, ["session_id"], lambda rows: rows.distinct())
+        return thinned.repartition(tasks, "session_id").distinct()
+    distinct = sessions.distinct()
     return distinct.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else distinct
 
 

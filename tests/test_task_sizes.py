@@ -4,11 +4,13 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mindgauge.operators import bounded
 from mindgauge.plans.cohorts import queries as cohorts
 from mindgauge.plans.general import queries as general
 from mindgauge.plans.sessions import queries as sessions
+from mindgauge.plans.sessions.uploads import Uploads
 from mindgauge.plans.structure import queries as structure
 from mindgauge.plans.studies import jobs
 from mindgauge.plans.studies import queries as studies
@@ -96,3 +98,15 @@ def test_a_study_parses_in_light_tasks_and_does_not_sort_the_trials_again(
     assert open_files["valid_sessions"] > 32
     assert spark.read.parquet(str(parsed.with_name("valid_sessions"))).count() == N_SESSIONS // 2
     assert spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_heavy_payloads_are_audited_by_many_tasks(spark, heavy_dir, tmp_path):
+    sessions.payload_audit(spark, heavy_dir, f"{tmp_path}/out")
+    assert_written_by_light_tasks(tmp_path / "out/sessions", N_SESSIONS)
+
+
+def test_a_flood_of_copies_among_heavy_payloads_counts_once(spark, heavy_dir, small_tasks):
+    distinct = Uploads.read(spark, heavy_dir).distinct()
+    ids, tasks = zip(*distinct.select("session_id", F.spark_partition_id()).collect())
+    assert sorted(ids) == list(range(N_SESSIONS))
+    assert max(Counter(tasks).values()) <= MOST_IN_A_TASK
