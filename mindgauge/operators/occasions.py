@@ -4,7 +4,7 @@ A game whose abbreviation ends in A or B is a parallel form: form A is taken at
 at the retest. Other games are simply played twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -55,19 +55,26 @@ def merge_forms(indices: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def latest_attempts(
-    attempts: DataFrame, by: Sequence[str] = (), busy_users: DataFrame | None = None
+    attempts: DataFrame,
+    by: Sequence[str] = (),
+    busy_users: DataFrame | None = None,
+    pair_key: Sequence[str] = PAIR_KEY,
+    gather: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Keep the distinct attempts that make a pair: the latest of each form, else the latest two.
 
     This takes one shuffle. Only the rows of `busy_users`, who have too many for one task, are
-    thinned out beforehand; unless they are given, a count finds them.
+    thinned out beforehand; unless they are given, a count finds them. A caller that needs a layout
+    of its own passes `gather`, which makes that shuffle by some of the columns `by`.
     """
-    key = [*by, *PAIR_KEY]
+    key = [*by, *pair_key]
     if busy_users is None:
         busy_users = large_groups(attempts, ["user_id"])
     if not busy_users.isEmpty():
         thinned = _thin_out(attempts.join(busy_users, "user_id", "left_semi"), key)
         attempts = attempts.join(busy_users, "user_id", "left_anti").unionByName(thinned)
+    if gather:
+        attempts = gather(attempts)
 
     order = _retest_first(key)
     is_latest_of_form = ~F.lag("form").over(order).eqNullSafe(F.col("form"))
@@ -80,16 +87,20 @@ def latest_attempts(
     return attempts.withColumn("_counts", counts).where("_counts").drop("_counts")
 
 
-def label_occasions(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def label_occasions(
+    latest: DataFrame, by: Sequence[str] = (), pair_key: Sequence[str] = PAIR_KEY
+) -> DataFrame:
     """Add `occasion` to the rows of `latest_attempts`: form A or the earlier one is the test."""
-    is_earliest = F.lead("attempt_id").over(_retest_first([*by, *PAIR_KEY])).isNull()
+    is_earliest = F.lead("attempt_id").over(_retest_first([*by, *pair_key])).isNull()
     is_test = F.coalesce(F.col("form") == "A", is_earliest)
     return latest.withColumn("occasion", F.when(is_test, "test").otherwise("retest"))
 
 
-def pair_attempts(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def pair_attempts(
+    latest: DataFrame, by: Sequence[str] = (), pair_key: Sequence[str] = PAIR_KEY
+) -> DataFrame:
     """Fold the rows of `latest_attempts` into `test`, `retest` and the `attempts` behind them."""
-    key = [*by, *PAIR_KEY]
+    key = [*by, *pair_key]
     order = _retest_first(key)
     attempt = F.struct(*latest.drop(*key).columns)
     # The rows are still in this order, so looking ahead is much cheaper than grouping them.
@@ -101,7 +112,7 @@ def pair_attempts(latest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         }
     )
     return (
-        label_occasions(with_next, by)
+        label_occasions(with_next, by, pair_key)
         .where("_place = 1")
         .select(
             *key,

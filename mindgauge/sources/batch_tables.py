@@ -5,6 +5,7 @@ number again does nothing, so a batch replayed after a stop doubles no rows.
 """
 
 import json
+import math
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -111,13 +112,22 @@ class UpsertTable:
         """The numbers of the finished batches, in rising order."""
         return self._log.batches()
 
-    def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Insert or replace the rows of `changes`, which has one row per key."""
+    def slices(self, at_least: int) -> tuple[Column, int]:
+        """Cut the buckets evenly into `at_least` so many slices: a row's slice, and their count."""
+        count = self._buckets * math.ceil(at_least / self._buckets)
+        return F.pmod(F.xxhash64(self._keys[0]), F.lit(count)).cast("int"), count
+
+    def upsert(self, changes: DataFrame, batch: int, sliced: bool = False) -> None:
+        """Insert or replace the rows of `changes`, which has one row per key.
+
+        Changes that are `sliced`, with one of the `slices` per task, are stored as they lie.
+        """
         if due := self._log.scattered(self._snapshot_every):
             numbered = changes.withColumn("batch", F.lit(batch))
             changes = self._newest(self._log.read(parts=due).drop("bucket").unionByName(numbered))
         bucketed = changes.withColumn("bucket", self._bucket())
-        laid_out = bucketed.hint("rebalance", "bucket") if self._buckets > 1 else bucketed
+        is_in_place = self._buckets == 1 or (sliced and not due)
+        laid_out = bucketed if is_in_place else bucketed.hint("rebalance", "bucket")
         self._log.append(laid_out, batch, replace=due)
 
     def read(self) -> DataFrame:

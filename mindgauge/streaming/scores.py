@@ -4,14 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mindgauge.operators import occasions
-from mindgauge.operators.bounded import broadcast_if_small, large_groups
+from mindgauge.operators.bounded import broadcast_if_small, is_large_group, join_back, tasks_to_hold
+from mindgauge.operators.members import Members
 from mindgauge.operators.occasions import ATTEMPT, PAIR_KEY
 from mindgauge.operators.running_moments import central_moments, describe_moments, pool_moments
 from mindgauge.sources.batch_tables import AppendTable, unseen
+from mindgauge.sources.scratch import stash
 from mindgauge.streaming.job import UpsertJob
 
 _SERIES = ["game_id", "index_name"]
 _SCORE_KEY = ["attempt_id", "index_name"]
+_NAMES = [column for column in PAIR_KEY if column != "user_id"]
+_NUMBERED_KEY = ["user_id", "series"]
+_ATTEMPT_BYTES = 64
 
 
 class OccasionPairs(UpsertJob):
@@ -21,6 +26,9 @@ class OccasionPairs(UpsertJob):
     attempt that has lost its place can never win it back. A batch pairs its own attempts afresh
     with those, just as the batch job does, and stores the pairs that it changed. The pairs lie in
     `buckets` by user, and a batch reads only those of its own users.
+
+    Attempts cross one shuffle, which serves both the pairing and the write by bucket. A number
+    stands in for the names of their series on that way, as these would be half of their bytes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, games: DataFrame, buckets: int = 16):
@@ -31,15 +39,34 @@ class OccasionPairs(UpsertJob):
         return occasions.merge_forms(stream, self._games).select(*PAIR_KEY, *ATTEMPT)
 
     def store(self, rows: DataFrame, batch: int) -> None:
+        users = stash(rows.groupBy("user_id").agg(is_large_group().alias("is_busy")))
+        counts = rows.groupBy(_NAMES).count()
+        series = broadcast_if_small(counts.withColumn("series", F.monotonically_increasing_id()))
+        n_attempts = series.agg(F.sum("count")).first()[0] or 0
         attempts = rows.withColumn("arrived", F.lit(batch).cast("bigint"))
         if self.batches():
-            users = broadcast_if_small(rows.select("user_id").distinct())
             # Outdated versions of a pair do no harm here, as their attempts simply lose again.
-            held = self.table.versions(near=users).join(users, "user_id", "left_semi")
+            # Nor do the pairs of other users that pass the sieve, as they remain unchanged.
+            near = self.table.versions(near=users)
+            held = Members(users.select("user_id")).sift(near)
             attempts = attempts.unionByName(held.select(*PAIR_KEY, F.inline("attempts")))
-        latest = occasions.latest_attempts(attempts, busy_users=large_groups(rows, ["user_id"]))
-        pairs = occasions.pair_attempts(latest)
-        self.table.upsert(pairs.where(F.array_contains("attempts.arrived", batch)), batch)
+            n_attempts += near.count()
+
+        own_slice, n_slices = self.table.slices(tasks_to_hold(n_attempts * _ATTEMPT_BYTES))
+        numbered = join_back(attempts, series, _NAMES, "inner").select(
+            own_slice.alias("slice"), *_NUMBERED_KEY, *ATTEMPT, "arrived"
+        )
+        latest = occasions.latest_attempts(
+            numbered,
+            by=["slice"],
+            busy_users=broadcast_if_small(users.where("is_busy")),
+            pair_key=_NUMBERED_KEY,
+            gather=lambda thinned: thinned.repartitionById(n_slices, "slice"),
+        )
+        pairs = occasions.pair_attempts(latest, ["slice"], _NUMBERED_KEY)
+        changed = pairs.where(F.array_contains("attempts.arrived", batch)).join(series, "series")
+        named = changed.select(*PAIR_KEY, *occasions.OCCASIONS, "attempts")
+        self.table.upsert(named, batch, sliced=True)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("attempts")

@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import date
 from itertools import count
 
@@ -160,6 +161,27 @@ def test_pairs_follow_play_time_and_not_arrival(spark, tmp_path, deliver, small_
         assert_same_rows(stored.collect(), brute_force.pairs(delivered, games))
 
 
+def test_a_batch_of_pairs_takes_one_shuffle_without_names(
+    spark, tmp_path, deliver, monkeypatch, capsys
+):
+    games, append = [game(1, "Tap")], AppendTable.append
+    job = OccasionPairs(spark, f"{tmp_path}/job", table(spark, "games", games), buckets=4)
+    rows = [attempt(n, games[0], n, 1 + n % 7, user_id=n % 30) for n in range(90)]
+    deliver(job, "index_scores", rows[:45])
+
+    def explaining(self, pairs, *arguments, **options):
+        pairs.explain("formatted")
+        append(self, pairs, *arguments, **options)
+
+    monkeypatch.setattr(AppendTable, "append", explaining)
+    stored = deliver(job, "index_scores", rows[45:])
+    operators = re.split(r"\n\(\d+\) ", capsys.readouterr().out)[1:]
+    (shuffle,) = [text for text in operators if text.startswith("Exchange")]
+    assert "game_name" not in shuffle and "index_name" not in shuffle
+    assert len(list(tmp_path.glob("job/pairs/*/batch=1/*/*.parquet"))) == 4
+    assert_same_rows(stored.collect(), brute_force.pairs(rows, games))
+
+
 def test_running_moments_count_each_score_once(spark, tmp_path, deliver):
     job = SeriesMoments(spark, f"{tmp_path}/job")
     rows = [attempt(n, game(1), x) for n, x in enumerate([1, 2, None, 3, 4, float("nan"), 100])]
