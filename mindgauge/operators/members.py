@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mindgauge.operators.bounded import large_groups, store_and_weigh
+from mindgauge.operators.bounded import large_groups, row_bytes, store_and_weigh, tasks_to_hold
+from mindgauge.operators.layout import merge_floods
 
 # Spark's bitmaps have this many bits, so the filter below is at most 16 MB.
 _BITMAP_BITS = 32_768
@@ -59,4 +60,17 @@ def rows_of_users(
     """
     members = Members(users)
     sifted = members.sift(df)
-    return members.confirm(sifted.distinct() if distinct else sifted, source)
+    return members.confirm(_merge_copies(sifted, source) if distinct else sifted, source)
+
+
+def _merge_copies(df: DataFrame, source: DataFrame) -> DataFrame:
+    """The distinct rows of `df`, which comes from the table `source`.
+
+    A stored score takes a few bytes, so a task that merged all it reads would hold millions. A
+    heavy table is therefore merged after the shuffle, in as many tasks as its bytes in memory need.
+    """
+    tasks = tasks_to_hold(df.agg(F.sum(row_bytes(df))).first()[0])
+    if tasks <= df.sparkSession.sparkContext.defaultParallelism:
+        return df.distinct()
+    thinned = merge_floods(df, source, ["user_id"], lambda rows: rows.distinct())
+    return thinned.repartition(tasks, *df.columns).distinct()

@@ -1,4 +1,4 @@
-"""What one task holds of the payloads is bounded in bytes, however well they compress."""
+"""What one task holds of payloads or scores is bounded in bytes, however well they compress."""
 
 from collections import Counter
 
@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from mindgauge.operators import bounded
+from mindgauge.operators import bounded, extracts, occasions, selection
+from mindgauge.operators.members import Members
 from mindgauge.plans.cohorts import queries as cohorts
 from mindgauge.plans.general import queries as general
 from mindgauge.plans.sessions import queries as sessions
@@ -15,7 +16,7 @@ from mindgauge.plans.structure import queries as structure
 from mindgauge.plans.studies import jobs
 from mindgauge.plans.studies import queries as studies
 from mindgauge.sources import stages
-from tests.builders import game, session, write_tables
+from tests.builders import NOON, game, session, table, write_tables
 
 N_SESSIONS = 400
 # Tasks are sized for some twenty sessions, around which their hashes scatter.
@@ -110,3 +111,48 @@ def test_a_flood_of_copies_among_heavy_payloads_counts_once(spark, heavy_dir, sm
     ids, tasks = zip(*distinct.select("session_id", F.spark_partition_id()).collect())
     assert sorted(ids) == list(range(N_SESSIONS))
     assert max(Counter(tasks).values()) <= MOST_IN_A_TASK
+
+
+@pytest.mark.parametrize(("max_broadcast_rows", "n_copies"), [(10**6, 2), (0, 2), (10**6, 300)])
+def test_many_scores_are_cleaned_by_many_tasks(spark, monkeypatch, max_broadcast_rows, n_copies):
+    """Made-up scores of twenty users, of whom the even ones finished; the first is repeated."""
+    monkeypatch.setattr(bounded, "MAX_TASK_BYTES", 1_500)
+    monkeypatch.setattr(bounded, "MAX_GROUP_ROWS", 100)
+    monkeypatch.setattr(bounded, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    rows = [(n, n % 20, 1, "Game G1x", NOON, "nc", n / 2 if n % 7 else None) for n in range(800)]
+    scores = table(spark, "index_scores", rows + rows[:1] * n_copies).coalesce(1)
+    finishers = spark.range(0, 20, 2).toDF("user_id")
+
+    def recording(members, merged, source):
+        tasks.update(row[0] for row in merged.select(F.spark_partition_id()).collect())
+        return confirm(members, merged, source)
+
+    tasks, confirm = Counter(), Members.confirm
+    monkeypatch.setattr(Members, "confirm", recording)
+    cleaned = occasions.clean_single(scores, finishers, table(spark, "games", [game(1)]))
+    kept = sorted(cleaned.select("attempt_id", "score").collect())
+    assert kept == [(row[0], row[-1]) for row in rows[::2]]
+    assert max(tasks.values()) <= MOST_IN_A_TASK
+
+
+@pytest.mark.parametrize(
+    "study",
+    [
+        studies.single_occasion_study,
+    ],
+)
+def test_a_study_cleans_its_scores_in_light_tasks(spark, heavy_dir, tmp_path, monkeypatch, study):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    def count_trials(valid):
+        monkeypatch.setattr(bounded, "MAX_TASK_BYTES", 1_500)
+        kept = ["session_id", "user_id", "game_id", "game_name", "game_time"]
+        return valid.selectExpr(*kept, "'n' AS index_name", "double(size(trials)) AS score")
+
+    monkeypatch.setattr(jobs, "score_sessions", count_trials)
+    monkeypatch.setattr(extracts, "extract_finishers", lambda *_: spark.range(1).toDF("user_id"))
+    monkeypatch.setattr(selection, "single_selection", stop)
+    with pytest.raises(KeyboardInterrupt):
+        study(spark, heavy_dir, f"{tmp_path}/out")
+    assert_written_by_light_tasks(tmp_path / "out/cleaned_indices", N_SESSIONS // 2)
